@@ -5,12 +5,18 @@ import os
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from wakeline.plans.statements import statement
 from wakeline.sources.inputs import SCHEMAS
 
 
+def checks(*queries: str, on: tuple[str, ...] = ("sample_dir", "awkward_dir")):
+    """Run a test with the `result` of each query on each of the data folder fixtures."""
+    return pytest.mark.parametrize(("query", "data"), [(query, data) for query in queries for data in on])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -1,7 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests import made_up
+from wakeline.cli import QUERIES
+from wakeline.operators import skew
 from wakeline.session import build_session
 
 
@@ -9,7 +13,11 @@ from wakeline.session import build_session
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # Hundreds of tiny jobs gain nothing from large memory pages or from the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
@@ -23,3 +31,54 @@ def spark():
 def sample_dir():
     """The supplied tables with about 400 labelled vessels."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Small made-up tables that are full of edge cases."""
+    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Futures of the results for the module's selected tests that have the parameters `query` and `data`.
+
+    Small jobs mostly wait, so running a few at a time shortens the suite considerably.
+    """
+    chosen = [item.callspec.params for item in request.session.items if item.module is request.module and _has_query(item)]
+    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in chosen}
+    with ThreadPoolExecutor(4) as pool:
+        cases = dict.fromkeys((case["query"], case["data"]) for case in chosen)
+        return {(query, data): pool.submit(_run, spark, query, folders[data]) for query, data in cases}
+
+
+def _has_query(item) -> bool:
+    return hasattr(item, "callspec") and {"query", "data"} <= item.callspec.params.keys()
+
+
+def _run(spark, query: str, data_dir: str):
+    return QUERIES[query](spark, data_dir).toArrow()
+
+
+@pytest.fixture
+def result(results, query, data):
+    """The rows that `query` returns on the folder of the fixture `data`, as an Arrow table."""
+    return results[query, data].result()
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def tight_limits(monkeypatch):
+    """Size limits so low that small inputs take the ways meant for very large ones."""
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "GROUP_ROWS", 8)
+    monkeypatch.setattr(skew, "TILE_ROWS", 2)

@@ -19,12 +19,15 @@ from wakeline.runtime import run_together, small_table
 from wakeline.sources.table import Table
 
 ELIMINATION_RECIPE = replace(PROJECTED_RECIPE, folds=10)
+KEPT_FEATURES = 34
 LEARNING_RATES = (0.03, 0.073683)
 
 _SCORE_SCHEMA = "run string, feature_set string, learning_rate double, features int, vessels bigint, macro_f1 double"
 
 
-def eliminate_features(train: DataFrame, output: str, keep: int = 34, recipe: Recipe = ELIMINATION_RECIPE) -> DataFrame:
+def eliminate_features(
+    train: DataFrame, output: str, keep: int = KEPT_FEATURES, recipe: Recipe = ELIMINATION_RECIPE
+) -> DataFrame:
     """Keep the features that the fold models split on most, store them as `kept_features`, and train again.
 
     Returns every candidate's mean splits and whether it was kept, with the held-out macro-F1 of both runs.

@@ -9,35 +9,39 @@ finishes the oldest. The trees of one cohort fit the same residuals, on differen
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.statistics import leading_bits
 from wakeline.learning import histograms
-from wakeline.learning.histograms import EDGES, LOSSES, STRIDE, Step
+from wakeline.learning.histograms import EDGES, LOSSES, STRIDE, Search, Step
 from wakeline.learning.trees import FoldModel, Trees
 from wakeline.runtime import materialize
 
 VESSELS_PER_TASK = 25_000
 # Scores are stored anew once this many trees would have to be applied again in every pass.
-_RESCORE_AFTER = 200
+RESCORE_AFTER = 200
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted trees. A round adds one tree, whose leaves score all classes."""
+    """Settings of the boosted trees. A round adds one tree, whose leaves score all classes.
+
+    A leaf's weight is the summed curvature of its vessels' losses: about a third for a vessel whose class is still
+    wide open, and next to nothing for a settled one.
+    """
 
     learning_rate: float = 0.03
     max_rounds: int = 2000
     patience: int = 200
     depth: int = 6
-    min_leaf: int = 10
-    l2: float = 0.01
-    features_per_level: int = 9
+    min_leaf_weight: float = 0.1
+    l2: float = 0.1
+    features_per_level: int = 8
     seed: int = 42
 
     def __post_init__(self):
@@ -47,8 +51,8 @@ class Boosting:
 
     @property
     def cohort(self) -> int:
-        """How many rounds share one set of residuals: together they take less than one full Newton step."""
-        return max(1, min(32, math.floor(0.75 / self.learning_rate)))
+        """How many rounds share one set of residuals: together they take at most one full Newton step."""
+        return max(1, min(32, math.floor(1 / self.learning_rate)))
 
 
 def stopping_point(valid_loss: Sequence[float], patience: int) -> tuple[int, int | None]:
@@ -63,16 +67,18 @@ def stopping_point(valid_loss: Sequence[float], patience: int) -> tuple[int, int
 
 
 def boost_folds(
-    examples: DataFrame, class_counts: np.ndarray, folds: Sequence[int], settings: Boosting
+    examples: DataFrame, features: int, class_counts: np.ndarray, folds: Sequence[int], settings: Boosting
 ) -> Iterator[list[FoldModel]]:
     """Train a model for each of `folds` on the examples of the other folds, yielding models as they finish.
 
     `examples` are stored rows of `ship, fold, label, features`, and `class_counts` counts them by fold and label.
     Held-out examples decide only when a model stops; not even its thresholds depend on them.
     """
-    edges = _thresholds(examples, folds)
-    active = {fold: _Growth(fold, class_counts, edges.get(fold), settings) for fold in folds}
-    if untrainable := [fold for fold in folds if fold not in edges]:
+    if not folds:
+        return
+    edges = _thresholds(examples, features, folds)
+    active = {fold: _Growth(fold, class_counts, edges[fold], settings) for fold in folds}
+    if untrainable := [fold for fold, growth in active.items() if not growth.sizes[0]]:
         yield [active.pop(fold).model() for fold in untrainable]
     if not active:
         return
@@ -82,7 +88,7 @@ def boost_folds(
             active[fold].apply(choices)
         if finished := [fold for fold, growth in active.items() if growth.is_finished()]:
             yield [active.pop(fold).model() for fold in finished]
-        if any(growth.unscored() >= _RESCORE_AFTER for growth in active.values()):
+        if any(growth.unscored() >= RESCORE_AFTER for growth in active.values()):
             recent = {fold: growth.hand_over() for fold, growth in active.items()}
             state = materialize(state.mapInArrow(partial(histograms.advance_state, recent), histograms.STATE_SCHEMA))
 
@@ -90,7 +96,7 @@ def boost_folds(
 class _Growth:
     """The progress of one fold's model."""
 
-    def __init__(self, fold: int, class_counts: np.ndarray, edges: np.ndarray | None, settings: Boosting):
+    def __init__(self, fold: int, class_counts: np.ndarray, edges: np.ndarray, settings: Boosting):
         training = class_counts.sum(axis=0) - class_counts[fold]
         self.fold, self.edges, self.settings = fold, edges, settings
         self.sizes = np.array([training.sum(), class_counts[fold].sum()])
@@ -108,30 +114,25 @@ class _Growth:
         self.growing += Trees.unsplit(planted, settings.depth, len(self.prior))
         self.levels = np.append(self.levels, np.zeros(planted, int))
         candidates = self.random.random((len(self.growing), features)).argsort()[:, : settings.features_per_level]
+        starts = self.random.integers(STRIDE, size=candidates.shape, dtype=np.int16)
         return Step(
-            edges=self.edges,
             recent=self.finished[self.scored :],
             unmeasured=len(self.finished) - len(self.losses),
-            growing=self.growing,
-            levels=self.levels,
-            candidates=candidates,
-            starts=self.random.integers(STRIDE, size=candidates.shape, dtype=np.int16),
-            min_leaf=settings.min_leaf,
-            l2=settings.l2,
+            growing=replace(self.growing, leaves=self.growing.leaves[:, :0]),
+            search=Search(self.edges, self.levels, candidates, starts, settings.min_leaf_weight, settings.l2),
         )
 
     def apply(self, choices: list[Row]) -> None:
         """Take in a pass's losses and splits, and finish the trees that have reached their depth."""
-        for choice in choices:
-            if choice.tree == LOSSES:
-                sums = np.reshape(choice.amounts, (-1, 2))
-                self.losses = np.vstack([self.losses, sums / np.maximum(self.sizes, 1)])
+        for _, tree, *found in choices:
+            feature, threshold, amounts = map(np.frombuffer, found)
+            if tree == LOSSES:
+                self.losses = np.vstack([self.losses, amounts.reshape(-1, 2) / np.maximum(self.sizes, 1)])
                 continue
-            level = self.levels[choice.tree]
-            nodes = choice.tree, slice(2**level - 1, 2 ** (level + 1) - 1)
-            self.growing.feature[nodes], self.growing.threshold[nodes] = choice.feature, choice.threshold
-            if level + 1 == self.settings.depth:
-                self.growing.leaves[choice.tree].flat = self.settings.learning_rate * np.array(choice.amounts)
+            nodes = tree, slice(len(feature) - 1, 2 * len(feature) - 1)
+            self.growing.feature[nodes], self.growing.threshold[nodes] = feature, threshold
+            if self.levels[tree] + 1 == self.settings.depth:
+                self.growing.leaves[tree].flat = self.settings.learning_rate * amounts
         grown = int((self.levels + 1 == self.settings.depth).sum())
         self.finished += self.growing[:grown]
         self.growing, self.levels = self.growing[grown:], self.levels[grown:] + 1
@@ -159,26 +160,28 @@ class _Growth:
         return self.settings.max_rounds if self.sizes[1] else min(self.settings.max_rounds, self.settings.patience)
 
 
-def _thresholds(examples: DataFrame, folds: Sequence[int]) -> dict[int, np.ndarray]:
-    """For each fold with training examples, a matrix of `EDGES` quantiles per feature.
+def _thresholds(examples: DataFrame, features: int, folds: Sequence[int]) -> np.ndarray:
+    """By fold and feature, `EDGES` ascending quantiles of the fold's training examples.
 
-    Rounding the values first bounds how many distinct ones `percentile` holds. Unlike a sketch or a sample, this
-    gives the same thresholds on every run.
+    Rounding the values first bounds how many distinct ones a feature has. Unlike a sketch or a sample, this gives
+    the same thresholds on every run.
     """
-    shares = ", ".join(f"{(i + 0.5) / EDGES}D" for i in range(EDGES))
-    quantiles = (
+    feature = Window.partitionBy("model", "feature")
+    steps = (
         examples.selectExpr("fold", "posexplode(features) AS (feature, value)")
+        .where("value IS NOT NULL")
         .groupBy("fold", "feature", leading_bits("double(value)").alias("value"))
         .count()
         .withColumn("model", F.explode(F.lit(list(folds))))
         .where("model != fold")
-        .groupBy("model", "feature")
-        .agg(F.expr(f"percentile(value, array({shares}), count) AS edges"))
+        .withColumn("share", F.sum("count").over(feature.orderBy("value")) / F.sum("count").over(feature))
+        .groupBy("model", "feature", F.expr(f"ceil(share * {EDGES}) - 1 AS edge"))
+        .agg(F.max("value").alias("value"))
+        .toPandas()
     )
-    edges = {}
-    for row in sorted(quantiles.collect(), key=lambda row: row.feature):
-        edges.setdefault(row.model, []).append(row.edges or [0.0] * EDGES)
-    return {fold: np.sort(np.array(rows, np.float32)) for fold, rows in edges.items()}
+    edges = np.full((max(folds) + 1, features, EDGES), -np.inf, np.float32)
+    edges[steps.model, steps.feature, steps.edge] = steps.value
+    return np.maximum.accumulate(edges, axis=2)
 
 
 def _start_state(examples: DataFrame, active: dict[int, _Growth], vessels: int) -> DataFrame:
@@ -195,11 +198,11 @@ def _start_state(examples: DataFrame, active: dict[int, _Growth], vessels: int)
 
 
 def _run_pass(state: DataFrame, steps: dict[int, Step]) -> dict[int, list[Row]]:
+    searches = {fold: step.search for fold, step in steps.items()}
     choices = (
-        state.where(F.col("model").isin(list(steps)))
-        .mapInArrow(partial(histograms.sum_gradients, steps), histograms.SUMS_SCHEMA)
+        state.mapInArrow(partial(histograms.sum_gradients, steps), histograms.SUMS_SCHEMA)
         .repartition("model", "tree")
-        .mapInArrow(partial(histograms.choose_splits, steps), histograms.CHOICE_SCHEMA)
+        .mapInArrow(partial(histograms.choose_splits, searches), histograms.CHOICE_SCHEMA)
     )
     by_model = {fold: [] for fold in steps}
     for choice in choices.collect():

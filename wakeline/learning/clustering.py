@@ -58,7 +58,7 @@ def nearest_centroid(vessels: DataFrame) -> DataFrame:
         F.struct(_distance(F.lit(centroid.centre)).alias("distance"), F.lit(centroid.type).alias("pred"))
         for centroid in _centroids(vessels.where("type IS NOT NULL"), "type")
     ]
-    nearest = F.array_min(F.array(*options)) if options else F.lit(None).cast("distance double, pred string")
+    nearest = F.array_min(F.array(*options)) if options else F.lit(None).cast("struct<distance: double, pred: string>")
     return vessels.withColumn("nearest", nearest).select(*vessels.columns, "nearest.pred", "nearest.distance")
 
 

@@ -84,7 +84,7 @@ def train_folds(training: TrainingSet, settings: Boosting = Boosting(), progress
     models = list(Ensemble.load(spark, store.path).models) if store and store.exists() else []
     missing = sorted(set(range(training.folds)) - {model.fold for model in models})
     log.info("Training folds %s on %d features: %s", missing, len(training.features), ", ".join(training.features))
-    for finished in boost_folds(training.examples, training.class_counts, missing, settings) if missing else ():
+    for finished in boost_folds(training.examples, len(training.features), training.class_counts, missing, settings):
         for model in finished:
             log.info("Fold %d keeps %d of %d rounds", model.fold, len(model.trees), len(model.losses))
         if store:

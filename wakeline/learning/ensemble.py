@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.gear import GEARS, PROBABILITIES
 from wakeline.learning.metrics import most_probable
-from wakeline.learning.trees import NO_SPLIT, FoldModel, Trees, as_matrix
+from wakeline.learning.trees import NO_SPLIT, FoldModel, Trees, as_arrays, as_matrix
 from wakeline.runtime import small_table
 from wakeline.sources.table import Table
 
 _MODEL_SCHEMA = (
     "fold int, features array<string>, classes array<string>, preference array<string>, prior array<double>,"
-    " depth int, split_feature array<int>, threshold array<float>, leaves array<double>, losses array<double>"
+    " depth int, split_feature array<short>, threshold array<float>, leaves array<float>, losses array<double>"
 )
 
 
@@ -80,7 +80,7 @@ class Ensemble:
                 for model in models:
                     own = folds.to_numpy() == model.fold
                     probabilities[own] = model.probabilities(values[own])
-                yield pa.array(list(probabilities))
+                yield as_arrays(probabilities)
 
         scored = examples.select("ship", "type", "fold", score("features", "fold").alias("_scored"))
         return self._decide(scored, [f"_scored[{gear}]" for gear in range(len(GEARS))]).drop("_scored")
@@ -119,7 +119,7 @@ class Ensemble:
         @F.arrow_udf("array<double>")
         def score(features: pa.Array) -> pa.Array:
             values = as_matrix(features)
-            return pa.array(list(np.hstack([model.probabilities(values) for model in models])))
+            return as_arrays(np.hstack([model.probabilities(values) for model in models]))
 
         scored = vessels.withColumn("_scored", score(feature_vector(self.features))).drop(*self.features)
         places = np.arange(len(models) * len(GEARS)).reshape(len(models), len(GEARS))
@@ -134,8 +134,8 @@ class Ensemble:
 def _model_from_row(row: Row) -> FoldModel:
     leaves = 2**row.depth
     trees = Trees(
-        np.array(row.split_feature, np.int32).reshape(-1, leaves - 1),
+        np.array(row.split_feature, np.int16).reshape(-1, leaves - 1),
         np.array(row.threshold, np.float32).reshape(-1, leaves - 1),
-        np.array(row.leaves).reshape(-1, leaves, len(row.prior)),
+        np.array(row.leaves, np.float32).reshape(-1, leaves, len(row.prior)),
     )
     return FoldModel(row.fold, np.array(row.prior), trees, np.array(row.losses).reshape(-1, 2))

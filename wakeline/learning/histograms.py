@@ -5,49 +5,56 @@ vessels are partitioned or in which order partial sums arrive.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from wakeline.learning.trees import NO_SPLIT, Trees, as_matrix, log_softmax
+from wakeline.learning.trees import NO_SPLIT, Trees, as_arrays, as_matrix, log_softmax
 from wakeline.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNIT = 2.0**-24
-# A feature has up to EDGES quantile thresholds. Each level of a tree tries every STRIDE-th of them, from a random
-# start, and the split between missing and present values. That keeps histograms small and thresholds fine.
+# A feature has EDGES quantile thresholds. Each level of a tree tries every STRIDE-th of them, from a random start,
+# and the split between missing and present values. That keeps histograms small and thresholds fine.
 EDGES = 256
 STRIDE = 32
 SLOTS = EDGES // STRIDE + 2
 # A Newton step is cut to this size, since it explodes in a leaf whose few errors are very confident ones.
 MAX_STEP = 4.0
-# The `tree` number under which a fold's loss sums travel.
+# The `tree` number under which a model's loss sums travel.
 LOSSES = -1
 
-STATE_SCHEMA = "model int, held_out boolean, label int, features array<float>, bins array<short>, scores array<double>"
-SUMS_SCHEMA = "model int, tree int, sums binary"
-CHOICE_SCHEMA = "model int, tree int, feature array<int>, threshold array<float>, amounts array<double>"
+STATE_SCHEMA = (
+    "model int, held_out boolean, label int, features array<float>, bins array<short>, scores array<double>"
+)
+SUMS_SCHEMA = "model bigint, tree bigint, sums binary"
+CHOICE_SCHEMA = "model bigint, tree bigint, feature binary, threshold binary, amounts binary"
 
 
-@dataclass(frozen=True)
-class Step:
-    """What one pass does for one fold's model.
+class Search(NamedTuple):
+    """Where a model's growing trees may split next: each at its level, on one of its candidate features."""
+
+    edges: np.ndarray
+    levels: np.ndarray
+    candidates: np.ndarray
+    starts: np.ndarray
+    min_weight: float
+    l2: float
+
+
+class Step(NamedTuple):
+    """What one pass does for one model.
 
     `recent` are finished trees that the stored scores do not include yet; the last `unmeasured` of them have no
-    loss yet. `growing` are unfinished trees, each due to be split at its `level` on one of its `candidates`.
+    loss yet. `growing` are the unfinished trees, for which `search` is prepared.
     """
 
-    edges: np.ndarray
     recent: Trees
     unmeasured: int
     growing: Trees
-    levels: np.ndarray
-    candidates: np.ndarray
-    starts: np.ndarray
-    min_leaf: int
-    l2: float
+    search: Search
 
 
 def start_state(
@@ -59,14 +66,14 @@ def start_state(
         below = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges[model], values.T)])
         bins = np.where(np.isnan(values), -1, below).astype(np.int16)
         scores = np.tile(priors[model], (len(values), 1))
-        yield rows.append_column("bins", _as_arrays(bins)).append_column("scores", _as_arrays(scores))
+        yield rows.append_column("bins", as_arrays(bins)).append_column("scores", as_arrays(scores))
 
 
 def advance_state(recent: Mapping[int, Trees], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add finished trees to the stored scores, dropping the rows of models that have stopped."""
     for model, rows in _by_model(batches, recent):
         scores = recent[model].add_to(as_matrix(rows["scores"], np.float64), as_matrix(rows["features"]))
-        yield rows.drop_columns("scores").append_column("scores", _as_arrays(scores))
+        yield rows.drop_columns("scores").append_column("scores", as_arrays(scores))
 
 
 def sum_gradients(steps: Mapping[int, Step], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,24 +83,22 @@ def sum_gradients(steps: Mapping[int, Step], batches: Iterator[pa.RecordBatch])
         for tree, part in _batch_sums(steps[model], rows):
             sums[model, tree] = sums.get((model, tree), 0) + part.astype(np.int64)
     if sums:
-        models, trees = np.array(list(sums), np.int32).T
-        yield pa.record_batch({"model": models, "tree": trees, "sums": [part.tobytes() for part in sums.values()]})
+        yield pa.RecordBatch.from_pylist([{"model": m, "tree": t, "sums": s.tobytes()} for (m, t), s in sums.items()])
 
 
-def choose_splits(steps: Mapping[int, Step], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def choose_splits(searches: Mapping[int, Search], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the partitions' sums. `amounts` are a tree's best scores below its new splits, or else loss sums."""
     sums = {}
     for batch in batches:
         for model, tree, part in zip(*(column.to_pylist() for column in batch.columns)):
             sums[model, tree] = sums.get((model, tree), 0) + np.frombuffer(part, np.int64)
-    choices = [
-        (model, tree, *(([], [], total * UNIT) if tree == LOSSES else _best_splits(steps[model], tree, total)))
-        for (model, tree), total in sums.items()
-    ]
+    choices = []
+    for (model, tree), total in sums.items():
+        found = (total[:0], total[:0], total * UNIT) if tree == LOSSES else _best_splits(searches[model], tree, total)
+        feature, threshold, amounts = (array.astype(np.float64).tobytes() for array in found)
+        choices.append({"model": model, "tree": tree, "feature": feature, "threshold": threshold, "amounts": amounts})
     if choices:
-        types = (pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.float32()), pa.list_(pa.float64()))
-        columns = [pa.array(column, kind) for column, kind in zip(zip(*choices), types)]
-        yield pa.record_batch(columns, names=["model", "tree", "feature", "threshold", "amounts"])
+        yield pa.RecordBatch.from_pylist(choices)
 
 
 def _batch_sums(step: Step, rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -113,41 +118,54 @@ def _batch_sums(step: Step, rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndar
     residuals[truth] += 1
     # One curvature serves all classes: the mean of the non-zero eigenvalues of the loss's Hessian.
     curvature = (probabilities * (1 - probabilities)).sum(axis=1) / (scores.shape[1] - 1)
-    weights = np.rint(np.column_stack([curvature, residuals])[~held_out] / UNIT)
-    weights = np.tile(weights.T, step.candidates.shape[1])
-    values, bins = values[~held_out], np.ascontiguousarray(as_matrix(rows["bins"], np.int16)[~held_out].T)
-    for tree, level in enumerate(step.levels):
-        below = bins[step.candidates[tree]]
-        slot = np.where(below < 0, 0, (below + (2 * STRIDE - 1 - step.starts[tree])[:, None]) // STRIDE)
-        per_node = len(below) * SLOTS
-        cell = (slot + np.arange(0, per_node, SLOTS)[:, None] + step.growing.descend(tree, values, level) * per_node).ravel()
-        yield tree, np.stack([np.bincount(cell, weight, per_node << level) for weight in (None, *weights)])
-
-
-def _best_splits(step: Step, tree: int, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the split with the greatest second-order gain. The sums are count, curvature and residuals."""
-    candidates, nodes = step.candidates[tree], np.arange(2 ** step.levels[tree])
-    left = sums.reshape(-1, len(nodes), len(candidates), SLOTS).cumsum(axis=3)
-    whole = left[:, :, 0, -1:]
-    left = left.reshape(len(left), len(nodes), -1)
+    # Residuals add up to zero, so the last class needs no sums of its own.
+    weights = np.rint(np.column_stack([curvature, residuals[:, :-1]]) / UNIT)
+    training = ~held_out
+    yield from _histograms(step, values[training], as_matrix(rows["bins"], np.int16)[training], weights[training])
+
+
+def _histograms(
+    step: Step, values: np.ndarray, bins: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For every growing tree, the weights summed by node, candidate feature and slot."""
+    search, bins = step.search, np.ascontiguousarray(bins.T)
+    per_node = search.candidates.shape[1] * SLOTS
+    first_slots = np.arange(0, per_node, SLOTS, dtype=np.int16)[:, None]
+    weights = np.tile(weights.T, search.candidates.shape[1])
+    for tree, level in enumerate(search.levels):
+        below = bins[search.candidates[tree]]
+        slot = (below >= 0) * ((below + (2 * STRIDE - 1 - search.starts[tree])[:, None]) // STRIDE) + first_slots
+        cell = (slot + step.growing.descend(tree, values, level) * per_node).ravel()
+        yield tree, np.stack([np.bincount(cell, weight, per_node << level) for weight in weights])
+
+
+def _best_splits(search: Search, tree: int, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node, the split with the greatest second-order gain, and the best scores of its two children."""
+    candidates, nodes = search.candidates[tree], np.arange(2 ** search.levels[tree])
+    sums = sums.reshape(-1, len(nodes), len(candidates), SLOTS).cumsum(axis=3)
+    left = np.concatenate([sums, -sums[1:].sum(axis=0, keepdims=True)]).reshape(len(sums) + 1, len(nodes), -1) * UNIT
+    whole = left[:, :, -1:]
     right = whole - left
 
     def best_scores(side: np.ndarray) -> np.ndarray:
-        return side[2:] / (side[1] + step.l2 / UNIT)
+        return side[1:] / (side[0] + search.l2)
 
     def worth(side: np.ndarray) -> np.ndarray:
-        return (best_scores(side) * side[2:]).sum(axis=0)
+        return np.square(side[1:]).sum(axis=0) / (side[0] + search.l2)
 
-    gain = np.where(np.minimum(left[0], right[0]) >= step.min_leaf, worth(left) + worth(right) - worth(whole), 0)
+    gain = (worth(left) + worth(right) - worth(whole)) * (np.minimum(left[0], right[0]) >= search.min_weight)
     best = gain.argmax(axis=1)
     splits = gain[nodes, best] > 0
     candidate, slot = np.divmod(best, SLOTS)
-    edge = np.clip(step.starts[tree][candidate] + (slot - 1) * STRIDE, 0, EDGES - 1)
-    threshold = np.where(slot == 0, -np.inf, step.edges[candidates[candidate], edge])
+    edge = np.clip(search.starts[tree][candidate] + (slot - 1) * STRIDE, 0, EDGES - 1)
+    threshold = np.where(slot == 0, -np.inf, search.edges[candidates[candidate], edge])
     goes_left = np.where(splits, left[:, nodes, best], whole[:, :, 0])
     children = np.stack([best_scores(goes_left).T, best_scores(whole[:, :, 0] - goes_left).T], axis=1)
-    feature = np.where(splits, candidates[candidate], NO_SPLIT).astype(np.int32)
-    return feature, np.where(splits, threshold, np.inf).astype(np.float32), children.clip(-MAX_STEP, MAX_STEP).ravel()
+    return (
+        np.where(splits, candidates[candidate], NO_SPLIT),
+        np.where(splits, threshold, np.inf),
+        children.clip(-MAX_STEP, MAX_STEP),
+    )
 
 
 def _by_model(batches: Iterator[pa.RecordBatch], wanted: Mapping) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -156,7 +174,3 @@ def _by_model(batches: Iterator[pa.RecordBatch], wanted: Mapping) -> Iterator[tu
         for model in np.unique(models).tolist():
             if model in wanted:
                 yield model, batch.filter(models == model)
-
-
-def _as_arrays(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from wakeline.runtime import ship_with_tasks
 
@@ -26,9 +27,8 @@ class Trees:
     @classmethod
     def unsplit(cls, count: int, depth: int, classes: int) -> "Trees":
         nodes = (count, 2**depth - 1)
-        return cls(
-            np.full(nodes, NO_SPLIT, np.int32), np.full(nodes, np.inf, np.float32), np.zeros((count, 2**depth, classes))
-        )
+        leaves = np.zeros((count, 2**depth, classes), np.float32)
+        return cls(np.full(nodes, NO_SPLIT, np.int16), np.full(nodes, np.inf, np.float32), leaves)
 
     def __len__(self) -> int:
         return len(self.feature)
@@ -50,10 +50,10 @@ class Trees:
     def descend(self, tree: int, values: np.ndarray, levels: int) -> np.ndarray:
         """For each row of `values`, the node it reaches after `levels` splits, counted within that level."""
         flat, starts = values.ravel(), np.arange(0, values.size, values.shape[1])
-        feature, threshold = self.feature[tree], self.threshold[tree]
+        feature, threshold = self.feature[tree].astype(np.intp), self.threshold[tree]
         node = np.zeros(len(values), np.intp)
         for _ in range(levels):
-            node = 2 * node + 1 + (flat[starts + feature[node]] > threshold[node])
+            node = 2 * node + 1 + (flat.take(starts + feature.take(node)) > threshold.take(node))
         return node - (2**levels - 1)
 
     def score(self, tree: int, values: np.ndarray) -> np.ndarray:
@@ -87,7 +87,12 @@ class FoldModel:
         return np.exp(log_softmax(self.trees.add_to(np.tile(self.prior, (len(values), 1)), values)))
 
 
-def as_matrix(arrays, dtype: type = np.float32) -> np.ndarray:
+def as_matrix(arrays: pa.ListArray, dtype: type = np.float32) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix, with NaN for null."""
     flat = arrays.flatten().to_numpy(zero_copy_only=False)
     return flat.astype(dtype, copy=False).reshape(len(arrays), -1)
+
+
+def as_arrays(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of `as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())

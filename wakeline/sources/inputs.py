@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.sources.table import Table
 
@@ -26,7 +27,9 @@ FIX_COLUMNS = ("ship", "seq", "lat", "lon", "v", "d", "time", "type")
 def read_path(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read plain Parquet with the declared schema, or a table that one of this library's jobs has stored."""
     stored = Table(spark, path)
-    return stored.read() if stored.exists() else spark.read.schema(schema).parquet(path)
+    if stored.exists():
+        return stored.read().select(StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_path(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
