@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows, by_key, checks, stated_result
 from tests.made_up import arrow_table, awkward_tables
-from tests.test_classification import BRIEF, assert_decided_by_probability, macro_f1
+from tests.test_classification import BRIEF, F1_FLOOR, assert_decided_by_probability, macro_f1
 from wakeline.jobs.classification import train_models
 from wakeline.learning.ensemble import Ensemble
 from wakeline.operators.features import build_features
@@ -114,10 +114,10 @@ def test_live_predictions_equal_scoring_at_once_with_the_first_models(spark, tmp
     assert_same_rows(live, first.predict(build_features(tracks, ("fixes", *first.features))))
 
 
-@checks("stream_classify_vessels", on=("sample_dir",))
-def test_live_predictions_agree_with_the_stored_labels(result, sample_dir):
+@checks("stream_classify_vessels", on=("large_dir",))
+def test_live_predictions_agree_with_the_stored_labels(result, large_dir):
     rows = result.to_pandas()
     assert_decided_by_probability(rows)
-    assert_same_rows(result.select(["ship", "fixes"]), stated_result("stream_step_stats", sample_dir).select(["ship", "fixes"]))
-    known = rows.merge(stated_result("training_labels", sample_dir).to_pandas())
-    assert macro_f1(known.type, known.pred) >= 0.7
+    assert_same_rows(result.select(["ship", "fixes"]), stated_result("stream_step_stats", large_dir).select(["ship", "fixes"]))
+    known = rows.merge(stated_result("training_labels", large_dir).to_pandas())
+    assert len(known) >= 300 and macro_f1(known.type, known.pred) >= F1_FLOOR

@@ -108,7 +108,7 @@ def summarize_days(fixes: DataFrame, output: str, dates: Sequence[date] = ()) ->
     """Store every vessel's daily log as `daily_summary`, split by date. With `dates`, replace only those."""
     table = Table(fixes.sparkSession, f"{output}/daily_summary", key=["fix_date"], partition_by=["fix_date"])
     if not dates:
-        return table.replace(daily_summaries(clean_fixes(fixes))).read()
+        return table.replace(daily_summaries(clean_fixes(fixes)).hint("rebalance", "fix_date")).read()
     # A date's first leg may start on the day before.
     needed = fixes.where(F.to_date(parse_time()).isin([*dates, *(day - timedelta(days=1) for day in dates)]))
     return table.upsert(daily_summaries(clean_fixes(needed)).where(F.col("fix_date").isin(list(dates)))).read()

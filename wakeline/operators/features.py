@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import DAY, seconds_between
 from wakeline.functions.gear import first_known_gear
 from wakeline.functions.statistics import MOMENTS, correlation, covariance, guarded_ratio
+from wakeline.operators.grouping import aggregate
 from wakeline.operators.ordering import FILE_ORDER, SPLIT_FILE_ORDER, Order
-from wakeline.operators.quantiles import Quantile, aggregate, quantiles_by_counting, quantiles_by_sorting
+from wakeline.operators.quantiles import Quantile, exact_quantiles, quantiles_by_counting, with_quantiles
 from wakeline.operators.skew import split_by_group_size
 from wakeline.operators.steps import CHANGES, MEASURES, RATES, measured, with_carried_steps, with_steps
+from wakeline.runtime import stage
 
 Catalogue = dict[str, Callable[[], Column]]
 
@@ -86,21 +88,25 @@ def build_features(
         raise ValueError(f"Unknown features: {', '.join(unknown)}")
     aggregates = {name: catalogue[name]() for name in names if name in catalogue}
     quartiles = {name: QUARTILES[name] for name in names if name in QUARTILES}
-    lacks_steps = not carry and any(name in STEP_FEATURES for name in names)
+    keys = list(order.keys)
+    if not aggregates:
+        return exact_quantiles(measured(fixes), keys, quartiles, order.block)
     if carry:
-        fixes = with_carried_steps(measured(fixes))
+        fixes = stage(with_carried_steps(measured(fixes)))
 
-    def prepared(tracks: DataFrame, track_order: Order) -> DataFrame:
-        return with_steps(measured(tracks), track_order) if lacks_steps else measured(tracks)
+    def summarize(tracks: DataFrame, track_order: Order, wanted: dict[str, Column]) -> DataFrame:
+        lacks_steps = not carry and any(name in STEP_FEATURES for name in wanted)
+        return aggregate(with_steps(tracks, track_order) if lacks_steps else tracks, keys, wanted)
 
-    keys = list(order.keys)
     if not quartiles:
-        return aggregate(prepared(fixes, order), keys, aggregates)
+        return summarize(measured(fixes), order, aggregates)
     short, long = split_by_group_size(fixes, keys, order.block)
-    table = quantiles_by_sorting(prepared(short.repartition(*keys), order.unblocked()), keys, quartiles, aggregates)
+    whole_track = order.unblocked()
+    short = with_quantiles(measured(short.repartition(*keys)), whole_track.within_block(), quartiles)
+    table = summarize(short, whole_track, aggregates | {name: F.max(name) for name in quartiles})
     if long is not None:
-        selected = quantiles_by_counting(measured(long), keys, quartiles, order.block)
-        table = table.unionByName(aggregate(prepared(long, order), keys, aggregates).join(selected, keys, "left"))
+        counted = quantiles_by_counting(measured(long), keys, quartiles, order.block)
+        table = table.unionByName(summarize(measured(long), order, aggregates).join(counted, keys))
     return table.select(*keys, *names)
 
 

@@ -9,7 +9,7 @@ from wakeline.functions.clock import time_text
 from wakeline.functions.readings import READINGS
 from wakeline.operators.ordering import FILE_ORDER, Order, with_position
 from wakeline.operators.skew import join_lookup
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, stage
 
 _ARRIVAL = ("received_at", "report_id")
 
@@ -28,8 +28,9 @@ def merge_reports(fixes: DataFrame, reports: DataFrame) -> DataFrame:
     appended to the vessel's track ('inserted'). All other fixes are 'kept'.
     """
     key = ["ship", "time"]
-    winners = materialize(latest_reports(reports.withColumn("time", time_text("fix_at")), key))
-    corrections = winners.select(*key, F.struct(*READINGS).alias("report"))
+    winners = stage(latest_reports(reports.withColumn("time", time_text("fix_at")), key))
+    corrections = winners.select(*key, F.struct(*READINGS).alias("report")).join(fixes.select(key).distinct(), key, "semi")
+    corrections = materialize(corrections)
     matched = join_lookup(fixes, corrections, key, "left", FILE_ORDER.block)
     stored = matched.selectExpr(
         "ship",
@@ -39,8 +40,7 @@ def merge_reports(fixes: DataFrame, reports: DataFrame) -> DataFrame:
         "type",
         "if(report IS NULL, 'kept', 'updated') AS action",
     )
-    unmatched = winners.join(matched.where("report IS NOT NULL").select(key).distinct(), key, "anti")
-    inserted = _continue_numbering(materialize(unmatched), fixes).selectExpr(
+    inserted = _continue_numbering(winners.join(corrections, key, "anti"), fixes).selectExpr(
         "ship", "seq", *READINGS, "time", "string(NULL) AS type", "'inserted' AS action"
     )
     return stored.unionByName(inserted)

@@ -1,11 +1,9 @@
 """How each vessel moved. All functions take `clean_fixes`, and windows never span more than a vessel's day."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR, MINUTE, epoch_seconds, from_epoch_seconds, seconds_between
+from wakeline.functions.clock import DAY, HOUR, MINUTE, epoch_seconds, from_epoch_seconds, seconds_between
 from wakeline.functions.geo import NAUTICAL_MILE, great_circle_metres, turn_angle
 from wakeline.functions.readings import READINGS, STILL_BELOW, TOP_SPEED
 from wakeline.operators.ordering import BLOCK, TIME_ORDER, vessel_keys, with_previous
@@ -17,6 +15,7 @@ TICK = 10 * MINUTE
 # A turn of at least this many degrees is a reversal.
 REVERSAL = 150
 
+_AXES = ("lat", "lon")
 _LEG_START = ("fix_time", "seq", *READINGS)
 
 
@@ -59,36 +58,71 @@ def daily_summaries(clean: DataFrame) -> DataFrame:
         F.count("*").alias("fixes"),
         F.avg("v").alias("v_mean"),
         F.max("v").alias("v_max"),
-        *(F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in ("lat", "lon") for end in ("min", "max")),
+        *(F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in _AXES for end in ("min", "max")),
         F.expr("sum(if(unbroken, metres, 0)) AS metres"),
     ).withColumnRenamed(BLOCK, "fix_date")
 
 
 def trailing_speed(clean: DataFrame) -> DataFrame:
-    """For every fix, the count, mean, maximum and spread of its vessel's speeds over the hour up to it."""
-    hour = Window.partitionBy("ship", BLOCK).orderBy("second").rangeBetween(-MAX_GAP, 0)
-    statistics = {"n": F.count, "v_mean": F.avg, "v_max": F.max, "v_min": F.min, "v_std": F.stddev_samp}
-    smoothed = (
-        _with_end_of_day_before(clean)
-        .withColumn("second", epoch_seconds("fix_time"))
-        .withColumns({name: statistic("v").over(hour) for name, statistic in statistics.items()})
+    """For every fix, the count, mean, maximum and spread of its vessel's speeds over the hour up to it.
+
+    Spark adds up a sliding frame anew for every row, which is quadratic for an id that reports every second. But
+    a trailing hour is just the start of the fix's own clock hour plus the rest of the hour before. So each fix is
+    also laid over the next clock hour, and two running aggregates meet at the same minute and second.
+    """
+    overlaid = (
+        _with_end_of_day_before(clean.select("ship", "fix_time", "v"))
+        .repartition("ship", BLOCK)
+        .withColumn("second", epoch_seconds("fix_time") - F.unix_date(BLOCK).cast("long") * DAY)
+        .selectExpr("*", "explode(array(false, true)) AS own")
+        .withColumn("hour", F.expr(f"floor(second / {HOUR}) + if(own, 0, 1)"))
+        .where("hour BETWEEN 0 AND 23")
     )
-    return _own_day(smoothed).selectExpr(
-        "ship", "fix_time", "n", "v_mean", "v_max", "if(n > 1 AND v_min = v_max, 0, v_std) AS v_std"
+    hour, on_the_dial = Window.partitionBy("ship", BLOCK, "hour"), F.expr(f"pmod(second, {HOUR})")
+    for part, speed, frame in (
+        ("start", "if(own, v, NULL)", hour.orderBy(on_the_dial)),
+        ("rest", "if(own, NULL, v)", hour.orderBy(on_the_dial.desc())),
+    ):
+        moments = ("count", "avg", "var_pop", "min", "max")
+        overlaid = overlaid.withColumns({f"{part}_{m}": F.expr(f"{m}({speed})").over(frame) for m in moments})
+    both = overlaid.where("own").selectExpr(
+        "ship",
+        "fix_time",
+        "start_count + rest_count AS n",
+        "zeroifnull(start_count * start_avg) + zeroifnull(rest_count * rest_avg) AS total",
+        "zeroifnull(start_count * start_var_pop) + zeroifnull(rest_count * rest_var_pop) AS within",
+        "zeroifnull(pow(start_avg - rest_avg, 2)) * start_count * rest_count AS apart",
+        "least(start_min, rest_min) AS v_min",
+        "greatest(start_max, rest_max) AS v_max",
     )
+    spread = "CASE WHEN n < 2 THEN NULL WHEN v_min = v_max THEN 0 ELSE sqrt((within + apart / n) / (n - 1)) END"
+    return both.selectExpr("ship", "fix_time", "n", "try_divide(total, n) AS v_mean", "v_max", f"{spread} AS v_std")
 
 
 def segments(clean: DataFrame) -> DataFrame:
     """The stretches between losses of signal, numbered per vessel, each with the gap before it."""
-    legs = TIME_ORDER.cut(with_legs(clean)).withColumn("opens", F.expr(f"coalesce(seconds > {MAX_GAP}, true)"))
+    ends = {f"{end}_{axis}": (pick, axis) for end, pick in (("first", "min_by"), ("last", "max_by")) for axis in _AXES}
     fragments = _run_fragments(
-        legs,
+        with_unbroken_legs(clean).withColumn("opens", ~F.col("unbroken")),
         F.expr("sum(if(opens, 0, metres)) AS metres"),
-        F.expr("max(seconds) FILTER (WHERE opens) AS gap_seconds"),
-        F.expr("max(metres) FILTER (WHERE opens) AS gap_metres"),
+        *(F.expr(f"{pick}({axis}, fix_time) AS {name}") for name, (pick, axis) in ends.items()),
+    )
+    stretches = _join_fragments(
+        fragments,
+        F.sum("metres").alias("metres"),
+        *(F.expr(f"{pick}({name}, start_time) AS {name}") for name, (pick, _) in ends.items()),
+    )
+    in_turn = Window.partitionBy("ship").orderBy("run")
+    return stretches.withColumns({f"prev_{c}": F.lag(c).over(in_turn) for c in ("end_time", "last_lat", "last_lon")}).select(
+        "ship",
+        F.col("run").alias("segment"),
+        "start_time",
+        "end_time",
+        "fixes",
+        "metres",
+        seconds_between("prev_end_time", "start_time").alias("gap_seconds"),
+        great_circle_metres("prev_last_lat", "prev_last_lon", "first_lat", "first_lon").alias("gap_metres"),
     )
-    totals = [F.sum(column).alias(column) for column in ("metres", "gap_seconds", "gap_metres")]
-    return _join_fragments(fragments, totals).withColumnRenamed("run", "segment")
 
 
 def stops(clean: DataFrame, min_seconds: int = MIN_STOP) -> DataFrame:
@@ -99,10 +133,10 @@ def stops(clean: DataFrame, min_seconds: int = MIN_STOP) -> DataFrame:
         .withColumn("opens", F.expr(f"NOT coalesce(unbroken AND prev_v < {STILL_BELOW}, false)"))
     )
     seconds = seconds_between("start_time", "end_time")
-    fragments = _run_fragments(still, *(F.expr(f"min_by({axis}, fix_time) AS {axis}") for axis in ("lat", "lon")))
+    fragments = _run_fragments(still, *(F.expr(f"min_by({axis}, fix_time) AS {axis}") for axis in _AXES))
     # A short run matters only if it may be part of one that crosses midnight.
     relevant = fragments.where((seconds >= min_seconds) | F.expr("run_of_day = 0") | _near_end_of_day("end_time"))
-    runs = _join_fragments(relevant, [F.expr(f"min_by({axis}, start_time) AS {axis}") for axis in ("lat", "lon")])
+    runs = _join_fragments(relevant, *(F.expr(f"min_by({axis}, start_time) AS {axis}") for axis in _AXES))
     return (
         runs.withColumn("seconds", seconds)
         .where(f"seconds >= {min_seconds}")
@@ -127,7 +161,7 @@ def resample(clean: DataFrame, tick: int = TICK) -> DataFrame:
     return ticks.select(
         "ship",
         from_epoch_seconds("at").alias("tick"),
-        *(F.expr(f"if(at = second, {c}, prev_{c} + ({c} - prev_{c}) * ({sailed})) AS {c}") for c in ("lat", "lon")),
+        *(F.expr(f"if(at = second, {c}, prev_{c} + ({c} - prev_{c}) * ({sailed})) AS {c}") for c in _AXES),
         F.expr("at = second AS observed"),
     )
 
@@ -171,7 +205,7 @@ def _run_fragments(fixes: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def _join_fragments(fragments: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+def _join_fragments(fragments: DataFrame, *aggregates: Column) -> DataFrame:
     """Join fragments across midnight into numbered runs. The calendar bounds how many a vessel has."""
     so_far = Window.partitionBy("ship").orderBy("start_time").rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wakeline.runtime import materialize
 
 BLOCK = "_block"
-_BORROWED = "_borrowed"
 
 
 @dataclass(frozen=True)
@@ -64,21 +63,18 @@ def with_previous(rows: DataFrame, order: Order, columns: Sequence[str]) -> Data
     """Add `prev_<column>` from the row before in the same series; null on the first row."""
     if order.block is None:
         return _lag(rows, order, columns)
-    blocked = order.cut(rows)
-    handed_on = _last_rows(blocked, order).withColumn(BLOCK, F.lead(BLOCK).over(order.across_blocks()))
-    return _lag_behind(blocked, handed_on.where(f"{BLOCK} IS NOT NULL"), order, columns)
+    blocked = order.cut(rows).repartition(*order.keys, BLOCK)
+    earlier = {f"prev_{column}": F.lag(f"_last_{column}").over(order.across_blocks()) for column in columns}
+    return _complete_blocks(blocked, _block_ends(blocked, order, columns).withColumns(earlier), order, columns)
 
 
 def with_previous_across_series(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
     """Like `with_previous`, but a series' first row follows the last row of the series with the next lower key."""
     blocked = order.cut(rows)
-    last_rows, block_order = table_order(
-        _last_rows(blocked, order).select(*order.keys, BLOCK, *columns), *order.keys, BLOCK
-    )
-    handed_on = with_previous(last_rows.withColumnRenamed(BLOCK, "_own_block"), block_order, columns).selectExpr(
-        *order.keys, f"_own_block AS {BLOCK}", *(f"prev_{column} AS {column}" for column in columns)
-    )
-    return _lag_behind(blocked, handed_on, order, columns)
+    ends, all_blocks = table_order(_block_ends(blocked, order, columns), *order.keys, BLOCK)
+    linked = with_previous(ends.drop(BLOCK), all_blocks, [f"_last_{column}" for column in columns])
+    renamed = linked.withColumnsRenamed({f"prev__last_{column}": f"prev_{column}" for column in columns})
+    return _complete_blocks(blocked, renamed, order, columns)
 
 
 def with_running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]) -> DataFrame:
@@ -116,15 +112,18 @@ def first_rows(rows: DataFrame, keys: Sequence[str], by: Sequence, count: int, n
     return rows.withColumn(name, place).where(f"{name} <= {count}")
 
 
-def _last_rows(blocked: DataFrame, order: Order) -> DataFrame:
-    # All columns are kept, so that pruning treats both branches alike and they can share an upstream shuffle.
-    others = [column for column in blocked.columns if column not in (*order.keys, BLOCK)]
-    return blocked.groupBy(*order.keys, BLOCK).agg(*(F.expr(f"max_by({c}, {order.by}) AS {c}") for c in others))
+def _block_ends(blocked: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
+    """Each block's first row, with `_last_<column>` from its last row."""
+    first = [f"min_by({c}, {order.by}) AS {c}" for c in blocked.columns if c not in (*order.keys, BLOCK)]
+    last = [f"max_by({c}, {order.by}) AS _last_{c}" for c in columns]
+    return blocked.groupBy(*order.keys, BLOCK).agg(*map(F.expr, first + last))
 
 
-def _lag_behind(blocked: DataFrame, handed_on: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
-    extended = blocked.unionByName(handed_on.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True)
-    return _lag(extended, order, columns).where(f"{_BORROWED} IS NULL").drop(BLOCK, _BORROWED)
+def _complete_blocks(blocked: DataFrame, first: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
+    """The blocks' first rows, which already have their predecessors, together with all later rows."""
+    placed = _lag(blocked, order, columns).withColumn("_place", F.row_number().over(order.within_block()))
+    later = placed.where("_place > 1").drop("_place", BLOCK)
+    return later.union(first.select(later.columns))
 
 
 def _lag(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:

@@ -8,9 +8,10 @@ Values must be finite or null.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wakeline.operators.grouping import aggregate
 from wakeline.operators.skew import join_lookup, split_by_group_size
 from wakeline.runtime import materialize
 
@@ -23,58 +24,41 @@ class Quantile(NamedTuple):
     share: float
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, Quantile],
-    aggregates: Mapping[str, Column],
-    salt: str,
-) -> DataFrame:
-    """One row per group with the named quantiles and other aggregates. `salt` spreads a large group's rows."""
-    small, large = split_by_group_size(rows, keys, salt)
-    summary = quantiles_by_sorting(small, keys, quantiles, aggregates)
-    if large is None:
-        return summary
-    selected = quantiles_by_counting(large, keys, quantiles, salt)
-    return summary.unionByName(aggregate(large, keys, aggregates).join(selected, list(keys), "left"))
-
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], salt: str) -> DataFrame:
+    """One row per group with the named quantiles. The SQL expression `salt` spreads a large group's rows."""
+    small, large = split_by_group_size(rows.selectExpr(*keys, *_columns(quantiles), f"{salt} AS salt"), keys, "salt")
+    found = _quantiles_by_sorting(small.drop("salt").repartition(*keys), keys, quantiles)
+    return found if large is None else found.unionByName(quantiles_by_counting(large, keys, quantiles, "salt"))
 
-def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    """One row per group with the named aggregates, of which there may be none."""
-    if not aggregates:
-        return rows.select(*keys).distinct()
-    return rows.groupBy(*keys).agg(*aggregates.values()).toDF(*keys, *aggregates)
 
+def with_quantiles(rows: DataFrame, group: WindowSpec, quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """Put its group's quantiles on every row, for groups that `split_by_group_size` found small.
 
-def quantiles_by_sorting(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], aggregates: Mapping[str, Column]
-) -> DataFrame:
-    """Quantiles and other aggregates in one aggregation, for groups that `split_by_group_size` found small."""
-    columns = dict.fromkeys(quantile.column for quantile in quantiles.values())
-    in_order = {f"_sorted_{column}": F.expr(f"sort_array(collect_list({column}))") for column in columns}
-
-    def pick(values: str, share: float) -> str:
-        rank = f"((size({values}) - 1) * {share}D)"
-        return _interpolate(f"get({values}, int(floor({rank})))", f"get({values}, int(ceil({rank})))", rank)
-
-    picked = [f"{pick(f'_sorted_{column}', share)} AS {name}" for name, (column, share) in quantiles.items()]
-    return aggregate(rows, keys, {**aggregates, **in_order}).selectExpr(*keys, *aggregates, *picked)
+    A wide aggregation can pick them up from there. If it held the values itself, it would lose its generated code
+    and sort its input a second time, which doubles its cost.
+    """
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shares = sorted({quantile.share for quantile in quantiles.values()})
+    wanted = f"array({', '.join(f'{share}D' for share in shares)})"
+    listed = rows.withColumns({f"_of_{c}": F.expr(f"percentile({c}, {wanted})").over(whole) for c in _columns(quantiles)})
+    picked = [f"_of_{column}[{shares.index(share)}] AS {name}" for name, (column, share) in quantiles.items()]
+    return listed.selectExpr(*rows.columns, *picked)
 
 
 def quantiles_by_counting(
     rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], salt: str
 ) -> DataFrame:
-    """Quantiles without sorting or shuffling the values. A group without any value gets no row.
+    """Quantiles without sorting or shuffling the values.
 
     A search looks for one rank in one column of one group. It knows a range of values that holds the rank and how
     many values lie below that range, and it ends when the range is a single value.
     """
-    columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
+    columns = _columns(quantiles)
     values = rows.selectExpr(
         *keys,
         f"{salt} AS spread",
         f"posexplode(array({', '.join(f'double({column})' for column in columns)})) AS (measure, value)",
-    ).where("value IS NOT NULL")
+    )
     series = [*keys, "measure"]
     wanted = ", ".join(
         f"struct('{name}' AS name, {columns.index(column)} AS wanted_of, {share}D AS share)"
@@ -82,7 +66,7 @@ def quantiles_by_counting(
     )
     searches = materialize(
         values.groupBy(*series)
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .selectExpr("*", f"inline(array({wanted}))")
         .where("measure = wanted_of")
         .selectExpr(*series, "name", "(n - 1) * share AS exact_rank", "low", "high", "0L AS below")
@@ -90,13 +74,26 @@ def quantiles_by_counting(
     )
     while not searches.where("low < high").isEmpty():
         narrowed = _narrow(searches.where("low < high"), values, series)
-        searches = materialize(searches.where("low = high").unionByName(narrowed))
+        searches = materialize(searches.where("low <=> high").unionByName(narrowed))
     found = searches.groupBy(*keys, "name").agg(
         F.expr(f"{_interpolate('min(low)', 'max(low)', 'min(exact_rank)')} AS value")
     )
     return aggregate(found, keys, {name: F.expr(f"max(value) FILTER (WHERE name = '{name}')") for name in quantiles})
 
 
+def _columns(quantiles: Mapping[str, Quantile]) -> list[str]:
+    return list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
+
+
+def _quantiles_by_sorting(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    def pick(values: str, share: float) -> str:
+        rank = f"((size({values}) - 1) * {share}D)"
+        return _interpolate(f"get({values}, int(floor({rank})))", f"get({values}, int(ceil({rank})))", rank)
+
+    in_order = aggregate(rows, keys, {c: F.expr(f"sort_array(collect_list({c}))") for c in _columns(quantiles)})
+    return in_order.selectExpr(*keys, *(f"{pick(*quantile)} AS {name}" for name, quantile in quantiles.items()))
+
+
 def _narrow(searches: DataFrame, values: DataFrame, series: list[str]) -> DataFrame:
     ranges = searches.groupBy(*series).agg(F.expr("collect_set(struct(low, high)) AS ranges"))
     # Halving avoids overflow. The top value has a slice of its own, so that every pass shrinks the range.

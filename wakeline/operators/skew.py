@@ -10,7 +10,10 @@ from wakeline.runtime import materialize, stage
 # The most rows of a narrow lookup table that are broadcast.
 BROADCAST_ROWS = 1_000_000
 # The most rows of one group that a task holds in memory.
-GROUP_ROWS = 65_536
+GROUP_ROWS = 1_000_000
+# A smaller group is split too if it holds this share of the table, unless it is too small for that to pay.
+HOT_SHARE = 0.2
+HOT_ROWS = 65_536
 # Rows of one key on the right side of a many-to-many join that go to one task.
 TILE_ROWS = 1024
 
@@ -37,10 +40,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most `GROUP_ROWS` rows, and those of larger groups (None if there are none)."""
-    large = rows.groupBy(*keys).count().where(f"count > {GROUP_ROWS}").select(*keys)
-    if large.isEmpty():
+    """The rows of groups that one task may handle, and those of large or hot groups (None if there are none)."""
+    sizes = rows.groupBy(*keys).count()
+    total, largest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+    limit = min(GROUP_ROWS, max(HOT_ROWS, int(HOT_SHARE * total)))
+    if largest <= limit:
         return rows, None
+    large = sizes.where(f"count > {limit}").select(*keys)
     marked = join_lookup(rows, large.withColumn("_large", F.lit(True)), keys, "left", salt)
     return marked.where("_large IS NULL").drop("_large"), stage(marked.where("_large").drop("_large"))
 

@@ -107,9 +107,6 @@ class Table:
 
     def _write(self, rows: DataFrame) -> int:
         version = max(self._versions(), default=0) + 1
-        if self.partition_by:
-            # Few files per partition, while a large partition is still written by many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.save(self._folder(version), partitionBy=list(self.partition_by))
         return version

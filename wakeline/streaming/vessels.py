@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import epoch_micros, epoch_seconds, period_start
 from wakeline.functions.readings import READINGS, finite_readings, valid_position
-from wakeline.functions.statistics import MOMENTS
 from wakeline.learning.ensemble import Ensemble
 from wakeline.operators.features import build_features
 from wakeline.operators.feed import fixes_of, latest_reports
+from wakeline.operators.grouping import aggregate, moments_of
 from wakeline.operators.movement import MAX_GAP
 from wakeline.operators.ordering import Order
-from wakeline.operators.quantiles import aggregate
 from wakeline.operators.skew import salt_of
 from wakeline.operators.steps import CHANGES
 from wakeline.runtime import materialize
@@ -38,11 +37,7 @@ def track_latest_positions(reports: DataFrame, output: str, interval: str | None
 
 def track_moments(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
     """Keep `vessel_moments`: extremes, mean, spread and skew of each reading, counting every report once."""
-    moments = {
-        f"{reading}_{name}": MOMENTS[name](reading)
-        for reading in READINGS
-        for name in ("max", "min", "mean", "std", "skew")
-    }
+    moments = moments_of(READINGS, ("max", "min", "mean", "std", "skew"))
     distinct = reports.dropDuplicates(["report_id"]).withColumns(finite_readings())
     statistics = aggregate(distinct, ["ship"], {"reports": F.count("*"), **moments})
     return start(statistics, Table(reports.sparkSession, f"{output}/vessel_moments", ["ship"]), output, interval)
