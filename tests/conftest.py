@@ -56,7 +56,8 @@ def results(request, spark):
 
     Small jobs mostly wait, so running a few at a time shortens the suite considerably.
     """
-    chosen = [item.callspec.params for item in request.session.items if item.module is request.module and _has_query(item)]
+    items = [item for item in request.session.items if item.module is request.module]
+    chosen = [item.callspec.params for item in items if _has_query(item)]
     folders = {case["data"]: request.getfixturevalue(case["data"]) for case in chosen}
     with ThreadPoolExecutor(4) as pool:
         cases = dict.fromkeys((case["query"], case["data"]) for case in chosen)
@@ -71,9 +72,15 @@ def _run(spark, query: str, data_dir: str):
     return QUERIES[query](spark, data_dir).toArrow()
 
 
+@pytest.fixture
+def data_dir(request, data):
+    """The folder of the fixture that the parameter `data` names."""
+    return request.getfixturevalue(data)
+
+
 @pytest.fixture
 def result(results, query, data):
-    """The rows that `query` returns on the folder of the fixture `data`, as an Arrow table."""
+    """The rows that `query` returns on `data_dir`, as an Arrow table."""
     return results[query, data].result()
 
 

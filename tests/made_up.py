@@ -39,7 +39,7 @@ _TYPES = {
 _WATERS = [(30.0, 122.0), (-12.0, 179.998), (89.996, 10.0), (0.001, -0.001)]
 _BAD_TIMES = [None, "", " 0308 10:00:00", "0308 10:00:00\n", "0229 10:00:00", "1131 00:00:00", "0308 24:00:00"]
 _BAD_TIMES += ["0308 10:00:60", "0308 10:00", "03-8 10:00:00", "０308 10:00:00", "0000 00:00:00"]
-_ODD_LABELS = [None, "", f"{TRAWL} ", "Trawl", 'a,"b"\nc', "　围网", "😀", "￮"]
+_ODD_LABELS = [None, "", f"{TRAWL} ", "Trawl", 'a,"b"\nc', "\u3000围网", "😀", "\uffee"]
 
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
@@ -110,12 +110,12 @@ def _track(draw: random.Random, ship: int, length: int) -> list[tuple]:
 
 def _files(draw: random.Random) -> list[tuple]:
     good = [f"{ship},30.{n},122.5,{n}e-1,+.5,0308 10:0{n}:00,{TRAWL}" for ship in (7, 8) for n in range(3)]
-    good += ["007,NaN,,1e999,5.,,", '7,-0,1,2,3, padded ,"quoted"', "7,1,2,3,4,x,ends "]
+    good += ["007,NaN,,1e999,5.,,", '7,-0,1,2,3, padded ,"quoted"', "7,1,2,3,4,x,ends\u2028"]
     bad = ["7,1,2,3", "7,1,2,3,4,t,l,extra", " 7,1,2,3,4,t,l", ",1,2,3,4,t,l", "٧,1,2,3,4,t,l", " ", "x" * 5000]
     bad += [f"{'9' * 19},1,2,3,4,t,l", "7,nan,2,3,4,t,l", "7,1,Infinity,3,4,t,l", "7,1,2,3d,4,t,l", "7,1,2,3,.,t,l"]
     contents = ["", "header only", "\n\r\nheader after blank lines\n" + good[0], "h\n" + good[3], "h\n" + good[3]]
     for ending in ("\n", "\r\n", "\r", "\n\n"):
-        contents.append(ending.join(["﻿ship,lat,lon", *draw.sample(good + bad, 16)]) + draw.choice(["", ending]))
+        contents.append(ending.join(["\ufeffship,lat,lon", *draw.sample(good + bad, 16)]) + draw.choice(["", ending]))
     names = ["empty.csv", "x.log", "7.csv", "8.csv", "8 (1).csv", "a+b%20.csv", "船.csv", "cr.csv", "gaps.csv"]
     return [
         (f"{folder}/{name}", folder, datetime(2026, 3, 8, draw.choice([1, 2, 2])), content)

@@ -92,7 +92,10 @@ def test_models_do_not_depend_on_partitioning(training, ensemble, monkeypatch):
 
 
 def test_held_out_vessels_decide_only_when_a_model_stops(training, ensemble):
-    changes = {"label": F.expr("if(fold = 0, 2, label)"), "features": F.expr("if(fold = 0, reverse(features), features)")}
+    changes = {
+        "label": F.expr("if(fold = 0, 2, label)"),
+        "features": F.expr("if(fold = 0, reverse(features), features)"),
+    }
     disturbed = train_folds(replace(training, examples=training.examples.withColumns(changes)), QUICK).models[0]
     rounds = len(disturbed.losses)
     assert rounds >= QUICK.patience
@@ -112,7 +115,8 @@ def test_a_resumed_run_trains_only_the_missing_folds(training, ensemble, output,
 
     def stopping_after_one_fold(examples, features, class_counts, folds, settings):
         asked.append(folds)
-        yield from boosting.boost_folds(examples, features, class_counts, folds[:1] if len(asked) == 1 else folds, settings)
+        reached = folds[:1] if len(asked) == 1 else folds
+        yield from boosting.boost_folds(examples, features, class_counts, reached, settings)
         if len(asked) == 1:
             raise InterruptedError
 

@@ -44,7 +44,9 @@ def assert_decided_by_probability(rows: pd.DataFrame) -> None:
     assert (probabilities[np.arange(len(rows)), rows.pred.map(GEARS.index)] == probabilities.max(axis=1)).all()
 
 
-@checks("oof_predictions", "classify_vessels_projected", "classify_with_embeddings", "classify_second_learner", on=SAMPLE)
+@checks(
+    "oof_predictions", "classify_vessels_projected", "classify_with_embeddings", "classify_second_learner", on=SAMPLE
+)
 def test_held_out_predictions_are_complete_and_accurate(result, labels, unlabelled):
     rows = result.to_pandas()
     assert_decided_by_probability(rows)
@@ -66,8 +68,8 @@ def test_every_unlabelled_vessel_is_classified(result, unlabelled):
 
 
 @checks("classify_track_files", on=("sample_dir", "awkward_dir", "empty_dir"))
-def test_every_delivered_test_vessel_is_classified(request, result, data):
-    rows, fixes = result.to_pandas(), stated_result("ingest_track_files", request.getfixturevalue(data)).to_pandas()
+def test_every_delivered_test_vessel_is_classified(result, data_dir):
+    rows, fixes = result.to_pandas(), stated_result("ingest_track_files", data_dir).to_pandas()
     assert sorted(rows.ship) == sorted(set(fixes[fixes.folder == "test"].ship))
     assert rows.pred.isin(GEARS).all()
     assert data != "sample_dir" or rows.oof_macro_f1[0] >= 0.7
@@ -156,7 +158,8 @@ def test_a_run_on_awkward_tracks_reports_on_every_vessel(spark, awkward_dir, out
 @pytest.mark.parametrize("learner", [random_forest, lambda: LogisticRegression(maxIter=3)], ids=["forest", "linear"])
 def test_any_probabilistic_learner_fits_the_fold_loop(spark, awkward_dir, output, learner):
     without_gillnets = train_fixes(spark, awkward_dir).where(f"type != '{GEARS[-1]}'")
-    scored = classification.classify_with_learner(without_gillnets, unlabelled_fixes(spark, awkward_dir), output, learner(), 3)
+    unlabelled = unlabelled_fixes(spark, awkward_dir)
+    scored = classification.classify_with_learner(without_gillnets, unlabelled, output, learner(), folds=3)
     assert_decided_by_probability(scored.toPandas())
     assert scored.where("split = 'test'").count() == 6
 

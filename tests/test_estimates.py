@@ -3,18 +3,17 @@
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, by_key, checks, run_sql, stated_result
+from tests.compare import assert_same_rows, by_key, checks, stated_result
 from tests.made_up import frame
 from wakeline.functions.readings import READINGS
 from wakeline.learning import neighbours
 from wakeline.operators import sketches
 from wakeline.operators.feature_sets import GEOGRAPHIC
-from wakeline.plans.statements import statement
 
 
 @pytest.fixture
-def fixes(request, data):
-    return run_sql(f"FROM ({statement('measured_fixes')}) WHERE split = 'train'", request.getfixturevalue(data)).to_pandas()
+def fixes(data_dir):
+    return stated_result("measured_fixes", data_dir).to_pandas().query("split == 'train'")
 
 
 @checks("vessel_quartiles_approx")
@@ -44,8 +43,10 @@ def test_vessel_counts_of_a_crowded_cell_are_close_and_ignore_repeats(spark):
     crowd = spark.range(60_000).selectExpr(
         "id % 40000 AS ship", "1D AS lat", "1D AS lon", "if(id < 30000, '1101 00:00:00', '1201 00:00:00') AS time"
     )
-    once, twice = (sketches.vessel_counts(sketches.cell_month_summaries(f)) for f in (crowd, crowd.union(crowd).repartition(3)))
-    assert {row.month: row.vessels for row in once.collect()} == pytest.approx({0: 40_000, 11: 30_000, 12: 30_000}, rel=0.05)
+    repeated = crowd.union(crowd).repartition(3)
+    once, twice = (sketches.vessel_counts(sketches.cell_month_summaries(fixes)) for fixes in (crowd, repeated))
+    estimates = dict(once.select("month", "vessels").collect())
+    assert estimates == pytest.approx({0: 40_000, 11: 30_000, 12: 30_000}, rel=0.05)
     assert_same_rows(twice.drop("fixes"), once.drop("fixes"))
 
 
@@ -60,7 +61,8 @@ def test_frequent_positions_keep_their_bounds(result, fixes):
 def test_frequent_positions_among_more_positions_than_counters(spark):
     # Of 400,000 fixes, 500 positions have 80 each, 500 have 39 each, and all others are unique.
     lon = "CASE WHEN id < 40000 THEN id % 500 WHEN id < 59500 THEN 500 + id % 500 ELSE id END / 1e4 AS lon"
-    found = sketches.frequent_positions(spark.range(400_000).repartition(4, "id").selectExpr("1D AS lat", lon)).collect()
+    fixes = spark.range(400_000).repartition(4, "id").selectExpr("1D AS lat", lon)
+    found = sketches.frequent_positions(fixes).collect()
     assert sorted(row.lon for row in found) == [n / 1e4 for n in range(500)]
     assert all(abs(row.fixes - 80) <= 40 for row in found)
 
@@ -76,8 +78,8 @@ def assert_mostly_nearest(found: list[dict], queries: dict, stored: dict, k: int
 
 
 @checks("similar_vessels_approx")
-def test_similar_vessels_are_mostly_the_true_nearest(request, result, data):
-    matrix = stated_result("design_matrix", request.getfixturevalue(data)).to_pandas().set_index(["split", "ship"])
+def test_similar_vessels_are_mostly_the_true_nearest(result, data_dir):
+    matrix = stated_result("design_matrix", data_dir).to_pandas().set_index(["split", "ship"])
     values = matrix[list(GEOGRAPHIC)].astype(float)
     scores = ((values - values.loc["train"].mean()) / values.loc["train"].std()).fillna(0)
     test, train = (dict(zip(scores.loc[split].index, scores.loc[split].to_numpy())) for split in ("test", "train"))
@@ -88,7 +90,8 @@ def test_similar_vessels_are_mostly_the_true_nearest(request, result, data):
 def test_neighbours_without_structure_and_with_many_copies(spark, monkeypatch, vessels):
     monkeypatch.setattr(neighbours, "TILE_VESSELS", 40)
     draw = np.random.default_rng(0)
-    stored, queries = (dict(enumerate(draw.normal(size=(n, 20)) * (draw.random((n, 1)) > 1 / 3))) for n in (vessels, 100))
+    vectors = draw.normal(size=(vessels + 100, 20)) * (draw.random((vessels + 100, 1)) > 1 / 3)
+    stored, queries = dict(enumerate(vectors[:vessels])), dict(enumerate(vectors[vessels:]))
     tables = (frame(spark, list(side.items()), "ship bigint, vector array<double>") for side in (queries, stored))
     found = by_key(neighbours.nearest_neighbours(*tables), "ship", "rank")
     assert_mostly_nearest([row.asDict() for row in found.values()], queries, stored)

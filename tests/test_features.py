@@ -50,8 +50,8 @@ def test_features_worked_out_by_hand(spark, expected, carry):
 
 
 @checks("vessel_features_carry")
-def test_carried_features_summarise_the_carried_steps(request, result, data):
-    steps = stated_result("track_steps_carry", request.getfixturevalue(data)).to_pandas()
+def test_carried_features_summarise_the_carried_steps(result, data_dir):
+    steps = stated_result("track_steps_carry", data_dir).to_pandas()
     steps = steps.assign(rose=steps.diff_v > 0).groupby("ship")
     expected = pd.DataFrame({"diff_dis_mean": steps.diff_dis.mean(), "diff_v_pos_mean": steps.rose.mean()})
     pd.testing.assert_frame_equal(result.to_pandas().set_index("ship").sort_index()[expected.columns], expected)
@@ -81,7 +81,8 @@ def test_quantiles_found_by_counting_equal_those_of_numpy(spark, groups):
 
 
 def test_histogram_edges_and_constant_ranges(spark):
-    fixes = frame(spark, [(1, 1, 0.0), (1, 2, 0.3), (1, 3, 1.0), (2, 1, 3.0), (2, 2, 3.0)], "ship bigint, seq bigint, v double")
+    rows = [(1, 1, 0.0), (1, 2, 0.3), (1, 3, 1.0), (2, 1, 3.0), (2, 2, 3.0)]
+    fixes = frame(spark, rows, "ship bigint, seq bigint, v double")
     bins = by_key(histograms(fixes, ["v"]), "ship", "bin")
     assert {key: row.n for key, row in bins.items() if row.n} == {(1, 0): 1, (1, 2): 1, (1, 9): 1, (2, 5): 2}
     assert (bins[2, 0].lo, bins[2, 9].hi, len(bins)) == (2.5, 3.5, 20)
@@ -90,7 +91,7 @@ def test_histogram_edges_and_constant_ranges(spark):
 def test_table_wide_order_crosses_range_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    fixes = frame(session, [(ship**3, seq, 1.0, 1.0, 2.0 * ship + seq, 0.0, None, None) for ship in range(60) for seq in (0, 1)])
+    fixes = frame(session, [((v // 2) ** 3, v % 2, 1.0, 1.0, v, 0.0, None, None) for v in range(120)])
     numbered = with_table_position(with_carried_steps(measured(fixes)), "place", "-v").collect()
     assert sorted((row.place, row.v, row.diff_v) for row in numbered) == [
         (120 - v, v, 1 if v else None) for v in reversed(range(120))

@@ -20,7 +20,8 @@ def test_only_exact_and_real_times_are_parsed(spark):
 
 
 def test_a_leap_year_can_be_chosen(spark):
-    assert evaluate(spark, clock.parse_time(year=2024), "time string", "0229 01:02:03") == [datetime(2024, 2, 29, 1, 2, 3)]
+    parsed = evaluate(spark, clock.parse_time(year=2024), "time string", "0229 01:02:03")
+    assert parsed == [datetime(2024, 2, 29, 1, 2, 3)]
 
 
 def test_clock_functions_ignore_daylight_saving_and_round_down_before_1970(spark):

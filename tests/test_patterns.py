@@ -56,7 +56,8 @@ def test_vessels_that_share_waters_have_similar_vectors(result, sample_dir):
 
 def test_a_track_vector_is_the_mean_of_its_cells(spark, output):
     tracks = {1: [10, 10, 20], 2: [20, 10, 10, 10, 20, 10], 3: [10], 4: [20], 5: [None, 91]}
-    fixes = frame(spark, [(s, seq, lat, 1.0, *[None] * 4) for s, lats in tracks.items() for seq, lat in enumerate(lats)])
+    lines = [(ship, seq, lat, 1.0, *[None] * 4) for ship, lats in tracks.items() for seq, lat in enumerate(lats)]
+    fixes = frame(spark, lines)
     rows = by_key(embed_tracks(fixes, frame(spark, []), output), "ship")
     assert [rows[ship].tokens for ship in tracks] == [3, 6, 1, 1, 0]
     assert rows[1].vector == rows[2].vector == pytest.approx((2 * np.array(rows[3].vector) + rows[4].vector) / 3)
@@ -64,8 +65,8 @@ def test_a_track_vector_is_the_mean_of_its_cells(spark, output):
 
 
 @checks("cluster_vessels")
-def test_speed_clusters_are_a_k_means_solution(request, result, data):
-    fixes = stated_result("all_fixes", request.getfixturevalue(data)).to_pandas().query("split == 'train' and 0 <= v <= 50")
+def test_speed_clusters_are_a_k_means_solution(result, data_dir):
+    fixes = stated_result("all_fixes", data_dir).to_pandas().query("split == 'train' and 0 <= v <= 50")
     profiles = np.floor(fixes.v).clip(upper=11).groupby(fixes.ship).value_counts(normalize=True).unstack(fill_value=0)
     rows = result.to_pandas().set_index("ship").sort_index()
     assert list(rows.index) == list(profiles.index) and list(rows.cluster.unique()) == [0, 1, 2]
@@ -117,14 +118,14 @@ def test_shapes_are_recognised_whatever_their_place_direction_and_length(spark):
 
 
 @checks("fix_activity_states")
-def test_every_vessel_has_activity_shares(request, result, data):
+def test_every_vessel_has_activity_shares(result, data_dir):
     rows = result.to_pandas()
-    assert len(rows) == len(stated_result("fix_quality_report", request.getfixturevalue(data)))
+    assert len(rows) == len(stated_result("fix_quality_report", data_dir))
     assert np.allclose(rows.filter(like="_share").sum(axis=1), rows.fixes > 0)
 
 
 @checks("track_shape_clusters")
-def test_every_track_has_a_shape(request, result, data):
+def test_every_track_has_a_shape(result, data_dir):
     rows = result.to_pandas()
-    assert len(rows) == len(stated_result("labels", request.getfixturevalue(data)))
+    assert len(rows) == len(stated_result("labels", data_dir))
     assert set(rows["shape"]) == {*behaviour.SHAPES, "stationary"}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wakeline.cli import QUERIES
+from wakeline.functions.readings import READINGS
 from wakeline.operators import skew
 from wakeline.operators.movement import with_legs
 from wakeline.operators.ordering import FILE_ORDER, with_position, with_previous
@@ -19,7 +20,9 @@ def plan_of(rows, capsys) -> str:
 
 
 def largest_share(rows) -> float:
-    sizes = [size for _, size, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
+    # The hash keeps every column, and so the whole plan, from being optimised away.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
+    sizes = [size for _, size, _ in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -29,7 +32,8 @@ def one_long_track(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     time = "date_format(timestamp_seconds(id * 20), 'MMdd HH:mm:ss') AS time"
-    return session.range(500_000).selectExpr("id div 1000000 AS ship", "id AS seq", "1D lat", "1D lon", "1D v", "1D d", time)
+    readings = [f"1D AS {reading}" for reading in READINGS]
+    return session.range(500_000).selectExpr("id div 1000000 AS ship", "id AS seq", *readings, time)
 
 
 @pytest.mark.parametrize(
@@ -59,5 +63,6 @@ def test_the_feature_table_takes_one_shuffle_and_no_join(spark, sample_dir, caps
 
 
 def test_scans_read_only_what_they_need(spark, sample_dir, capsys):
-    assert "ReadSchema: struct<ship:bigint,time:string>" in plan_of(QUERIES["vessel_time_profile"](spark, sample_dir), capsys)
+    time_profile = plan_of(QUERIES["vessel_time_profile"](spark, sample_dir), capsys)
+    assert "ReadSchema: struct<ship:bigint,time:string>" in time_profile
     assert "LessThan(lat,90.0)" in plan_of(QUERIES["rolling_speed"](spark, sample_dir), capsys)

@@ -14,6 +14,7 @@ from wakeline.operators.components import connected_components
 from wakeline.operators.density import cluster_stops
 from wakeline.operators.proximity import join_near
 
+STOPS = "ship bigint, start_time timestamp_ntz, lat double, lon double"
 METRE = math.degrees(1 / EARTH_RADIUS)
 
 
@@ -74,8 +75,6 @@ def test_components_of_chains_hubs_and_random_graphs(spark, monkeypatch, small_e
 def test_density_clusters_equal_brute_force(spark):
     draw = random.Random(5)
     positions = scatter(draw, 700, 2200)
-    # Two patches whose facing spots are too far apart, and which only a second pair of spots links.
-    positions += [(10 + north * METRE, east * METRE) for north, east in [(0, 0), (250, -10), (250, 480)] for _ in range(6)]
     positions += [(5.0, 5.0)] * 50
     stops = {(draw.randrange(5), datetime(1900, 1, 1) + timedelta(hours=n)): at for n, at in enumerate(positions)}
     near = {stop: [other for other in stops if metres(stops[stop], stops[other]) <= 500] for stop in stops}
@@ -83,7 +82,7 @@ def test_density_clusters_equal_brute_force(spark):
     names = lowest_reachable({stop: core.intersection(near[stop]) for stop in core})
 
     rows = [(*stop, *at) for stop, at in stops.items()]
-    clustered = cluster_stops(frame(spark, rows, "ship bigint, start_time timestamp_ntz, lat double, lon double"))
+    clustered = cluster_stops(frame(spark, rows, STOPS))
     found = {row[:2]: row[2:] for row in (tuple(row.values()) for row in clustered.toArrow().to_pylist())}
     assert len(found) == len(stops) and {role for role, *_ in found.values()} == {"core", "border", "noise"}
     for stop in stops:
@@ -91,6 +90,19 @@ def test_density_clusters_equal_brute_force(spark):
         assert found[stop] == (("core" if stop in core else "border", *name) if name else ("noise", None, None))
 
 
+def test_patches_are_linked_by_spots_other_than_the_facing_ones(spark):
+    # In metres north and east. The spots nearest to the other patch are 573 m apart; only the southern two are near.
+    spots = [(340, 340), (5, 330), (5, 805), (340, 900)]
+    rows = [
+        (ship, datetime(1900, 1, day), north * METRE, east * METRE)
+        for day, (north, east) in enumerate(spots, start=1)
+        for ship in range(3)
+    ]
+    assert set(cluster_stops(frame(spark, rows, STOPS)).select("role", "anchor_time").collect()) == {
+        ("core", datetime(1900, 1, 1))
+    }
+
+
 def douglas_peucker(points: list[dict]) -> list[dict]:
     if len(points) < 3:
         return points
@@ -110,7 +122,7 @@ def douglas_peucker(points: list[dict]) -> list[dict]:
 
 
 @checks("simplify_paths", on=("sample_dir", "awkward_dir", "empty_dir"))
-def test_simplified_paths_equal_the_recursive_rule(request, result, data):
-    pieces = stated_result("track_paths", request.getfixturevalue(data)).to_pylist()
-    expected = [(piece["ship"], point["seq"], piece["piece"]) for piece in pieces for point in douglas_peucker(piece["points"])]
+def test_simplified_paths_equal_the_recursive_rule(result, data_dir):
+    pieces = stated_result("track_paths", data_dir).to_pylist()
+    expected = [(p["ship"], point["seq"], p["piece"]) for p in pieces for point in douglas_peucker(p["points"])]
     assert sorted((row["ship"], row["seq"], row["piece"]) for row in result.to_pylist()) == sorted(expected)

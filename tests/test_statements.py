@@ -22,8 +22,8 @@ SIZE_DEPENDENT = [
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", statement_names())
-def test_query_matches_its_statement(request, result, query, data):
-    assert_same_rows(result, stated_result(query, request.getfixturevalue(data)))
+def test_query_matches_its_statement(result, query, data_dir):
+    assert_same_rows(result, stated_result(query, data_dir))
 
 
 @pytest.mark.usefixtures("tight_limits")

@@ -56,8 +56,10 @@ def test_reading_a_missing_table_says_where(spark, output):
 
 
 def test_any_label_survives_the_result_file(spark, output):
-    labels = [GILLNET, " pad　", "a,b", 'say "x"', '"', '""', "l\nf", "c\rr", "cr\r\nlf", "end\r", "\\", '\\"', " ", "\t"]
-    labels += ["null", "#x", "﻿x", "nul\0", "😀"]
+    # Made-up labels that are hard on CSV.
+    labels = [GILLNET, " pad\u3000", " ", "\t", "l\nf", "c\rr", "cr\r\nlf", "end\r"]
+    labels += ["a,b", 'say "x"', '"', '""', "\\", '\\"']
+    labels += ["null", "#x", "\ufeffx", "nul\0", "😀"]
     write_result(frame(spark, [*enumerate(labels), (-1, None), (-2, "")], SCHEMA), output)
     assert dict(read_result(spark, output).collect()) == {**dict(enumerate(labels)), -1: None, -2: None}
 

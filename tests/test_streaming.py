@@ -17,7 +17,7 @@ from wakeline.operators.features import build_features
 from wakeline.operators.labels import training_labels
 from wakeline.sources.inputs import SCHEMAS, read_input, stream_path, train_fixes
 from wakeline.sources.table import Table
-from wakeline.streaming import landing, traffic, vessels
+from wakeline.streaming import landing, steps, traffic, vessels
 
 
 def replay(spark, folder: Path, job, table: str = "fix_feed", shuffled: bool = True, between=lambda: None):
@@ -50,7 +50,7 @@ def replay(spark, folder: Path, job, table: str = "fix_feed", shuffled: bool = T
     [
         ("stream_latest_position", vessels.track_latest_positions),
         ("stream_vessel_moments", vessels.track_moments),
-        ("stream_step_stats", vessels.track_step_features),
+        ("stream_step_stats", steps.track_step_features),
         ("stream_track_sessions", vessels.track_sessions),
     ],
 )
@@ -118,6 +118,7 @@ def test_live_predictions_equal_scoring_at_once_with_the_first_models(spark, tmp
 def test_live_predictions_agree_with_the_stored_labels(result, large_dir):
     rows = result.to_pandas()
     assert_decided_by_probability(rows)
-    assert_same_rows(result.select(["ship", "fixes"]), stated_result("stream_step_stats", large_dir).select(["ship", "fixes"]))
+    lengths = ["ship", "fixes"]
+    assert_same_rows(result.select(lengths), stated_result("stream_step_stats", large_dir).select(lengths))
     known = rows.merge(stated_result("training_labels", large_dir).to_pandas())
     assert len(known) >= 300 and macro_f1(known.type, known.pred) >= F1_FLOOR

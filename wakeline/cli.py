@@ -18,7 +18,7 @@ from wakeline.plans import exploration, features, labelling, live, loading, mode
 from wakeline.session import build_session
 from wakeline.sources.inputs import FEED, FIXES, LABEL_REPORTS, TRACK_FILES, read_path, stream_path
 from wakeline.sources.table import Table
-from wakeline.streaming import landing, traffic, vessels
+from wakeline.streaming import landing, steps, traffic, vessels
 
 QUERIES = {
     name: query
@@ -31,7 +31,7 @@ FEED_JOBS = {
     "positions": vessels.track_latest_positions,
     "moments": vessels.track_moments,
     "sessions": vessels.track_sessions,
-    "steps": vessels.track_step_features,
+    "steps": steps.track_step_features,
     "traffic": traffic.count_cell_traffic,
 }
 

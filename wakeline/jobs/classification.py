@@ -186,7 +186,8 @@ def classify_with_learner(
 def classify_by_speed(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
     """The baseline: give each vessel the class whose mean speed profile is nearest to its own."""
     profiles = speed_profiles(stack_splits(train, test))
-    scored = nearest_centroid(profiles.selectExpr("split", "ship", "if(split = 'train', gear, NULL) AS type", "profile"))
+    labelled = profiles.selectExpr("split", "ship", "if(split = 'train', gear, NULL) AS type", "profile")
+    scored = nearest_centroid(labelled)
     publish_reports(output, {"scores": class_scores(scored.where("type IS NOT NULL"), "split")})
     return scored.drop("profile")
 

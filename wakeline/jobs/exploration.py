@@ -23,7 +23,8 @@ def explore(fixes: DataFrame, output: str, ships: Sequence[int] = ()) -> DataFra
     """Store `tracks`, `correlations`, `histograms` and `paths` of the chosen ships, by default one per gear."""
     chosen = fixes.where(F.col("ship").isin(list(ships or class_examples(fixes))))
     labelled = chosen.join(F.broadcast(vessel_labels(chosen).withColumnRenamed("type", "label")), "ship")
-    tracks = with_time_parts(measured(labelled)).select("ship", "seq", "label", *MEASURES, "fix_time", "fix_date", *TIME_PARTS)
+    columns = "ship", "seq", "label", *MEASURES, "fix_time", "fix_date", *TIME_PARTS
+    tracks = with_time_parts(measured(labelled)).select(*columns)
     tracks = Table(fixes.sparkSession, f"{output}/tracks").replace(tracks).read()
     store_tables(
         output,

@@ -40,7 +40,8 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
 def clean(fixes: DataFrame, output: str) -> DataFrame:
     """Store the usable fixes, numbered in time order, as `clean_fixes`, and the others as `dropped_fixes`."""
     spark = fixes.sparkSession
-    numbered = with_position(clean_fixes(fixes), TIME_ORDER, "place").select("ship", "fix_time", "place", "seq", *READINGS)
+    columns = "ship", "fix_time", "place", "seq", *READINGS
+    numbered = with_position(clean_fixes(fixes), TIME_ORDER, "place").select(*columns)
     stored = Table(spark, f"{output}/clean_fixes").replace(numbered).read()
     Table(spark, f"{output}/dropped_fixes").replace(dropped_fixes(fixes, stored))
     return stored

@@ -92,7 +92,8 @@ class Ensemble:
             for model in self.models
             for number, (train_loss, valid_loss) in enumerate(model.losses, start=1)
         ]
-        return small_table(self.spark, rows, "fold int, round int, train_loss double, valid_loss double, best_round int")
+        schema = "fold int, round int, train_loss double, valid_loss double, best_round int"
+        return small_table(self.spark, rows, schema)
 
     def importance(self) -> DataFrame:
         """Per feature and fold, the number of splits (`score`), with the feature's mean score and its rank."""

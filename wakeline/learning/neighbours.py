@@ -140,4 +140,5 @@ def _search_tile(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     if len(asked) and len(offered):
         matrices = (as_matrix(side["vector"].combine_chunks(), np.float64) for side in (asked, offered))
         query, point, distance = _closest(*matrices, k)
-    return pa.table({"ship": asked["ship"].take(query), "train_ship": offered["ship"].take(point), "distance": distance})
+    ships = {"ship": asked["ship"].take(query), "train_ship": offered["ship"].take(point)}
+    return pa.table({**ships, "distance": distance})

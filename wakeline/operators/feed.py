@@ -29,8 +29,8 @@ def merge_reports(fixes: DataFrame, reports: DataFrame) -> DataFrame:
     """
     key = ["ship", "time"]
     winners = stage(latest_reports(reports.withColumn("time", time_text("fix_at")), key))
-    corrections = winners.select(*key, F.struct(*READINGS).alias("report")).join(fixes.select(key).distinct(), key, "semi")
-    corrections = materialize(corrections)
+    correcting = winners.join(fixes.select(key).distinct(), key, "semi")
+    corrections = materialize(correcting.select(*key, F.struct(*READINGS).alias("report")))
     matched = join_lookup(fixes, corrections, key, "left", FILE_ORDER.block)
     stored = matched.selectExpr(
         "ship",

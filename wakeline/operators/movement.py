@@ -113,7 +113,8 @@ def segments(clean: DataFrame) -> DataFrame:
         *(F.expr(f"{pick}({name}, start_time) AS {name}") for name, (pick, _) in ends.items()),
     )
     in_turn = Window.partitionBy("ship").orderBy("run")
-    return stretches.withColumns({f"prev_{c}": F.lag(c).over(in_turn) for c in ("end_time", "last_lat", "last_lon")}).select(
+    previous_end = {f"prev_{c}": F.lag(c).over(in_turn) for c in ("end_time", "last_lat", "last_lon")}
+    return stretches.withColumns(previous_end).select(
         "ship",
         F.col("run").alias("segment"),
         "start_time",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import CELL_IDS, cell_id
 from wakeline.functions.readings import valid_position
 from wakeline.operators.ordering import first_rows
-from wakeline.operators.skew import join_in_tiles, join_lookup, salt_of
+from wakeline.operators.skew import join_in_tiles, join_lookup, salt_of, spread
 from wakeline.runtime import materialize
 
 # The MinHashes that make up each bucket key: short keys serve empty waters, long ones crowded waters.
@@ -56,8 +56,7 @@ def _likely_matches(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
         seeds = sorted({seed for band in _BANDS for seed in band})
         hashes = [f"array_min(transform(cells, cell -> xxhash64(cell, {seed}))) AS h{seed}" for seed in seeds]
         keys = ", ".join(f"xxhash64({', '.join(f'h{seed}' for seed in band)})" for band in _BANDS)
-        sized = sets.selectExpr(owner, "size(cells) AS size", *hashes)
-        return sized.selectExpr(owner, "size", f"explode(array({keys})) AS bucket")
+        return sets.selectExpr(owner, *hashes).selectExpr(owner, f"explode(array({keys})) AS bucket")
 
     proposals = first_rows(buckets(stored, "train_ship"), ["bucket"], [F.xxhash64("train_ship", "bucket")], k)
     return buckets(queries, "query").join(proposals, "bucket").select("query", "train_ship")
@@ -69,7 +68,8 @@ def _possible_matches(queries: DataFrame, stored: DataFrame) -> DataFrame:
         "token", "size", "size - at AS remaining", "train_ship"
     )
     probes = (
-        queries.selectExpr("query", "floor", "size(cells) AS query_size", "posexplode(cells) AS (at, token)")
+        spread(queries, "query")
+        .selectExpr("query", "floor", "size(cells) AS query_size", "posexplode(cells) AS (at, token)")
         .selectExpr("query", "token", "query_size", "query_size - at AS query_remaining", f"floor - {_SLACK} AS floor")
         .where("query_remaining / query_size >= floor")
     )
@@ -88,6 +88,7 @@ def _best(candidates: DataFrame, queries: DataFrame, stored: DataFrame, k: int)
         .join(queries.withColumnRenamed("cells", "query_cells"), "query")
         .join(stored, "train_ship")
         .withColumn("shared", F.expr("bigint(size(array_intersect(cells, query_cells)))"))
-        .selectExpr("query", "digest", "train_ship", "shared", "shared / (size(cells) + size(query_cells) - shared) AS jaccard")
+        .withColumn("jaccard", F.expr("shared / (size(cells) + size(query_cells) - shared)"))
+        .select("query", "digest", "train_ship", "shared", "jaccard")
     )
     return first_rows(scored, ["query"], [F.desc("jaccard"), "train_ship"], k)

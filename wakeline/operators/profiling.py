@@ -21,10 +21,11 @@ def histograms(fixes: DataFrame, measures: Sequence[str], bins: int = 10) -> Dat
     blocked = FILE_ORDER.cut(fixes).selectExpr("ship", BLOCK, *(f"double({m}) AS {m}" for m in measures))
     # Every block of a track gets its own copy of the track's ranges, which spreads the join of a long track.
     vessel = Window.partitionBy("ship")
+    ends = [(measure, end) for measure in measures for end in ("min", "max")]
     ranges = (
         blocked.groupBy("ship", BLOCK)
-        .agg(*(F.expr(f"{end}({m}) AS {m}_{end}") for m in measures for end in ("min", "max")))
-        .withColumns({f"{m}_{end}": F.expr(f"{end}({m}_{end})").over(vessel) for m in measures for end in ("min", "max")})
+        .agg(*(F.expr(f"{end}({m}) AS {m}_{end}") for m, end in ends))
+        .withColumns({f"{m}_{end}": F.expr(f"{end}({m}_{end})").over(vessel) for m, end in ends})
     )
     stacked = ", ".join(f"struct({i} AS i, {m} AS value, {m}_min AS a, {m}_max AS b)" for i, m in enumerate(measures))
     values = (

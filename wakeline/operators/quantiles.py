@@ -40,9 +40,9 @@ def with_quantiles(rows: DataFrame, group: WindowSpec, quantiles: Mapping[str, Q
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shares = sorted({quantile.share for quantile in quantiles.values()})
     wanted = f"array({', '.join(f'{share}D' for share in shares)})"
-    listed = rows.withColumns({f"_of_{c}": F.expr(f"percentile({c}, {wanted})").over(whole) for c in _columns(quantiles)})
+    lists = {f"_of_{column}": F.expr(f"percentile({column}, {wanted})").over(whole) for column in _columns(quantiles)}
     picked = [f"_of_{column}[{shares.index(share)}] AS {name}" for name, (column, share) in quantiles.items()]
-    return listed.selectExpr(*rows.columns, *picked)
+    return rows.withColumns(lists).selectExpr(*rows.columns, *picked)
 
 
 def quantiles_by_counting(

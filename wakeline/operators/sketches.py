@@ -64,7 +64,6 @@ def frequent_positions(fixes: DataFrame, one_in: int = 5000) -> DataFrame:
         .selectExpr(f"approx_top_k(position, {2 * one_in}, {8 * one_in}) AS top", "count(*) AS total")
         .selectExpr("inline(top) AS (position, fixes)", "total")
         .where(f"fixes * {one_in} >= total")
-        .selectExpr(
-            "double(split_part(position, ',', 1)) AS lat", "double(split_part(position, ',', 2)) AS lon", "fixes", "total"
-        )
+        .selectExpr("cast(split(position, ',') AS array<double>) AS position", "fixes", "total")
+        .selectExpr("position[0] AS lat", "position[1] AS lon", "fixes", "total")
     )

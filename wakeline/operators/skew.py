@@ -25,6 +25,11 @@ def salt_of(*columns: str, salts: int = 4096) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {salts})"
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every shuffle partition for rows that are few but much work, which adaptive execution would merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt: str) -> DataFrame:
     """Join a narrow table with one row per key to rows with hot keys.
 
@@ -69,7 +74,5 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     dealt = join_lookup(right, crowded, keys, "left", salt_of(*right.columns)).selectExpr(
         *right.columns, f"pmod(xxhash64({', '.join(right.columns)}), coalesce(_tiles, 1)) AS _tile"
     )
-    # A fixed number of partitions keeps adaptive execution from merging tiles whose input looks small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*keys, "_tile"]
-    return visiting.repartition(partitions, *tile).join(dealt.repartition(partitions, *tile), tile).drop("_tile")
+    return spread(visiting, *tile).join(spread(dealt, *tile), tile).drop("_tile")

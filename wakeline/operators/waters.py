@@ -68,9 +68,7 @@ def neighbour_class_shares(fixes: DataFrame, labels: DataFrame) -> DataFrame:
         fixes.groupBy("ship", F.when(valid_position(), cell_id()).alias("cell"))
         .agg(F.expr("bool_or(split = 'train') AS train"), F.expr("bool_or(split = 'test') AS test"))
         .join(labels, "ship", "left")
-        .selectExpr(
-            "ship", "cell", "train", "test", *(f"int(train AND type <=> '{g}') AS own_{n}" for g, n in GEAR_NAMES.items())
-        )
+        .withColumns({f"own_{name}": F.expr(f"int(train AND type <=> '{gear}')") for gear, name in GEAR_NAMES.items()})
     )
     names = GEAR_NAMES.values()
     visitors = presence.groupBy("cell").agg(*(F.sum(f"own_{name}").alias(f"all_{name}") for name in names))

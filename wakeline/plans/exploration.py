@@ -19,7 +19,8 @@ def first_fix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five lines of every vessel's file."""
-    return first_rows(train_fixes(spark, data_dir), ["ship"], ["seq"], 5, "place").select("ship", "place", *FIX_COLUMNS[1:])
+    preview = first_rows(train_fixes(spark, data_dir), ["ship"], ["seq"], 5, "place")
+    return preview.select("ship", "place", *FIX_COLUMNS[1:])
 
 
 def fix_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from wakeline.sources.table import Table
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's label, its class index, and the text that the stored dictionary gives back for that index."""
     vessels = materialize(labels.vessel_labels(train_fixes(spark, data_dir)))
-    dictionary = Table(spark, scratch_folder(spark, "label_dictionary")).replace(labels.label_dictionary(vessels)).read()
+    stored = Table(spark, scratch_folder(spark, "label_dictionary"))
+    dictionary = stored.replace(labels.label_dictionary(vessels)).read()
     return labels.decode(labels.encode(vessels, dictionary), dictionary, "decoded")
 
 

@@ -6,7 +6,7 @@ from wakeline.jobs.classification import train_models
 from wakeline.operators.labels import training_labels
 from wakeline.runtime import scratch_folder
 from wakeline.sources.inputs import stream_input, train_fixes
-from wakeline.streaming import landing, traffic, vessels
+from wakeline.streaming import landing, steps, traffic, vessels
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_vessel_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's step features, revised for late reports and corrections."""
-    return vessels.track_step_features(*_job_arguments(spark, data_dir)).result()
+    return steps.track_step_features(*_job_arguments(spark, data_dir)).result()
 
 
 def stream_track_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

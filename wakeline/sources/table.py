@@ -1,7 +1,7 @@
 """Output tables that change in one step, on any file system that Hadoop supports.
 
 Every write is an ordinary Spark write into a new folder, `table_version=N`. It takes effect when the small file
-`_commits/N.json` appears, which lists the folders that make up the table from then on. A job that stops halfway
+`_commits/<n>.json` appears, which lists the folders that make up the table from then on. A job that stops halfway
 therefore leaves the old table, a reader never sees a mix, and a job can read the table that it is replacing.
 Nothing is ever deleted; `Table.superseded` names the folders that a retention policy may remove.
 A table has one writer at a time.
@@ -88,14 +88,13 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files."""
-        commit = self._last_commit()
-        return [self._folder(version) for version in commit["base"] + commit["upserts"]] if commit else []
+        return [self._folder(version) for version in _versions(self._last_commit())]
 
     def superseded(self) -> list[str]:
         """Folders left by replaced versions and by stopped writes. A write in progress is not among them."""
-        commit = self._last_commit()
-        current = commit["base"] + commit["upserts"] if commit else [0]
-        return [self._folder(old) for old in self._versions() if old < max(current) and old not in current]
+        current, files = _versions(self._last_commit()), self._files()
+        older = (version for version in range(1, max(current, default=0)) if version not in current)
+        return [self._folder(version) for version in older if files.exists(f"{VERSION}={version}")]
 
     def _scan(self, commit: dict, versions: list[int]) -> DataFrame:
         return (
@@ -106,7 +105,9 @@ class Table:
         )
 
     def _write(self, rows: DataFrame) -> int:
-        version = max(self._versions(), default=0) + 1
+        files, version = self._files(), max(_versions(self._last_commit()), default=0) + 1
+        while files.exists(f"{VERSION}={version}"):
+            version += 1
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.save(self._folder(version), partitionBy=list(self.partition_by))
         return version
@@ -114,6 +115,7 @@ class Table:
     def _commit(self, rows: DataFrame, batch: int | None, base: list[int], upserts: list[int]) -> None:
         earlier = self._last_commit()
         commit = {
+            "number": earlier["number"] + 1 if earlier else 1,
             "base": base,
             "upserts": upserts,
             "batch": earlier["batch"] if earlier and batch is None else batch,
@@ -122,33 +124,39 @@ class Table:
             "options": dict(self.options),
             "schema": rows.schema.jsonValue(),
         }
-        _Files(self.spark, f"{self.path}/_commits").publish(f"{max(base + upserts)}.json", json.dumps(commit))
+        self._files().publish(f"_commits/{commit['number']}.json", json.dumps(commit))
 
     def _last_commit(self) -> dict | None:
-        commits = _Files(self.spark, f"{self.path}/_commits")
-        versions = [int(name.removesuffix(".json")) for name in commits.names() if name.endswith(".json")]
-        return json.loads(commits.read(f"{max(versions)}.json")) if versions else None
-
-    def _versions(self) -> list[int]:
-        names = _Files(self.spark, self.path).names()
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{VERSION}="))
+        # Commits are numbered without gaps, so the last is found in a few probes, however long a stream has run.
+        files, last, stride = self._files(), 0, 1
+        while stride:
+            if files.exists(f"_commits/{last + stride}.json"):
+                last, stride = last + stride, stride * 2
+            else:
+                stride //= 2
+        return json.loads(files.read(f"_commits/{last}.json")) if last else None
+
+    def _files(self) -> "_Files":
+        return _Files(self.spark, self.path)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"
 
 
+def _versions(commit: dict | None) -> list[int]:
+    return commit["base"] + commit["upserts"] if commit else []
+
+
 class _Files:
-    """Small text files in one folder, reached through the session's Hadoop file systems."""
+    """Small text files under one folder, reached through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._path(folder)
         self._system = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def names(self) -> list[str]:
-        if not self._system.isDirectory(self._folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._folder)]
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(self._folder, name))
 
     def read(self, name: str) -> str:
         stream = self._system.open(self._path(self._folder, name))

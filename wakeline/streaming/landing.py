@@ -8,7 +8,7 @@ from wakeline.functions.readings import finite, valid_position
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
 from wakeline.sources.track_files import accepted_fixes, rejected_lines, split_lines
-from wakeline.streaming.runner import RunningJob, start
+from wakeline.streaming.runner import RunningJob, on_dates_of, start
 
 
 def ingest_reports(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
@@ -65,5 +65,4 @@ def summarize_files(files: DataFrame, output: str, interval: str | None = None)
 def _not_yet_in(table: Table, reports: DataFrame) -> DataFrame:
     if not table.exists():
         return reports
-    dates = [row.received_date for row in reports.select("received_date").distinct().collect()]
-    return reports.join(table.read().where(F.col("received_date").isin(dates)), "report_id", "anti")
+    return reports.join(on_dates_of(reports, table.read(), "received_date"), "report_id", "anti")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.sources.table import Table
@@ -45,3 +46,8 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
     return RunningJob(writer.foreachBatch(on_batch).trigger(**trigger).start(), table)
+
+
+def on_dates_of(batch: DataFrame, stored: DataFrame, date: str) -> DataFrame:
+    """The stored rows whose `date` occurs in the batch. Listing the dates lets the scan skip other partitions."""
+    return stored.where(F.col(date).isin([row[date] for row in batch.select(date).distinct().collect()]))

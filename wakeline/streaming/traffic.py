@@ -10,7 +10,7 @@ from wakeline.functions.geo import CELL, cell_columns
 from wakeline.functions.readings import UNDER_WAY, plausible_speed, valid_position
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
-from wakeline.streaming.runner import RunningJob, start
+from wakeline.streaming.runner import RunningJob, on_dates_of, start
 
 # A report whose own time is further than this from its time of receipt is not counted as live traffic.
 CLOCK_TOLERANCE_HOURS = 6
@@ -84,7 +84,7 @@ def watch_class_activity(reports: DataFrame, labels: DataFrame, output: str, int
     are first reduced to `vessel_hours`, from which the windows that a batch touches are added up again.
     """
     spark = reports.sparkSession
-    hours = Table(spark, f"{output}/vessel_hours", key=["hour", "ship"])
+    hours = Table(spark, f"{output}/vessel_hours", key=["fix_date", "hour", "ship"], partition_by=["fix_date"])
     windows = Table(spark, f"{output}/class_activity", key=["window_start", "type"])
     known = materialize(labels.select("ship", "type"))
     vessel_hours = (
@@ -92,17 +92,20 @@ def watch_class_activity(reports: DataFrame, labels: DataFrame, output: str, int
         .dropDuplicates(["report_id"])
         .groupBy(period_start("fix_at", HOUR).alias("hour"), "ship")
         .agg(F.count("*").alias("reports"), (F.count_if(F.col("v").between(*UNDER_WAY)) > 0).alias("under_way"))
+        .withColumn("fix_date", F.to_date("hour"))
     )
     reach = f"INTERVAL {WINDOW_HOURS - 1} HOURS"
     window_start = F.expr(f"explode(sequence(hour - {reach}, hour, INTERVAL 1 HOUR))")
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch.join(known, "ship", "left").fillna({"type": "unknown"}))
-        touched = changed.select(window_start.alias("window_start")).distinct()
-        # One row per hour of the calendar at most, so it is safe to broadcast.
-        members = hours.upsert(changed, batch_id).read().withColumn("window_start", window_start)
+        nearby = F.expr(f"explode(sequence(date(hour - {reach}), date(hour + {reach}))) AS fix_date")
+        members = on_dates_of(changed.select(nearby), hours.upsert(changed, batch_id).read(), "fix_date")
+        # At most one row per hour of the calendar.
+        touched = F.broadcast(changed.select(window_start.alias("window_start")).distinct())
         per_vessel = (
-            members.join(F.broadcast(touched), "window_start", "semi")
+            members.withColumn("window_start", window_start)
+            .join(touched, "window_start", "semi")
             .groupBy("window_start", "type", "ship")
             .agg(F.sum("reports").alias("reports"), F.bool_or("under_way").alias("under_way"))
         )

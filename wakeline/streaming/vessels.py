@@ -1,4 +1,4 @@
-"""Each vessel's live state: position, statistics, spells of reporting, step features and predicted gear."""
+"""Each vessel's live state: position, statistics, spells of reporting and predicted gear."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,10 @@ from wakeline.operators.grouping import aggregate, moments_of
 from wakeline.operators.movement import MAX_GAP
 from wakeline.operators.ordering import Order
 from wakeline.operators.skew import salt_of
-from wakeline.operators.steps import CHANGES
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
 from wakeline.streaming.runner import RunningJob, start
 
-STEP_FEATURES = ("fixes", "diff_dis_mean", "diff_dis_max", *(f"{change}_zero_mean" for change in CHANGES))
-
 # A live track is numbered by its times in microseconds, and cut into blocks of about a day.
 _LIVE_ORDER = Order(("ship",), "seq", "shiftright(seq, 36)")
 
@@ -66,30 +63,25 @@ def track_sessions(reports: DataFrame, output: str, interval: str | None = None)
     return start(new_times, sessions, output, interval, extend)
 
 
-def track_step_features(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
-    """Keep `step_features`. A late report or a correction revises the steps on both sides of it."""
-    features = Table(reports.sparkSession, f"{output}/step_features", key=["ship"])
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        features.upsert(build_features(_touched_tracks(batch, batch_id, output), STEP_FEATURES, _LIVE_ORDER), batch_id)
-
-    return start(reports, features, output, interval, revise)
-
-
 def track_gear(reports: DataFrame, models: str, output: str, interval: str | None = None) -> RunningJob:
     """Keep `predictions` with the saved `models`.
 
     They are copied into the output folder on the first start, so that a resumed stream scores with the same ones.
+    Exact quartiles need whole tracks, so reports are kept in `report_log` and a touched vessel is read back from it.
     """
     spark = reports.sparkSession
     pinned = Table(spark, f"{output}/models")
     if not pinned.exists():
         pinned.replace(Table(spark, models).read())
     ensemble = Ensemble.load(spark, pinned.path)
+    log = Table(spark, f"{output}/report_log")
     predictions = Table(spark, f"{output}/predictions", key=["ship"])
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        vessels = build_features(_touched_tracks(batch, batch_id, output), ("fixes", *ensemble.features), _LIVE_ORDER)
+        timed = batch.where("fix_at IS NOT NULL")
+        history = log.append(timed, batch_id).read()
+        tracks = live_tracks(fixes_of(history, timed, salt_of("report_id")))
+        vessels = build_features(tracks, ("fixes", *ensemble.features), _LIVE_ORDER)
         predictions.upsert(ensemble.predict(vessels), batch_id)
 
     return start(reports, predictions, output, interval, rescore)
@@ -101,14 +93,6 @@ def live_tracks(reports: DataFrame) -> DataFrame:
     return fixes.select("ship", (-epoch_micros("fix_at")).alias("seq"), *READINGS, F.col("fix_at").alias("fix_time"))
 
 
-def _touched_tracks(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
-    """Add a batch to `report_log`, and return the whole tracks of the vessels in it."""
-    log = Table(batch.sparkSession, f"{output}/report_log")
-    timed = batch.where("fix_at IS NOT NULL")
-    history = log.append(timed.sortWithinPartitions("ship"), batch_id).read()
-    return live_tracks(fixes_of(history, timed, salt_of("report_id")))
-
-
 def _join_spells(spells: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("ship").orderBy("start_at", "end_at")
     reached = F.max("end_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
