@@ -68,7 +68,7 @@ def test_every_unlabelled_vessel_is_classified(result, unlabelled):
 
 
 @checks("classify_track_files", on=("sample_dir", "awkward_dir", "empty_dir"))
-def test_every_delivered_test_vessel_is_classified(result, data_dir):
+def test_every_delivered_test_vessel_is_classified(result, data, data_dir):
     rows, fixes = result.to_pandas(), stated_result("ingest_track_files", data_dir).to_pandas()
     assert sorted(rows.ship) == sorted(set(fixes[fixes.folder == "test"].ship))
     assert rows.pred.isin(GEARS).all()

@@ -57,10 +57,9 @@ def covariance(a: str, b: str) -> Column:
 def correlation(a: str, b: str) -> Column:
     """Aggregate: Pearson's correlation over the rows that have both values; null if either is constant."""
     a, b = _paired(a, b)
-    return F.expr(
-        f"CASE WHEN NOT ({_constant(a)} OR {_constant(b)})"
-        f" THEN try_divide(covar_samp({a}, {b}), stddev_samp({a}) * stddev_samp({b})) END"
-    )
+    pearson = f"try_divide(covar_samp({a}, {b}), stddev_samp({a}) * stddev_samp({b}))"
+    within_bounds = f"sign({pearson}) * least(1, abs({pearson}))"
+    return F.expr(f"CASE WHEN NOT ({_constant(a)} OR {_constant(b)}) THEN {within_bounds} END")
 
 
 MOMENTS = {

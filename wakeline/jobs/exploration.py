@@ -22,6 +22,7 @@ def class_examples(fixes: DataFrame) -> list[int]:
 def explore(fixes: DataFrame, output: str, ships: Sequence[int] = ()) -> DataFrame:
     """Store `tracks`, `correlations`, `histograms` and `paths` of the chosen ships, by default one per gear."""
     chosen = fixes.where(F.col("ship").isin(list(ships or class_examples(fixes))))
+    # There is one label for each ship on the list.
     labelled = chosen.join(F.broadcast(vessel_labels(chosen).withColumnRenamed("type", "label")), "ship")
     columns = "ship", "seq", "label", *MEASURES, "fix_time", "fix_date", *TIME_PARTS
     tracks = with_time_parts(measured(labelled)).select(*columns)

@@ -119,6 +119,7 @@ def drift(vessels: DataFrame, features: Sequence[str], decimals: int = 9) -> Dat
     # A null level counts no value; it stays so that a feature without any value keeps its row.
     levels = tallies.fillna({"level": float("-inf")}).withColumn("coarse", leading_bits("level"))
     cumulative = with_running_totals(levels, Order(("i",), "level", "coarse"), {f"to_{s}": f"at_{s}" for s in splits})
+    # The totals have one row per feature.
     return (
         cumulative.join(F.broadcast(totals), "i")
         .groupBy(totals.columns)

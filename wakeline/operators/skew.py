@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.runtime import materialize, stage
 
-# The most rows of a narrow lookup table that are broadcast.
+# The most rows of a narrow lookup table that are broadcast. Each element of an array counts as a row.
 BROADCAST_ROWS = 1_000_000
 # The most rows of one group that a task holds in memory.
 GROUP_ROWS = 1_000_000
@@ -37,7 +37,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     value that the SQL expression `salt` takes among that key's rows, so that only hot keys are copied often.
     """
     keys, lookup = list(keys), materialize(lookup)
-    if lookup.count() <= BROADCAST_ROWS:
+    size = " + ".join(["1", *(f"size({name})" for name, kind in lookup.dtypes if kind.startswith("array"))])
+    if lookup.selectExpr(f"zeroifnull(sum({size}))").first()[0] <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
     salted = rows.withColumn(_SALT, F.expr(salt))
     copies = salted.select(*keys, _SALT).distinct().join(lookup, keys)
