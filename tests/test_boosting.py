@@ -85,7 +85,7 @@ def test_recorded_losses_are_those_of_the_kept_models(vessels, training, ensembl
 
 
 def test_models_do_not_depend_on_partitioning(training, ensemble, monkeypatch):
-    monkeypatch.setattr(boosting, "VESSELS_PER_TASK", 120)
+    monkeypatch.setattr(boosting, "VESSELS_PER_TASK", (1, 130))
     monkeypatch.setattr(boosting, "RESCORE_AFTER", 15)
     sharded = train_folds(replace(training, examples=training.examples.repartition(5)), QUICK)
     assert_same_rows(sharded.as_table(), ensemble.as_table(), tolerance=0)

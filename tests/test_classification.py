@@ -164,6 +164,14 @@ def test_any_probabilistic_learner_fits_the_fold_loop(spark, awkward_dir, output
     assert scored.where("split = 'test'").count() == 6
 
 
+def test_training_can_use_revised_labels(spark, awkward_dir, output):
+    revised = stated_result("apply_label_reports", awkward_dir)
+    classification.train_models(train_fixes(spark, awkward_dir), output, BRIEF, spark.createDataFrame(revised))
+    pooled = Table(spark, f"{output}/reports/scores").read().where("fold = -1").selectExpr("type", "tp + fn")
+    expected = revised.to_pandas().query("action != 'inserted' and type in @GEARS").type.value_counts()
+    assert dict(pooled.collect()) == dict(expected)
+
+
 def test_finished_settings_are_not_scored_again(spark, awkward_dir, output, monkeypatch):
     fixes, trained = train_fixes(spark, awkward_dir), []
     original = selection.train_folds

@@ -49,6 +49,7 @@ _ARGUMENTS = {
     "reports": {"help": "table of gear reports"},
     "models": {"help": "the `models` table of a training run"},
     "output": {"help": "folder for the job's tables; use the same one to resume or update"},
+    "--labels": {"help": "the `labels` table of apply-labels, to use in place of the labels in the tracks"},
     "--projected": {"action": "store_true", "help": "use the 73 features with positions in metres"},
     "--embeddings": {"action": "store_true", "help": "add learned track vectors to the features"},
     "--folds": {"type": int},
@@ -151,10 +152,11 @@ def _classify_files(spark: SparkSession, given: Namespace) -> None:
     classification.classify_folders(spark, *folders, given.output, _recipe(given), given.single_file)
 
 
-@_command("train", f"train output --projected {_TRAINING}")
+@_command("train", f"train output --labels --projected {_TRAINING}")
 def _train(spark: SparkSession, given: Namespace) -> None:
     """Train and save the fold models."""
-    print(classification.train_models(_fixes(spark, given.train), given.output, _recipe(given)))
+    labels = read_path(spark, given.labels, "ship bigint, type string") if given.labels else None
+    print(classification.train_models(_fixes(spark, given.train), given.output, _recipe(given), labels))
 
 
 @_command("score", "fixes models output --single-file")

@@ -22,7 +22,7 @@ from wakeline.learning.forest import cross_predict, random_forest
 from wakeline.learning.metrics import class_scores, fold_scores
 from wakeline.operators.feature_sets import GEOGRAPHIC, PROJECTED
 from wakeline.operators.features import build_features, split_matrix, training_matrix
-from wakeline.operators.labels import gear_shares
+from wakeline.operators.labels import gear_shares, relabel
 from wakeline.operators.quality import latest_deliveries
 from wakeline.operators.speeds import speed_profiles
 from wakeline.runtime import materialize, run_together
@@ -69,9 +69,15 @@ def cross_validate(train: DataFrame, recipe: Recipe = MAIN_RECIPE) -> tuple[Ense
     return ensemble, ensemble.predict_held_out(training.examples)
 
 
-def train_models(train: DataFrame, output: str, recipe: Recipe = MAIN_RECIPE) -> str:
-    """Train and save the fold models, and return their path for `score_tracks`."""
-    training = recipe.deal(training_matrix(train, recipe.features))
+def train_models(train: DataFrame, output: str, recipe: Recipe = MAIN_RECIPE, labels: DataFrame | None = None) -> str:
+    """Train and save the fold models, and return their path for `score_tracks`.
+
+    `labels`, such as the table of `apply_label_reports`, take the place of those in the tracks.
+    """
+    if labels is None:
+        training = recipe.deal(training_matrix(train, recipe.features))
+    else:
+        training = recipe.deal(relabel(build_features(train, recipe.features), labels))
     ensemble = train_folds(training, recipe.boosting, progress=f"{output}/progress")
     run_together(
         train.sparkSession,

@@ -25,7 +25,7 @@ from wakeline.sources.track_files import accepted_fixes, read_lines, rejected_li
 def ingest_folders(spark: SparkSession, folders: Mapping[str, str | Sequence[str]], output: str) -> DataFrame:
     """`ingest_lines` for CSV files. `folders` maps a name, such as 'train', to a folder or a list of files."""
     lines = reduce(DataFrame.unionByName, (read_lines(spark, paths, name) for name, paths in folders.items()))
-    return ingest_lines(lines, output)
+    return ingest_lines(stage(lines), output)
 
 
 def ingest_lines(lines: DataFrame, output: str) -> DataFrame:

@@ -20,9 +20,10 @@ from wakeline.functions.statistics import leading_bits
 from wakeline.learning import histograms
 from wakeline.learning.histograms import EDGES, LOSSES, STRIDE, Search, Step
 from wakeline.learning.trees import FoldModel, Trees
-from wakeline.runtime import materialize
+from wakeline.runtime import materialize, task_count
 
-VESSELS_PER_TASK = 25_000
+# Below the first number, a task's histograms cost more to move than to fill.
+VESSELS_PER_TASK = (2_000, 250_000)
 # Scores are stored anew once this many trees would have to be applied again in every pass.
 RESCORE_AFTER = 200
 
@@ -177,7 +178,8 @@ def _thresholds(examples: DataFrame, features: int, folds: Sequence[int]) -> np.
         .withColumn("share", F.sum("count").over(feature.orderBy("value")) / F.sum("count").over(feature))
         .groupBy("model", "feature", F.expr(f"ceil(share * {EDGES}) - 1 AS edge"))
         .agg(F.max("value").alias("value"))
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
     edges = np.full((max(folds) + 1, features, EDGES), -np.inf, np.float32)
     edges[steps.model, steps.feature, steps.edge] = steps.value
@@ -185,11 +187,11 @@ def _thresholds(examples: DataFrame, features: int, folds: Sequence[int]) -> np.
 
 
 def _start_state(examples: DataFrame, active: dict[int, _Growth], vessels: int) -> DataFrame:
-    """One copy of the examples per model, dealt so that each partition serves a single model."""
-    shards = math.ceil(vessels / VESSELS_PER_TASK)
+    """One copy of the examples per model, laid end to end and cut into even tasks of at most two models each."""
+    tasks = max(len(active), task_count(examples.sparkSession, len(active) * vessels, *VESSELS_PER_TASK))
     copies = (
         examples.select("*", F.posexplode(F.lit(list(active))).alias("copy", "model"))
-        .repartitionById(len(active) * shards, F.expr(f"int(copy * {shards} + pmod(xxhash64(ship), {shards}))"))
+        .repartitionById(tasks, F.expr(f"int((copy * {tasks} + pmod(xxhash64(ship), {tasks})) div {len(active)})"))
         .selectExpr("model", "fold = model AS held_out", "label", "features")
     )
     edges = {fold: growth.edges for fold, growth in active.items()}

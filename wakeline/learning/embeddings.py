@@ -1,7 +1,5 @@
 """Track vectors: Word2Vec over sentences of sea cells, averaged along each track."""
 
-import math
-
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,11 +9,11 @@ from wakeline.functions.geo import cell_token
 from wakeline.functions.readings import valid_position
 from wakeline.operators.paths import PIECE_POINTS, cell_sentences
 from wakeline.operators.skew import join_lookup, salt_of
-from wakeline.runtime import materialize, small_table
+from wakeline.runtime import materialize, small_table, task_count
 
 DIMENSIONS = 16
 # Word2Vec trains a copy of the model per partition and averages them, so partitions should not be too thin.
-_WORDS_PER_TASK = 100_000
+_WORDS_PER_TASK = (20_000, 20_000_000)
 # Components are summed as whole multiples of this, which makes a track's mean independent of the summing order.
 _RESOLUTION = 2**24
 
@@ -29,8 +27,7 @@ def learn_cell_vectors(fixes: DataFrame, dimensions: int = DIMENSIONS, seed: int
     words = sentences.agg(F.sum(F.size("words"))).first()[0]
     if not words:
         return small_table(fixes.sparkSession, [], "word string, vector array<double>")
-    most_tasks = int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, math.ceil(words / _WORDS_PER_TASK))
+    tasks = task_count(fixes.sparkSession, words, *_WORDS_PER_TASK)
     draw = F.xxhash64("split", "ship", "piece", F.lit(seed))
     learner = Word2Vec(
         vectorSize=dimensions,

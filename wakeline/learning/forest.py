@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import GEARS, PROBABILITIES
-from wakeline.learning.boosting import VESSELS_PER_TASK
 from wakeline.learning.cross_validation import TrainingSet
 from wakeline.learning.ensemble import feature_vector
 from wakeline.learning.metrics import most_probable
@@ -18,6 +17,7 @@ from wakeline.runtime import materialize, run_together
 
 # MLlib's trees reject missing values. Below every real value, they can still be split off.
 _MISSING = -1e30
+_VESSELS_PER_TASK = 25_000
 
 
 def random_forest(seed: int = 2020) -> RandomForestClassifier:
@@ -35,7 +35,7 @@ def cross_predict(training: TrainingSet, unlabelled: DataFrame, learner: Estimat
     filled = F.transform("features", lambda value: F.coalesce(value.cast("double"), F.lit(_MISSING)))
     # MLlib draws its bootstrap samples partition by partition, so a fixed layout makes the models repeatable.
     vessels = materialize(
-        vessels.repartition(max(1, math.ceil(training.vessels / VESSELS_PER_TASK)), "ship")
+        vessels.repartition(max(1, math.ceil(training.vessels / _VESSELS_PER_TASK)), "ship")
         .sortWithinPartitions("ship", "fold")
         .withColumn("features", array_to_vector(filled))
         .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(GEARS)}})

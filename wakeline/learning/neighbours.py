@@ -47,8 +47,9 @@ def nearest_neighbours(queries: DataFrame, stored: DataFrame, k: int = 5, recall
     # Of vessels with equal vectors, only the k lowest can be anyone's neighbour.
     stored = materialize(first_rows(stored.select("ship", "vector"), ["vector"], ["ship"], k).drop("rank"))
     queries = queries.select("ship", "vector")
-    pivots = _draw(stored, min(MAX_PIVOTS, math.isqrt(stored.count())))
-    trials = _draw(queries, TRIAL_QUERIES)
+    vessels = stored.count()
+    pivots = _draw(stored, vessels, min(MAX_PIVOTS, math.isqrt(vessels)))
+    trials = _draw(queries, queries.count(), TRIAL_QUERIES)
     if not pivots.size or not trials.size:
         return queries.limit(0).selectExpr("ship", "ship AS train_ship", "0D AS distance", "0 AS rank")
 
@@ -69,8 +70,11 @@ def nearest_neighbours(queries: DataFrame, stored: DataFrame, k: int = 5, recall
     return first_rows(found, ["ship"], ["distance", "train_ship"], k)
 
 
-def _draw(vessels: DataFrame, count: int) -> np.ndarray:
-    return np.array([row.vector for row in vessels.orderBy(F.xxhash64("ship")).limit(count).collect()])
+def _draw(vessels: DataFrame, total: int, count: int) -> np.ndarray:
+    """The vectors of `count` vessels chosen by lot. Thinning first keeps each partition from offering that many."""
+    lots = vessels.withColumn("lot", F.xxhash64("ship") / 2.0**64 + 0.5)
+    drawn = lots.where(F.col("lot") * total <= 2 * count + 100).orderBy("lot").limit(count)
+    return np.array([row.vector for row in drawn.collect()])
 
 
 def _list_sizes(rows: DataFrame, lists: int) -> np.ndarray:

@@ -7,7 +7,7 @@ ordinary length cost one shuffle in all; longer ones are cut into blocks and nev
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import DAY, seconds_between
@@ -15,9 +15,9 @@ from wakeline.functions.gear import first_known_gear
 from wakeline.functions.statistics import MOMENTS, correlation, covariance, guarded_ratio
 from wakeline.operators.grouping import aggregate
 from wakeline.operators.ordering import FILE_ORDER, SPLIT_FILE_ORDER, Order
-from wakeline.operators.quantiles import Quantile, exact_quantiles, quantiles_by_counting, with_quantiles
+from wakeline.operators.quantiles import Quantile, exact_quantiles, quantiles_by_counting
 from wakeline.operators.skew import split_by_group_size
-from wakeline.operators.steps import CHANGES, MEASURES, RATES, measured, with_carried_steps, with_steps
+from wakeline.operators.steps import CHANGES, MEASURES, RATES, has_steps, measured, with_carried_steps, with_steps
 from wakeline.runtime import stage
 
 Catalogue = dict[str, Callable[[], Column]]
@@ -73,7 +73,11 @@ STEP_FEATURES: Catalogue = {
     **{f"{c}_pos_mean": _sql(f"try_divide(count_if(diff_{c} > 0), count(*) - 1)") for c in MEASURES},
 }
 
-QUARTILES = {f"{measure}_{p}": Quantile(measure, p / 100) for measure in MEASURES for p in (25, 50, 75)}
+_SHARES = (0.25, 0.5, 0.75)
+QUARTILES = {f"{measure}_{share * 100:.0f}": Quantile(measure, share) for measure in MEASURES for share in _SHARES}
+
+# Their aggregation buffers hold text or maps. One such buffer costs a whole aggregation its generated code.
+_OBJECT_FEATURES = ("time", "type", "mode_hour")
 
 
 def build_features(
@@ -88,26 +92,19 @@ def build_features(
         raise ValueError(f"Unknown features: {', '.join(unknown)}")
     aggregates = {name: catalogue[name]() for name in names if name in catalogue}
     quartiles = {name: QUARTILES[name] for name in names if name in QUARTILES}
-    keys = list(order.keys)
     if not aggregates:
-        return exact_quantiles(measured(fixes), keys, quartiles, order.block)
+        return exact_quantiles(measured(fixes), order.keys, quartiles, order.block)
     if carry:
         fixes = stage(with_carried_steps(measured(fixes)))
-
-    def summarize(tracks: DataFrame, track_order: Order, wanted: dict[str, Column]) -> DataFrame:
-        lacks_steps = not carry and any(name in STEP_FEATURES for name in wanted)
-        return aggregate(with_steps(tracks, track_order) if lacks_steps else tracks, keys, wanted)
-
     if not quartiles:
-        return summarize(measured(fixes), order, aggregates)
-    short, long = split_by_group_size(fixes, keys, order.block)
-    whole_track = order.unblocked()
-    short = with_quantiles(measured(short.repartition(*keys)), whole_track.within_block(), quartiles)
-    table = summarize(short, whole_track, aggregates | {name: F.max(name) for name in quartiles})
+        return _summarize(measured(fixes), order, aggregates)
+
+    short, long = split_by_group_size(fixes, order.keys, order.block)
+    table = _short_track_features(short, order.unblocked(), aggregates, quartiles)
     if long is not None:
-        counted = quantiles_by_counting(measured(long), keys, quartiles, order.block)
-        table = table.unionByName(summarize(measured(long), order, aggregates).join(counted, keys))
-    return table.select(*keys, *names)
+        counted = quantiles_by_counting(measured(long), order.keys, quartiles, order.block)
+        table = table.unionByName(_summarize(measured(long), order, aggregates).join(counted, list(order.keys)))
+    return table.select(*order.keys, *names)
 
 
 def training_matrix(fixes: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -119,3 +116,24 @@ def split_matrix(fixes: DataFrame, names: Sequence[str]) -> DataFrame:
     """`split`, `ship`, `type` and the named features of all vessels; only training vessels have a `type`."""
     table = build_features(fixes, ("gear", *names), SPLIT_FILE_ORDER)
     return table.selectExpr("split", "ship", "if(split = 'train', gear, NULL) AS type", *names)
+
+
+def _short_track_features(
+    fixes: DataFrame, order: Order, aggregates: dict[str, Column], quartiles: dict[str, Quantile]
+) -> DataFrame:
+    """All features from one shuffle and one sort. What needs more than numbers as its state comes from a window."""
+    whole_track = order.within_block().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    windowed = {name: aggregates[name].over(whole_track) for name in _OBJECT_FEATURES if name in aggregates}
+    lists = {f"quartiles_{c}": F.percentile(c, list(_SHARES)).over(whole_track) for c, _ in quartiles.values()}
+    tracks = measured(fixes.repartition(*order.keys)).withColumns(windowed | lists)
+    numeric = {name: column for name, column in aggregates.items() if name not in windowed}
+    picked = {name: F.expr(f"max(quartiles_{c}[{_SHARES.index(share)}])") for name, (c, share) in quartiles.items()}
+    return _summarize(tracks, order, numeric | picked, constants=list(windowed))
+
+
+def _summarize(
+    tracks: DataFrame, order: Order, aggregates: dict[str, Column], constants: Sequence[str] = ()
+) -> DataFrame:
+    if aggregates.keys() & STEP_FEATURES.keys() and not has_steps(tracks):
+        tracks = with_steps(tracks, order)
+    return aggregate(tracks, [*order.keys, *constants], aggregates)

@@ -25,6 +25,11 @@ def training_labels(fixes: DataFrame) -> DataFrame:
     return fixes.groupBy("ship").agg(first_known_gear().alias("type")).where("type IS NOT NULL")
 
 
+def relabel(vessels: DataFrame, labels: DataFrame) -> DataFrame:
+    """The vessels that have a gear in the table `labels`, with that gear as their `type`."""
+    return vessels.drop("type").join(labels.where(known_gear().isNotNull()).select("ship", "type"), "ship")
+
+
 def label_dictionary(labels: DataFrame) -> DataFrame:
     """`type` and `code`: the distinct labels, numbered from 0 in order of the lowest ship that has each."""
     distinct = labels.where("type IS NOT NULL").groupBy("type").agg(F.min("ship").alias("first_ship"))

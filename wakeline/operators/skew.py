@@ -14,7 +14,7 @@ GROUP_ROWS = 1_000_000
 # A smaller group is split too if it holds this share of the table, unless it is too small for that to pay.
 HOT_SHARE = 0.2
 HOT_ROWS = 65_536
-# Rows of one key on the right side of a many-to-many join that go to one task.
+# A task of a many-to-many join matches about this many rows of one key with as many of the other side.
 TILE_ROWS = 1024
 
 _SALT = "_salt"
@@ -60,20 +60,31 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str], salt: str) -> tupl
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join that shares out the matches of a crowded key among tasks.
 
-    Adaptive execution splits a join by the size of its input, which misses a key whose output is what is large.
-    Here the right rows of such a key are dealt into tiles, and its left rows visit every tile. `right` is read
-    twice, so it should be cheap to recompute.
+    Adaptive execution splits a join by the size of its input. That serves a key with many rows on the left only,
+    but misses one whose output is what is large. If the right side has crowded keys, each key's matches are cut
+    into tiles: left rows are dealt to the rows of tiles and right rows to the columns. Both sides are read more
+    than once, so they should be cheap to recompute.
     """
     keys = list(keys)
-    crowded = right.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS _tiles")).where("_tiles > 1")
-    if crowded.isEmpty():
+    right_sizes = right.groupBy(keys).agg(F.count("*").alias("n_right"))
+    if right_sizes.where(f"n_right > {TILE_ROWS}").isEmpty():
         return left.join(right, keys)
-    crowded = materialize(crowded)
-    visiting = join_lookup(left, crowded, keys, "left", salt_of(*left.columns)).selectExpr(
-        *left.columns, "explode(sequence(0, coalesce(_tiles, 1) - 1)) AS _tile"
+    sizes = left.groupBy(keys).agg(F.count("*").alias("n_left")).join(right_sizes, keys)
+    grids = materialize(
+        sizes.selectExpr(
+            *keys,
+            f"ceil(n_left * least(n_right, {TILE_ROWS}) / {TILE_ROWS**2}) AS _rows",
+            f"ceil(n_right / {TILE_ROWS}) AS _columns",
+        ).where("_rows * _columns > 1")
     )
-    dealt = join_lookup(right, crowded, keys, "left", salt_of(*right.columns)).selectExpr(
-        *right.columns, f"pmod(xxhash64({', '.join(right.columns)}), coalesce(_tiles, 1)) AS _tile"
-    )
-    tile = [*keys, "_tile"]
-    return spread(visiting, *tile).join(spread(dealt, *tile), tile).drop("_tile")
+    tile = [*keys, "_row", "_column"]
+
+    def tiled(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        placed = join_lookup(side, grids, keys, "left", salt_of(*side.columns)).selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({', '.join(side.columns)}), coalesce({dealt}s, 1)) AS {dealt}",
+            f"explode(sequence(0, coalesce({copied}s, 1) - 1)) AS {copied}",
+        )
+        return spread(placed, *tile)
+
+    return tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile).drop("_row", "_column")

@@ -41,6 +41,11 @@ def with_carried_steps(fixes: DataFrame) -> DataFrame:
     return _differences(lagged.withColumnRenamed("prev_origin", "prev_ship").drop("origin"))
 
 
+def has_steps(fixes: DataFrame) -> bool:
+    """Whether the fixes already have the columns of `with_steps`."""
+    return set(RATES) <= set(fixes.columns)
+
+
 def _differences(lagged: DataFrame) -> DataFrame:
     # Heading is a plain number here: 350 to 10 is -340. Rates take the sign of the elapsed time.
     changes = lagged.selectExpr("*", *(f"{measure} - prev_{measure} AS diff_{measure}" for measure in MEASURES))

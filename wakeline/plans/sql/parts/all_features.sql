@@ -27,7 +27,7 @@ WITH blocks AS (
     FROM ${steps}
     GROUP BY split, ship
 ), deviations AS (
-    SELECT *, amount - avg(amount) OVER (PARTITION BY split, ship, measure) AS deviation
+    SELECT *, amount - favg(amount) OVER (PARTITION BY split, ship, measure) AS deviation
     FROM (SELECT split, ship, lat, lon, v, d, x, y FROM ${measured_fixes})
     UNPIVOT (amount FOR measure IN (lat, lon, v, d, x, y))
 ), skews AS (

@@ -6,7 +6,7 @@ WITH amounts AS (
         avg(amount) AS mean, stddev_samp(amount) AS std,
         CASE WHEN n < 3 THEN NULL WHEN low = high THEN 0
             ELSE sqrt(n * (n - 1)) / (n - 2) * avg(deviation ** 3) / avg(deviation ** 2) ** 1.5 END AS skew
-    FROM (SELECT *, amount - avg(amount) OVER (PARTITION BY ship, measure) AS deviation FROM amounts)
+    FROM (SELECT *, amount - favg(amount) OVER (PARTITION BY ship, measure) AS deviation FROM amounts)
     GROUP BY ship, measure
 )
 SELECT * FROM moments PIVOT (

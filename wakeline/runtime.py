@@ -1,5 +1,6 @@
 """What jobs need from the cluster: shared scratch space, durable intermediate results and concurrent actions."""
 
+import math
 import re
 import sys
 import tempfile
@@ -52,6 +53,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
+def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
+    """How many tasks to deal rows to: one per core if each then gets `least`, and enough that none gets over `most`."""
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // least), math.ceil(rows / most))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int = 8) -> list:
     """Submit independent Spark actions side by side and return their results in the given order."""
     with ThreadPoolExecutor(at_once) as pool:
