@@ -5,7 +5,6 @@ import pytest
 
 from tests import made_up
 from wakeline.cli import QUERIES
-from wakeline.operators import skew
 from wakeline.session import build_session
 
 
@@ -59,7 +58,7 @@ def results(request, spark):
     items = [item for item in request.session.items if item.module is request.module]
     chosen = [item.callspec.params for item in items if _has_query(item)]
     folders = {case["data"]: request.getfixturevalue(case["data"]) for case in chosen}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(5) as pool:
         cases = dict.fromkeys((case["query"], case["data"]) for case in chosen)
         return {(query, data): pool.submit(_run, spark, query, folders[data]) for query, data in cases}
 
@@ -87,11 +86,3 @@ def result(results, query, data):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
-
-
-@pytest.fixture
-def tight_limits(monkeypatch):
-    """Size limits so low that small inputs take the ways meant for very large ones."""
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(skew, "GROUP_ROWS", 8)
-    monkeypatch.setattr(skew, "TILE_ROWS", 2)

@@ -48,11 +48,18 @@ def test_one_long_track_is_shared_among_tasks(one_long_track, operator):
     assert largest_share(operator(one_long_track)) < 0.3
 
 
-@pytest.mark.usefixtures("tight_limits")
-def test_a_large_lookup_is_salted_instead_of_broadcast(one_long_track, capsys):
+def test_a_hot_track_is_split_off_but_an_even_crowd_is_not(one_long_track):
+    fixes = one_long_track.selectExpr("if(seq % 3 = 0, -1, seq % 100) AS ship", "seq % 6 AS even", "seq")
+    short, long = skew.split_by_group_size(fixes, ["ship"], "seq")
+    assert (short.where("ship >= 0").count(), long.where("ship = -1").count()) == (333_333, 166_667)
+    assert skew.split_by_group_size(fixes, ["even"], "seq")[1] is None
+
+
+def test_a_large_lookup_is_salted_instead_of_broadcast(one_long_track, capsys, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     fixes = one_long_track.select("ship", "seq")
-    joined = skew.join_lookup(fixes, fixes.groupBy("ship").count(), ["ship"], "inner", skew.salt_of("seq"))
-    assert "Broadcast" not in plan_of(joined, capsys)
+    joined = skew.join_lookup(fixes, fixes.groupBy("ship").count(), ["ship"], "inner", "seq")
+    assert "SortMergeJoin" in plan_of(joined, capsys)
     assert largest_share(joined) < 0.3
 
 

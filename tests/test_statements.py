@@ -1,32 +1,9 @@
 """Every query that has a plain SQL statement must give the same rows as that statement."""
 
-import pytest
-
-from tests.compare import assert_same_rows, stated_result
-from wakeline.cli import QUERIES
+from tests.compare import assert_same_rows, checks, stated_result
 from wakeline.plans.statements import statement_names
 
-SIZE_DEPENDENT = [
-    "anchorages",
-    "audit_track_files",
-    "cell_class_shares",
-    "class_feature_profile",
-    "encode_labels",
-    "fishing_grounds",
-    "merge_feed_into_tracks",
-    "similar_tracks",
-    "vessel_features_projected",
-    "vessel_fleets",
-]
-
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", statement_names())
+@checks(*statement_names(), on=("sample_dir", "awkward_dir", "empty_dir"))
 def test_query_matches_its_statement(result, query, data_dir):
     assert_same_rows(result, stated_result(query, data_dir))
-
-
-@pytest.mark.usefixtures("tight_limits")
-@pytest.mark.parametrize("query", SIZE_DEPENDENT)
-def test_plans_for_large_inputs_give_the_same_rows(spark, awkward_dir, query):
-    assert_same_rows(QUERIES[query](spark, awkward_dir), stated_result(query, awkward_dir))

@@ -40,7 +40,8 @@ def test_a_replayed_batch_is_not_appended_twice(spark, output):
     table = Table(spark, output, partition_by=["pred"])
     for batch, rows in [(0, []), (1, [(1, "a")]), (1, [(1, "a")]), (2, [(2, "b")])]:
         table.append(frame(spark, rows, SCHEMA), batch)
-    assert content(table) == [(1, "a"), (2, "b")]
+    assert content(table) == content(Table(spark, output).compact()) == [(1, "a"), (2, "b")]
+    assert (Path(table.folders()[0]) / "pred=b").is_dir()
 
 
 def test_other_files_in_the_output_folder_are_left_alone(spark, tmp_path):

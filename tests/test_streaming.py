@@ -15,7 +15,8 @@ from wakeline.jobs.classification import train_models
 from wakeline.learning.ensemble import Ensemble
 from wakeline.operators.features import build_features
 from wakeline.operators.labels import training_labels
-from wakeline.sources.inputs import SCHEMAS, read_input, stream_path, train_fixes
+from wakeline.runtime import run_together
+from wakeline.sources.inputs import SCHEMAS, read_input, stream_input, stream_path, train_fixes
 from wakeline.sources.table import Table
 from wakeline.streaming import landing, steps, traffic, vessels
 
@@ -25,7 +26,7 @@ def replay(spark, folder: Path, job, table: str = "fix_feed", shuffled: bool = T
     rows, inbox, output = awkward_tables()[table], folder / "inbox", folder / "output"
     if shuffled:
         random.Random(0).shuffle(rows)
-    inbox.mkdir()
+    inbox.mkdir(parents=True)
 
     def deliver_and_run(parts):
         for part in parts:
@@ -45,17 +46,16 @@ def replay(spark, folder: Path, job, table: str = "fix_feed", shuffled: bool = T
     return deliver_and_run([2])
 
 
-@pytest.mark.parametrize(
-    ("statement", "job"),
-    [
-        ("stream_latest_position", vessels.track_latest_positions),
-        ("stream_vessel_moments", vessels.track_moments),
-        ("stream_step_stats", steps.track_step_features),
-        ("stream_track_sessions", vessels.track_sessions),
-    ],
-)
-def test_vessel_tables_survive_any_order_and_a_crash(spark, tmp_path, awkward_dir, statement, job):
-    assert_same_rows(replay(spark, tmp_path, job).result(), stated_result(statement, awkward_dir))
+def test_vessel_tables_survive_any_order_and_a_crash(spark, tmp_path, awkward_dir):
+    jobs = {
+        "stream_latest_position": vessels.track_latest_positions,
+        "stream_vessel_moments": vessels.track_moments,
+        "stream_step_stats": steps.track_step_features,
+        "stream_track_sessions": vessels.track_sessions,
+    }
+    ended = run_together(spark, *(partial(replay, spark, tmp_path / name, job) for name, job in jobs.items()))
+    for statement, job in zip(jobs, ended):
+        assert_same_rows(job.result(), stated_result(statement, awkward_dir))
 
 
 def test_every_report_lands_or_is_rejected_exactly_once(spark, tmp_path, awkward_dir, output):
@@ -67,7 +67,7 @@ def test_every_report_lands_or_is_rejected_exactly_once(spark, tmp_path, awkward
 
 
 def test_a_crash_between_two_tables_repeats_no_row(spark, awkward_dir, output, monkeypatch):
-    reports, append = stream_path(spark, f"{awkward_dir}/fix_fee[d].parquet", SCHEMAS["fix_feed"]), Table.append
+    reports, append = stream_input(spark, awkward_dir, "fix_feed"), Table.append
 
     def failing_on_the_second_table(table, rows, batch):
         if table.path.endswith("/reports"):
@@ -82,6 +82,12 @@ def test_a_crash_between_two_tables_repeats_no_row(spark, awkward_dir, output, m
     assert len(landed) + len(rejected) == len(stated_result("reports", awkward_dir))
 
 
+def test_a_table_from_another_stream_is_refused(spark, awkward_dir, output):
+    Table(spark, f"{output}/latest_positions").replace(spark.range(1), batch=5)
+    with pytest.raises(Exception, match="ahead of the stream's checkpoint"):
+        vessels.track_latest_positions(stream_input(spark, awkward_dir, "fix_feed"), output).result()
+
+
 def test_later_files_replace_earlier_ones(spark, tmp_path, awkward_dir, output):
     summaries = replay(spark, tmp_path, landing.summarize_files, "track_files").result().drop("delivered_at")
     assert_same_rows(summaries, stated_result("stream_track_files", awkward_dir))

@@ -12,11 +12,11 @@ from wakeline.functions.readings import READINGS
 from wakeline.operators import labels, sketches
 from wakeline.operators.feature_sets import GEOGRAPHIC
 from wakeline.operators.features import build_features
-from wakeline.operators.feed import fixes_of, merge_reports
+from wakeline.operators.feed import fixes_of, merge_reports, track_changes
 from wakeline.operators.movement import daily_summaries
 from wakeline.operators.ordering import TIME_ORDER, with_position
 from wakeline.operators.quality import clean_fixes, dropped_fixes
-from wakeline.runtime import run_together, stage
+from wakeline.runtime import materialize, run_together, stage
 from wakeline.sources.inputs import FIX_COLUMNS
 from wakeline.sources.table import Table
 from wakeline.sources.track_files import accepted_fixes, read_lines, rejected_lines
@@ -50,19 +50,21 @@ def clean(fixes: DataFrame, output: str) -> DataFrame:
 def merge_feed(initial: DataFrame, reports: DataFrame, output: str) -> DataFrame:
     """Merge live reports into the table `tracks`, which starts as a copy of `initial`.
 
-    Reports without a time are kept in `rejected_reports`.
+    Only changed and new fixes are written. Returns the table with what this merge did to each fix as `action`:
+    'updated', 'inserted' or 'kept'. Reports without a time are kept in `rejected_reports`.
     """
     spark = reports.sparkSession
-    tracks = Table(spark, f"{output}/tracks")
+    tracks = Table(spark, f"{output}/tracks", key=["ship", "seq"])
     if not tracks.exists():
-        tracks.replace(initial.select(*FIX_COLUMNS))
+        tracks.replace(initial.selectExpr(*FIX_COLUMNS, "'kept' AS action", "0 AS merge"), batch=0)
+    merge = tracks.last_batch() + 1
     timeless = reports.where("fix_at IS NULL").distinct().withColumn("reason", F.lit("no_time"))
     run_together(
         spark,
-        lambda: tracks.replace(merge_reports(tracks.read(), reports)),
+        lambda: tracks.upsert(track_changes(tracks.read(), reports).withColumn("merge", F.lit(merge)), merge),
         lambda: Table(spark, f"{output}/rejected_reports", key=["report_id"]).upsert(timeless),
     )
-    return tracks.read()
+    return tracks.read().selectExpr(*FIX_COLUMNS, f"if(merge = {merge}, action, 'kept') AS action")
 
 
 def refresh_features(tracks: DataFrame, reports: DataFrame, output: str) -> DataFrame:
@@ -80,7 +82,7 @@ def refresh_features(tracks: DataFrame, reports: DataFrame, output: str) -> Data
 
     def plan_renewal() -> DataFrame:
         touched = fixes_of(tracks, reports.where("fix_at IS NOT NULL"))
-        return build_features(stage(merge_reports(touched, reports)), names).withColumn("refreshed", F.lit(True))
+        return build_features(merge_reports(stage(touched), reports), names).withColumn("refreshed", F.lit(True))
 
     _, renewed = run_together(tracks.sparkSession, build_missing_table, plan_renewal)
     return features.upsert(renewed).read().select("ship", "fixes", "refreshed", *GEOGRAPHIC)
@@ -112,7 +114,12 @@ def summarize_days(fixes: DataFrame, output: str, dates: Sequence[date] = ()) ->
         return table.replace(daily_summaries(clean_fixes(fixes)).hint("rebalance", "fix_date")).read()
     # A date's first leg may start on the day before.
     needed = fixes.where(F.to_date(parse_time()).isin([*dates, *(day - timedelta(days=1) for day in dates)]))
-    return table.upsert(daily_summaries(clean_fixes(needed)).where(F.col("fix_date").isin(list(dates)))).read()
+    rerun = F.col("fix_date").isin(list(dates))
+    fresh = materialize(daily_summaries(clean_fixes(needed)).where(rerun))
+    if table.exists() and not table.read().where(rerun).select("fix_date").subtract(fresh.select("fix_date")).isEmpty():
+        # An upsert cannot empty a date that has lost all its fixes.
+        return table.replace(table.read().where(~rerun).unionByName(fresh)).read()
+    return table.upsert(fresh).read()
 
 
 def count_cell_vessels(fixes: DataFrame, output: str) -> DataFrame:

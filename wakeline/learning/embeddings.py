@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import cell_token
 from wakeline.functions.readings import valid_position
 from wakeline.operators.paths import PIECE_POINTS, cell_sentences
-from wakeline.operators.skew import join_lookup, salt_of
+from wakeline.operators.skew import join_lookup
 from wakeline.runtime import materialize, small_table, task_count
 
 DIMENSIONS = 16
@@ -44,7 +44,7 @@ def learn_cell_vectors(fixes: DataFrame, dimensions: int = DIMENSIONS, seed: int
 def track_vectors(fixes: DataFrame, cell_vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Per split and vessel: its number of `tokens` and their mean `vector`, all zeros if it has none."""
     visits = fixes.groupBy("split", "ship", F.when(valid_position(), cell_token()).alias("word")).count()
-    weighted = join_lookup(visits, cell_vectors, ["word"], "left", salt_of("ship"))
+    weighted = join_lookup(visits, cell_vectors, ["word"], "left", "ship")
     tokens = "sum(if(vector IS NULL, 0, count))"
     means = [
         f"coalesce(try_divide(sum(count * rint(vector[{i}] * {_RESOLUTION})), {tokens}) / {_RESOLUTION}, 0)"

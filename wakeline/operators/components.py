@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators import skew
-from wakeline.operators.skew import join_lookup, salt_of
+from wakeline.operators.skew import join_lookup
 from wakeline.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,11 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not contractions:
         return components
     for leaders in reversed(contractions):
-        followed = join_lookup(leaders, components.toDF("leader", "component"), ["leader"], "left", salt_of("node"))
+        followed = join_lookup(leaders, components.toDF("leader", "component"), ["leader"], "left", "node")
         components = followed.selectExpr("node", "coalesce(component, leader) AS component")
     components = materialize(components)
     lowest = components.groupBy("component").agg(F.min("node").alias("lowest"))
-    return join_lookup(components, lowest, ["component"], "inner", salt_of("node")).selectExpr(
+    return join_lookup(components, lowest, ["component"], "inner", "node").selectExpr(
         "node", "lowest AS component"
     )
 
@@ -43,7 +43,7 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component` and `component_size` to one row per node. A node without edges is its own component."""
     linked = materialize(connected_components(edges).toDF(node, "component"))
     sizes = linked.groupBy("component").agg(F.count("*").alias("component_size"))
-    sized = join_lookup(linked, sizes, ["component"], "inner", salt_of(node))
+    sized = join_lookup(linked, sizes, ["component"], "inner", node)
     return nodes.join(sized, node, "left").selectExpr(
         *nodes.columns, f"coalesce(component, {node}) AS component", "coalesce(component_size, 1) AS component_size"
     )
@@ -57,7 +57,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end, other in (("a", "b"), ("b", "a")):
-        moved = join_lookup(edges, leaders.toDF(end, "leader"), [end], "inner", salt_of(other))
+        moved = join_lookup(edges, leaders.toDF(end, "leader"), [end], "inner", other)
         edges = moved.selectExpr(f"leader AS {end}", other)
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -14,11 +14,11 @@ from wakeline.functions.geo import EARTH_RADIUS, great_circle_metres
 from wakeline.operators.components import connected_components
 from wakeline.operators.ordering import first_rows
 from wakeline.operators.proximity import join_near
-from wakeline.operators.skew import join_lookup, salt_of
+from wakeline.operators.skew import join_lookup
 from wakeline.runtime import materialize
 
 _SPOT = ["lat", "lon"]
-_BY_SPOT = salt_of(*_SPOT)
+_BY_SPOT = ", ".join(_SPOT)
 _AXES = {
     "x": "cos(radians(lat)) * cos(radians(lon))",
     "y": "cos(radians(lat)) * sin(radians(lon))",
@@ -42,7 +42,7 @@ def cluster_stops(stops: DataFrame, metres: float = 500, min_ships: int = 3) ->
         .agg(F.min("other_name").alias("name"))
     )
     named = core.withColumn("role", F.lit("core")).unionByName(border.withColumn("role", F.lit("border")))
-    return join_lookup(stops, named, _SPOT, "left", salt_of("ship")).selectExpr(
+    return join_lookup(stops, named, _SPOT, "left", "ship").selectExpr(
         "ship",
         "start_time",
         "coalesce(role, 'noise') AS role",

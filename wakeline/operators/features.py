@@ -93,16 +93,16 @@ def build_features(
     aggregates = {name: catalogue[name]() for name in names if name in catalogue}
     quartiles = {name: QUARTILES[name] for name in names if name in QUARTILES}
     if not aggregates:
-        return exact_quantiles(measured(fixes), order.keys, quartiles, order.block)
+        return exact_quantiles(measured(fixes), order.keys, quartiles, order.by)
     if carry:
         fixes = stage(with_carried_steps(measured(fixes)))
     if not quartiles:
         return _summarize(measured(fixes), order, aggregates)
 
-    short, long = split_by_group_size(fixes, order.keys, order.block)
+    short, long = split_by_group_size(fixes, order.keys, order.by)
     table = _short_track_features(short, order.unblocked(), aggregates, quartiles)
     if long is not None:
-        counted = quantiles_by_counting(measured(long), order.keys, quartiles, order.block)
+        counted = quantiles_by_counting(measured(long), order.keys, quartiles, order.by)
         table = table.unionByName(_summarize(measured(long), order, aggregates).join(counted, list(order.keys)))
     return table.select(*order.keys, *names)
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.clock import time_text
 from wakeline.functions.readings import READINGS
-from wakeline.operators.ordering import FILE_ORDER, Order, with_position
+from wakeline.operators.ordering import Order, with_position
 from wakeline.operators.skew import join_lookup
 from wakeline.runtime import materialize, stage
+from wakeline.sources.inputs import FIX_COLUMNS
 
 _ARRIVAL = ("received_at", "report_id")
 
@@ -21,32 +22,30 @@ def latest_reports(reports: DataFrame, keys: Sequence[str] = ("ship", "fix_at"))
     return winners.select(*keys, "last.*").select(reports.columns)
 
 
-def merge_reports(fixes: DataFrame, reports: DataFrame) -> DataFrame:
-    """The tracks after applying the reports, with an `action` on every fix.
+def track_changes(fixes: DataFrame, reports: DataFrame) -> DataFrame:
+    """The fixes that the reports change or add, each with its `action`.
 
     A report corrects the readings of all fixes with its ship and time text ('updated'). If there are none, it is
-    appended to the vessel's track ('inserted'). All other fixes are 'kept'.
+    appended to the vessel's track ('inserted').
     """
     key = ["ship", "time"]
     winners = stage(latest_reports(reports.withColumn("time", time_text("fix_at")), key))
-    correcting = winners.join(fixes.select(key).distinct(), key, "semi")
-    corrections = materialize(correcting.select(*key, F.struct(*READINGS).alias("report")))
-    matched = join_lookup(fixes, corrections, key, "left", FILE_ORDER.block)
-    stored = matched.selectExpr(
-        "ship",
-        "seq",
-        *(f"if(report IS NULL, {reading}, report.{reading}) AS {reading}" for reading in READINGS),
-        "time",
-        "type",
-        "if(report IS NULL, 'kept', 'updated') AS action",
-    )
-    inserted = _continue_numbering(winners.join(corrections, key, "anti"), fixes).selectExpr(
-        "ship", "seq", *READINGS, "time", "string(NULL) AS type", "'inserted' AS action"
+    corrections = winners.select(*key, *READINGS)
+    updated = materialize(join_lookup(fixes.select(*key, "seq", "type"), corrections, key, "inner", "seq"))
+    inserted = _continue_numbering(materialize(winners.join(updated.select(key).distinct(), key, "anti")), fixes)
+    changes = updated.withColumn("action", F.lit("updated")).unionByName(
+        inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True
     )
-    return stored.unionByName(inserted)
+    return changes.select(*FIX_COLUMNS, "action")
+
+
+def merge_reports(fixes: DataFrame, reports: DataFrame) -> DataFrame:
+    """The tracks with `track_changes` applied."""
+    changes = stage(track_changes(fixes, reports).drop("action"))
+    return fixes.select(*FIX_COLUMNS).join(changes, ["ship", "seq"], "anti").unionByName(changes)
 
 
-def fixes_of(fixes: DataFrame, vessels: DataFrame, salt: str = FILE_ORDER.block) -> DataFrame:
+def fixes_of(fixes: DataFrame, vessels: DataFrame, salt: str = "seq") -> DataFrame:
     """The fixes of the ships that occur in `vessels`."""
     return join_lookup(fixes, vessels.select("ship").distinct(), ["ship"], "semi", salt)
 
@@ -54,5 +53,5 @@ def fixes_of(fixes: DataFrame, vessels: DataFrame, salt: str = FILE_ORDER.block)
 def _continue_numbering(new: DataFrame, fixes: DataFrame) -> DataFrame:
     numbered = with_position(new, Order(("ship",), "fix_at", "to_date(fix_at)"), "place")
     ends = fixes.groupBy("ship").agg(F.max("seq").alias("last_seq")).join(new.select("ship").distinct(), "ship", "semi")
-    continued = join_lookup(numbered, ends, ["ship"], "left", "to_date(fix_at)")
+    continued = join_lookup(numbered, ends, ["ship"], "left", "fix_at")
     return continued.withColumn("seq", F.expr("coalesce(last_seq, 0) + place"))

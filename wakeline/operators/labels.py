@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.gear import GEARS, first_known_gear, known_gear
 from wakeline.operators.ordering import with_table_position
-from wakeline.operators.skew import join_lookup, salt_of
+from wakeline.operators.skew import join_lookup
 from wakeline.runtime import materialize
 
 
@@ -38,13 +38,13 @@ def label_dictionary(labels: DataFrame) -> DataFrame:
 
 def encode(labels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the `code` of each vessel's `type`."""
-    return join_lookup(labels, dictionary, ["type"], "left", salt_of("ship")).select(*labels.columns, "code")
+    return join_lookup(labels, dictionary, ["type"], "left", "ship").select(*labels.columns, "code")
 
 
 def decode(codes: DataFrame, dictionary: DataFrame, name: str = "type") -> DataFrame:
     """Add the text of each vessel's `code` as the column `name`."""
     texts = dictionary.withColumnRenamed("type", name)
-    return join_lookup(codes, texts, ["code"], "left", salt_of("ship")).select(*codes.columns, name)
+    return join_lookup(codes, texts, ["code"], "left", "ship").select(*codes.columns, name)
 
 
 def class_shares(vessels: DataFrame, label: str = "type") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import CELL_IDS, cell_id
 from wakeline.functions.readings import valid_position
 from wakeline.operators.ordering import first_rows
-from wakeline.operators.skew import join_in_tiles, join_lookup, salt_of, spread
+from wakeline.operators.skew import join_in_tiles, join_lookup, spread
 from wakeline.runtime import materialize
 
 # The MinHashes that make up each bucket key: short keys serve empty waters, long ones crowded waters.
@@ -35,7 +35,7 @@ def most_overlapping(fixes: DataFrame, k: int = 5) -> DataFrame:
     matches = _best(_possible_matches(floored, stored), queries, stored, k)
 
     answers = matches.groupBy("digest").agg(F.expr("collect_list(struct(rank, train_ship, shared, jaccard)) AS top"))
-    answered = join_lookup(asking.select("ship", "digest"), answers, ["digest"], "inner", salt_of("ship"))
+    answered = join_lookup(asking.select("ship", "digest"), answers, ["digest"], "inner", "ship")
     return answered.selectExpr("ship", "inline(top)")
 
 
@@ -44,7 +44,7 @@ def _cell_sets(fixes: DataFrame) -> DataFrame:
     visits = materialize(fixes.where(valid_position()).select("split", "ship", cell_id().alias("cell")).distinct())
     crowds = visits.groupBy("cell").agg(F.expr(f"count_if(split = 'train') * {CELL_IDS} + cell AS token"))
     return (
-        join_lookup(visits, crowds, ["cell"], "inner", salt_of("ship"))
+        join_lookup(visits, crowds, ["cell"], "inner", "ship")
         .groupBy("split", "ship")
         .agg(F.expr("sort_array(collect_list(token)) AS cells"))
         .withColumn("digest", F.expr("unhex(sha2(string(cells), 256))"))
@@ -76,9 +76,8 @@ def _possible_matches(queries: DataFrame, stored: DataFrame) -> DataFrame:
     # The bound depends only on a posting's size and position, so it is tested once for all postings alike.
     kind = ["token", "size", "remaining"]
     at_most = "least(remaining, query_remaining)"
-    promising = probes.join(postings.select(kind).distinct(), "token").where(
-        f"{at_most} / (size + query_size - {at_most}) >= floor"
-    )
+    kinds = spread(postings.select(kind).distinct(), *kind)
+    promising = probes.join(kinds, "token").where(f"{at_most} / (size + query_size - {at_most}) >= floor")
     return join_in_tiles(promising.select("query", *kind), postings, kind).select("query", "train_ship")
 
 

@@ -9,7 +9,6 @@ from wakeline.functions.statistics import correlation, leading_bits, sample_std
 from wakeline.operators.grouping import aggregate
 from wakeline.operators.ordering import BLOCK, FILE_ORDER, Order, with_running_totals
 from wakeline.operators.quantiles import Quantile, exact_quantiles
-from wakeline.operators.skew import salt_of
 from wakeline.runtime import materialize
 
 
@@ -93,7 +92,7 @@ def class_profiles(vessels: DataFrame, features: Sequence[str]) -> DataFrame:
         "min": F.min("amount"),
         "max": F.max("amount"),
     }
-    medians = exact_quantiles(values, ["type", "i"], {"median": Quantile("amount", 0.5)}, salt_of("ship"))
+    medians = exact_quantiles(values, ["type", "i"], {"median": Quantile("amount", 0.5)}, "ship")
     profile = aggregate(values, ["type", "i"], moments).join(medians, ["type", "i"])
     return profile.select("type", _name_at("i", features).alias("name"), "n", "mean", "std", "median", "min", "max")
 

@@ -12,7 +12,7 @@ from wakeline.functions.readings import (
     valid_position,
 )
 from wakeline.operators.ordering import SPLIT_FILE_ORDER, vessel_keys, with_previous
-from wakeline.operators.skew import join_lookup, salt_of
+from wakeline.operators.skew import join_lookup
 from wakeline.sources.track_files import REJECTIONS, check_lines, split_lines
 
 
@@ -32,7 +32,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
     digests = files.select("path", F.sha2("content", 256).alias("digest"))
     copied = digests.groupBy("digest").agg(F.expr("count(*) - 1 AS copies")).where("copies > 0")
-    audit = join_lookup(digests, copied, ["digest"], "left", salt_of("path")).join(counted, "path", "left")
+    audit = join_lookup(digests, copied, ["digest"], "left", "path").join(counted, "path", "left")
     return audit.select(*counted.columns, "copies").fillna(0).fillna(False)
 
 
@@ -44,7 +44,7 @@ def latest_deliveries(fixes: DataFrame) -> DataFrame:
         .groupBy("folder", "ship")
         .agg(F.expr("max(struct(delivered_at, path)).path AS path"))
     )
-    return join_lookup(fixes, latest, ["folder", "ship", "path"], "semi", SPLIT_FILE_ORDER.block)
+    return join_lookup(fixes, latest, ["folder", "ship", "path"], "semi", "seq")
 
 
 def quality_report(fixes: DataFrame) -> DataFrame:

@@ -16,13 +16,8 @@ HOT_SHARE = 0.2
 HOT_ROWS = 65_536
 # A task of a many-to-many join matches about this many rows of one key with as many of the other side.
 TILE_ROWS = 1024
-
-_SALT = "_salt"
-
-
-def salt_of(*columns: str, salts: int = 4096) -> str:
-    """A SQL expression that spreads rows evenly. It is a hash, so a repeated task sends each row the same way."""
-    return f"pmod(xxhash64({', '.join(columns)}), {salts})"
+# At most this many keys of a join are salted, each into at most this many parts.
+MOST_SALTED = 65_536
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -33,16 +28,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt: str) -> DataFrame:
     """Join a narrow table with one row per key to rows with hot keys.
 
-    The lookup is counted, and broadcast if it is small. Otherwise each of its rows is copied once for every
-    value that the SQL expression `salt` takes among that key's rows, so that only hot keys are copied often.
+    The lookup is counted, and broadcast if it is small. Otherwise the rows of hot keys are spread by the hash of
+    `salt`, SQL expressions that vary within a key, and only the lookup rows of those keys are copied. A hash, unlike
+    a random number, sends a row the same way when a lost task is repeated.
     """
     keys, lookup = list(keys), materialize(lookup)
     size = " + ".join(["1", *(f"size({name})" for name, kind in lookup.dtypes if kind.startswith("array"))])
     if lookup.selectExpr(f"zeroifnull(sum({size}))").first()[0] <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
-    salted = rows.withColumn(_SALT, F.expr(salt))
-    copies = salted.select(*keys, _SALT).distinct().join(lookup, keys)
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    hot = F.broadcast(materialize(_hot_keys(rows, keys)))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+    def salted(side: DataFrame, part: str) -> DataFrame:
+        marked = side.withColumn("_key", key_hash).join(hot, "_key", "left").fillna({"_parts": 1})
+        return marked.selectExpr(*side.columns, f"{part} AS _part")
+
+    copies = salted(lookup, "explode(sequence(0, _parts - 1))")
+    return salted(rows, f"pmod(xxhash64({salt}), _parts)").join(copies, [*keys, "_part"], how).drop("_part")
 
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame | None]:
@@ -80,11 +82,23 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     tile = [*keys, "_row", "_column"]
 
     def tiled(side: DataFrame, dealt: str, copied: str) -> DataFrame:
-        placed = join_lookup(side, grids, keys, "left", salt_of(*side.columns)).selectExpr(
+        whole_row = ", ".join(side.columns)
+        placed = join_lookup(side, grids, keys, "left", whole_row).selectExpr(
             *side.columns,
-            f"pmod(xxhash64({', '.join(side.columns)}), coalesce({dealt}s, 1)) AS {dealt}",
+            f"pmod(xxhash64({whole_row}), coalesce({dealt}s, 1)) AS {dealt}",
             f"explode(sequence(0, coalesce({copied}s, 1) - 1)) AS {copied}",
         )
         return spread(placed, *tile)
 
     return tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile).drop("_row", "_column")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The hashes of the hottest keys, with their numbers of `_parts`. An estimate will do: it only shares out work."""
+    hot_rows = min(HOT_ROWS, GROUP_ROWS)
+    probed = min(1.0, 50 / hot_rows)
+    sizes = rows.sample(probed, seed=0).groupBy(F.xxhash64(*keys).alias("_key")).count()
+    hot = sizes.selectExpr("_key", f"count / {probed * hot_rows}D AS heat").where("heat > 1")
+    # Parts are hashed to tasks, so there must be several per task for the load to even out.
+    parts = f"least(ceil(8 * heat), {MOST_SALTED}) AS _parts"
+    return hot.orderBy(F.desc("heat")).limit(MOST_SALTED).selectExpr("_key", parts)

@@ -8,7 +8,7 @@ from wakeline.functions.geo import CELL, CELL_IDS_PER_ROW, cell_columns, cell_id
 from wakeline.functions.readings import WORKING, valid_position
 from wakeline.operators.components import with_components
 from wakeline.operators.movement import with_unbroken_legs
-from wakeline.operators.skew import join_lookup, salt_of
+from wakeline.operators.skew import join_lookup
 from wakeline.runtime import materialize
 
 
@@ -73,7 +73,7 @@ def neighbour_class_shares(fixes: DataFrame, labels: DataFrame) -> DataFrame:
     names = GEAR_NAMES.values()
     visitors = presence.groupBy("cell").agg(*(F.sum(f"own_{name}").alias(f"all_{name}") for name in names))
     return (
-        join_lookup(presence, visitors, ["cell"], "left", salt_of("ship"))
+        join_lookup(presence, visitors, ["cell"], "left", "ship")
         .withColumn("split", F.expr("explode(array_compact(array(if(train, 'train', NULL), if(test, 'test', NULL))))"))
         .groupBy("split", "ship")
         .agg(*(F.expr(f"coalesce(sum(all_{name} - own_{name}), 0) AS {name}") for name in names))

@@ -12,7 +12,7 @@ from wakeline.operators.labels import vessel_labels
 from wakeline.operators.ordering import SPLIT_FILE_ORDER
 from wakeline.operators.overlap import most_overlapping
 from wakeline.operators.quality import clean_fixes
-from wakeline.operators.skew import join_lookup, salt_of
+from wakeline.operators.skew import join_lookup
 from wakeline.operators.speeds import speed_profiles
 from wakeline.runtime import scratch_folder
 from wakeline.sources.inputs import all_fixes, train_fixes
@@ -57,4 +57,4 @@ def similar_vessels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_label(matches: DataFrame, train: DataFrame) -> DataFrame:
     labels = vessel_labels(train).withColumnRenamed("ship", "train_ship")
-    return join_lookup(matches, labels, ["train_ship"], "left", salt_of("ship")).select(*matches.columns, "type")
+    return join_lookup(matches, labels, ["train_ship"], "left", "ship").select(*matches.columns, "type")

@@ -10,6 +10,7 @@ A table has one writer at a time.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,13 @@ class Table:
     def exists(self) -> bool:
         return self._last_commit() is not None
 
+    def last_batch(self) -> int | None:
+        commit = self._last_commit()
+        return commit["batch"] if commit else None
+
     def has_batch(self, batch: int | None) -> bool:
-        commit = self._last_commit() if batch is not None else None
-        return commit is not None and commit["batch"] is not None and commit["batch"] >= batch
+        last = None if batch is None else self.last_batch()
+        return last is not None and last >= batch
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
@@ -84,7 +89,9 @@ class Table:
 
     def compact(self) -> "Table":
         """Rewrite the table as one folder, which any other tool can read as it is."""
-        return self.replace(self.read())
+        rows, commit = self.read(), self._last_commit()
+        layout = commit["key"], commit["partition_by"], commit["format"], commit["options"]
+        return Table(self.spark, self.path, *layout).replace(rows)
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files."""
@@ -92,9 +99,9 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders left by replaced versions and by stopped writes. A write in progress is not among them."""
-        current, files = _versions(self._last_commit()), self._files()
+        current = _versions(self._last_commit())
         older = (version for version in range(1, max(current, default=0)) if version not in current)
-        return [self._folder(version) for version in older if files.exists(f"{VERSION}={version}")]
+        return [self._folder(version) for version in older if self._files.exists(f"{VERSION}={version}")]
 
     def _scan(self, commit: dict, versions: list[int]) -> DataFrame:
         return (
@@ -105,8 +112,8 @@ class Table:
         )
 
     def _write(self, rows: DataFrame) -> int:
-        files, version = self._files(), max(_versions(self._last_commit()), default=0) + 1
-        while files.exists(f"{VERSION}={version}"):
+        version = max(_versions(self._last_commit()), default=0) + 1
+        while self._files.exists(f"{VERSION}={version}"):
             version += 1
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.save(self._folder(version), partitionBy=list(self.partition_by))
@@ -120,22 +127,24 @@ class Table:
             "upserts": upserts,
             "batch": earlier["batch"] if earlier and batch is None else batch,
             "key": list(self.key),
+            "partition_by": list(self.partition_by),
             "format": self.file_format,
             "options": dict(self.options),
             "schema": rows.schema.jsonValue(),
         }
-        self._files().publish(f"_commits/{commit['number']}.json", json.dumps(commit))
+        self._files.publish(f"_commits/{commit['number']}.json", json.dumps(commit))
 
     def _last_commit(self) -> dict | None:
         # Commits are numbered without gaps, so the last is found in a few probes, however long a stream has run.
-        files, last, stride = self._files(), 0, 1
+        last, stride = 0, 1
         while stride:
-            if files.exists(f"_commits/{last + stride}.json"):
+            if self._files.exists(f"_commits/{last + stride}.json"):
                 last, stride = last + stride, stride * 2
             else:
                 stride //= 2
-        return json.loads(files.read(f"_commits/{last}.json")) if last else None
+        return json.loads(self._files.read(f"_commits/{last}.json")) if last else None
 
+    @cached_property
     def _files(self) -> "_Files":
         return _Files(self.spark, self.path)
 

@@ -37,6 +37,8 @@ def start(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id + 1):
+            raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint; start in a new output folder.")
         if table.has_batch(batch_id):
             # The stream's own state must still see the batch.
             batch.write.format("noop").mode("append").save()

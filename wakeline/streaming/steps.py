@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.readings import READINGS, finite_readings
 from wakeline.operators.feed import latest_reports
 from wakeline.operators.ordering import Order, with_previous
-from wakeline.operators.skew import join_lookup, salt_of
+from wakeline.operators.skew import join_lookup
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
 from wakeline.streaming.runner import RunningJob, on_dates_of, start
@@ -32,7 +32,7 @@ def track_step_features(reports: DataFrame, output: str, interval: str | None =
         known = batch
         if log.exists():
             earlier = on_dates_of(batch, log.read(), "fix_date")
-            touched = join_lookup(earlier, batch.select(_DAY).distinct(), _DAY, "semi", salt_of("report_id"))
+            touched = join_lookup(earlier, batch.select(_DAY).distinct(), _DAY, "semi", "report_id")
             known = latest_reports(batch.unionByName(touched))
         log.append(batch, batch_id)
         all_days = days.upsert(_day_sums(known), batch_id).read()

@@ -11,7 +11,6 @@ from wakeline.operators.feed import fixes_of, latest_reports
 from wakeline.operators.grouping import aggregate, moments_of
 from wakeline.operators.movement import MAX_GAP
 from wakeline.operators.ordering import Order
-from wakeline.operators.skew import salt_of
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
 from wakeline.streaming.runner import RunningJob, start
@@ -80,7 +79,7 @@ def track_gear(reports: DataFrame, models: str, output: str, interval: str | Non
     def rescore(batch: DataFrame, batch_id: int) -> None:
         timed = batch.where("fix_at IS NOT NULL")
         history = log.append(timed, batch_id).read()
-        tracks = live_tracks(fixes_of(history, timed, salt_of("report_id")))
+        tracks = live_tracks(fixes_of(history, timed, "report_id"))
         vessels = build_features(tracks, ("fixes", *ensemble.features), _LIVE_ORDER)
         predictions.upsert(ensemble.predict(vessels), batch_id)
 
