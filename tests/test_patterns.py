@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, by_key, checks, stated_result
 from tests.made_up import frame
 from wakeline.cli import QUERIES
 from wakeline.jobs.classification import embed_tracks
-from wakeline.learning import behaviour
+from wakeline.learning import behaviour, skipgram
 from wakeline.learning.clustering import k_means
 from wakeline.operators.quality import clean_fixes
 
@@ -54,6 +54,20 @@ def test_vessels_that_share_waters_have_similar_vectors(result, sample_dir):
     assert cosine[sharing].mean() > cosine[~sharing].mean() + 0.1
 
 
+def test_words_of_one_topic_lie_together_however_the_work_is_split(spark, monkeypatch):
+    draw = random.Random(0)
+    corpus = [([f"{topic}{draw.randrange(10)}" for _ in range(12)],) for topic in "abcde" * 40] + [(["z"],)]
+    sentences = spark.createDataFrame(corpus, "words array<string>")
+    learned = skipgram.learn_vectors(sentences, dimensions=8, seed=1).toArrow().sort_by("word")
+    units = np.array([vector / np.linalg.norm(vector) for vector in learned["vector"].to_pylist()])
+    cosine, same_topic = (units @ units.T)[:50, :50], np.kron(np.eye(5), np.ones((10, 10))) > 0
+    assert len(units) == 51 and np.isfinite(units).all()
+    assert cosine[same_topic].min() > 0.9 and cosine[~same_topic].max() < 0.5
+
+    monkeypatch.setattr(skipgram, "WORDS_PER_TASK", (1, 10))
+    assert_same_rows(skipgram.learn_vectors(sentences.repartition(3), dimensions=8, seed=1), learned, tolerance=0)
+
+
 def test_a_track_vector_is_the_mean_of_its_cells(spark, output):
     tracks = {1: [10, 10, 20], 2: [20, 10, 10, 10, 20, 10], 3: [10], 4: [20], 5: [None, 91]}
     lines = [(ship, seq, lat, 1.0, *[None] * 4) for ship, lats in tracks.items() for seq, lat in enumerate(lats)]

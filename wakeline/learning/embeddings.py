@@ -1,44 +1,22 @@
 """Track vectors: Word2Vec over sentences of sea cells, averaged along each track."""
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import cell_token
 from wakeline.functions.readings import valid_position
-from wakeline.operators.paths import PIECE_POINTS, cell_sentences
+from wakeline.learning.skipgram import learn_vectors
+from wakeline.operators.paths import cell_sentences
 from wakeline.operators.skew import join_lookup
-from wakeline.runtime import materialize, small_table, task_count
 
 DIMENSIONS = 16
-# Word2Vec trains a copy of the model per partition and averages them, so partitions should not be too thin.
-_WORDS_PER_TASK = (20_000, 20_000_000)
 # Components are summed as whole multiples of this, which makes a track's mean independent of the summing order.
 _RESOLUTION = 2**24
 
 
 def learn_cell_vectors(fixes: DataFrame, dimensions: int = DIMENSIONS, seed: int = 42) -> DataFrame:
-    """`word` and `vector` for every cell that a valid position of either split lies in.
-
-    The vocabulary, and with it the model, is bounded by the grid.
-    """
-    sentences = materialize(cell_sentences(fixes))
-    words = sentences.agg(F.sum(F.size("words"))).first()[0]
-    if not words:
-        return small_table(fixes.sparkSession, [], "word string, vector array<double>")
-    tasks = task_count(fixes.sparkSession, words, *_WORDS_PER_TASK)
-    draw = F.xxhash64("split", "ship", "piece", F.lit(seed))
-    learner = Word2Vec(
-        vectorSize=dimensions,
-        minCount=1,
-        numPartitions=tasks,
-        maxSentenceLength=PIECE_POINTS,
-        seed=seed,
-        inputCol="words",
-    )
-    model = learner.fit(sentences.repartition(tasks, draw).sortWithinPartitions(draw))
-    return model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
+    """`word` and `vector` for every cell that a valid position of either split lies in."""
+    return learn_vectors(cell_sentences(fixes), dimensions, seed)
 
 
 def track_vectors(fixes: DataFrame, cell_vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:

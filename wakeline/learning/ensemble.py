@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import GEARS, PROBABILITIES
+from wakeline.learning.matrices import as_arrays, as_matrix
 from wakeline.learning.metrics import most_probable
-from wakeline.learning.trees import NO_SPLIT, FoldModel, Trees, as_arrays, as_matrix
+from wakeline.learning.trees import NO_SPLIT, FoldModel, Trees
 from wakeline.runtime import small_table
 from wakeline.sources.table import Table
 

@@ -10,7 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from wakeline.learning.trees import NO_SPLIT, Trees, as_arrays, as_matrix, log_softmax
+from wakeline.learning.matrices import as_arrays, as_matrix
+from wakeline.learning.trees import NO_SPLIT, Trees, log_softmax
 from wakeline.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.statistics import sample_std
-from wakeline.learning.trees import as_matrix
+from wakeline.learning.matrices import as_matrix
 from wakeline.operators.ordering import first_rows
 from wakeline.runtime import materialize, ship_with_tasks
 

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from wakeline.runtime import ship_with_tasks
 
@@ -85,14 +84,3 @@ class FoldModel:
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         return np.exp(log_softmax(self.trees.add_to(np.tile(self.prior, (len(values), 1)), values)))
-
-
-def as_matrix(arrays: pa.ListArray, dtype: type = np.float32) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix, with NaN for null."""
-    flat = arrays.flatten().to_numpy(zero_copy_only=False)
-    return flat.astype(dtype, copy=False).reshape(len(arrays), -1)
-
-
-def as_arrays(matrix: np.ndarray) -> pa.ListArray:
-    """The inverse of `as_matrix`."""
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
