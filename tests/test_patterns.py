@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows, by_key, checks, stated_result
 from tests.made_up import frame
 from wakeline.cli import QUERIES
-from wakeline.jobs.classification import embed_tracks
+from wakeline.jobs.unsupervised import embed_tracks
 from wakeline.learning import behaviour, skipgram
 from wakeline.learning.clustering import k_means
 from wakeline.operators.quality import clean_fixes

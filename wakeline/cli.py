@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.jobs import classification, selection, tracks
+from wakeline.jobs import classification, selection, tracks, unsupervised
 from wakeline.jobs.classification import MAIN_RECIPE, PROJECTED_RECIPE, Recipe
 from wakeline.jobs.exploration import explore
 from wakeline.operators.labels import training_labels
@@ -152,6 +152,24 @@ def _classify_files(spark: SparkSession, given: Namespace) -> None:
     classification.classify_folders(spark, *folders, given.output, _recipe(given), given.single_file)
 
 
+@_command("classify-forest", "train test output")
+def _classify_forest(spark: SparkSession, given: Namespace) -> None:
+    """Predict the gear of unlabelled vessels with random forests in thirty folds."""
+    classification.classify_with_learner(_fixes(spark, given.train), _fixes(spark, given.test), given.output)
+
+
+@_command("embed", "train test output")
+def _embed(spark: SparkSession, given: Namespace) -> None:
+    """Learn and store a vector for every sea cell and every track."""
+    unsupervised.embed_tracks(_fixes(spark, given.train), _fixes(spark, given.test), given.output)
+
+
+@_command("cluster", "fixes output")
+def _cluster(spark: SparkSession, given: Namespace) -> None:
+    """Group vessels into three clusters by speed profile, and store the clusters' members and centres."""
+    unsupervised.cluster_by_speed(_fixes(spark, given.fixes), given.output)
+
+
 @_command("train", f"train output --labels --projected {_TRAINING}")
 def _train(spark: SparkSession, given: Namespace) -> None:
     """Train and save the fold models."""

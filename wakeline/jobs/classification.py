@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from wakeline.jobs.reports import publish_reports
 from wakeline.jobs.tracks import ingest_folders
-from wakeline.learning import embeddings
+from wakeline.jobs.unsupervised import embed_tracks
 from wakeline.learning.boosting import Boosting
 from wakeline.learning.clustering import nearest_centroid
 from wakeline.learning.cross_validation import TrainingSet, train_folds
+from wakeline.learning.embeddings import vector_features
 from wakeline.learning.ensemble import Ensemble
 from wakeline.learning.forest import cross_predict, random_forest
 from wakeline.learning.metrics import class_scores, fold_scores
@@ -131,7 +132,7 @@ def classify_with_embeddings(
     """`classify_tracks` with the components of each vessel's track vector as further features."""
     vectors, vessels = run_together(
         train.sparkSession,
-        lambda: embeddings.vector_features(embed_tracks(train, test, output)),
+        lambda: vector_features(embed_tracks(train, test, output)),
         lambda: materialize(split_matrix(stack_splits(train, test), recipe.features)),
     )
     extended = replace(recipe, features=(*recipe.features, *vectors.drop("split", "ship").columns))
@@ -196,10 +197,3 @@ def classify_by_speed(train: DataFrame, test: DataFrame, output: str) -> DataFra
     scored = nearest_centroid(labelled)
     publish_reports(output, {"scores": class_scores(scored.where("type IS NOT NULL"), "split")})
     return scored.drop("profile")
-
-
-def embed_tracks(train: DataFrame, test: DataFrame, output: str, seed: int = 42) -> DataFrame:
-    """Learn and store `cell_vectors` from both tables, without labels, and store the `track_vectors`."""
-    spark, fixes = train.sparkSession, stack_splits(train, test)
-    cells = Table(spark, f"{output}/cell_vectors").replace(embeddings.learn_cell_vectors(fixes, seed=seed))
-    return Table(spark, f"{output}/track_vectors").replace(embeddings.track_vectors(fixes, cells.read())).read()

@@ -29,7 +29,8 @@ WORDS_PER_TASK = (500, 100_000)
 # The noise distribution is represented in each pass by this many draws.
 _NOISE_DRAWS = 256
 _NEWTON_STEPS = 3
-_RIDGE = 0.01
+# Strong enough that spare dimensions do not fill up with the chance differences between rare words.
+_RIDGE = 0.05
 _SCHEMA = "word string, vector array<double>"
 
 

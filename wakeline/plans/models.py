@@ -7,6 +7,7 @@ from wakeline.functions.gear import PROBABILITIES
 from wakeline.jobs import classification, selection
 from wakeline.jobs.classification import MAIN_RECIPE, PROJECTED_RECIPE, Classification, cross_validate
 from wakeline.jobs.tracks import ingest_lines
+from wakeline.jobs.unsupervised import embed_tracks
 from wakeline.learning.metrics import fold_scores, macro_f1
 from wakeline.runtime import scratch_folder
 from wakeline.sources.inputs import read_input, train_fixes, unlabelled_fixes
@@ -92,7 +93,7 @@ def compare_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned vector for every track, from its sequence of sea cells."""
-    return classification.embed_tracks(*_job_arguments(spark, data_dir))
+    return embed_tracks(*_job_arguments(spark, data_dir))
 
 
 def _job_arguments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.jobs.reports import publish_reports
+from wakeline.jobs.unsupervised import cluster_by_speed
 from wakeline.learning import behaviour
-from wakeline.learning.clustering import k_means
 from wakeline.learning.neighbours import nearest_neighbours, standardize
 from wakeline.operators.feature_sets import GEOGRAPHIC
 from wakeline.operators.features import build_features
@@ -13,17 +12,13 @@ from wakeline.operators.ordering import SPLIT_FILE_ORDER
 from wakeline.operators.overlap import most_overlapping
 from wakeline.operators.quality import clean_fixes
 from wakeline.operators.skew import join_lookup
-from wakeline.operators.speeds import speed_profiles
 from wakeline.runtime import scratch_folder
 from wakeline.sources.inputs import all_fixes, train_fixes
 
 
 def cluster_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means clusters of speed profiles beside the vessels' labels, to see how far behaviour shows gear."""
-    fixes = train_fixes(spark, data_dir)
-    members, centres = k_means(speed_profiles(fixes).drop("gear"), k=3)
-    publish_reports(scratch_folder(spark, "clusters"), {"cluster_centres": centres})
-    return members.join(vessel_labels(fixes), "ship").select("ship", "type", "cluster", "distance")
+    return cluster_by_speed(train_fixes(spark, data_dir), scratch_folder(spark, "clusters"))
 
 
 def fix_activity_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 VERSION = "table_version"
 # After this many upserts the table is rewritten as one folder, which keeps reading cheap.
 COMPACT_AFTER = 16
@@ -133,6 +136,7 @@ class Table:
             "schema": rows.schema.jsonValue(),
         }
         self._files.publish(f"_commits/{commit['number']}.json", json.dumps(commit))
+        log.info("Stored %s", self._folder(max(base + upserts)))
 
     def _last_commit(self) -> dict | None:
         # Commits are numbered without gaps, so the last is found in a few probes, however long a stream has run.

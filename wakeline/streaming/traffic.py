@@ -25,7 +25,10 @@ class TrafficJobs:
     set_aside: RunningJob
 
     def result(self) -> DataFrame:
-        self.set_aside.query.awaitTermination()
+        """Wait for both streams to end, raising as soon as either fails, and read the counts."""
+        running = [self.counts.query, self.set_aside.query]
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
         return self.counts.result()
 
 
