@@ -1,0 +1,18 @@
+"""Opening files in shared storage from inside a task, by the same paths that Spark is given."""
+
+import os
+import re
+
+from pyarrow import fs
+
+from wakeline.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI or of a plain path on a shared mount, and the path within it."""
+    local = re.sub(r"^file:(//)?", "", uri)
+    if "://" not in local:
+        return fs.LocalFileSystem(), os.path.abspath(local)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
