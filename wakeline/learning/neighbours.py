@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.statistics import sample_std
 from wakeline.learning.matrices import as_matrix
 from wakeline.operators.ordering import first_rows
-from wakeline.runtime import materialize, ship_with_tasks
+from wakeline.runtime import materialize, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
@@ -57,11 +57,12 @@ def nearest_neighbours(queries: DataFrame, stored: DataFrame, k: int = 5, recall
     sizes = _list_sizes(filed, len(pivots))
     probes = _probes_needed(trials, filed, pivots, k, recall)
     visits = materialize(queries.withColumn("list", F.explode(_nearest_lists(pivots, probes, sizes, k))))
-    shards, chunks = (np.ceil(counts / TILE_VESSELS).clip(1) for counts in (sizes, _list_sizes(visits, len(pivots))))
+    parts = np.ceil(np.stack([sizes, _list_sizes(visits, len(pivots))]) / TILE_VESSELS).clip(1).astype(int)
+    grids = small_table(stored.sparkSession, list(zip(range(len(pivots)), *parts)), "list int, shards int, chunks int")
 
     tile = ["list", "shard", "chunk"]
-    asking = _tile(visits, dealt=("chunk", chunks), copied=("shard", shards)).groupBy(tile)
-    answering = _tile(filed, dealt=("shard", shards), copied=("chunk", chunks)).groupBy(tile)
+    asking = _tile(visits, grids, dealt="chunk", copied="shard").groupBy(tile)
+    answering = _tile(filed, grids, dealt="shard", copied="chunk").groupBy(tile)
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k)
@@ -84,12 +85,14 @@ def _list_sizes(rows: DataFrame, lists: int) -> np.ndarray:
 
 def _nearest_lists(pivots: np.ndarray, probes: int, sizes: np.ndarray, k: int) -> Column:
     """The lists of the `probes` nearest pivots, and further ones until they hold k vessels."""
+    most = min(len(pivots), max(probes, k + np.count_nonzero(sizes == 0)))
 
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
         lists = []
         for distances in _squared_distances(as_matrix(vectors, np.float64), pivots):
-            order = distances.argsort(axis=1, kind="stable")
+            close = distances.argpartition(most - 1)[:, :most]
+            order = np.take_along_axis(close, np.take_along_axis(distances, close, axis=1).argsort(), axis=1)
             enough = (sizes[order].cumsum(axis=1) < k).sum(axis=1) + 1
             lists += [row[: max(probes, count)] for row, count in zip(order, enough)]
         return pa.array(lists, pa.list_(pa.int32()))
@@ -104,16 +107,12 @@ def _probes_needed(trials: np.ndarray, filed: DataFrame, pivots: np.ndarray, k:
     return int(np.quantile([place[trial, number] for trial, number in truth], recall, method="higher")) + 1
 
 
-def _tile(rows: DataFrame, dealt: tuple[str, np.ndarray], copied: tuple[str, np.ndarray]) -> DataFrame:
-    """Deal each list's rows along one side of its tiles and copy them along the other."""
-
-    def parts(counts: np.ndarray) -> str:
-        return f"array({', '.join(str(int(count)) for count in counts)})[list]"
-
-    return rows.selectExpr(
-        "*",
-        f"int(pmod(xxhash64(ship), {parts(dealt[1])})) AS {dealt[0]}",
-        f"explode(sequence(0, {parts(copied[1])} - 1)) AS {copied[0]}",
+def _tile(rows: DataFrame, grids: DataFrame, dealt: str, copied: str) -> DataFrame:
+    """Deal each list's rows along one side of its tiles and copy them along the other. `grids` has a row per pivot."""
+    return rows.join(F.broadcast(grids), "list").selectExpr(
+        *rows.columns,
+        f"int(pmod(xxhash64(ship), {dealt}s)) AS {dealt}",
+        f"explode(sequence(0, {copied}s - 1)) AS {copied}",
     )
 
 

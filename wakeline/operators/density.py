@@ -14,7 +14,7 @@ from wakeline.functions.geo import EARTH_RADIUS, great_circle_metres
 from wakeline.operators.components import connected_components
 from wakeline.operators.ordering import first_rows
 from wakeline.operators.proximity import join_near
-from wakeline.operators.skew import join_lookup
+from wakeline.operators.skew import join_in_tiles, join_lookup
 from wakeline.runtime import materialize
 
 _SPOT = ["lat", "lon"]
@@ -122,8 +122,7 @@ def _patch_links(core: DataFrame, patches: DataFrame, metres: float) -> DataFram
     facing = fringe.groupBy("a", "b").agg(
         F.expr("min(spot) FILTER (WHERE in_a) AS one"), F.expr("min(spot) FILTER (WHERE NOT in_a) AS other")
     )
-    doubtful = fringe.join(facing.where(~near), ["a", "b"], "semi")
+    doubtful = materialize(fringe.join(facing.where(~near), ["a", "b"], "semi"))
     ones = doubtful.where("in_a").selectExpr("a", "b", "spot AS one")
-    others = doubtful.where("NOT in_a").selectExpr("a AS other_a", "b AS other_b", "spot AS other")
-    confirmed = ones.join(others, F.expr("a = other_a AND b = other_b") & near, "semi")
-    return facing.where(near).select("a", "b").union(confirmed.select("a", "b").distinct())
+    others = doubtful.where("NOT in_a").selectExpr("a", "b", "spot AS other")
+    return facing.unionByName(join_in_tiles(ones, others, ["a", "b"])).where(near).select("a", "b").distinct()

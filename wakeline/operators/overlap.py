@@ -1,9 +1,9 @@
 """For each unlabelled track, the stored tracks whose sets of sea cells overlap it most (exact top-k Jaccard).
 
-Joining vessels on shared cells would pair up everyone who lies in the same harbour. Instead, MinHash buckets
-propose a few good matches, whose k-th best similarity is a floor for the true ones. Prefix and position filters
-(Xiao et al., WWW 2008) then find every track that could reach that floor; they look at rare cells first and seldom
-get to a crowded one. A set of cells is bounded by the grid, however long the track.
+Joining vessels on shared cells would pair up everyone who lies in the same harbour. Instead, MinHash buckets and
+a query's most crowded cell propose a few matches, whose k-th best similarity is a floor for the true ones. Prefix and
+position filters (Xiao et al., WWW 2008) then find every track that could reach that floor; they look at rare cells
+first and seldom get to a crowded one. A set of cells is bounded by the grid, however long the track.
 """
 
 from pyspark.sql import DataFrame
@@ -31,8 +31,9 @@ def most_overlapping(fixes: DataFrame, k: int = 5) -> DataFrame:
     queries = materialize(first_rows(asking, ["digest"], ["ship"], 1).selectExpr("ship AS query", "digest", "cells"))
 
     floors = _best(_likely_matches(queries, stored, k), queries, stored, k).where(f"rank = {k}")
+    # A query lacks a floor only if none of its cells has k tracks.
     floored = queries.join(floors.selectExpr("query", "jaccard AS floor"), "query", "left").fillna({"floor": 0})
-    matches = _best(_possible_matches(floored, stored), queries, stored, k)
+    matches = _best(_possible_matches(floored, stored, k), queries, stored, k)
 
     answers = matches.groupBy("digest").agg(F.expr("collect_list(struct(rank, train_ship, shared, jaccard)) AS top"))
     answered = join_lookup(asking.select("ship", "digest"), answers, ["digest"], "inner", "ship")
@@ -59,10 +60,14 @@ def _likely_matches(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
         return sets.selectExpr(owner, *hashes).selectExpr(owner, f"explode(array({keys})) AS bucket")
 
     proposals = first_rows(buckets(stored, "train_ship"), ["bucket"], [F.xxhash64("train_ship", "bucket")], k)
-    return buckets(queries, "query").join(proposals, "bucket").select("query", "train_ship")
+    alike = buckets(queries, "query").join(proposals, "bucket")
+    visitors = stored.selectExpr("train_ship", "size(cells) AS size", "explode(cells) AS token")
+    smallest = first_rows(visitors, ["token"], ["size", "train_ship"], k)
+    nearby = queries.selectExpr("query", "element_at(cells, -1) AS token").join(smallest, "token")
+    return alike.select("query", "train_ship").union(nearby.select("query", "train_ship"))
 
 
-def _possible_matches(queries: DataFrame, stored: DataFrame) -> DataFrame:
+def _possible_matches(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     """Every stored track that could reach its query's floor, given where their rarest common cell stands."""
     postings = stored.selectExpr("train_ship", "size(cells) AS size", "posexplode(cells) AS (at, token)").selectExpr(
         "token", "size", "size - at AS remaining", "train_ship"
@@ -78,7 +83,11 @@ def _possible_matches(queries: DataFrame, stored: DataFrame) -> DataFrame:
     at_most = "least(remaining, query_remaining)"
     kinds = spread(postings.select(kind).distinct(), *kind)
     promising = probes.join(kinds, "token").where(f"{at_most} / (size + query_size - {at_most}) >= floor")
-    return join_in_tiles(promising.select("query", *kind), postings, kind).select("query", "train_ship")
+    # Where no later cell can be shared, the tracks of a kind can only tie, and the k lowest win the tie.
+    asked = promising.selectExpr("query", *kind, f"{at_most} = 1 AS tied")
+    lowest = first_rows(postings, kind, ["train_ship"], k).selectExpr(*postings.columns, "true AS tied")
+    offered = lowest.union(postings.withColumn("tied", F.lit(False)))
+    return join_in_tiles(asked, offered, [*kind, "tied"]).select("query", "train_ship")
 
 
 def _best(candidates: DataFrame, queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import parse_time
 from wakeline.functions.geo import CELL, cell_columns
 from wakeline.functions.readings import evaluated_once, finite, valid_position
+from wakeline.runtime import materialize
 
 # The `month` of a row that covers all months.
 ALL_MONTHS = 0
@@ -55,15 +56,23 @@ def vessel_counts(summaries: DataFrame) -> DataFrame:
 def frequent_positions(fixes: DataFrame, one_in: int = 5000) -> DataFrame:
     """Every exact position that makes up one in `one_in` of all fixes, and none that is less than half as common.
 
-    A frequent-items sketch overestimates a count by at most about three times the total over its counters.
+    Each partition is summarised by a frequent-items sketch of its own, and the estimates are then added up by
+    position, so no task sees more than its share of them. In units of the wanted frequency, a sum is at most a sixth
+    too high, and at most a third too low where sketches have left a position out.
     """
     # Adding zero turns -0.0 into 0.0, and a double's text reads back as the same double.
     positions = fixes.select(F.concat(finite("lat + 0D"), F.lit(","), finite("lon + 0D")).alias("position"))
-    return (
+    summaries = materialize(
         positions.dropna()
-        .selectExpr(f"approx_top_k(position, {2 * one_in}, {8 * one_in}) AS top", "count(*) AS total")
-        .selectExpr("inline(top) AS (position, fixes)", "total")
-        .where(f"fixes * {one_in} >= total")
+        .groupBy(F.spark_partition_id())
+        .agg(F.expr(f"approx_top_k(position, {16 * one_in}, {16 * one_in}) AS top"), F.count("*").alias("total"))
+    )
+    return (
+        summaries.selectExpr("inline(top) AS (position, fixes)")
+        .groupBy("position")
+        .agg(F.sum("fixes").alias("fixes"))
+        .withColumn("total", summaries.agg(F.sum("total")).scalar())
+        .where(f"3 * fixes * {one_in} >= 2 * total")
         .selectExpr("cast(split(position, ',') AS array<double>) AS position", "fixes", "total")
         .selectExpr("position[0] AS lat", "position[1] AS lon", "fixes", "total")
     )
