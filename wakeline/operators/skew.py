@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.names import unused_name
 from wakeline.runtime import materialize, stage
 
 # The most rows of a narrow lookup table that are broadcast. Each element of an array counts as a row.
@@ -25,6 +26,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def fixed_layout(rows: DataFrame, key: str) -> DataFrame:
+    """One sorted partition per core. MLlib draws its random numbers by partition, so this makes a fit repeatable."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key).sortWithinPartitions(key)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt: str) -> DataFrame:
     """Join a narrow table with one row per key to rows with hot keys.
 
@@ -36,15 +42,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     size = " + ".join(["1", *(f"size({name})" for name, kind in lookup.dtypes if kind.startswith("array"))])
     if lookup.selectExpr(f"zeroifnull(sum({size}))").first()[0] <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = F.broadcast(materialize(_hot_keys(rows, keys)))
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hashed, parts, part = (unused_name(rows, name) for name in ("salt_key", "salt_parts", "salt_part"))
+    hot = F.broadcast(materialize(_hot_keys(rows, keys)).toDF(hashed, parts))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
 
-    def salted(side: DataFrame, part: str) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(hot, "_key", "left").fillna({"_parts": 1})
-        return marked.selectExpr(*side.columns, f"{part} AS _part")
+    def salted(side: DataFrame, choice: str) -> DataFrame:
+        marked = side.withColumn(hashed, key_hash).join(hot, hashed, "left")
+        return marked.withColumn(part, F.expr(choice)).drop(hashed, parts)
 
-    copies = salted(lookup, "explode(sequence(0, _parts - 1))")
-    return salted(rows, f"pmod(xxhash64({salt}), _parts)").join(copies, [*keys, "_part"], how).drop("_part")
+    dealt = salted(rows, f"pmod(xxhash64({salt}), coalesce({parts}, 1))")
+    copies = salted(lookup, f"explode(sequence(0, coalesce({parts}, 1) - 1))")
+    return dealt.join(copies, [*keys, part], how).drop(part)
 
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame | None]:
