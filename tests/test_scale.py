@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.cli import QUERIES
 from wakeline.functions.readings import READINGS
-from wakeline.operators import skew
+from wakeline.operators import density, overlap, sketches, skew
 from wakeline.operators.movement import with_legs
 from wakeline.operators.ordering import FILE_ORDER, with_position, with_previous
 from wakeline.operators.quality import clean_fixes
@@ -44,8 +44,46 @@ def one_long_track(spark):
         pytest.param(lambda fixes: with_legs(clean_fixes(fixes)), id="legs"),
     ],
 )
-def test_one_long_track_is_shared_among_tasks(one_long_track, operator):
-    assert largest_share(operator(one_long_track)) < 0.3
+@pytest.mark.parametrize("spacing", [1, 20_000])
+def test_one_long_track_is_shared_among_tasks(one_long_track, operator, spacing):
+    assert largest_share(operator(one_long_track.withColumn("seq", F.col("seq") * spacing))) < 0.3
+
+
+@pytest.mark.parametrize("spacing", [20_000, 2**44])
+def test_widely_spaced_line_numbers_keep_their_order(one_long_track, spacing):
+    fixes = one_long_track.where("seq < 50000").selectExpr("ship", "seq AS line", f"(seq - 9) * {spacing} AS seq")
+    rows = with_position(with_previous(fixes, FILE_ORDER, ["line"]), FILE_ORDER, "place")
+    assert rows.where("place = line + 1 AND coalesce(prev_line, -1) = line - 1").count() == 50_000
+
+
+def test_frequent_positions_are_merged_by_many_tasks(one_long_track):
+    assert largest_share(sketches.frequent_positions(one_long_track.selectExpr("lat", "seq % 999 AS lon"))) < 0.3
+
+
+def test_vessels_that_share_only_a_harbour_are_not_all_paired(spark, monkeypatch):
+    candidates, best = [], overlap._best
+    monkeypatch.setattr(overlap, "_best", lambda pairs, *rest: candidates.append(pairs.count()) or best(pairs, *rest))
+    vessels = spark.range(1500).selectExpr("if(id < 1000, 'train', 'test') AS split", "id AS ship")
+    fixes = vessels.selectExpr("*", "stack(2, 1D, 1D, 2D, ship / 10 + 0.05D) AS (lat, lon)")
+    assert dict(overlap.most_overlapping(fixes).groupBy("train_ship").count().collect()) == dict.fromkeys(range(5), 500)
+    assert max(candidates) < 50 * 500
+
+
+def test_two_crowds_just_out_of_reach_are_compared_by_many_tasks(one_long_track, monkeypatch):
+    shares = []
+
+    def measured_join(*arguments):
+        shares.append(largest_share(joined := skew.join_in_tiles(*arguments)))
+        return joined
+
+    monkeypatch.setattr(skew, "TILE_ROWS", 50)
+    monkeypatch.setattr(density, "join_in_tiles", measured_join)
+    # Two parallel quays that run north-east. They lie 519 m apart, and their bounding boxes 423 m.
+    stops = one_long_track.where("seq < 8000").selectExpr(
+        "seq AS ship", "localtimestamp() AS start_time", "0.0001D + seq * 3.5e-7 AS lat", "lat + seq % 2 * 0.0066 AS lon"
+    )
+    assert dict(density.cluster_stops(stops).groupBy("anchor_ship").count().collect()) == {0: 4000, 1: 4000}
+    assert shares[0] < 0.3
 
 
 def test_a_hot_track_is_split_off_but_an_even_crowd_is_not(one_long_track):

@@ -95,7 +95,7 @@ def build_features(
     if not aggregates:
         return exact_quantiles(measured(fixes), order.keys, quartiles, order.by)
     if carry:
-        fixes = stage(with_carried_steps(measured(fixes)))
+        fixes = stage(with_carried_steps(measured(fixes), order))
     if not quartiles:
         return _summarize(measured(fixes), order, aggregates)
 
@@ -107,14 +107,15 @@ def build_features(
     return table.select(*order.keys, *names)
 
 
-def training_matrix(fixes: DataFrame, names: Sequence[str]) -> DataFrame:
+def training_matrix(fixes: DataFrame, names: Sequence[str], carry: bool = False) -> DataFrame:
     """`ship`, `type` and the named features of the vessels whose label is one of the gears."""
-    return build_features(fixes, ("gear", *names)).withColumnRenamed("gear", "type").where("type IS NOT NULL")
+    table = build_features(fixes, ("gear", *names), carry=carry)
+    return table.withColumnRenamed("gear", "type").where("type IS NOT NULL")
 
 
-def split_matrix(fixes: DataFrame, names: Sequence[str]) -> DataFrame:
+def split_matrix(fixes: DataFrame, names: Sequence[str], carry: bool = False) -> DataFrame:
     """`split`, `ship`, `type` and the named features of all vessels; only training vessels have a `type`."""
-    table = build_features(fixes, ("gear", *names), SPLIT_FILE_ORDER)
+    table = build_features(fixes, ("gear", *names), SPLIT_FILE_ORDER, carry)
     return table.selectExpr("split", "ship", "if(split = 'train', gear, NULL) AS type", *names)
 
 

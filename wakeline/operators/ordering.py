@@ -2,7 +2,7 @@
 
 A window partitioned by vessel alone would sort a whole track in one task, and a terminal id shared by many boats
 can hold a third of all fixes. Here each series is cut into consecutive blocks. Windows run inside the blocks, and
-only one summary row per block travels on to the next.
+only one summary row per block travels on to the next. Where blocks are many, their summaries are cut up in turn.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,22 +14,39 @@ from pyspark.sql import functions as F
 from wakeline.runtime import materialize
 
 BLOCK = "_block"
+# A block of numbered rows spans two to the power of this many numbers, and a wider block as many narrower ones.
+_BLOCK_BITS = 14
 
 
 @dataclass(frozen=True)
 class Order:
     """Rows with equal `keys` form a series, sorted by the column `by`, which is unique within the series.
 
-    `block` is a SQL expression that never falls as `by` rises and is equal for a bounded number of rows.
-    It is None only for series that are known to be short.
+    `block` is a SQL expression that never falls as `by` rises and is equal for a bounded number of rows. It is None
+    only for series that are known to be short. Blocks are gathered into wider ones `levels` times. None leaves that
+    to `fitted_to`, for series that are numbered by integers of any spacing.
     """
 
     keys: tuple[str, ...]
     by: str
     block: str | None
+    levels: int | None = 0
 
     def unblocked(self) -> "Order":
-        return replace(self, block=None)
+        return replace(self, block=None, levels=0)
+
+    def fitted_to(self, rows: DataFrame) -> "Order":
+        """An order whose windows all have a bounded number of rows, however far apart the numbers in `rows` lie."""
+        if self.levels is not None:
+            return self
+        low, high = rows.selectExpr(f"zeroifnull(min({self.by}))", f"zeroifnull(max({self.by}))").first()
+        return replace(self, levels=max(0, ((high - low).bit_length() - 1) // _BLOCK_BITS - 1))
+
+    def of_blocks(self) -> "Order":
+        """The order of the blocks' summaries, by a column that holds the block."""
+        by = f"{self.by}{BLOCK}"
+        wider = Order(self.keys, by, f"shiftright({by}, {_BLOCK_BITS})", self.levels - 1)
+        return wider if self.levels else wider.unblocked()
 
     def cut(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BLOCK, F.expr(self.block))
@@ -37,11 +54,8 @@ class Order:
     def within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, *([BLOCK] if self.block else [])).orderBy(self.by)
 
-    def across_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
-
-FILE_ORDER = Order(("ship",), "seq", "shiftright(seq, 14)")
+FILE_ORDER = Order(("ship",), "seq", f"shiftright(seq, {_BLOCK_BITS})", levels=None)
 SPLIT_FILE_ORDER = replace(FILE_ORDER, keys=("split", "ship"))
 # For clean tracks, which have at most one fix per second.
 TIME_ORDER = Order(("ship",), "fix_time", "to_date(fix_time)")
@@ -63,35 +77,36 @@ def with_previous(rows: DataFrame, order: Order, columns: Sequence[str]) -> Data
     """Add `prev_<column>` from the row before in the same series; null on the first row."""
     if order.block is None:
         return _lag(rows, order, columns)
+    order = order.fitted_to(rows)
     blocked = order.cut(rows).repartition(*order.keys, BLOCK)
-    earlier = {f"prev_{column}": F.lag(f"_last_{column}").over(order.across_blocks()) for column in columns}
-    return _complete_blocks(blocked, _block_ends(blocked, order, columns).withColumns(earlier), order, columns)
+    ends = _block_ends(blocked, order, columns).withColumnRenamed(BLOCK, order.of_blocks().by)
+    return _link_blocks(blocked, order, materialize(ends) if order.levels else ends, order.of_blocks(), columns)
 
 
 def with_previous_across_series(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
     """Like `with_previous`, but a series' first row follows the last row of the series with the next lower key."""
     blocked = order.cut(rows)
     ends, all_blocks = table_order(_block_ends(blocked, order, columns), *order.keys, BLOCK)
-    linked = with_previous(ends.drop(BLOCK), all_blocks, [f"_last_{column}" for column in columns])
-    renamed = linked.withColumnsRenamed({f"prev__last_{column}": f"prev_{column}" for column in columns})
-    return _complete_blocks(blocked, renamed, order, columns)
+    return _link_blocks(blocked, order, ends.drop(BLOCK), all_blocks, columns)
 
 
 def with_running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]) -> DataFrame:
-    """Add, under each name in `totals`, the sum of its SQL expression from the series' start to this row."""
-    blocked = order.cut(rows)
-    earlier_blocks = order.across_blocks().rowsBetween(Window.unboundedPreceding, -1)
+    """Add, under each name in `totals`, the sum of its integer SQL expression from the series' start to this row."""
+    so_far = order.within_block().rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.expr(f"sum({amount})").over(so_far) for name, amount in totals.items()}
+    if order.block is None:
+        return rows.withColumns(running)
+    order = order.fitted_to(rows)
+    blocked, outer = order.cut(rows), order.of_blocks()
+    sums = blocked.groupBy(*order.keys, BLOCK).agg(*(F.expr(f"sum({of}) AS _own_{name}") for name, of in totals.items()))
+    sums = (materialize(sums) if order.levels else sums).withColumnRenamed(BLOCK, outer.by)
+    before = (f"_to_{name} - zeroifnull(_own_{name}) AS _before_{name}" for name in totals)
     carried = (
-        blocked.groupBy(*order.keys, BLOCK)
-        .agg(*(F.expr(f"sum({amount}) AS _before_{name}") for name, amount in totals.items()))
-        .withColumns({f"_before_{name}": F.sum(f"_before_{name}").over(earlier_blocks) for name in totals})
-        .dropna("all", subset=[f"_before_{name}" for name in totals])
+        with_running_totals(sums, outer, {f"_to_{name}": f"_own_{name}" for name in totals})
+        .selectExpr(*order.keys, f"{outer.by} AS {BLOCK}", *before)
+        .where(" OR ".join(f"_before_{name} != 0" for name in totals))
     )
-    so_far = order.within_block().rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.expr(f"coalesce(_before_{name}, 0)") + F.expr(f"sum({amount})").over(so_far)
-        for name, amount in totals.items()
-    }
+    running = {name: F.expr(f"coalesce(_before_{name}, 0)") + total for name, total in running.items()}
     return blocked.join(carried, [*order.keys, BLOCK], "left").withColumns(running).select(*rows.columns, *totals)
 
 
@@ -119,8 +134,10 @@ def _block_ends(blocked: DataFrame, order: Order, columns: Sequence[str]) -> Dat
     return blocked.groupBy(*order.keys, BLOCK).agg(*map(F.expr, first + last))
 
 
-def _complete_blocks(blocked: DataFrame, first: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
-    """The blocks' first rows, which already have their predecessors, together with all later rows."""
+def _link_blocks(blocked: DataFrame, order: Order, ends: DataFrame, outer: Order, columns: Sequence[str]) -> DataFrame:
+    """The blocks' first rows, with predecessors from the `ends` before them, together with all later rows."""
+    linked = with_previous(ends, outer, [f"_last_{column}" for column in columns])
+    first = linked.withColumnsRenamed({f"prev__last_{column}": f"prev_{column}" for column in columns})
     placed = _lag(blocked, order, columns).withColumn("_place", F.row_number().over(order.within_block()))
     later = placed.where("_place > 1").drop("_place", BLOCK)
     return later.union(first.select(later.columns))

@@ -30,15 +30,20 @@ def with_steps(fixes: DataFrame, order: Order = FILE_ORDER) -> DataFrame:
     return _differences(with_previous(fixes, order, (*MEASURES, "fix_time")))
 
 
-def with_carried_steps(fixes: DataFrame) -> DataFrame:
+def with_carried_steps(fixes: DataFrame, order: Order = FILE_ORDER) -> DataFrame:
     """Take differences down the whole table, by ship and line, and name each predecessor's ship in `prev_ship`.
 
     A vessel's first fix is thus compared with the last fix of the vessel before it. This reproduces features
     that were made by differencing a table of concatenated files; `with_steps` is the better choice otherwise.
+    Keys of `order` before the ship, such as the split, name tables of their own, between which there is no step.
     """
-    tagged = fixes.withColumn("origin", F.col("ship"))
-    lagged = with_previous_across_series(tagged, FILE_ORDER, (*MEASURES, "fix_time", "origin"))
-    return _differences(lagged.withColumnRenamed("prev_origin", "prev_ship").drop("origin"))
+    origins = {f"_from_{key}": F.col(key) for key in order.keys}
+    carried = [*MEASURES, "fix_time", *origins]
+    lagged = with_previous_across_series(fixes.withColumns(origins), order, carried)
+    for table in order.keys[:-1]:
+        within = {f"prev_{c}": F.expr(f"if(prev__from_{table} = {table}, prev_{c}, NULL)") for c in carried}
+        lagged = lagged.withColumns(within).drop(f"prev__from_{table}")
+    return _differences(lagged.withColumnRenamed("prev__from_ship", "prev_ship").drop(*origins))
 
 
 def has_steps(fixes: DataFrame) -> bool:
