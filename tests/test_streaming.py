@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -21,11 +23,10 @@ from wakeline.sources.table import Table
 from wakeline.streaming import landing, steps, traffic, vessels
 
 
-def replay(spark, folder: Path, job, table: str = "fix_feed", shuffled: bool = True, between=lambda: None):
+def replay(spark, folder: Path, job, table: str = "fix_feed", between=lambda: None):
     """Deliver a table in three files. After two, the job dies between writing its tables and noting the batch."""
     rows, inbox, output = awkward_tables()[table], folder / "inbox", folder / "output"
-    if shuffled:
-        random.Random(0).shuffle(rows)
+    random.Random(0).shuffle(rows)
     inbox.mkdir(parents=True)
 
     def deliver_and_run(parts):
@@ -95,16 +96,46 @@ def test_later_files_replace_earlier_ones(spark, tmp_path, awkward_dir, output):
     assert len(rejected) == len(stated_result("file_lines", awkward_dir).to_pandas().query("outcome != 'accepted'"))
 
 
-def test_cell_traffic_forgets_closed_hours_without_losing_reports(spark, tmp_path, awkward_dir, output):
-    jobs = replay(spark, tmp_path, traffic.count_cell_traffic, shuffled=False)
+def test_cell_traffic_counts_or_sets_aside_every_report_of_files_out_of_order(spark, tmp_path, awkward_dir, output):
+    job = replay(spark, tmp_path, traffic.count_cell_traffic)
     expected = stated_result("stream_cell_traffic", awkward_dir)
-    assert_same_rows(jobs.result(), expected)
-    assert all(state.numRowsTotal < len(expected) / 2 for state in jobs.counts.query.lastProgress.stateOperators)
+    assert_same_rows(job.result(), expected)
+    assert not job.query.lastProgress.stateOperators
     rejected = by_key(Table(spark, f"{output}/rejected_reports").read(), "report_id")
     assert {row.reason for row in rejected.values()} == {"no_time", "too_late", "too_early", "bad_position"}
     assert len(rejected) + sum(expected["reports"].to_pylist()) == len(stated_result("reports", awkward_dir))
 
 
+def test_streams_hold_no_state_and_read_only_the_partitions_of_a_batch(spark, tmp_path, awkward_dir, monkeypatch):
+    (inbox := tmp_path / "inbox").mkdir()
+    for day in range(1, 6):
+        moment, file = datetime(2026, 3, day, 12), inbox / f"{day}.parquet"
+        pq.write_table(arrow_table([(day, day, 30.0, 120.0, 3.0, 0.0, moment, moment)], SCHEMAS["fix_feed"]), file)
+    fixes, read, partitions_read = train_fixes(spark, awkward_dir), Table.read, []
+    jobs = [
+        vessels.track_moments,
+        vessels.track_sessions,
+        traffic.count_cell_traffic,
+        partial(traffic.watch_class_activity, labels=training_labels(fixes)),
+        partial(vessels.track_gear, models=train_models(fixes, str(tmp_path / "training"), BRIEF)),
+    ]
+
+    def recording(table, partitions_of=None):
+        rows = read(table, partitions_of)
+        partitions_read.append(set(re.findall(r"/(\w+_date=[^/]+|bucket=\d+)", " ".join(rows.inputFiles()))))
+        return rows
+
+    def run(number: int):
+        query = jobs[number](stream_path(spark, str(inbox), SCHEMAS["fix_feed"], 1), output=f"{tmp_path}/{number}").query
+        query.awaitTermination()
+        return query.recentProgress
+
+    monkeypatch.setattr(Table, "read", recording)
+    for batches in run_together(spark, *(partial(run, number) for number in range(len(jobs)))):
+        assert len(batches) == 5 and not any(batch.stateOperators for batch in batches)
+    assert max(map(len, partitions_read)) == 1
+
+
 def test_late_reports_revise_class_windows(spark, tmp_path, awkward_dir):
     job = partial(traffic.watch_class_activity, labels=training_labels(train_fixes(spark, awkward_dir)))
     assert_same_rows(replay(spark, tmp_path, job).result(), stated_result("stream_class_activity", awkward_dir))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import parse_time
 from wakeline.functions.readings import READINGS
 from wakeline.operators import labels, sketches
+from wakeline.operators.density import cluster_stops
 from wakeline.operators.feature_sets import GEOGRAPHIC
 from wakeline.operators.features import build_features
 from wakeline.operators.feed import fixes_of, merge_reports, track_changes
-from wakeline.operators.movement import daily_summaries
+from wakeline.operators.movement import daily_summaries, stops
 from wakeline.operators.ordering import TIME_ORDER, with_position
 from wakeline.operators.quality import clean_fixes, dropped_fixes
+from wakeline.operators.trips import trips
 from wakeline.runtime import materialize, run_together, stage
 from wakeline.sources.inputs import FIX_COLUMNS
 from wakeline.sources.table import Table
@@ -31,7 +33,7 @@ def ingest_folders(spark: SparkSession, folders: Mapping[str, str | Sequence[str
 def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     """Store a delivery's well-formed lines as `fixes`, split by folder, and the others as `rejected_lines`."""
     spark = lines.sparkSession
-    fixes = Table(spark, f"{output}/fixes", partition_by=["folder"])
+    fixes = Table(spark, f"{output}/fixes", partition_by="folder")
     rejected = Table(spark, f"{output}/rejected_lines")
     run_together(spark, partial(fixes.replace, accepted_fixes(lines)), partial(rejected.replace, rejected_lines(lines)))
     return fixes.read()
@@ -40,11 +42,11 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
 def clean(fixes: DataFrame, output: str) -> DataFrame:
     """Store the usable fixes, numbered in time order, as `clean_fixes`, and the others as `dropped_fixes`."""
     spark = fixes.sparkSession
-    columns = "ship", "fix_time", "place", "seq", *READINGS
+    columns = "ship", "fix_time", "place", "seq", *READINGS, "lines"
     numbered = with_position(clean_fixes(fixes), TIME_ORDER, "place").select(*columns)
     stored = Table(spark, f"{output}/clean_fixes").replace(numbered).read()
     Table(spark, f"{output}/dropped_fixes").replace(dropped_fixes(fixes, stored))
-    return stored
+    return stored.drop("lines")
 
 
 def merge_feed(initial: DataFrame, reports: DataFrame, output: str) -> DataFrame:
@@ -71,21 +73,24 @@ def refresh_features(tracks: DataFrame, reports: DataFrame, output: str) -> Data
     """Bring the table `features` up to date with live reports, computing and writing only the vessels they touch.
 
     The table is first built from `tracks` if it is missing. `tracks` must hold all earlier feeds, as the table of
-    `merge_feed` does; whether it already holds these reports makes no difference.
+    `merge_feed` does; whether it already holds these reports makes no difference. Returns the table with `refreshed`,
+    which tells the vessels that this run has renewed.
     """
     names = ("fixes", *GEOGRAPHIC)
     features = Table(tracks.sparkSession, f"{output}/features", key=["ship"])
+    run = (features.last_batch() or 0) + 1
 
     def build_missing_table() -> None:
         if not features.exists():
-            features.replace(build_features(tracks, names).withColumn("refreshed", F.lit(False)))
+            features.replace(build_features(tracks, names).withColumn("refresh", F.lit(0)), batch=0)
 
     def plan_renewal() -> DataFrame:
         touched = fixes_of(tracks, reports.where("fix_at IS NOT NULL"))
-        return build_features(merge_reports(stage(touched), reports), names).withColumn("refreshed", F.lit(True))
+        return build_features(merge_reports(stage(touched), reports), names).withColumn("refresh", F.lit(run))
 
     _, renewed = run_together(tracks.sparkSession, build_missing_table, plan_renewal)
-    return features.upsert(renewed).read().select("ship", "fixes", "refreshed", *GEOGRAPHIC)
+    stored = features.upsert(renewed, run).read()
+    return stored.selectExpr("ship", "fixes", f"refresh = {run} AS refreshed", *GEOGRAPHIC)
 
 
 def apply_label_reports(tracks: DataFrame, reports: DataFrame, output: str) -> DataFrame:
@@ -109,7 +114,7 @@ def apply_label_reports(tracks: DataFrame, reports: DataFrame, output: str) -> D
 
 def summarize_days(fixes: DataFrame, output: str, dates: Sequence[date] = ()) -> DataFrame:
     """Store every vessel's daily log as `daily_summary`, split by date. With `dates`, replace only those."""
-    table = Table(fixes.sparkSession, f"{output}/daily_summary", key=["fix_date"], partition_by=["fix_date"])
+    table = Table(fixes.sparkSession, f"{output}/daily_summary", key=["fix_date"], partition_by="fix_date")
     if not dates:
         return table.replace(daily_summaries(clean_fixes(fixes)).hint("rebalance", "fix_date")).read()
     # A date's first leg may start on the day before.
@@ -122,7 +127,15 @@ def summarize_days(fixes: DataFrame, output: str, dates: Sequence[date] = ()) ->
     return table.upsert(fresh).read()
 
 
+def log_trips(fixes: DataFrame, output: str) -> DataFrame:
+    """Store every vessel's trips as `trips`. The ports are the anchorages that all vessels' stops reveal."""
+    usable = stage(clean_fixes(fixes))
+    stopped = materialize(stops(usable))
+    stays = stopped.join(cluster_stops(stopped).where("role != 'noise'"), ["ship", "start_time"])
+    return Table(fixes.sparkSession, f"{output}/trips").replace(trips(usable, stays)).read()
+
+
 def count_cell_vessels(fixes: DataFrame, output: str) -> DataFrame:
     """Store a mergeable summary per cell and month as `cell_summaries`, and estimate vessel counts from them."""
-    summaries = Table(fixes.sparkSession, f"{output}/cell_summaries", partition_by=["month"])
+    summaries = Table(fixes.sparkSession, f"{output}/cell_summaries", partition_by="month")
     return sketches.vessel_counts(summaries.replace(sketches.cell_month_summaries(fixes)).read())

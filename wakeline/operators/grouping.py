@@ -4,14 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from wakeline.functions.statistics import MOMENTS
-
 
 def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """One row per group with the named aggregates."""
     return rows.groupBy(*keys).agg(*aggregates.values()).toDF(*keys, *aggregates)
-
-
-def moments_of(columns: Sequence[str], statistics: Sequence[str]) -> dict[str, Column]:
-    """Aggregates named `<column>_<statistic>`, for statistics among `MOMENTS`."""
-    return {f"{column}_{name}": MOMENTS[name](column) for column in columns for name in statistics}

@@ -79,22 +79,27 @@ def quality_report(fixes: DataFrame) -> DataFrame:
 
 
 def clean_fixes(fixes: DataFrame) -> DataFrame:
-    """The fixes with a time and a valid position, one per vessel and time: the first in the file.
+    """The fixes with a time and a valid position, one per vessel and time: the first in the file, of so many `lines`.
 
     Implausible speeds and headings become null. Repeats are merged before the shuffle, however many there are.
     """
+    firsts = (F.expr(f"min_by({c}, seq) AS {c}") for c in READINGS)
     return (
         fixes.where(valid_position())
         .withColumns({"v": plausible_speed(), "d": plausible_heading(), "fix_time": evaluated_once(parse_time())})
         .where("fix_time IS NOT NULL")
         .groupBy(*vessel_keys(fixes), "fix_time")
-        .agg(F.min("seq").alias("seq"), *(F.expr(f"min_by({c}, seq) AS {c}") for c in READINGS))
+        .agg(F.min("seq").alias("seq"), *firsts, F.count("*").alias("lines"))
     )
 
 
 def dropped_fixes(fixes: DataFrame, clean: DataFrame) -> DataFrame:
-    """The fixes that are not among the `clean` ones, each with its `reason`."""
+    """The fixes that are not among the `clean` ones, each with its `reason`. Only repeated times are looked up."""
+    repeated = clean.where("lines > 1").selectExpr("ship", "fix_time", "seq AS kept_seq")
+    marked = join_lookup(fixes.withColumn("fix_time", parse_time()), repeated, ["ship", "fix_time"], "left", "seq")
     reason = (
-        F.when(parse_time().isNull(), "bad_time").when(~valid_position(), "bad_position").otherwise("repeated_time")
+        F.when(F.isnull("fix_time"), "bad_time")
+        .when(~valid_position(), "bad_position")
+        .when(F.expr("seq != kept_seq"), "repeated_time")
     )
-    return fixes.join(clean, ["ship", "seq"], "anti").withColumn("reason", reason)
+    return marked.select(*fixes.columns, reason.alias("reason")).where("reason IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.jobs.tracks import summarize_days
+from wakeline.jobs.tracks import log_trips, summarize_days
 from wakeline.operators import movement, proximity
 from wakeline.operators.density import cluster_stops
 from wakeline.operators.labels import training_labels
@@ -68,5 +68,10 @@ def anchorages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_stops(track_stops(spark, data_dir))
 
 
+def fishing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vessel's trips from port to port, with origin, destination, times and distance sailed."""
+    return log_trips(train_fixes(spark, data_dir), scratch_folder(spark, "trips"))
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_fixes(train_fixes(spark, data_dir))

@@ -1,15 +1,15 @@
 """Output tables that change in one step, on any file system that Hadoop supports.
 
 Every write is an ordinary Spark write into a new folder, `table_version=N`. It takes effect when the small file
-`_commits/<n>.json` appears, which lists the folders that make up the table from then on. A job that stops halfway
-therefore leaves the old table, a reader never sees a mix, and a job can read the table that it is replacing.
+`_commits/<n>.json` appears, which lists for each partition the folders that hold it from then on. A job that stops
+halfway therefore leaves the old table, a reader never sees a mix, and a job can read the table that it is replacing.
 Nothing is ever deleted; `Table.superseded` names the folders that a retention policy may remove.
 A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -17,24 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.sources.files import Folder
+
 log = logging.getLogger(__name__)
 
 VERSION = "table_version"
-# After this many upserts the table is rewritten as one folder, which keeps reading cheap.
+# After this many changes a partition is rewritten as one folder, which keeps reading cheap.
 COMPACT_AFTER = 16
 
+# By the name of a partition's subfolder ('' if there are none), the versions that hold it, oldest first.
+Versions = dict[str, list[int]]
+
 
 @dataclass(frozen=True)
 class Table:
     """A table at `path`. Only writers need the other arguments; readers find them in the commit.
 
-    The writing methods take a streaming `batch` id and do nothing if the table already has that batch.
+    All rows of a `key` must have one value of the column `partition_by`. The writing methods take a streaming `batch`
+    id and do nothing if the table already has that batch.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -49,46 +55,36 @@ class Table:
         last = None if batch is None else self.last_batch()
         return last is not None and last >= batch
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        `partitions_of` has a date or an integer as the partition column, and only its partitions are listed and read.
+        """
         commit = self._last_commit()
         if commit is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        rows = self._scan(commit, commit["base"])
-        if commit["upserts"]:
-            key, changes = commit["key"], self._scan(commit, commit["upserts"])
-            newest = changes.groupBy(*key).agg(F.max(VERSION).alias(VERSION))
-            rows = rows.join(newest, key, "anti").unionByName(changes.join(newest, [*key, VERSION], "semi"))
-        return rows.select(StructType.fromJson(commit["schema"]).names)
+        if partitions_of is None:
+            return self._read(commit, commit["versions"])
+        column = commit["partition_by"]
+        return self._read(commit, {f"{column}={row[0]}" for row in partitions_of.select(column).distinct().collect()})
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> "Table":
         """Make `rows` the whole table."""
         if not self.has_batch(batch):
-            self._commit(rows, batch, base=[self._write(rows)], upserts=[])
+            self._commit(rows, batch, self._write(rows))
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> "Table":
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("A table with a key is changed by upsert, not by append.")
-        commit = self._last_commit()
-        if not self.has_batch(batch):
-            self._commit(rows, batch, base=[*(commit["base"] if commit else []), self._write(rows)], upserts=[])
-        return self
+        return self._add(rows, batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> "Table":
         """Replace all stored rows of the keys in `rows`, writing only `rows`. Keys must not be null."""
         if not self.key:
             raise ValueError("An upsert needs a table with a key.")
-        commit = self._last_commit()
-        if commit is None:
-            return self.replace(rows, batch)
-        if not self.has_batch(batch):
-            upserts = [*commit["upserts"], self._write(rows)]
-            self._commit(rows, batch, base=commit["base"], upserts=upserts)
-            if len(upserts) >= COMPACT_AFTER:
-                self.compact()
-        return self
+        return self._add(rows, batch)
 
     def compact(self) -> "Table":
         """Rewrite the table as one folder, which any other tool can read as it is."""
@@ -98,45 +94,65 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files."""
-        return [self._folder(version) for version in _versions(self._last_commit())]
+        return [self._folder(version) for version in self._current_versions()]
 
     def superseded(self) -> list[str]:
         """Folders left by replaced versions and by stopped writes. A write in progress is not among them."""
-        current = _versions(self._last_commit())
+        current = set(self._current_versions())
         older = (version for version in range(1, max(current, default=0)) if version not in current)
         return [self._folder(version) for version in older if self._files.exists(f"{VERSION}={version}")]
 
-    def _scan(self, commit: dict, versions: list[int]) -> DataFrame:
-        return (
-            self.spark.read.format(commit["format"])
-            .schema(StructType.fromJson(commit["schema"]).add(VERSION, "long"))
-            .options(basePath=self.path, **commit["options"])
-            .load([self._folder(version) for version in versions])
-        )
+    def _add(self, rows: DataFrame, batch: int | None) -> "Table":
+        if self.has_batch(batch):
+            return self
+        versions = (self._last_commit() or {}).get("versions", {})
+        versions |= {name: versions.get(name, []) + new for name, new in self._write(rows).items()}
+        commit = self._commit(rows, batch, versions)
+        if scattered := {name for name, own in versions.items() if len(own) > COMPACT_AFTER}:
+            others = {name: own for name, own in versions.items() if name not in scattered}
+            self._commit(rows, batch, others | self._write(self._read(commit, scattered)))
+        return self
+
+    def _read(self, commit: dict, partitions: Collection[str]) -> DataFrame:
+        schema, key = StructType.fromJson(commit["schema"]), commit["key"]
+        versions = {name: own for name, own in commit["versions"].items() if name in partitions}
 
-    def _write(self, rows: DataFrame) -> int:
-        version = max(_versions(self._last_commit()), default=0) + 1
+        def scan(which: slice) -> DataFrame:
+            paths = [f"{self._folder(version)}/{name}" for name, own in versions.items() for version in own[which]]
+            reader = self.spark.read.format(commit["format"]).options(basePath=self.path, **commit["options"])
+            return reader.schema(StructType(list(schema)).add(VERSION, "long")).load(paths)
+
+        if not key or all(len(own) == 1 for own in versions.values()):
+            return scan(slice(None)).select(schema.names)
+        changes = scan(slice(1, None))
+        newest = changes.groupBy(*key).agg(F.max(VERSION).alias(VERSION))
+        unchanged = scan(slice(1)).join(newest, key, "anti")
+        return unchanged.unionByName(changes.join(newest, [*key, VERSION], "semi")).select(schema.names)
+
+    def _write(self, rows: DataFrame) -> Versions:
+        version = max(self._current_versions(), default=0) + 1
         while self._files.exists(f"{VERSION}={version}"):
             version += 1
         writer = rows.write.format(self.file_format).options(**self.options)
-        writer.save(self._folder(version), partitionBy=list(self.partition_by))
-        return version
+        writer.save(self._folder(version), partitionBy=self.partition_by)
+        log.info("Stored %s", self._folder(version))
+        names = self._files.names(f"{VERSION}={version}/*=*") if self.partition_by else [""]
+        return {name: [version] for name in names}
 
-    def _commit(self, rows: DataFrame, batch: int | None, base: list[int], upserts: list[int]) -> None:
+    def _commit(self, rows: DataFrame, batch: int | None, versions: Versions) -> dict:
         earlier = self._last_commit()
         commit = {
             "number": earlier["number"] + 1 if earlier else 1,
-            "base": base,
-            "upserts": upserts,
+            "versions": versions,
             "batch": earlier["batch"] if earlier and batch is None else batch,
             "key": list(self.key),
-            "partition_by": list(self.partition_by),
+            "partition_by": self.partition_by,
             "format": self.file_format,
             "options": dict(self.options),
             "schema": rows.schema.jsonValue(),
         }
         self._files.publish(f"_commits/{commit['number']}.json", json.dumps(commit))
-        log.info("Stored %s", self._folder(max(base + upserts)))
+        return commit
 
     def _last_commit(self) -> dict | None:
         # Commits are numbered without gaps, so the last is found in a few probes, however long a stream has run.
@@ -148,43 +164,12 @@ class Table:
                 stride //= 2
         return json.loads(self._files.read(f"_commits/{last}.json")) if last else None
 
+    def _current_versions(self) -> list[int]:
+        return sorted({version for own in (self._last_commit() or {}).get("versions", {}).values() for version in own})
+
     @cached_property
-    def _files(self) -> "_Files":
-        return _Files(self.spark, self.path)
+    def _files(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"
-
-
-def _versions(commit: dict | None) -> list[int]:
-    return commit["base"] + commit["upserts"] if commit else []
-
-
-class _Files:
-    """Small text files under one folder, reached through the session's Hadoop file systems."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._path(folder)
-        self._system = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def exists(self, name: str) -> bool:
-        return self._system.exists(self._path(self._folder, name))
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._path(self._folder, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish(self, name: str, text: str) -> None:
-        """Make a file appear complete or not at all."""
-        draft = self._path(self._folder, f"{name}.draft")
-        stream = self._system.create(draft)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._system.rename(draft, self._path(self._folder, name)):
-            raise OSError(f"Could not publish {name} in {self._folder.toString()}")

@@ -5,13 +5,20 @@ line is malformed. Both readers yield `path, folder, delivered_at, seq, line`, w
 lines after the header from 1.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.readings import evaluated_once, finite_readings
 from wakeline.operators.ordering import Order, with_position
+from wakeline.operators.skew import spread
+from wakeline.runtime import ship_with_tasks, small_table
+from wakeline.sources.files import Folder, locate
+
+ship_with_tasks(__name__)
 
 # The fields of a line, named by position whatever the header says.
 FIELDS = {
@@ -29,22 +36,32 @@ _SHIP = r"^[0-9]{1,18},"
 _NUMBER = r"(?:NaN|[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)?+"
 _ACCEPTED = rf"{_SHIP}(?:{_NUMBER},){{4}}[^,]*+,[^,]*+\z"
 _FILE = ("path", "folder", "delivered_at")
+# Spark's readers pass over files with such names without a word.
+_HIDDEN_NAMES = ("_*", ".*", "*._COPYING_")
+_DELIVERED_AT = "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, modified / 1000)"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], folder: str) -> DataFrame:
-    """The numbered lines of a folder, or of a list of files, tagged as `folder`. Large files are read in splits."""
-    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).selectExpr(
+    """The numbered lines of a folder, or of a list of files, tagged as `folder`.
+
+    Every file counts, whatever its name. Large files are read in splits, except those with names that Spark hides.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    tags = {"folder": F.lit(folder), "delivered_at": F.expr(_DELIVERED_AT)}
+    lines = spark.read.text(paths, pathGlobFilter="[^_.]*").selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-        "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_millis(_metadata.file_modification_time) / 1000)"
-        " AS delivered_at",
+        "unix_millis(_metadata.file_modification_time) AS modified",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line",
     )
     numbered = with_position(lines.where("line != ''"), Order(("path",), "read_order", "split_start"), "place")
-    return numbered.where("place > 1").withColumn("folder", F.lit(folder)).selectExpr(
-        *_FILE, "place - 1 AS seq", "line"
-    )
+    lines = numbered.where("place > 1").withColumns(tags).selectExpr(*_FILE, "place - 1 AS seq", "line")
+    if hidden := _hidden_files(spark, paths):
+        files = spread(small_table(spark, hidden, "path string, modified bigint"), "path")
+        whole = files.mapInArrow(_read_whole, "path string, modified bigint, content string")
+        lines = lines.union(split_lines(whole.withColumns(tags)))
+    return lines
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -76,3 +93,17 @@ def accepted_fixes(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines with their place, text and reason."""
     return check_lines(lines).where("reason IS NOT NULL").select("path", "seq", "folder", "line", "reason")
+
+
+def _hidden_files(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int]]:
+    found = {}
+    for folder in (Folder(spark, path) for path in paths):
+        found |= folder.files(".") | folder.files(f"{{{','.join(_HIDDEN_NAMES)}}}")
+    return [file for file in found.items() if any(fnmatchcase(file[0].split("/")[-1], name) for name in _HIDDEN_NAMES)]
+
+
+def _read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        store, path = locate(file["path"])
+        with store.open_input_stream(path) as stream:
+            yield pa.RecordBatch.from_pylist([file | {"content": stream.read().decode("utf-8-sig", "replace")}])

@@ -3,4 +3,7 @@
 Each job takes a stream and an output folder, which holds its tables and its checkpoint. Started again on the same
 folder, it goes on where it stopped, and its tables come out the same however the input was cut into batches.
 Without an `interval` such as '1 minute', a job processes what has arrived and then ends.
+
+Reports count however late they are, which rules out a watermark. So repeats are not recognised by stream state, which
+could never be dropped, but by a table that is split by date and of which a batch reads only its own dates.
 """

@@ -8,7 +8,7 @@ from wakeline.functions.readings import finite, valid_position
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
 from wakeline.sources.track_files import accepted_fixes, rejected_lines, split_lines
-from wakeline.streaming.runner import RunningJob, on_dates_of, start
+from wakeline.streaming.runner import RunningJob, start, with_stored
 
 
 def ingest_reports(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
@@ -18,8 +18,8 @@ def ingest_reports(reports: DataFrame, output: str, interval: str | None = None)
     partition, however late it comes. The stream itself keeps no state.
     """
     spark = reports.sparkSession
-    landed = Table(spark, f"{output}/reports", partition_by=["received_date"])
-    rejected = Table(spark, f"{output}/rejected_reports", partition_by=["received_date"])
+    landed = Table(spark, f"{output}/reports", partition_by="received_date")
+    rejected = Table(spark, f"{output}/rejected_reports", partition_by="received_date")
     reason = F.when(F.isnull("fix_at"), "no_time").when(~valid_position(), "bad_position")
     delay = epoch_seconds("received_at") - epoch_seconds("fix_at")
 
@@ -27,8 +27,8 @@ def ingest_reports(reports: DataFrame, output: str, interval: str | None = None)
         batch = materialize(batch.distinct().withColumns({"received_date": F.to_date("received_at"), "reason": reason}))
         usable = batch.where("reason IS NULL").drop("reason")
         usable = usable.withColumns({"v": finite("v"), "d": finite("d"), "delay_seconds": delay})
-        rejected.append(_not_yet_in(rejected, batch.where("reason IS NOT NULL")), batch_id)
-        landed.append(_not_yet_in(landed, usable), batch_id)
+        rejected.append(not_yet_in(rejected, batch.where("reason IS NOT NULL")), batch_id)
+        landed.append(not_yet_in(landed, usable), batch_id)
 
     return start(reports, landed, output, interval, land)
 
@@ -40,11 +40,11 @@ def summarize_files(files: DataFrame, output: str, interval: str | None = None)
     """
     spark, vessel = files.sparkSession, ["folder", "ship"]
     summaries = Table(spark, f"{output}/vessel_summaries", key=vessel)
-    rejected = Table(spark, f"{output}/rejected_lines")
+    rejected = Table(spark, f"{output}/rejected_lines", partition_by="rejected_on")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         lines = split_lines(batch)
-        rejected.append(rejected_lines(lines), batch_id)
+        rejected.append(rejected_lines(lines).withColumn("rejected_on", F.current_date()), batch_id)
         deliveries = accepted_fixes(lines).groupBy(*vessel, "delivered_at", "path").agg(
             F.count("*").alias("fixes"),
             F.min_by("type", "seq").alias("type"),
@@ -52,17 +52,15 @@ def summarize_files(files: DataFrame, output: str, interval: str | None = None)
             F.avg("v").alias("v_mean"),
         )
         summary = F.struct(*deliveries.drop(*vessel).columns)
-        deliveries = deliveries.withColumn("deliveries", F.lit(1).cast("long"))
-        if summaries.exists():
-            deliveries = materialize(deliveries)
-            deliveries = deliveries.unionByName(summaries.read().join(deliveries, vessel, "semi"))
+        deliveries = with_stored(deliveries.withColumn("deliveries", F.lit(1).cast("long")), summaries)
         latest = deliveries.groupBy(vessel).agg(F.sum("deliveries").alias("deliveries"), F.max(summary).alias("latest"))
         summaries.upsert(latest.select(*vessel, "deliveries", "latest.*"), batch_id)
 
     return start(files, summaries, output, interval, take_in)
 
 
-def _not_yet_in(table: Table, reports: DataFrame) -> DataFrame:
+def not_yet_in(table: Table, reports: DataFrame) -> DataFrame:
+    """The reports that a table, which is split by date, does not have yet."""
     if not table.exists():
         return reports
-    return reports.join(on_dates_of(reports, table.read(), "received_date"), "report_id", "anti")
+    return reports.join(table.read(partitions_of=reports), "report_id", "anti")

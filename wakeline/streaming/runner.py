@@ -1,26 +1,31 @@
 """Starting a stream whose batches are applied to tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.runtime import materialize
 from wakeline.sources.table import Table
 
+# Tables that are looked up by vessel and grow with time are split into this many partitions.
+SHIP_BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started stream and the table that it maintains."""
+    """A started stream and the table that it maintains. `bookkeeping` names the columns that only the job needs."""
 
     query: StreamingQuery
     table: Table
+    bookkeeping: Sequence[str] = ()
 
     def result(self) -> DataFrame:
         """Wait for the stream to end and read its table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.table.read().drop(*self.bookkeeping)
 
 
 def start(
@@ -29,6 +34,7 @@ def start(
     output: str,
     interval: str | None,
     apply: Callable[[DataFrame, int], object] | None = None,
+    bookkeeping: Sequence[str] = (),
 ) -> RunningJob:
     """Hand every batch of new or changed rows to `apply`, which by default upserts it into `table`.
 
@@ -47,9 +53,36 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
-    return RunningJob(writer.foreachBatch(on_batch).trigger(**trigger).start(), table)
+    return RunningJob(writer.foreachBatch(on_batch).trigger(**trigger).start(), table, bookkeeping)
+
+
+def first_arrivals(rows: DataFrame, key: Sequence[str], seen: Table, batch_id: int) -> DataFrame:
+    """Once each, the rows of a batch whose `key` no earlier batch had. Their keys are added to the table `seen`.
+
+    Rows with one key must be equal. A replayed batch gets the same rows again.
+    """
+    rows = materialize(rows.distinct())
+    if seen.exists():
+        rows = materialize(rows.join(seen.read(partitions_of=rows).where(f"batch < {batch_id}"), list(key), "anti"))
+    seen.append(rows.select(*key, seen.partition_by, F.lit(batch_id).cast("bigint").alias("batch")), batch_id)
+    return rows
+
+
+def first_deliveries(reports: DataFrame, output: str, batch_id: int) -> DataFrame:
+    """The `first_arrivals` of reports. A repeated delivery carries its first time of receipt."""
+    seen = Table(reports.sparkSession, f"{output}/seen_reports", partition_by="received_date")
+    return first_arrivals(reports.withColumn("received_date", F.to_date("received_at")), ["report_id"], seen, batch_id)
+
+
+def with_stored(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows together with those that a keyed table holds for their keys."""
+    if not table.exists():
+        return rows
+    rows = materialize(rows)
+    stored = table.read(partitions_of=rows if table.partition_by else None)
+    return rows.unionByName(stored.join(rows, list(table.key), "semi").select(rows.columns))
 
 
-def on_dates_of(batch: DataFrame, stored: DataFrame, date: str) -> DataFrame:
-    """The stored rows whose `date` occurs in the batch. Listing the dates lets the scan skip other partitions."""
-    return stored.where(F.col(date).isin([row[date] for row in batch.select(date).distinct().collect()]))
+def ship_bucket() -> Column:
+    """The partition of a vessel's rows."""
+    return F.expr(f"int(pmod(xxhash64(ship), {SHIP_BUCKETS}))")

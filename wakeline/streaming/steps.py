@@ -13,7 +13,7 @@ from wakeline.operators.ordering import Order, with_previous
 from wakeline.operators.skew import join_lookup
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
-from wakeline.streaming.runner import RunningJob, on_dates_of, start
+from wakeline.streaming.runner import RunningJob, start
 
 _DAY = ["ship", "fix_date"]
 _WITHIN_DAY = Order(tuple(_DAY), "fix_at", "hour(fix_at)")
@@ -23,7 +23,7 @@ _LENGTH = "sqrt((lon - prev_lon) * (lon - prev_lon) + (lat - prev_lat) * (lat -
 def track_step_features(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
     """Keep `step_features`: each vessel's step lengths and its shares of unchanged readings."""
     spark = reports.sparkSession
-    log = Table(spark, f"{output}/report_log", partition_by=["fix_date"])
+    log = Table(spark, f"{output}/report_log", partition_by="fix_date")
     days = Table(spark, f"{output}/vessel_days", key=_DAY)
     features = Table(spark, f"{output}/step_features", key=["ship"])
 
@@ -31,7 +31,7 @@ def track_step_features(reports: DataFrame, output: str, interval: str | None =
         batch = materialize(latest_reports(batch).withColumn("fix_date", F.to_date("fix_at")))
         known = batch
         if log.exists():
-            earlier = on_dates_of(batch, log.read(), "fix_date")
+            earlier = log.read(partitions_of=batch)
             touched = join_lookup(earlier, batch.select(_DAY).distinct(), _DAY, "semi", "report_id")
             known = latest_reports(batch.unionByName(touched))
         log.append(batch, batch_id)

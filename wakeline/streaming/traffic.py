@@ -1,111 +1,81 @@
 """Live traffic by place, class and hour."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR, epoch_seconds, from_epoch_seconds, period_start
+from wakeline.functions.clock import HOUR, period_start
 from wakeline.functions.geo import CELL, cell_columns
 from wakeline.functions.readings import UNDER_WAY, plausible_speed, valid_position
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
-from wakeline.streaming.runner import RunningJob, on_dates_of, start
+from wakeline.streaming.landing import not_yet_in
+from wakeline.streaming.runner import RunningJob, first_deliveries, start
 
 # A report whose own time is further than this from its time of receipt is not counted as live traffic.
 CLOCK_TOLERANCE_HOURS = 6
 WINDOW_HOURS = 6
 
 
-@dataclass(frozen=True)
-class TrafficJobs:
-    """The two streams of `count_cell_traffic`."""
-
-    counts: RunningJob
-    set_aside: RunningJob
-
-    def result(self) -> DataFrame:
-        """Wait for both streams to end, raising as soon as either fails, and read the counts."""
-        running = [self.counts.query, self.set_aside.query]
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-        return self.counts.result()
-
-
-def count_cell_traffic(reports: DataFrame, output: str, interval: str | None = None) -> TrafficJobs:
+def count_cell_traffic(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
     """Keep `cell_traffic`: reports, exact distinct vessels and mean speed per hour and cell.
 
-    Reports must arrive in order of receipt. Those that do not count are kept in `rejected_reports`.
+    Every report ends up once in `counted_reports` or in `rejected_reports`, in whatever order the files arrive. The
+    stream holds no state for any hour: a batch counts the hours that it touches again, from their dates' reports.
     """
     spark, key = reports.sparkSession, ["hour_start", *CELL]
+    counted = Table(spark, f"{output}/counted_reports", partition_by="fix_date")
+    rejected = Table(spark, f"{output}/rejected_reports", partition_by="received_date")
+    traffic = Table(spark, f"{output}/cell_traffic", key, partition_by="fix_date")
     tolerance = f"INTERVAL {CLOCK_TOLERANCE_HOURS} HOURS"
-    checked = reports.withColumn(
-        "reason",
+    reason = (
         F.when(F.isnull("fix_at"), "no_time")
         .when(F.expr(f"fix_at < received_at - {tolerance}"), "too_late")
         .when(F.expr(f"fix_at > received_at + {tolerance}"), "too_early")
-        .when(~valid_position(), "bad_position"),
-    )
-    # Streams cannot count distinct values. So a report leaves one mark for itself and one for its vessel, and
-    # the marks are counted once repeats are gone; no state row grows with the crowd in a cell.
-    marks = (
-        checked.where("reason IS NULL")
-        .withColumns({"hour": F.timestamp_seconds(F.floor(epoch_seconds("fix_at") / HOUR) * HOUR), **cell_columns()})
-        .withColumn("v", plausible_speed())
-        .selectExpr("hour", *CELL, "stack(2, true, report_id, v, false, ship, NULL) AS (is_report, id, v)")
+        .when(~valid_position(), "bad_position")
     )
-    # One clock may run ahead and the next behind, and an hour stays open until its end.
-    counts = (
-        marks.withWatermark("hour", f"{2 * CLOCK_TOLERANCE_HOURS + 1} hours")
-        .dropDuplicates(["hour", *CELL, "is_report", "id"])
-        .groupBy("hour", *CELL)
-        .agg(
-            F.expr("count_if(is_report) AS reports"),
-            F.expr("count_if(NOT is_report) AS vessels"),
-            F.avg("v").alias("v_mean"),
+    placed = {"fix_date": F.to_date("fix_at"), "hour_start": period_start("fix_at", HOUR), **cell_columns()}
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch.distinct().withColumns({"received_date": F.to_date("received_at"), "reason": reason}))
+        rejected.append(not_yet_in(rejected, batch.where("reason IS NOT NULL")), batch_id)
+        live = batch.where("reason IS NULL").withColumns(placed)
+        live = live.select("report_id", "ship", *placed, plausible_speed().alias("v"))
+        known = counted.append(not_yet_in(counted, live), batch_id).read(partitions_of=live)
+        # At most one row per hour of the calendar.
+        touched = known.join(F.broadcast(live.select("hour_start").distinct()), "hour_start", "semi")
+        counts = touched.groupBy(*key, "fix_date").agg(
+            F.count("*").alias("reports"), F.count_distinct("ship").alias("vessels"), F.avg("v").alias("v_mean")
         )
-        .withColumn("hour_start", from_epoch_seconds("unix_seconds(hour)"))
-        .select(*key, "reports", "vessels", "v_mean")
-    )
-    rejected = Table(spark, f"{output}/rejected_reports", key=["report_id"])
-    return TrafficJobs(
-        start(counts, Table(spark, f"{output}/cell_traffic", key), output, interval),
-        start(
-            checked.where("reason IS NOT NULL"),
-            rejected,
-            f"{output}/set_aside",
-            interval,
-            lambda batch, batch_id: rejected.upsert(batch.distinct(), batch_id),
-        ),
-    )
+        traffic.upsert(counts, batch_id)
+
+    return start(reports, traffic, output, interval, count, bookkeeping=["fix_date"])
 
 
 def watch_class_activity(reports: DataFrame, labels: DataFrame, output: str, interval: str | None = None) -> RunningJob:
     """Keep `class_activity`: reports, vessels and vessels under way per class, over windows that slide by the hour.
 
-    `labels` gives the known vessels' `type`; all others are 'unknown'. Reports count however late they are. They
-    are first reduced to `vessel_hours`, from which the windows that a batch touches are added up again.
+    `labels` gives the known vessels' `type`; all others are 'unknown'. Reports count however late they are. Each
+    batch's are first reduced to `vessel_hours`, from which the windows that it touches are added up again.
     """
     spark = reports.sparkSession
-    hours = Table(spark, f"{output}/vessel_hours", key=["fix_date", "hour", "ship"], partition_by=["fix_date"])
+    hours = Table(spark, f"{output}/vessel_hours", partition_by="fix_date")
     windows = Table(spark, f"{output}/class_activity", key=["window_start", "type"])
     known = materialize(labels.select("ship", "type"))
-    vessel_hours = (
-        reports.where("fix_at IS NOT NULL")
-        .dropDuplicates(["report_id"])
-        .groupBy(period_start("fix_at", HOUR).alias("hour"), "ship")
-        .agg(F.count("*").alias("reports"), (F.count_if(F.col("v").between(*UNDER_WAY)) > 0).alias("under_way"))
-        .withColumn("fix_date", F.to_date("hour"))
-    )
     reach = f"INTERVAL {WINDOW_HOURS - 1} HOURS"
     window_start = F.expr(f"explode(sequence(hour - {reach}, hour, INTERVAL 1 HOUR))")
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch.join(known, "ship", "left").fillna({"type": "unknown"}))
+        vessel_hours = (
+            first_deliveries(batch.where("fix_at IS NOT NULL"), output, batch_id)
+            .groupBy(period_start("fix_at", HOUR).alias("hour"), "ship")
+            .agg(F.count("*").alias("reports"), (F.count_if(F.col("v").between(*UNDER_WAY)) > 0).alias("under_way"))
+            .withColumn("fix_date", F.to_date("hour"))
+        )
+        added = materialize(vessel_hours.join(known, "ship", "left").fillna({"type": "unknown"}))
         nearby = F.expr(f"explode(sequence(date(hour - {reach}), date(hour + {reach}))) AS fix_date")
-        members = on_dates_of(changed.select(nearby), hours.upsert(changed, batch_id).read(), "fix_date")
+        members = hours.append(added, batch_id).read(partitions_of=added.select(nearby))
         # At most one row per hour of the calendar.
-        touched = F.broadcast(changed.select(window_start.alias("window_start")).distinct())
+        touched = F.broadcast(added.select(window_start.alias("window_start")).distinct())
         per_vessel = (
             members.withColumn("window_start", window_start)
             .join(touched, "window_start", "semi")
@@ -117,4 +87,4 @@ def watch_class_activity(reports: DataFrame, labels: DataFrame, output: str, int
         )
         windows.upsert(activity, batch_id)
 
-    return start(vessel_hours, windows, output, interval, add_up)
+    return start(reports, windows, output, interval, add_up)

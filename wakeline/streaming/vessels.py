@@ -8,12 +8,12 @@ from wakeline.functions.readings import READINGS, finite_readings, valid_positio
 from wakeline.learning.ensemble import Ensemble
 from wakeline.operators.features import build_features
 from wakeline.operators.feed import fixes_of, latest_reports
-from wakeline.operators.grouping import aggregate, moments_of
+from wakeline.operators.moments import merge_moments, moment_statistics, partial_moments
 from wakeline.operators.movement import MAX_GAP
 from wakeline.operators.ordering import Order
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
-from wakeline.streaming.runner import RunningJob, start
+from wakeline.streaming.runner import RunningJob, first_arrivals, first_deliveries, ship_bucket, start, with_stored
 
 # A live track is numbered by its times in microseconds, and cut into blocks of about a day.
 _LIVE_ORDER = Order(("ship",), "seq", "shiftright(seq, 36)")
@@ -33,10 +33,16 @@ def track_latest_positions(reports: DataFrame, output: str, interval: str | None
 
 def track_moments(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
     """Keep `vessel_moments`: extremes, mean, spread and skew of each reading, counting every report once."""
-    moments = moments_of(READINGS, ("max", "min", "mean", "std", "skew"))
-    distinct = reports.dropDuplicates(["report_id"]).withColumns(finite_readings())
-    statistics = aggregate(distinct, ["ship"], {"reports": F.count("*"), **moments})
-    return start(statistics, Table(reports.sparkSession, f"{output}/vessel_moments", ["ship"]), output, interval)
+    table = Table(reports.sparkSession, f"{output}/vessel_moments", key=["ship"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = first_deliveries(batch, output, batch_id).withColumns(finite_readings())
+        parts = new.groupBy("ship").agg(F.count("*").alias("reports"), *map(partial_moments, READINGS))
+        merged = with_stored(parts, table).groupBy("ship")
+        merged = merged.agg(F.sum("reports").alias("reports"), *map(merge_moments, READINGS))
+        table.upsert(merged.select("*", *(column for c in READINGS for column in moment_statistics(c))), batch_id)
+
+    return start(reports, table, output, interval, add, bookkeeping=READINGS)
 
 
 def track_sessions(reports: DataFrame, output: str, interval: str | None = None) -> RunningJob:
@@ -45,40 +51,44 @@ def track_sessions(reports: DataFrame, output: str, interval: str | None = None)
     Spark's session windows close for good once the watermark passes, whereas here a report of any age may extend
     a session or join two. So new times are merged with the stored sessions of their vessels.
     """
-    sessions = Table(reports.sparkSession, f"{output}/sessions", key=["ship"])
-    new_times = reports.where("fix_at IS NOT NULL").select("ship", period_start("fix_at", 1).alias("at")).distinct()
+    seen = Table(reports.sparkSession, f"{output}/seen_times", partition_by="fix_date")
+    sessions = Table(reports.sparkSession, f"{output}/sessions", key=["ship"], partition_by="bucket")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
+        times = batch.select("ship", period_start("fix_at", 1).alias("at"), F.to_date("fix_at").alias("fix_date"))
         # Times in one period of MAX_GAP always share a session, which leaves a vessel one row per period.
-        spells = batch.groupBy("ship", F.floor(epoch_seconds("at") / MAX_GAP).alias("period")).agg(
-            F.min("at").alias("start_at"), F.max("at").alias("end_at"), F.count("*").alias("fixes")
+        spells = (
+            first_arrivals(times.dropna(), ["ship", "at"], seen, batch_id)
+            .groupBy("ship", F.floor(epoch_seconds("at") / MAX_GAP).alias("period"))
+            .agg(F.min("at").alias("start_at"), F.max("at").alias("end_at"), F.count("*").alias("fixes"))
+            .withColumn("bucket", ship_bucket())
         )
-        spells = spells.drop("period")
-        if sessions.exists():
-            spells = materialize(spells)
-            spells = spells.unionByName(sessions.read().join(spells, "ship", "semi"))
-        sessions.upsert(_join_spells(spells), batch_id)
+        joined = _join_spells(with_stored(spells.drop("period"), sessions))
+        sessions.upsert(joined.withColumn("bucket", ship_bucket()), batch_id)
 
-    return start(new_times, sessions, output, interval, extend)
+    return start(reports, sessions, output, interval, extend, bookkeeping=["bucket"])
 
 
 def track_gear(reports: DataFrame, models: str, output: str, interval: str | None = None) -> RunningJob:
     """Keep `predictions` with the saved `models`.
 
     They are copied into the output folder on the first start, so that a resumed stream scores with the same ones.
-    Exact quartiles need whole tracks, so reports are kept in `report_log` and a touched vessel is read back from it.
+    Exact quartiles need whole tracks, so reports are kept in `report_log`, and a touched vessel is read back from its
+    bucket there.
     """
     spark = reports.sparkSession
     pinned = Table(spark, f"{output}/models")
     if not pinned.exists():
         pinned.replace(Table(spark, models).read())
     ensemble = Ensemble.load(spark, pinned.path)
-    log = Table(spark, f"{output}/report_log")
+    if ensemble.carry:
+        raise ValueError("Models of steps down a whole table cannot score vessels one at a time.")
+    log = Table(spark, f"{output}/report_log", partition_by="bucket")
     predictions = Table(spark, f"{output}/predictions", key=["ship"])
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where("fix_at IS NOT NULL")
-        history = log.append(timed, batch_id).read()
+        timed = materialize(latest_reports(batch).withColumn("bucket", ship_bucket()))
+        history = log.append(timed.hint("rebalance", "bucket"), batch_id).read(partitions_of=timed)
         tracks = live_tracks(fixes_of(history, timed, "report_id"))
         vessels = build_features(tracks, ("fixes", *ensemble.features), _LIVE_ORDER)
         predictions.upsert(ensemble.predict(vessels), batch_id)
