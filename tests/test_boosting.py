@@ -9,10 +9,11 @@ from tests.compare import assert_same_rows, by_key
 from tests.made_up import GILLNET, SEINE, TRAWL, frame
 from wakeline.functions.gear import GEARS, PROBABILITIES, PROBABILITY_OF
 from wakeline.learning import boosting, cross_validation
-from wakeline.learning.boosting import Boosting, stopping_point
 from wakeline.learning.cross_validation import TrainingSet, train_folds
 from wakeline.learning.ensemble import Ensemble
 from wakeline.learning.folds import fold_roles, with_folds
+from wakeline.learning.growing import Boosting, stopping_point
+from wakeline.learning.matrices import as_matrix
 from wakeline.learning.metrics import fold_scores, macro_f1, most_probable
 
 FEATURES = ("a", "b", "gap", "constant", "empty")
@@ -74,7 +75,58 @@ def test_interactions_and_missing_values_are_learned(training, ensemble):
     assert splits["constant"] == splits["empty"] == 0 < min(splits["a"], splits["b"], splits["gap"])
 
 
-def test_recorded_losses_are_those_of_the_kept_models(vessels, training, ensemble):
+def test_every_round_fits_the_residuals_of_the_round_before(training, ensemble):
+    rows, model = training.examples.where("fold != 0").toArrow(), ensemble.models[0]
+    values, truth = as_matrix(rows["features"].combine_chunks()), np.eye(3)[rows["label"].to_numpy()]
+    assert len(model.trees) > 20
+    for tree in range(len(model.trees)):
+        so_far, leaves = replace(model, trees=model.trees[:tree]).probabilities(values), model.trees.descend(tree, values)
+        for leaf in np.unique(leaves):
+            p, wanted = so_far[leaves == leaf], truth[leaves == leaf]
+            newton_step = (wanted - p).sum(axis=0) / ((p * (1 - p)).sum() / 2 + QUICK.l2)
+            assert model.trees.leaves[tree, leaf] == pytest.approx(QUICK.learning_rate * newton_step, abs=1e-6)
+
+
+def test_steps_are_in_proportion_to_the_learning_rate(training):
+    slow, fast = (train_folds(training, Boosting(rate, max_rounds=1)).models[0].trees for rate in (0.03, 0.073683))
+    assert slow.leaves.any() and fast.leaves == pytest.approx(slow.leaves * 0.073683 / 0.03, rel=1e-5)
+
+
+def test_a_split_is_the_best_of_all_features_and_thresholds(vessels):
+    training = TrainingSet.deal(vessels.where("gap IS NOT NULL"), FEATURES, folds=2)
+    model = train_folds(training, Boosting(max_rounds=1, depth=1)).models[0]
+    rows = training.examples.where("fold != 0").toArrow()
+    values, p = as_matrix(rows["features"].combine_chunks()), np.exp(model.prior)
+    residuals = np.eye(3)[rows["label"].to_numpy()] - p
+
+    def worth(feature: int, threshold: float) -> float:
+        sides = (residuals[(values[:, feature] > threshold) == right] for right in (False, True))
+        return sum(np.square(side.sum(axis=0)).sum() / (len(side) * (p * (1 - p)).sum() / 2 + 1) for side in sides)
+
+    best = max(worth(feature, value) for feature in range(len(FEATURES)) for value in values[:, feature])
+    assert worth(model.trees.feature[0, 0], model.trees.threshold[0, 0]) == pytest.approx(best)
+
+
+def test_the_seed_matters_only_with_a_feature_share(training):
+    def splits(share: float, seed: int) -> list:
+        settings = replace(QUICK, max_rounds=5, feature_share=share, seed=seed)
+        return train_folds(training, settings).models[0].trees.feature.tolist()
+
+    assert splits(1.0, seed=1) == splits(1.0, seed=2) and splits(0.4, seed=1) != splits(0.4, seed=2)
+
+
+def test_contributions_add_up_and_name_the_deciding_feature(vessels, ensemble):
+    rows = ensemble.explain(vessels).toPandas()
+    totals = rows.groupby(["ship", "pred", "score", "base"], as_index=False).contribution.sum()
+    assert len(totals) == 450 and np.allclose(totals.base + totals.contribution, totals.score)
+    assert dict(zip(totals.ship, totals.pred)) == dict(ensemble.predict(vessels).select("ship", "pred").collect())
+    assert (rows[rows.name.isin(["constant", "empty"])].contribution == 0).all()
+    assert set(rows[(rows.pred == GILLNET) & (rows["rank"] == 1)].name) == {"gap"}
+
+
+@pytest.mark.parametrize("settings", [QUICK, Boosting(0.5, 300, 5, 2, 0.01, 0.01, max_fitted=30)], ids=["all", "sample"])
+def test_recorded_losses_are_those_of_the_kept_models_on_all_vessels(vessels, training, settings):
+    ensemble = train_folds(training, settings)
     own_fold = dict(training.examples.select("ship", "fold").collect())
     scored = ensemble.predict_by_fold(vessels).collect()
     for model in ensemble.models:
@@ -82,11 +134,13 @@ def test_recorded_losses_are_those_of_the_kept_models(vessels, training, ensembl
         for row in (row for row in scored if row.fold == model.fold):
             losses[own_fold[row.ship] == model.fold].append(-np.log(row[PROBABILITY_OF[row.type]]))
         assert model.losses[len(model.trees) - 1] == pytest.approx([np.mean(losses[False]), np.mean(losses[True])])
+        assert len(model.trees) == model.losses[:, 1].argmin() + 1
+        assert len(model.losses) == min(len(model.trees) + settings.patience, settings.max_rounds)
+        assert model.trees.vessels.sum(axis=1).max() <= settings.max_fitted
 
 
 def test_models_do_not_depend_on_partitioning(training, ensemble, monkeypatch):
     monkeypatch.setattr(boosting, "VESSELS_PER_TASK", (1, 130))
-    monkeypatch.setattr(boosting, "RESCORE_AFTER", 15)
     sharded = train_folds(replace(training, examples=training.examples.repartition(5)), QUICK)
     assert_same_rows(sharded.as_table(), ensemble.as_table(), tolerance=0)
 
@@ -113,10 +167,10 @@ def test_saved_models_score_alike_and_check_their_features(spark, vessels, ensem
 def test_a_resumed_run_trains_only_the_missing_folds(training, ensemble, output, monkeypatch):
     asked = []
 
-    def stopping_after_one_fold(examples, features, class_counts, folds, settings):
+    def stopping_after_one_fold(examples, class_counts, folds, settings):
         asked.append(folds)
         reached = folds[:1] if len(asked) == 1 else folds
-        yield from boosting.boost_folds(examples, features, class_counts, reached, settings)
+        yield from boosting.boost_folds(examples, class_counts, reached, settings)
         if len(asked) == 1:
             raise InterruptedError
 

@@ -9,13 +9,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, checks, stated_result
+from tests.made_up import GILLNET, SEINE, TRAWL, frame
 from wakeline.functions.gear import GEARS, PROBABILITIES
-from wakeline.jobs import classification, selection
+from wakeline.jobs import classification, promotion, selection
 from wakeline.jobs.classification import Recipe
-from wakeline.learning.boosting import Boosting
-from wakeline.learning.forest import random_forest
-from wakeline.operators.feature_sets import PROJECTED
-from wakeline.sources.inputs import train_fixes, unlabelled_fixes
+from wakeline.learning.cross_validation import TrainingSet
+from wakeline.learning.forest import cross_predict, random_forest
+from wakeline.learning.growing import Boosting
+from wakeline.learning.mismatches import gear_mismatches
+from wakeline.operators.feature_sets import GEOGRAPHIC, PROJECTED
+from wakeline.sources.inputs import read_input, train_fixes, unlabelled_fixes
 from wakeline.sources.results import read_result
 from wakeline.sources.table import Table
 
@@ -45,7 +48,12 @@ def assert_decided_by_probability(rows: pd.DataFrame) -> None:
 
 
 @checks(
-    "oof_predictions", "classify_vessels_projected", "classify_with_embeddings", "classify_second_learner", on=SAMPLE
+    "oof_predictions",
+    "classify_vessels_projected",
+    "classify_vessels_carry",
+    "classify_with_embeddings",
+    "classify_second_learner",
+    on=SAMPLE,
 )
 def test_held_out_predictions_are_complete_and_accurate(result, labels, unlabelled):
     rows = result.to_pandas()
@@ -129,6 +137,121 @@ def test_the_best_setting_is_named(result, labels):
     }
 
 
+@checks("classify_vessels_carry")
+def test_carried_steps_run_down_each_table_on_its_own(result, data_dir):
+    fixes = stated_result("measured_fixes", data_dir).to_pandas().sort_values(["split", "ship", "seq"])
+    steps = fixes.groupby("split")[["lat", "lon", "v", "fix_time"]].diff()
+    expected = fixes[["split", "ship"]].assign(
+        diff_dis_mean=np.hypot(steps.lat, steps.lon),
+        diff_v_time_seconds_mean=steps.v.abs() / steps.fix_time.dt.total_seconds().replace(0, np.nan),
+        diff_lat_pos_mean=steps.lat > 0,
+    )
+    rows, expected = result.to_pandas().set_index(["split", "ship"]), expected.groupby(["split", "ship"]).mean()
+    assert np.allclose(rows[expected.columns], expected.loc[rows.index], equal_nan=True)
+
+
+@checks("blend_learners", on=SAMPLE)
+def test_the_blend_has_the_largest_of_the_best_weights(result, labels, unlabelled):
+    rows = result.to_pandas().sort_values(["split", "ship"])
+    assert_decided_by_probability(rows)
+    main, second, blend = (rows[rows.model == model] for model in ("main", "second", "blend"))
+    assert list(blend.ship) == unlabelled + list(labels.index)
+
+    def mixed(weight: float) -> np.ndarray:
+        return weight * main[list(PROBABILITIES)].to_numpy() + (1 - weight) * second[list(PROBABILITIES)].to_numpy()
+
+    f1 = {k / 10: macro_f1(labels, np.take(GEARS, mixed(k / 10)[len(unlabelled) :].argmax(axis=1))) for k in range(11)}
+    best = max(f1, key=lambda weight: (f1[weight], weight))
+    assert set(rows.weight) == {best} and np.allclose(blend[list(PROBABILITIES)], mixed(best))
+    for model, weight in ((main, 1), (second, 0), (blend, best)):
+        assert np.allclose(model.macro_f1, f1[weight]) and f1[weight] >= F1_FLOOR
+
+
+@checks("retrain_and_promote", on=SAMPLE)
+def test_both_ensembles_are_judged_on_a_fifth_of_each_class(result, sample_dir):
+    rows = result.to_pandas()
+    updated = stated_result("apply_label_reports", sample_dir).to_pandas().query("type in @GEARS")
+    updated = updated[updated.ship.isin(stated_result("merge_feed_into_tracks", sample_dir)["ship"].to_numpy())]
+    assert dict(zip(rows.ship, rows.type)) == dict(zip(updated.ship, updated.type))
+    held_out = rows[rows.held_out]
+    assert dict(held_out.type.value_counts()) == dict(rows.type.value_counts() // 5)
+    for model in ("current", "candidate"):
+        assert rows[f"pred_{model}"].notna().equals(rows.held_out)
+        assert np.allclose(rows[f"f1_{model}"], macro_f1(held_out.type, held_out[f"pred_{model}"]))
+        assert rows[f"f1_{model}"][0] >= 0.65
+    assert rows.promoted.equals(rows.f1_candidate > rows.f1_current)
+
+
+@checks("explain_predictions", on=SAMPLE)
+def test_every_feature_of_every_vessel_is_explained(result, sample_dir, unlabelled):
+    rows = result.to_pandas().assign(size=lambda rows: -rows.contribution.abs()).sort_values(["ship", "size", "name"])
+    assert list(rows["rank"]) == list(range(1, 37)) * len(unlabelled)
+    assert np.allclose(rows.base + rows.groupby("ship").contribution.transform("sum"), rows.score, rtol=0, atol=1e-9)
+    assert set(rows.groupby("pred").base.nunique()) == {1}
+    matrix = stated_result("design_matrix", sample_dir).to_pandas().query("split == 'test'").set_index("ship")
+    values = rows.pivot(index="ship", columns="name", values="value")[list(GEOGRAPHIC)]
+    assert np.allclose(values, matrix.loc[values.index, values.columns].astype(float), equal_nan=True)
+
+
+@checks("flag_gear_mismatches", on=SAMPLE)
+def test_few_vessels_are_suspects(result, labels):
+    rows = result.to_pandas()
+    assert sorted(rows.ship) == list(labels.index) and 0 < rows.suspect.mean() < 0.1
+    assert sorted(rows["rank"].dropna()) == list(range(1, rows.suspect.sum() + 1))
+
+
+def test_a_suspect_reaches_the_threshold_of_another_gear(spark):
+    predictions = [
+        (1, SEINE, SEINE, 0.5, 0.5, 0.0),
+        (2, SEINE, SEINE, 0.0, 1.0, 0.0),
+        (3, TRAWL, SEINE, 0.25, 0.75, 0.0),
+        (4, TRAWL, SEINE, 0.26, 0.74, 0.0),
+        (5, TRAWL, GILLNET, 0.0, 0.0, 1.0),
+        (6, TRAWL, SEINE, 0.125, 0.75, 0.125),
+        (7, TRAWL, SEINE, 0.125, 0.875, 0.0),
+    ]
+    schema = "ship bigint, type string, pred string, " + ", ".join(f"{name} double" for name in PROBABILITIES)
+    stated = [(1, 3, TRAWL), (1, 3, TRAWL), (2, 3, SEINE), (3, 3, GILLNET), (4, 3, f"{TRAWL} "), (5, 9, TRAWL)]
+    reports = frame(spark, stated, "label_id bigint, ship bigint, type string")
+    flagged = gear_mismatches(frame(spark, predictions, schema), reports).orderBy("ship").toArrow().to_pydict()
+    assert flagged["threshold"] == [0.75, 0.75, 0.75, 0.75, None, 0.75, 0.75]
+    assert flagged["rank"] == [None, None, 3, None, None, 1, 2]
+    assert flagged["suspect"] == [rank is not None for rank in flagged["rank"]]
+    assert (flagged["reports_for"], flagged["reports_against"]) == ([0, 0, 1, 0, 0, 0, 0], [0, 0, 2, 0, 0, 0, 0])
+
+
+def test_scoring_loads_the_winner_which_has_not_seen_the_held_out_vessels(spark, awkward_dir, output, monkeypatch):
+    seen, train = set(), Recipe.train
+
+    def recording(recipe, training, progress):
+        seen.update(row.ship for row in training.examples.collect())
+        return train(recipe, training, progress)
+
+    monkeypatch.setattr(Recipe, "train", recording)
+    tables = (read_input(spark, awkward_dir, name) for name in ("train_fixes", "fix_feed", "label_reports"))
+    rows = promotion.retrain_and_promote(*tables, output, BRIEF).toPandas()
+    assert rows.held_out.any() and rows.ship.isin(seen).equals(~rows.held_out)
+    winner = "candidate" if rows.promoted[0] else "current"
+    assert_same_rows(Table(spark, f"{output}/models").read(), Table(spark, f"{output}/{winner}/models").read())
+
+
+def test_saved_models_remember_how_their_steps_are_taken(spark, awkward_dir, tmp_path, output):
+    test = unlabelled_fixes(spark, awkward_dir)
+    run = classification.classify_tracks(train_fixes(spark, awkward_dir), test, output, replace(BRIEF, carry=True))
+    scored = classification.score_tracks(test, f"{output}/models", str(tmp_path / "scored"))
+    assert run.ensemble.carry and run.ensemble.load(spark, f"{output}/models").carry
+    means = scored.groupBy("ship").agg(F.avg("p_trawl").alias("p_trawl"))
+    assert_same_rows(means, run.predicted.select("ship", "p_trawl"))
+
+
+def test_many_unlabelled_vessels_are_scored_in_many_tasks_after_few_labelled_ones(spark):
+    labelled = frame(spark, [(n, GEARS[n % 3], float(n % 3)) for n in range(30)], "ship bigint, type string, a double")
+    unlabelled = spark.range(0, 60_000, 1, 12).selectExpr("id AS ship", "id % 3 AS a")
+    scored = cross_predict(TrainingSet.deal(labelled, ["a"], folds=2), unlabelled, random_forest(trees=5))
+    tasks = scored.withColumn("task", F.spark_partition_id()).where("split = 'test'").groupBy("task").count()
+    assert [row["count"] for row in tasks.collect()] == [5000] * 12
+
+
 def test_withheld_tracks_are_classified_accurately(spark, sample_dir, labels, output):
     fixes, withheld = train_fixes(spark, sample_dir), F.expr("pmod(hash(ship), 3) = 0")
     mislabelled = fixes.where(withheld).withColumn("type", F.lit(GEARS[0]))

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from tests.compare import assert_same_rows, stated_result
@@ -18,8 +16,8 @@ def test_from_csv_folders_to_the_result_file(spark, tmp_path, output):
             lines = [f"{ship},30,120,{ship % 3 * 4 + n / 10},0,0601 10:0{n}:00,{label}" for n in range(5)]
             (tmp_path / folder / f"{ship}.csv").write_text("\n".join(["header", *lines, "cut,off"]), encoding="utf-8")
     folders = [str(tmp_path / "train"), str(tmp_path / "test")]
-    main(["classify-files", *folders, output, "--max-rounds", "30", "--folds", "2", "--single-file"])
-    (file,) = Path(output).glob("result/*/*.csv")
+    file = tmp_path / "result.csv"
+    main(["classify-files", *folders, output, "--max-rounds", "30", "--folds", "2", "--result-file", str(file)])
     assert sorted(file.read_text(encoding="utf-8").split()) == [f"{ship},{GEARS[ship % 3]}" for ship in range(30, 36)]
 
     main(["score", f"{output}/fixes", f"{output}/models", str(tmp_path / "scored")])
@@ -32,6 +30,7 @@ def test_from_csv_folders_to_the_result_file(spark, tmp_path, output):
         ("query first_fix {data}", "", "first_fix"),
         ("clean {data}/train_fixes.parquet", "clean_fixes", "clean_tracks"),
         ("daily-summary {data}/train_fixes.parquet", "daily_summary", "vessel_daily_summary"),
+        ("trips {data}/train_fixes.parquet", "trips", "fishing_trips"),
         ("merge-feed {data}/train_fixes.parquet {data}/fix_feed.parquet", "features", "refresh_vessel_features"),
         ("stream positions {data}/fix_fee[d].parquet", "latest_positions", "stream_latest_position"),
     ],
@@ -39,9 +38,20 @@ def test_from_csv_folders_to_the_result_file(spark, tmp_path, output):
 def test_commands_store_their_tables(spark, awkward_dir, output, command, table, statement):
     main([*command.format(data=awkward_dir).split(), output])
     expected = stated_result(statement, awkward_dir)
+    expected = expected.select([name for name in expected.column_names if name != "refreshed"])
     assert_same_rows(Table(spark, f"{output}/{table}").read().select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(("command", "models"), [("classify-forest", 1), ("blend --max-rounds 3 --depth 2", 3)])
+def test_the_second_learner_takes_folds_seeds_and_tree_settings(spark, awkward_dir, tmp_path, output, command, models):
+    tables = [f"{awkward_dir}/{split}_fixes.parquet" for split in ("train", "test")]
+    options = f"--folds 2 --seed 7 --forest-trees 3 --forest-depth 2 --forest-seed 1 --result-file {tmp_path}/gear.csv"
+    main([*command.split(), *tables, output, *options.split()])
+    scores = Table(spark, f"{output}/reports/scores").read()
+    assert dict(scores.groupBy("fold").count().collect()) == dict.fromkeys([-1, 0, 1], models * len(GEARS))
+    assert len((tmp_path / "gear.csv").read_text(encoding="utf-8").split()) == 6
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "data", "output"])

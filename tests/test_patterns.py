@@ -3,6 +3,7 @@
 import cmath
 import math
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -14,7 +15,9 @@ from wakeline.cli import QUERIES
 from wakeline.jobs.unsupervised import embed_tracks
 from wakeline.learning import behaviour, skipgram
 from wakeline.learning.clustering import k_means
+from wakeline.operators.paths import cell_sentences
 from wakeline.operators.quality import clean_fixes
+from wakeline.sources.inputs import stack_splits
 
 
 def time_of(step: int) -> str:
@@ -22,11 +25,16 @@ def time_of(step: int) -> str:
 
 
 @checks(
+    "blend_learners",
     "cell_vessel_counts_approx",
     "classify_second_learner",
+    "classify_vessels_carry",
     "cluster_vessels",
+    "explain_predictions",
     "fix_activity_states",
+    "flag_gear_mismatches",
     "frequent_positions_approx",
+    "retrain_and_promote",
     "similar_vessels_approx",
     "stratified_folds",
     "track_embeddings",
@@ -57,15 +65,29 @@ def test_vessels_that_share_waters_have_similar_vectors(result, sample_dir):
 def test_words_of_one_topic_lie_together_however_the_work_is_split(spark, monkeypatch):
     draw = random.Random(0)
     corpus = [([f"{topic}{draw.randrange(10)}" for _ in range(12)],) for topic in "abcde" * 40] + [(["z"],)]
-    sentences = spark.createDataFrame(corpus, "words array<string>")
-    learned = skipgram.learn_vectors(sentences, dimensions=8, seed=1).toArrow().sort_by("word")
+    sentences = spark.createDataFrame(corpus, "words array<string>").selectExpr("words", "0 AS repeated")
+    settings = skipgram.SkipGram(dimensions=8, seed=1)
+    learned = skipgram.learn_vectors(sentences, settings).toArrow().sort_by("word")
     units = np.array([vector / np.linalg.norm(vector) for vector in learned["vector"].to_pylist()])
     cosine, same_topic = (units @ units.T)[:50, :50], np.kron(np.eye(5), np.ones((10, 10))) > 0
     assert len(units) == 51 and np.isfinite(units).all()
     assert cosine[same_topic].min() > 0.9 and cosine[~same_topic].max() < 0.5
 
-    monkeypatch.setattr(skipgram, "WORDS_PER_TASK", (1, 10))
-    assert_same_rows(skipgram.learn_vectors(sentences.repartition(3), dimensions=8, seed=1), learned, tolerance=0)
+    monkeypatch.setattr(skipgram, "_POINTS_AT_ONCE", 1)
+    assert_same_rows(skipgram.learn_vectors(sentences.repartition(3), settings), learned, tolerance=0)
+
+
+@pytest.mark.parametrize("piece", [2, 7, 1000])
+def test_pairs_are_counted_across_the_pieces_of_a_sentence(spark, piece):
+    draw = random.Random(piece)
+    lines = [(1, seq, draw.randrange(1, 9) + 0.05, 1.05, *[None] * 4) for seq in range(28)]
+    fixes = stack_splits(frame(spark, lines), frame(spark, []))
+    words, expected = cell_sentences(fixes).first().words, Counter()
+    for i, word in enumerate(words):
+        for j, context in enumerate(words):
+            expected[word, context] += max(0, 4 - abs(i - j)) * (i != j)
+    pairs = skipgram.count_pairs(cell_sentences(fixes, piece, overlap=3), window=3)
+    assert Counter({(word, context): weight for word, context, weight in pairs.collect()}) == expected
 
 
 def test_a_track_vector_is_the_mean_of_its_cells(spark, output):

@@ -37,7 +37,7 @@ def test_upserts_replace_whole_keys_and_are_compacted(spark, output, monkeypatch
 
 
 def test_a_replayed_batch_is_not_appended_twice(spark, output):
-    table = Table(spark, output, partition_by=["pred"])
+    table = Table(spark, output, partition_by="pred")
     for batch, rows in [(0, []), (1, [(1, "a")]), (1, [(1, "a")]), (2, [(2, "b")])]:
         table.append(frame(spark, rows, SCHEMA), batch)
     assert content(table) == content(Table(spark, output).compact()) == [(1, "a"), (2, "b")]
@@ -65,12 +65,32 @@ def test_any_label_survives_the_result_file(spark, output):
     assert dict(read_result(spark, output).collect()) == {**dict(enumerate(labels)), -1: None, -2: None}
 
 
-def test_result_file_format_and_replacement(spark, output):
-    write_result(frame(spark, [(1, "earlier")], SCHEMA), output)
-    folder = write_result(frame(spark, [(20010, GILLNET), (7, None), (8, "a,b")], SCHEMA), output, single_file=True)
-    (file,) = Path(folder).glob("*.csv")
+def test_result_file_format_and_replacement(spark, tmp_path, output):
+    file = tmp_path / "delivery" / "result.csv"
+    write_result(frame(spark, [(1, "earlier")], SCHEMA), output, str(file))
+    write_result(frame(spark, [(20010, GILLNET), (7, None), (8, "a,b")], SCHEMA), output, str(file))
     assert sorted(file.read_bytes().splitlines(keepends=True)) == [f"20010,{GILLNET}\n".encode(), b"7,\n", b'8,"a,b"\n']
     assert read_result(spark, output).count() == 3
+    write_result(frame(spark, [], SCHEMA), output, str(file))
+    assert list(file.parent.glob("[!.]*")) == [file] and file.read_bytes() == b""
+
+
+def test_a_result_file_never_replaces_a_folder(spark, tmp_path, output):
+    (tmp_path / "mine").mkdir()
+    with pytest.raises(Exception, match="mine"):
+        write_result(frame(spark, [(1, "a")], SCHEMA), output, str(tmp_path / "mine"))
+    assert (tmp_path / "mine").is_dir()
+
+
+def test_only_scattered_partitions_are_rewritten_and_only_wanted_ones_read(spark, output, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER", 2)
+    table = Table(spark, output, key=["ship"], partition_by="ship")
+    quiet, busy = (frame(spark, [(ship, "old")], SCHEMA) for ship in (1, 2))
+    files = table.upsert(quiet.union(busy)).read(partitions_of=quiet).inputFiles()
+    for change in "abcde":
+        assert len(table.upsert(frame(spark, [(2, change)], SCHEMA)).read(partitions_of=busy).inputFiles()) <= 2
+    assert len(files) == 1 and table.read(partitions_of=quiet).inputFiles() == files
+    assert content(table) == [(1, "old"), (2, "e")]
 
 
 def test_a_cluster_needs_a_shared_folder():

@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.jobs import classification, selection, tracks, unsupervised
+from wakeline.jobs import blending, classification, promotion, selection, tracks, unsupervised
 from wakeline.jobs.classification import MAIN_RECIPE, PROJECTED_RECIPE, Recipe
 from wakeline.jobs.exploration import explore
+from wakeline.learning.forest import random_forest
 from wakeline.operators.labels import training_labels
 from wakeline.plans import exploration, features, labelling, live, loading, models, movement, patterns, waters
 from wakeline.session import build_session
@@ -52,19 +54,29 @@ _ARGUMENTS = {
     "--labels": {"help": "the `labels` table of apply-labels, to use in place of the labels in the tracks"},
     "--projected": {"action": "store_true", "help": "use the 73 features with positions in metres"},
     "--embeddings": {"action": "store_true", "help": "add learned track vectors to the features"},
+    "--carry": {"action": "store_true", "help": "take steps down each whole table, as from concatenated files"},
     "--folds": {"type": int},
-    "--seed": {"type": int},
+    "--seed": {"type": int, "dest": "fold_seed", "help": "seed of the folds"},
+    "--boosting-seed": {"type": int, "dest": "seed", "help": "seed of the features drawn by --feature-share"},
+    "--feature-share": {"type": float, "help": "share of the features that each split of a boosted tree may use"},
+    "--depth": {"type": int, "help": "depth of the boosted trees"},
+    "--max-fitted": {"type": int, "help": "the most labelled vessels that boosted trees are fitted to"},
+    "--forest-trees": {"type": int},
+    "--forest-depth": {"type": int},
+    "--forest-seed": {"type": int},
     "--learning-rate": {"type": float},
     "--max-rounds": {"type": int},
     "--patience": {"type": int, "help": "rounds without validation gain after which training stops"},
-    "--single-file": {"action": "store_true", "help": "write the result as one CSV file"},
+    "--result-file": {"help": "also leave the result as one CSV file at exactly this path"},
     "--keep": {"type": int, "default": selection.KEPT_FEATURES, "help": "number of features to keep"},
     "--ships": {"type": int, "nargs": "+", "default": (), "help": "by default the lowest ship of each gear"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "replace only these dates"},
     "--interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
     "--files-per-batch": {"type": int},
 }
-_TRAINING = "--folds --seed --learning-rate --max-rounds --patience"
+_BOOSTING = "--max-rounds --patience --depth --feature-share --boosting-seed --max-fitted"
+_TRAINING = f"--carry --folds --seed --learning-rate {_BOOSTING}"
+_FOREST = "--forest-trees --forest-depth --forest-seed"
 _STREAMING = "--interval --files-per-batch"
 
 Handler = Callable[[SparkSession, Namespace], None]
@@ -132,30 +144,52 @@ def _daily_summary(spark: SparkSession, given: Namespace) -> None:
     tracks.summarize_days(_fixes(spark, given.fixes), given.output, given.dates)
 
 
+@_command("trips", "fixes output")
+def _trips(spark: SparkSession, given: Namespace) -> None:
+    """Store every vessel's trips from port to port."""
+    tracks.log_trips(_fixes(spark, given.fixes), given.output)
+
+
 @_command("explore", "fixes output --ships")
 def _explore(spark: SparkSession, given: Namespace) -> None:
     """Store the track, correlations, histograms and path of a few vessels."""
     explore(_fixes(spark, given.fixes), given.output, given.ships)
 
 
-@_command("classify", f"train test output --projected --embeddings --single-file {_TRAINING}")
+@_command("classify", f"train test output --projected --embeddings --result-file {_TRAINING}")
 def _classify(spark: SparkSession, given: Namespace) -> None:
     """Predict the gear of unlabelled vessels from two fix tables."""
     job = classification.classify_with_embeddings if given.embeddings else classification.classify_tracks
-    job(_fixes(spark, given.train), _fixes(spark, given.test), given.output, _recipe(given), given.single_file)
+    job(_fixes(spark, given.train), _fixes(spark, given.test), given.output, _recipe(given), given.result_file)
 
 
-@_command("classify-files", f"train_folder test_folder output --projected --single-file {_TRAINING}")
+@_command("classify-files", f"train_folder test_folder output --projected --result-file {_TRAINING}")
 def _classify_files(spark: SparkSession, given: Namespace) -> None:
     """Predict the gear of unlabelled vessels from two folders of CSV track files."""
     folders = given.train_folder, given.test_folder
-    classification.classify_folders(spark, *folders, given.output, _recipe(given), given.single_file)
+    classification.classify_folders(spark, *folders, given.output, _recipe(given), given.result_file)
 
 
-@_command("classify-forest", "train test output")
+@_command("classify-forest", f"train test output --result-file --folds --seed {_FOREST}")
 def _classify_forest(spark: SparkSession, given: Namespace) -> None:
-    """Predict the gear of unlabelled vessels with random forests in thirty folds."""
-    classification.classify_with_learner(_fixes(spark, given.train), _fixes(spark, given.test), given.output)
+    """Predict the gear of unlabelled vessels with random forests, by default in thirty folds."""
+    tables = _fixes(spark, given.train), _fixes(spark, given.test)
+    options = _options(given, "folds", "fold_seed", "result_file")
+    classification.classify_with_learner(*tables, given.output, _forest(given), **options)
+
+
+@_command("blend", f"train test output --result-file {_TRAINING} {_FOREST}")
+def _blend(spark: SparkSession, given: Namespace) -> None:
+    """Predict the gear of unlabelled vessels with the best blend of boosted trees and random forests."""
+    tables = _fixes(spark, given.train), _fixes(spark, given.test)
+    blending.blend_learners(*tables, given.output, _recipe(given), _forest(given), given.result_file)
+
+
+@_command("retrain", f"train feed reports output {_TRAINING}")
+def _retrain(spark: SparkSession, given: Namespace) -> None:
+    """Retrain with new position and gear reports, and keep as `models` whichever does better on unseen vessels."""
+    reports = read_path(spark, given.feed, FEED), read_path(spark, given.reports, LABEL_REPORTS)
+    promotion.retrain_and_promote(_fixes(spark, given.train), *reports, given.output, _recipe(given))
 
 
 @_command("embed", "train test output")
@@ -177,10 +211,10 @@ def _train(spark: SparkSession, given: Namespace) -> None:
     print(classification.train_models(_fixes(spark, given.train), given.output, _recipe(given), labels))
 
 
-@_command("score", "fixes models output --single-file")
+@_command("score", "fixes models output --result-file")
 def _score(spark: SparkSession, given: Namespace) -> None:
     """Predict vessels' gear with saved models."""
-    classification.score_tracks(_fixes(spark, given.fixes), given.models, given.output, given.single_file)
+    classification.score_tracks(_fixes(spark, given.fixes), given.models, given.output, given.result_file)
 
 
 @_command("select-features", f"train output --keep {_TRAINING}")
@@ -190,7 +224,7 @@ def _select_features(spark: SparkSession, given: Namespace) -> None:
     selection.eliminate_features(_fixes(spark, given.train), given.output, given.keep, recipe).show(given.keep)
 
 
-@_command("compare-settings", "train output --folds --seed --max-rounds --patience")
+@_command("compare-settings", f"train output --folds --seed {_BOOSTING}")
 def _compare_settings(spark: SparkSession, given: Namespace) -> None:
     """Cross-validate both feature sets at two learning rates."""
     selection.compare_settings(_fixes(spark, given.train), given.output, recipe=_recipe(given)).show()
@@ -231,7 +265,15 @@ def _feed(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 def _recipe(given: Namespace, base: Recipe = MAIN_RECIPE) -> Recipe:
-    options = {name: value for name, value in vars(given).items() if value is not None}
-    base = PROJECTED_RECIPE if options.get("projected") else base
-    boosting = replace(base.boosting, **{name: options[name] for name in vars(base.boosting) if name in options})
-    return Recipe(base.features, boosting, options.get("folds", base.folds), options.get("seed", base.fold_seed))
+    base = PROJECTED_RECIPE if getattr(given, "projected", False) else base
+    boosting = replace(base.boosting, **_options(given, *vars(base.boosting)))
+    return replace(base, boosting=boosting, **_options(given, "folds", "fold_seed", "carry"))
+
+
+def _forest(given: Namespace) -> Estimator:
+    return random_forest(**_options(given, "trees", "depth", "seed", prefix="forest_"))
+
+
+def _options(given: Namespace, *names: str, prefix: str = "") -> dict:
+    """Those of the named options that were given."""
+    return {name: value for name in names if (value := getattr(given, prefix + name, None)) is not None}

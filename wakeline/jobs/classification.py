@@ -1,7 +1,8 @@
 """Jobs that learn vessels' gear from labelled tracks and predict it for others.
 
-Their output folder gets the fold `models`, the `result` file, and `reports` with macro-F1 per fold and pooled,
-class shares and ranked features. A stopped run is resumed by starting it again on the same folder.
+Their output folder gets the fold `models`, the `result` as CSV, and `reports` with macro-F1 per fold and pooled,
+class shares and ranked features. A `result_file` is a fixed path at which the result is also left as a single file.
+A stopped run is resumed by starting it again on the same folder.
 """
 
 from collections.abc import Sequence
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from wakeline.jobs.reports import publish_reports
 from wakeline.jobs.tracks import ingest_folders
 from wakeline.jobs.unsupervised import embed_tracks
-from wakeline.learning.boosting import Boosting
 from wakeline.learning.clustering import nearest_centroid
 from wakeline.learning.cross_validation import TrainingSet, train_folds
 from wakeline.learning.embeddings import vector_features
 from wakeline.learning.ensemble import Ensemble
 from wakeline.learning.forest import cross_predict, random_forest
+from wakeline.learning.growing import Boosting
 from wakeline.learning.metrics import class_scores, fold_scores
+from wakeline.learning.skipgram import SkipGram
 from wakeline.operators.feature_sets import GEOGRAPHIC, PROJECTED
 from wakeline.operators.features import build_features, split_matrix, training_matrix
 from wakeline.operators.labels import gear_shares, relabel
@@ -34,18 +36,26 @@ from wakeline.sources.table import Table
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to train on and how."""
+    """What to train on and how. With `carry`, steps run down each whole table instead of restarting at every vessel."""
 
     features: Sequence[str] = GEOGRAPHIC
     boosting: Boosting = Boosting()
     folds: int = 5
     fold_seed: int = 42
+    carry: bool = False
 
     def deal(self, vessels: DataFrame) -> TrainingSet:
         return TrainingSet.deal(vessels, self.features, self.folds, self.fold_seed)
 
+    def matrix(self, train: DataFrame, test: DataFrame) -> DataFrame:
+        return split_matrix(stack_splits(train, test), self.features, self.carry)
+
+    def train(self, training: TrainingSet, progress: str | None = None) -> Ensemble:
+        return replace(train_folds(training, self.boosting, progress), carry=self.carry)
+
 
 MAIN_RECIPE = Recipe()
+CARRY_RECIPE = Recipe(carry=True)
 PROJECTED_RECIPE = Recipe(PROJECTED, Boosting(max_rounds=1000, patience=100))
 
 
@@ -65,8 +75,8 @@ class Classification:
 
 def cross_validate(train: DataFrame, recipe: Recipe = MAIN_RECIPE) -> tuple[Ensemble, DataFrame]:
     """Train the fold models on labelled fixes, storing nothing; also returns their held-out predictions."""
-    training = recipe.deal(training_matrix(train, recipe.features))
-    ensemble = train_folds(training, recipe.boosting)
+    training = recipe.deal(training_matrix(train, recipe.features, recipe.carry))
+    ensemble = recipe.train(training)
     return ensemble, ensemble.predict_held_out(training.examples)
 
 
@@ -76,10 +86,10 @@ def train_models(train: DataFrame, output: str, recipe: Recipe = MAIN_RECIPE, la
     `labels`, such as the table of `apply_label_reports`, take the place of those in the tracks.
     """
     if labels is None:
-        training = recipe.deal(training_matrix(train, recipe.features))
+        training = recipe.deal(training_matrix(train, recipe.features, recipe.carry))
     else:
-        training = recipe.deal(relabel(build_features(train, recipe.features), labels))
-    ensemble = train_folds(training, recipe.boosting, progress=f"{output}/progress")
+        training = recipe.deal(relabel(build_features(train, recipe.features, carry=recipe.carry), labels))
+    ensemble = recipe.train(training, progress=f"{output}/progress")
     run_together(
         train.sparkSession,
         lambda: ensemble.save(f"{output}/models"),
@@ -88,21 +98,21 @@ def train_models(train: DataFrame, output: str, recipe: Recipe = MAIN_RECIPE, la
     return f"{output}/models"
 
 
-def score_tracks(fixes: DataFrame, models: str, output: str, single_file: bool = False) -> DataFrame:
+def score_tracks(fixes: DataFrame, models: str, output: str, result_file: str | None = None) -> DataFrame:
     """Score tracks with saved models. Stores each fold's `probabilities` and the ensemble's `result`."""
     spark = fixes.sparkSession
     ensemble = Ensemble.load(spark, models)
-    by_fold = ensemble.predict_by_fold(build_features(fixes, ensemble.features))
+    by_fold = ensemble.predict_by_fold(build_features(fixes, ensemble.features, carry=ensemble.carry))
     stored = Table(spark, f"{output}/probabilities").replace(by_fold).read()
-    write_result(stored.where(f"fold = {ensemble.models[0].fold}"), f"{output}/result", single_file)
+    write_result(stored.where(f"fold = {ensemble.models[0].fold}"), f"{output}/result", result_file)
     return stored
 
 
 def classify_tracks(
-    train: DataFrame, test: DataFrame, output: str, recipe: Recipe = MAIN_RECIPE, single_file: bool = False
+    train: DataFrame, test: DataFrame, output: str, recipe: Recipe = MAIN_RECIPE, result_file: str | None = None
 ) -> Classification:
     """The whole run, from two fix tables to the result file."""
-    return classify_matrix(split_matrix(stack_splits(train, test), recipe.features), output, recipe, single_file)
+    return classify_matrix(recipe.matrix(train, test), output, recipe, result_file)
 
 
 def classify_folders(
@@ -111,39 +121,44 @@ def classify_folders(
     test_folder: str,
     output: str,
     recipe: Recipe = MAIN_RECIPE,
-    single_file: bool = False,
+    result_file: str | None = None,
 ) -> Classification:
     """The whole run, from two folders of CSV track files to the result file."""
     delivered = ingest_folders(spark, {"train": train_folder, "test": test_folder}, output)
-    return classify_delivery(delivered, output, recipe, single_file)
+    return classify_delivery(delivered, output, recipe, result_file)
 
 
 def classify_delivery(
-    delivered: DataFrame, output: str, recipe: Recipe = MAIN_RECIPE, single_file: bool = False
+    delivered: DataFrame, output: str, recipe: Recipe = MAIN_RECIPE, result_file: str | None = None
 ) -> Classification:
     """Classify the ingested folder 'test' by the folder 'train', using each vessel's latest file."""
     fixes = latest_deliveries(delivered.where("folder IN ('train', 'test')")).withColumnRenamed("folder", "split")
-    return classify_matrix(split_matrix(fixes, recipe.features), output, recipe, single_file)
+    return classify_matrix(split_matrix(fixes, recipe.features, recipe.carry), output, recipe, result_file)
 
 
 def classify_with_embeddings(
-    train: DataFrame, test: DataFrame, output: str, recipe: Recipe = MAIN_RECIPE, single_file: bool = False
+    train: DataFrame,
+    test: DataFrame,
+    output: str,
+    recipe: Recipe = MAIN_RECIPE,
+    result_file: str | None = None,
+    embedding: SkipGram = SkipGram(),
 ) -> Classification:
     """`classify_tracks` with the components of each vessel's track vector as further features."""
     vectors, vessels = run_together(
         train.sparkSession,
-        lambda: vector_features(embed_tracks(train, test, output)),
-        lambda: materialize(split_matrix(stack_splits(train, test), recipe.features)),
+        lambda: vector_features(embed_tracks(train, test, output, embedding), embedding.dimensions),
+        lambda: materialize(recipe.matrix(train, test)),
     )
     extended = replace(recipe, features=(*recipe.features, *vectors.drop("split", "ship").columns))
-    return classify_matrix(vessels.join(vectors, ["split", "ship"]), output, extended, single_file)
+    return classify_matrix(vessels.join(vectors, ["split", "ship"]), output, extended, result_file)
 
 
-def classify_matrix(vessels: DataFrame, output: str, recipe: Recipe, single_file: bool = False) -> Classification:
+def classify_matrix(vessels: DataFrame, output: str, recipe: Recipe, result_file: str | None = None) -> Classification:
     """Train, predict and report on a `split_matrix`."""
     vessels = materialize(vessels)
     training = recipe.deal(vessels.where("type IS NOT NULL"))
-    ensemble = train_folds(training, recipe.boosting, progress=f"{output}/progress")
+    ensemble = recipe.train(training, progress=f"{output}/progress")
     held_out, predicted, _ = run_together(
         vessels.sparkSession,
         lambda: materialize(ensemble.predict_held_out(training.examples)),
@@ -164,7 +179,7 @@ def classify_matrix(vessels: DataFrame, output: str, recipe: Recipe, single_file
     }
     run_together(
         vessels.sparkSession,
-        lambda: write_result(predicted, f"{output}/result", single_file),
+        lambda: write_result(predicted, f"{output}/result", result_file),
         lambda: publish_reports(output, reports),
     )
     return Classification(ensemble, held_out, predicted)
@@ -177,6 +192,7 @@ def classify_with_learner(
     learner: Estimator | None = None,
     folds: int = 30,
     fold_seed: int = 12306,
+    result_file: str | None = None,
 ) -> DataFrame:
     """The fold loop with an MLlib classifier, by default a random forest. Returns the vessels of both splits."""
     vessels = materialize(split_matrix(stack_splits(train, test), GEOGRAPHIC))
@@ -184,7 +200,7 @@ def classify_with_learner(
     scored = materialize(cross_predict(training, vessels.where("split = 'test'"), learner or random_forest()))
     run_together(
         train.sparkSession,
-        lambda: write_result(scored.where("split = 'test'"), f"{output}/result"),
+        lambda: write_result(scored.where("split = 'test'"), f"{output}/result", result_file),
         lambda: publish_reports(output, {"scores": fold_scores(scored.where("split = 'train'"))}),
     )
     return scored

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.jobs.classification import MAIN_RECIPE, PROJECTED_RECIPE, Recipe
-from wakeline.learning.boosting import Boosting
 from wakeline.learning.cross_validation import TrainingSet, train_folds
+from wakeline.learning.growing import Boosting
 from wakeline.learning.metrics import macro_f1
 from wakeline.operators.feature_sets import MODEL_INPUTS
 from wakeline.operators.features import training_matrix
@@ -32,7 +32,7 @@ def eliminate_features(
 
     Returns every candidate's mean splits and whether it was kept, with the held-out macro-F1 of both runs.
     """
-    training = recipe.deal(training_matrix(train, recipe.features))
+    training = recipe.deal(training_matrix(train, recipe.features, recipe.carry))
     ensemble = train_folds(training, recipe.boosting)
     ranked = ensemble.ranked_features()
     kept = Table(train.sparkSession, f"{output}/kept_features").replace(ranked.where(f"rank <= {keep}")).read()
@@ -61,7 +61,7 @@ def compare_settings(
     """
     spark = train.sparkSession
     every_feature = tuple(dict.fromkeys(chain(*feature_sets.values())))
-    training = replace(recipe, features=every_feature).deal(training_matrix(train, every_feature))
+    training = replace(recipe, features=every_feature).deal(training_matrix(train, every_feature, recipe.carry))
     scores, one_writer = Table(spark, f"{output}/setting_scores"), threading.Lock()
 
     def score(run: str, name: str, subset: TrainingSet, settings: Boosting) -> None:

@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame
 from wakeline.jobs.reports import store_tables
 from wakeline.learning import embeddings
 from wakeline.learning.clustering import k_means
+from wakeline.learning.skipgram import SkipGram
 from wakeline.operators.labels import vessel_labels
 from wakeline.operators.speeds import speed_profiles
 from wakeline.sources.inputs import stack_splits
 from wakeline.sources.table import Table
 
 
-def embed_tracks(train: DataFrame, test: DataFrame, output: str, seed: int = 42) -> DataFrame:
+def embed_tracks(train: DataFrame, test: DataFrame, output: str, settings: SkipGram = SkipGram()) -> DataFrame:
     """Learn and store `cell_vectors` from both tables, and store and return the `track_vectors`."""
     spark, fixes = train.sparkSession, stack_splits(train, test)
-    cells = Table(spark, f"{output}/cell_vectors").replace(embeddings.learn_cell_vectors(fixes, seed=seed))
-    return Table(spark, f"{output}/track_vectors").replace(embeddings.track_vectors(fixes, cells.read())).read()
+    cells = Table(spark, f"{output}/cell_vectors").replace(embeddings.learn_cell_vectors(fixes, settings))
+    vectors = embeddings.track_vectors(fixes, cells.read(), settings.dimensions)
+    return Table(spark, f"{output}/track_vectors").replace(vectors).read()
 
 
 def cluster_by_speed(fixes: DataFrame, output: str, k: int = 3, seed: int = 42) -> DataFrame:

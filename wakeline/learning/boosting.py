@@ -1,212 +1,123 @@
-"""Multiclass gradient boosting with early stopping, as a series of Spark aggregations.
+"""Multiclass gradient boosting with early stopping, for all folds side by side.
 
 MLlib's boosted trees know only two classes, cannot stop by patience, and need several jobs for every single tree,
-which puts thousands of rounds out of reach. Here one *pass* over the vessels is one job: every partition sums
-gradient histograms, Spark shuffles them by tree, and only the chosen splits come back. A pass serves all folds,
-and it deepens many trees at once: it plants a cohort of new trees, adds a level to each younger cohort and
-finishes the oldest. The trees of one cohort fit the same residuals, on different random features and thresholds.
+which puts thousands of rounds out of reach. Here each fold's trees are grown by one task, from a sample of labelled
+vessels whose size is bounded by a setting. Spark then measures the loss of every round over all vessels, and those
+losses decide whether a fold is finished or grows on.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.statistics import leading_bits
-from wakeline.learning import histograms
-from wakeline.learning.histograms import EDGES, LOSSES, STRIDE, Search, Step
-from wakeline.learning.trees import FoldModel, Trees
-from wakeline.runtime import materialize, task_count
+from wakeline.learning.growing import UNIT, Boosting, further_trees, stopping_point, unit_losses
+from wakeline.learning.matrices import as_matrix
+from wakeline.learning.trees import TREES_SCHEMA, FoldModel, Trees
+from wakeline.runtime import materialize, ship_with_tasks, task_count
 
-# Below the first number, a task's histograms cost more to move than to fill.
-VESSELS_PER_TASK = (2_000, 250_000)
-# Scores are stored anew once this many trees would have to be applied again in every pass.
-RESCORE_AFTER = 200
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of the boosted trees. A round adds one tree, whose leaves score all classes.
-
-    A leaf's weight is the summed curvature of its vessels' losses: about a third for a vessel whose class is still
-    wide open, and next to nothing for a settled one.
-    """
+ship_with_tasks(__name__)
 
-    learning_rate: float = 0.03
-    max_rounds: int = 2000
-    patience: int = 200
-    depth: int = 6
-    min_leaf_weight: float = 0.1
-    l2: float = 0.1
-    features_per_level: int = 8
-    seed: int = 42
-
-    def __post_init__(self):
-        for name, value in vars(self).items():
-            if name != "seed" and value <= 0:
-                raise ValueError(f"{name} must be positive")
-
-    @property
-    def cohort(self) -> int:
-        """How many rounds share one set of residuals: together they take at most one full Newton step."""
-        return max(1, min(32, math.floor(1 / self.learning_rate)))
-
-
-def stopping_point(valid_loss: Sequence[float], patience: int) -> tuple[int, int | None]:
-    """The best round so far, counted from 1, and the round at which patience ran out, if it has."""
-    best = 1
-    for current, loss in enumerate(valid_loss, start=1):
-        if loss < valid_loss[best - 1]:
-            best = current
-        if current - best >= patience:
-            return best, current
-    return best, None
+# Below the first number, a task spends more time on starting each tree than on its vessels.
+VESSELS_PER_TASK = (2_000, 250_000)
 
 
 def boost_folds(
-    examples: DataFrame, features: int, class_counts: np.ndarray, folds: Sequence[int], settings: Boosting
+    examples: DataFrame, class_counts: np.ndarray, folds: Sequence[int], settings: Boosting
 ) -> Iterator[list[FoldModel]]:
     """Train a model for each of `folds` on the examples of the other folds, yielding models as they finish.
 
-    `examples` are stored rows of `ship, fold, label, features`, and `class_counts` counts them by fold and label.
-    Held-out examples decide only when a model stops; not even its thresholds depend on them.
+    `examples` are stored rows of `ship, fold, label, features` and a shuffled `place` within the label, and
+    `class_counts` counts them by fold and label. Held-out examples decide only when a model stops.
     """
-    if not folds:
+    sizes = {fold: np.array([class_counts.sum() - class_counts[fold].sum(), class_counts[fold].sum()]) for fold in folds}
+    models = {fold: _untrained(fold, class_counts, settings) for fold in folds}
+    if untrainable := [fold for fold in folds if not sizes[fold][0]]:
+        yield [models.pop(fold) for fold in untrainable]
+    if not models:
         return
-    edges = _thresholds(examples, features, folds)
-    active = {fold: _Growth(fold, class_counts, edges[fold], settings) for fold in folds}
-    if untrainable := [fold for fold, growth in active.items() if not growth.sizes[0]]:
-        yield [active.pop(fold).model() for fold in untrainable]
-    if not active:
-        return
-    state = _start_state(examples, active, int(class_counts.sum()))
-    while active:
-        for fold, choices in _run_pass(state, {fold: growth.plan() for fold, growth in active.items()}).items():
-            active[fold].apply(choices)
-        if finished := [fold for fold, growth in active.items() if growth.is_finished()]:
-            yield [active.pop(fold).model() for fold in finished]
-        if any(growth.unscored() >= RESCORE_AFTER for growth in active.values()):
-            recent = {fold: growth.hand_over() for fold, growth in active.items()}
-            state = materialize(state.mapInArrow(partial(histograms.advance_state, recent), histograms.STATE_SCHEMA))
-
-
-class _Growth:
-    """The progress of one fold's model."""
-
-    def __init__(self, fold: int, class_counts: np.ndarray, edges: np.ndarray, settings: Boosting):
-        training = class_counts.sum(axis=0) - class_counts[fold]
-        self.fold, self.edges, self.settings = fold, edges, settings
-        self.sizes = np.array([training.sum(), class_counts[fold].sum()])
-        self.prior = np.log((training + 0.5) / (training + 0.5).sum())
-        self.random = np.random.default_rng([settings.seed, fold])
-        self.finished = self.growing = Trees.unsplit(0, settings.depth, len(self.prior))
-        self.levels = np.zeros(0, int)
-        self.losses = np.zeros((0, 2))
-        self.scored = 0
-
-    def plan(self) -> Step:
-        """Plant the next cohort and draw the features and thresholds that each growing tree may split on."""
-        settings, features = self.settings, len(self.edges)
-        planted = min(settings.cohort, self._round_limit() - len(self.finished) - len(self.growing))
-        self.growing += Trees.unsplit(planted, settings.depth, len(self.prior))
-        self.levels = np.append(self.levels, np.zeros(planted, int))
-        candidates = self.random.random((len(self.growing), features)).argsort()[:, : settings.features_per_level]
-        starts = self.random.integers(STRIDE, size=candidates.shape, dtype=np.int16)
-        return Step(
-            recent=self.finished[self.scored :],
-            unmeasured=len(self.finished) - len(self.losses),
-            growing=replace(self.growing, leaves=self.growing.leaves[:, :0]),
-            search=Search(self.edges, self.levels, candidates, starts, settings.min_leaf_weight, settings.l2),
-        )
-
-    def apply(self, choices: list[Row]) -> None:
-        """Take in a pass's losses and splits, and finish the trees that have reached their depth."""
-        for _, tree, *found in choices:
-            feature, threshold, amounts = map(np.frombuffer, found)
-            if tree == LOSSES:
-                self.losses = np.vstack([self.losses, amounts.reshape(-1, 2) / np.maximum(self.sizes, 1)])
-                continue
-            nodes = tree, slice(len(feature) - 1, 2 * len(feature) - 1)
-            self.growing.feature[nodes], self.growing.threshold[nodes] = feature, threshold
-            if self.levels[tree] + 1 == self.settings.depth:
-                self.growing.leaves[tree].flat = self.settings.learning_rate * amounts
-        grown = int((self.levels + 1 == self.settings.depth).sum())
-        self.finished += self.growing[:grown]
-        self.growing, self.levels = self.growing[grown:], self.levels[grown:] + 1
-
-    def unscored(self) -> int:
-        return len(self.losses) - self.scored
-
-    def hand_over(self) -> Trees:
-        """The measured trees that the stored scores are about to include."""
-        trees, self.scored = self.finished[self.scored : len(self.losses)], len(self.losses)
-        return trees
-
-    def is_finished(self) -> bool:
-        _, stopped = stopping_point(self.losses[:, 1], self.settings.patience)
-        return stopped is not None or len(self.losses) == self._round_limit()
-
-    def model(self) -> FoldModel:
-        if not self.sizes.all():
-            return FoldModel(self.fold, self.prior, self.finished, self.losses[:0])
-        best, stopped = stopping_point(self.losses[:, 1], self.settings.patience)
-        return FoldModel(self.fold, self.prior, self.finished[:best], self.losses[:stopped])
-
-    def _round_limit(self) -> int:
-        # Without held-out examples there is never a validation gain.
-        return self.settings.max_rounds if self.sizes[1] else min(self.settings.max_rounds, self.settings.patience)
-
-
-def _thresholds(examples: DataFrame, features: int, folds: Sequence[int]) -> np.ndarray:
-    """By fold and feature, `EDGES` ascending quantiles of the fold's training examples.
-
-    Rounding the values first bounds how many distinct ones a feature has. Unlike a sketch or a sample, this gives
-    the same thresholds on every run.
-    """
-    feature = Window.partitionBy("model", "feature")
-    steps = (
-        examples.selectExpr("fold", "posexplode(features) AS (feature, value)")
-        .where("value IS NOT NULL")
-        .groupBy("fold", "feature", leading_bits("double(value)").alias("value"))
-        .count()
-        .withColumn("model", F.explode(F.lit(list(folds))))
-        .where("model != fold")
-        .withColumn("share", F.sum("count").over(feature.orderBy("value")) / F.sum("count").over(feature))
-        .groupBy("model", "feature", F.expr(f"ceil(share * {EDGES}) - 1 AS edge"))
-        .agg(F.max("value").alias("value"))
-        .toArrow()
-        .to_pandas()
-    )
-    edges = np.full((max(folds) + 1, features, EDGES), -np.inf, np.float32)
-    edges[steps.model, steps.feature, steps.edge] = steps.value
-    return np.maximum.accumulate(edges, axis=2)
-
-
-def _start_state(examples: DataFrame, active: dict[int, _Growth], vessels: int) -> DataFrame:
-    """One copy of the examples per model, laid end to end and cut into even tasks of at most two models each."""
-    tasks = max(len(active), task_count(examples.sparkSession, len(active) * vessels, *VESSELS_PER_TASK))
-    copies = (
-        examples.select("*", F.posexplode(F.lit(list(active))).alias("copy", "model"))
-        .repartitionById(tasks, F.expr(f"int((copy * {tasks} + pmod(xxhash64(ship), {tasks})) div {len(active)})"))
-        .selectExpr("model", "fold = model AS held_out", "label", "features")
-    )
-    edges = {fold: growth.edges for fold, growth in active.items()}
-    priors = {fold: growth.prior for fold, growth in active.items()}
-    return materialize(copies.mapInArrow(partial(histograms.start_state, edges, priors), histograms.STATE_SCHEMA))
-
-
-def _run_pass(state: DataFrame, steps: dict[int, Step]) -> dict[int, list[Row]]:
-    searches = {fold: step.search for fold, step in steps.items()}
-    choices = (
-        state.mapInArrow(partial(histograms.sum_gradients, steps), histograms.SUMS_SCHEMA)
-        .repartition("model", "tree")
-        .mapInArrow(partial(histograms.choose_splits, searches), histograms.CHOICE_SCHEMA)
-    )
-    by_model = {fold: [] for fold in steps}
-    for choice in choices.collect():
-        by_model[choice.model].append(choice)
-    return by_model
+    sample = materialize(_sample(examples, class_counts.sum(axis=0), settings.max_fitted))
+    while models:
+        models = _grow_side_by_side(sample, models, settings)
+        finished = []
+        for fold, sums in _loss_sums(examples, int(class_counts.sum()), models).items():
+            model = models[fold] = replace(models[fold], losses=sums * UNIT / np.maximum(sizes[fold], 1))
+            best, stopped = stopping_point(model.losses[:, 1], settings.patience)
+            if not sizes[fold][1]:
+                finished.append(replace(models.pop(fold), losses=model.losses[:0]))
+            elif stopped or len(model.trees) == settings.max_rounds:
+                finished.append(replace(models.pop(fold), trees=model.trees[:best], losses=model.losses[:stopped]))
+        if finished:
+            yield finished
+
+
+def _untrained(fold: int, class_counts: np.ndarray, settings: Boosting) -> FoldModel:
+    counts = class_counts.sum(axis=0) - class_counts[fold] + 0.5
+    no_trees = Trees.unsplit(0, settings.depth, len(counts))
+    return FoldModel(fold, np.log(counts / counts.sum()), no_trees, np.zeros((0, 2)))
+
+
+def _sample(examples: DataFrame, class_sizes: np.ndarray, most: int) -> DataFrame:
+    quotas = [size * most // int(class_sizes.sum()) for size in class_sizes.tolist()]
+    return examples.where(F.col("place") <= F.get(F.lit(quotas), "label")).select("ship", "fold", "label", "features")
+
+
+def _grow_side_by_side(sample: DataFrame, models: Mapping[int, FoldModel], settings: Boosting) -> dict[int, FoldModel]:
+    copies = sample.select("*", F.posexplode(F.lit(list(models))).alias("task", "model"))
+    grow = partial(_grow, models, settings)
+    grown = copies.repartitionById(len(models), "task").mapInArrow(grow, f"fold bigint, {TREES_SCHEMA}")
+    added = {row["fold"]: Trees.from_record(row) for row in grown.toArrow().to_pandas().to_dict("records")}
+    return {fold: replace(model, trees=Trees.joined([model.trees, added[fold]])) for fold, model in models.items()}
+
+
+def _grow(
+    models: Mapping[int, FoldModel], settings: Boosting, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One model's next trees. At first the sample's held-out vessels tell how many will be needed."""
+    rows = pa.concat_batches(list(batches)).sort_by("ship")
+    model = models[rows["model"][0].as_py()]
+    values, labels = as_matrix(rows["features"]), rows["label"].to_numpy()
+    scores, held_out = model.scores(values), rows["fold"].to_numpy() == model.fold
+    limit = settings.max_rounds
+    if len(model.trees):
+        limit = min(limit, stopping_point(model.losses[:, 1], settings.patience)[0] + settings.patience)
+    rounds = further_trees(values[~held_out], labels[~held_out], scores[~held_out], settings, len(model.trees))
+    values, labels, scores, trees, losses = values[held_out], labels[held_out], scores[held_out], [], []
+    for tree in islice(rounds, limit - len(model.trees)):
+        scores = tree.add_to(scores, values)
+        trees.append(tree)
+        losses.append(unit_losses(scores, labels).sum())
+        if stopping_point(losses, settings.patience)[1]:
+            break
+    yield pa.RecordBatch.from_pylist([{"fold": model.fold, **Trees.joined(trees).as_record()}])
+
+
+def _loss_sums(examples: DataFrame, vessels: int, models: Mapping[int, FoldModel]) -> dict[int, np.ndarray]:
+    """By fold and round, the summed `unit_losses` of all training and of all held-out examples."""
+    shares = task_count(examples.sparkSession, vessels, *VESSELS_PER_TASK)
+    copies = examples.select("*", F.posexplode(F.lit(list(models))).alias("copy", "model"))
+    dealt = copies.repartitionById(len(models) * shares, F.expr(f"int(copy * {shares} + pmod(hash(ship), {shares}))"))
+    schema = "model bigint, round bigint, training double, held_out double"
+    sums = dealt.select("model", "fold", "label", "features").mapInArrow(partial(_measure, models), schema)
+    totals = sums.groupBy("model", "round").sum("training", "held_out").toArrow().to_pandas().sort_values("round")
+    return {fold: totals[totals.model == fold].to_numpy()[:, 2:] for fold in models}
+
+
+def _measure(models: Mapping[int, FoldModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model, sums = None, 0
+    for rows in batches:
+        model = models[rows["model"][0].as_py()]
+        values, labels = as_matrix(rows["features"]), rows["label"].to_numpy()
+        scores, held_out, losses = model.prior, rows["fold"].to_numpy() == model.fold, []
+        for tree in range(len(model.trees)):
+            scores = scores + model.trees.score(tree, values)
+            losses.append(np.bincount(held_out, unit_losses(scores, labels), minlength=2))
+        sums = sums + np.array(losses)
+    if model is not None:
+        columns = [np.full(len(sums), model.fold), np.arange(len(sums)), *sums.T]
+        yield pa.record_batch(columns, names=["model", "round", "training", "held_out"])

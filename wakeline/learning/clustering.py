@@ -1,6 +1,5 @@
 """Grouping vessels by numeric profiles: k-means without labels, and nearest class centroids with them."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wakeline.operators.skew import fixed_layout
 from wakeline.runtime import materialize, small_table
 
-_PROFILES_PER_TASK = 200_000
 _RESTARTS = 10
 
 
@@ -28,15 +27,14 @@ def k_means(vessels: DataFrame, k: int, seed: int = 42) -> Clustering:
     Clusters are numbered in order of their lowest ship. The result does not depend on the input's layout.
     """
     vessels = materialize(vessels)
-    points = materialize(vessels.groupBy("profile").count())
+    points = materialize(fixed_layout(vessels.groupBy("profile").count(), "profile"))
     distinct = points.count()
-    points = points.repartition(max(1, math.ceil(distinct / _PROFILES_PER_TASK)), "profile")
     vector = array_to_vector(F.col("profile"))
     assigned = vessels.withColumn("prediction", F.lit(0))
     for attempt in range(_RESTARTS):
         if min(k, distinct) > 1:
             learner = KMeans(k=min(k, distinct), seed=seed + attempt, weightCol="count", maxIter=300, tol=1e-7)
-            model = learner.fit(points.sortWithinPartitions("profile").withColumn("features", vector))
+            model = learner.fit(points.withColumn("features", vector))
             assigned = model.transform(vessels.withColumn("features", vector))
         centres = sorted(_centroids(assigned, "prediction"), key=lambda centre: centre.lowest_ship)
         # Now and then a cluster runs empty; another start then fills all of them.

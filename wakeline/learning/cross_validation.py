@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import GEARS
-from wakeline.learning.boosting import Boosting, boost_folds
+from wakeline.learning.boosting import boost_folds
 from wakeline.learning.ensemble import Ensemble, feature_vector
 from wakeline.learning.folds import with_folds
+from wakeline.learning.growing import Boosting
 from wakeline.runtime import materialize
 from wakeline.sources.table import Table
 
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 class TrainingSet:
     """Labelled vessels dealt into folds.
 
-    `examples` has `ship, type, fold, label, features`, and `class_counts` counts them by fold and label.
+    `examples` has `ship, type, label, features, place, fold`, and `class_counts` counts them by fold and label.
     `preference` orders the gears by their lowest ship, and `checksum` changes whenever an example does.
     """
 
@@ -84,7 +85,7 @@ def train_folds(training: TrainingSet, settings: Boosting = Boosting(), progress
     models = list(Ensemble.load(spark, store.path).models) if store and store.exists() else []
     missing = sorted(set(range(training.folds)) - {model.fold for model in models})
     log.info("Training folds %s on %d features: %s", missing, len(training.features), ", ".join(training.features))
-    for finished in boost_folds(training.examples, len(training.features), training.class_counts, missing, settings):
+    for finished in boost_folds(training.examples, training.class_counts, missing, settings):
         for model in finished:
             log.info("Fold %d keeps %d of %d rounds", model.fold, len(model.trees), len(model.losses))
         if store:

@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import cell_token
 from wakeline.functions.readings import valid_position
-from wakeline.learning.skipgram import learn_vectors
+from wakeline.learning.skipgram import SkipGram, learn_vectors
 from wakeline.operators.paths import cell_sentences
 from wakeline.operators.skew import join_lookup
 
-DIMENSIONS = 16
 # Components are summed as whole multiples of this, which makes a track's mean independent of the summing order.
 _RESOLUTION = 2**24
 
 
-def learn_cell_vectors(fixes: DataFrame, dimensions: int = DIMENSIONS, seed: int = 42) -> DataFrame:
+def learn_cell_vectors(fixes: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
     """`word` and `vector` for every cell that a valid position of either split lies in."""
-    return learn_vectors(cell_sentences(fixes), dimensions, seed)
+    return learn_vectors(cell_sentences(fixes, overlap=settings.window), settings)
 
 
-def track_vectors(fixes: DataFrame, cell_vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def track_vectors(fixes: DataFrame, cell_vectors: DataFrame, dimensions: int) -> DataFrame:
     """Per split and vessel: its number of `tokens` and their mean `vector`, all zeros if it has none."""
     visits = fixes.groupBy("split", "ship", F.when(valid_position(), cell_token()).alias("word")).count()
     weighted = join_lookup(visits, cell_vectors, ["word"], "left", "ship")
@@ -33,6 +32,6 @@ def track_vectors(fixes: DataFrame, cell_vectors: DataFrame, dimensions: int = D
     )
 
 
-def vector_features(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def vector_features(vectors: DataFrame, dimensions: int) -> DataFrame:
     """`track_vectors` with one feature column per component."""
     return vectors.selectExpr("split", "ship", *(f"vector[{i}] AS embedding_{i}" for i in range(dimensions)))

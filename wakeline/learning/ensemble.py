@@ -1,23 +1,23 @@
 """The fold models as one classifier: scoring, saving and loading, and what they tell about their training."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import GEARS, PROBABILITIES
 from wakeline.learning.matrices import as_arrays, as_matrix
 from wakeline.learning.metrics import most_probable
-from wakeline.learning.trees import NO_SPLIT, FoldModel, Trees
+from wakeline.learning.trees import NO_SPLIT, TREES_SCHEMA, FoldModel, Trees
 from wakeline.runtime import small_table
 from wakeline.sources.table import Table
 
 _MODEL_SCHEMA = (
-    "fold int, features array<string>, classes array<string>, preference array<string>, prior array<double>,"
-    " depth int, split_feature array<short>, threshold array<float>, leaves array<float>, losses array<double>"
+    "fold int, features array<string>, carry boolean, classes array<string>, preference array<string>,"
+    f" prior array<double>, losses array<double>, {TREES_SCHEMA}"
 )
 
 
@@ -30,20 +30,23 @@ def feature_vector(features: Sequence[str]) -> Column:
 class Ensemble:
     """Fold models over `features`. `preference` lists the gears in the order in which they win ties.
 
-    The models travel with the scoring tasks. Their size depends on the settings alone: a kilobyte per round and fold.
+    `carry` says that the features must be built with steps down the whole table. The models travel with the scoring
+    tasks. Their size depends on the settings alone: by default, a third of a kilobyte per round and fold.
     """
 
     spark: SparkSession
     features: tuple[str, ...]
     preference: tuple[str, ...]
     models: tuple[FoldModel, ...]
+    carry: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Ensemble":
         rows = sorted(Table(spark, path).read().collect(), key=lambda row: row.fold)
         if tuple(rows[0].classes) != GEARS:
             raise ValueError(f"The models at {path} know other classes: {rows[0].classes}")
-        return cls(spark, tuple(rows[0].features), tuple(rows[0].preference), tuple(map(_model_from_row, rows)))
+        models = tuple(map(_model_from_row, rows))
+        return cls(spark, tuple(rows[0].features), tuple(rows[0].preference), models, rows[0].carry)
 
     def save(self, path: str) -> None:
         """Store the models with their feature list and label dictionary, in place of any earlier ones."""
@@ -51,24 +54,20 @@ class Ensemble:
 
     def as_table(self) -> DataFrame:
         """One row per model."""
-        shared = list(self.features), list(GEARS), list(self.preference)
-        rows = [
-            (m.fold, *shared, m.prior, m.trees.depth)
-            + tuple(array.ravel() for array in (m.trees.feature, m.trees.threshold, m.trees.leaves, m.losses))
-            for m in self.models
-        ]
+        shared = list(self.features), self.carry, list(GEARS), list(self.preference)
+        rows = [(m.fold, *shared, m.prior, m.losses.ravel(), *m.trees.as_record().values()) for m in self.models]
         return small_table(self.spark, rows, _MODEL_SCHEMA)
 
     def predict(self, vessels: DataFrame) -> DataFrame:
         """Replace the feature columns by the models' mean probabilities and the most probable gear, `pred`."""
-        return self._score_by_all(vessels).drop("_scored")
+        return self._score_by_all(vessels).drop("_scored", *self.features)
 
     def predict_by_fold(self, vessels: DataFrame) -> DataFrame:
         """One row per vessel and `fold` with that model's probabilities; `pred` is the decision of all together."""
         folds = F.posexplode(F.lit([model.fold for model in self.models])).alias("_model", "fold")
         own = {name: F.expr(f"_scored[_model * {len(GEARS)} + {gear}]") for gear, name in enumerate(PROBABILITIES)}
         decided = self._score_by_all(vessels)
-        return decided.select("*", folds).withColumns(own).drop("_scored", "_model")
+        return decided.select("*", folds).withColumns(own).drop("_scored", "_model", *self.features)
 
     def predict_held_out(self, examples: DataFrame) -> DataFrame:
         """Score each of the training examples with the one model that did not train on it."""
@@ -86,6 +85,37 @@ class Ensemble:
         scored = examples.select("ship", "type", "fold", score("features", "fold").alias("_scored"))
         return self._decide(scored, [f"_scored[{gear}]" for gear in range(len(GEARS))]).drop("_scored")
 
+    def explain(self, vessels: DataFrame) -> DataFrame:
+        """Per `ship` and feature (`name`, `value`), its `contribution` to the raw `score` of the predicted gear.
+
+        A ship's contributions add up to its score less `base`, the score expected without knowing any feature. They
+        are ranked by size, and then by name.
+        """
+        models = self.models
+
+        @F.arrow_udf("array<double>")
+        def attribute(features: pa.Array, gears: pa.Array) -> pa.Array:
+            values, rows, gear = as_matrix(features), np.arange(len(gears)), gears.to_numpy()
+            total = np.zeros((len(values), 2 + values.shape[1]))
+            for model in models:
+                base, contributions = model.explain(values)
+                total += np.column_stack([model.scores(values)[rows, gear], base[gear], contributions[rows, :, gear]])
+            return as_arrays(total / len(models))
+
+        gear = F.array_position(F.lit(list(GEARS)), F.col("pred")) - 1
+        parts = ", ".join(
+            f"struct(-abs(_parts[{at}]) AS order, '{name}' AS name, double({name}) AS value, _parts[{at}] AS amount)"
+            for at, name in enumerate(self.features, start=2)
+        )
+        ranked = (
+            self._score_by_all(vessels)
+            .withColumn("_parts", attribute(feature_vector(self.features), gear))
+            .selectExpr("ship", "pred", "_parts[0] AS score", "_parts[1] AS base", f"sort_array(array({parts})) AS all")
+            .select("*", F.posexplode("all").alias("at", "part"))
+        )
+        shown = ["part.name", "part.value", "pred", "score", "base", "part.amount AS contribution", "at + 1 AS rank"]
+        return ranked.selectExpr("ship", *shown)
+
     def loss_curves(self) -> DataFrame:
         """Each fold's training and validation loss after every round, and the round whose model was kept."""
         rows = [
@@ -123,7 +153,7 @@ class Ensemble:
             values = as_matrix(features)
             return as_arrays(np.hstack([model.probabilities(values) for model in models]))
 
-        scored = vessels.withColumn("_scored", score(feature_vector(self.features))).drop(*self.features)
+        scored = vessels.withColumn("_scored", score(feature_vector(self.features)))
         places = np.arange(len(models) * len(GEARS)).reshape(len(models), len(GEARS))
         means = [f"({' + '.join(f'_scored[{place}]' for place in gear)}) / {len(models)}" for gear in places.T]
         return self._decide(scored, means)
@@ -133,11 +163,6 @@ class Ensemble:
         return scored.withColumns(columns).withColumn("pred", most_probable(self.preference))
 
 
-def _model_from_row(row: Row) -> FoldModel:
-    leaves = 2**row.depth
-    trees = Trees(
-        np.array(row.split_feature, np.int16).reshape(-1, leaves - 1),
-        np.array(row.threshold, np.float32).reshape(-1, leaves - 1),
-        np.array(row.leaves, np.float32).reshape(-1, leaves, len(row.prior)),
-    )
-    return FoldModel(row.fold, np.array(row.prior), trees, np.array(row.losses).reshape(-1, 2))
+def _model_from_row(row: Mapping) -> FoldModel:
+    losses = np.array(row["losses"]).reshape(-1, 2)
+    return FoldModel(row["fold"], np.array(row["prior"]), Trees.from_record(row), losses)

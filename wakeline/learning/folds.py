@@ -4,20 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.ordering import Order, with_position
+from wakeline.operators.skew import join_lookup
 
 # A class is shuffled by sorting it on a hash; the hash's leading bits cut it into even blocks.
 _SHUFFLED = Order(("type",), "draw", "shiftright(draw.hash, 50)")
 
 
-def with_folds(vessels: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Add the `fold` that holds each vessel out. Within a class, fold sizes differ by at most one.
-
-    The deal depends only on the ships, their `type` and the seed.
-    """
+def shuffle_classes(vessels: DataFrame, seed: int = 42) -> DataFrame:
+    """Add each vessel's `place`, from 1, in an order of its `type` that depends only on the ships and the seed."""
     drawn = vessels.withColumn("draw", F.expr(f"struct(xxhash64(ship, {seed}L) AS hash, ship)"))
+    return with_position(drawn, _SHUFFLED, "place").drop("draw")
+
+
+def with_folds(vessels: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Add each vessel's shuffled `place` and the `fold` that holds it out. A class's folds differ by at most one."""
     # Classes start at different folds, so that their odd vessels do not all end up in the first ones.
-    fold = f"int((place + crc32(type)) % {folds}) AS fold"
-    return with_position(drawn, _SHUFFLED, "place").selectExpr(*vessels.columns, fold)
+    return shuffle_classes(vessels, seed).withColumn("fold", F.expr(f"int((place + crc32(type)) % {folds})"))
+
+
+def with_held_out(vessels: DataFrame, one_in: int = 5, seed: int = 42) -> DataFrame:
+    """Add `held_out`, which is true for one in `one_in` of each gear's vessels, rounded down and drawn by lot."""
+    quotas = vessels.groupBy("type").agg(F.expr(f"count(*) div {one_in} AS quota"))
+    drawn = join_lookup(shuffle_classes(vessels, seed), quotas, ["type"], "inner", "ship")
+    return drawn.select(*vessels.columns, F.expr("place <= quota AS held_out"))
 
 
 def fold_roles(vessels: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:

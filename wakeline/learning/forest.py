@@ -1,9 +1,9 @@
 """The fold loop for any probabilistic MLlib classifier; by default a random forest, as a second opinion."""
 
-import math
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -13,49 +13,53 @@ from wakeline.functions.gear import GEARS, PROBABILITIES
 from wakeline.learning.cross_validation import TrainingSet
 from wakeline.learning.ensemble import feature_vector
 from wakeline.learning.metrics import most_probable
+from wakeline.operators.skew import fixed_layout
 from wakeline.runtime import materialize, run_together
 
 # MLlib's trees reject missing values. Below every real value, they can still be split off.
 _MISSING = -1e30
-_VESSELS_PER_TASK = 25_000
 
 
-def random_forest(seed: int = 2020) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=30, maxDepth=8, minInstancesPerNode=2, seed=seed)
+def random_forest(trees: int = 30, depth: int = 8, min_leaf: int = 2, seed: int = 2020) -> RandomForestClassifier:
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed)
 
 
 def cross_predict(training: TrainingSet, unlabelled: DataFrame, learner: Estimator) -> DataFrame:
     """Fit `learner` once per fold and return `split, ship, type, fold`, the probabilities and `pred`.
 
-    A training vessel is scored by the model that held it out, an unlabelled one by the mean of all models.
+    A training vessel is scored by the model that held it out. An unlabelled one is scored by the mean of all models,
+    in the partition where it lies and without a shuffle.
     """
-    vessels = training.examples.unionByName(
-        unlabelled.select("ship", feature_vector(training.features).alias("features")), allowMissingColumns=True
-    )
-    filled = F.transform("features", lambda value: F.coalesce(value.cast("double"), F.lit(_MISSING)))
-    # MLlib draws its bootstrap samples partition by partition, so a fixed layout makes the models repeatable.
-    vessels = materialize(
-        vessels.repartition(max(1, math.ceil(training.vessels / _VESSELS_PER_TASK)), "ship")
-        .sortWithinPartitions("ship", "fold")
-        .withColumn("features", array_to_vector(filled))
-        .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(GEARS)}})
-    )
-    fits = [
-        partial(_score_fold, vessels, learner, fold, trainable=training.vessels > training.class_counts[fold].sum())
-        for fold in range(training.folds)
-    ]
-    scored = reduce(DataFrame.union, run_together(vessels.sparkSession, *fits))
+    examples = _with_vectors(fixed_layout(training.examples, "ship"))
+    examples = materialize(examples.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(GEARS)}}))
+
+    def fit(fold: int) -> tuple[Model | None, DataFrame]:
+        trainable = training.vessels > training.class_counts[fold].sum()
+        model = learner.copy().fit(examples.where(f"fold != {fold}")) if trainable else None
+        return model, materialize(_mean_probabilities(examples.where(f"fold = {fold}"), [model]))
+
+    models, held_out = zip(*run_together(examples.sparkSession, *(partial(fit, k) for k in range(training.folds))))
+    others = _with_vectors(unlabelled.select("ship", feature_vector(training.features).alias("features")))
     return (
-        scored.groupBy(F.expr("if(fold IS NULL, 'test', 'train') AS split"), "ship", "type", "fold")
-        .agg(*(F.expr(f"avg(probability[{gear}]) AS {name}") for gear, name in enumerate(PROBABILITIES)))
+        reduce(DataFrame.union, held_out)
+        .selectExpr("'train' AS split", "ship", "type", "fold", *PROBABILITIES)
+        .unionByName(_mean_probabilities(others, models).withColumn("split", F.lit("test")), allowMissingColumns=True)
         .withColumn("pred", most_probable(training.preference))
     )
 
 
-def _score_fold(vessels: DataFrame, learner: Estimator, fold: int, trainable: bool) -> DataFrame:
-    scored = vessels.where(f"fold IS NULL OR fold = {fold}")
-    if not trainable:
-        return scored.select("ship", "type", "fold", F.lit([1 / len(GEARS)] * len(GEARS)).alias("probability"))
-    model = learner.copy().fit(vessels.where(f"fold != {fold}"))
-    probability = vector_to_array(F.col("probability")).alias("probability")
-    return materialize(model.transform(scored).select("ship", "type", "fold", probability))
+def _with_vectors(vessels: DataFrame) -> DataFrame:
+    filled = F.transform("features", lambda value: F.coalesce(value.cast("double"), F.lit(_MISSING)))
+    return vessels.withColumn("features", array_to_vector(filled))
+
+
+def _mean_probabilities(vessels: DataFrame, models: Sequence[Model | None]) -> DataFrame:
+    """Replace `features` by the probabilities. A fold without a model takes all gears to be equally likely."""
+    for number, model in enumerate(models):
+        own = vector_to_array(F.col("probability")) if model else F.lit([1 / len(GEARS)] * len(GEARS))
+        vessels = (model.transform(vessels) if model else vessels).withColumn(f"_model_{number}", own)
+        vessels = vessels.drop("rawPrediction", "probability", "prediction")
+    scores = [f"_model_{number}" for number in range(len(models))]
+    sums = (" + ".join(f"{score}[{gear}]" for score in scores) for gear in range(len(GEARS)))
+    means = {name: F.expr(total) / len(models) for name, total in zip(PROBABILITIES, sums)}
+    return vessels.withColumns(means).drop("features", *scores)

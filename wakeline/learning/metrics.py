@@ -17,31 +17,32 @@ def most_probable(preference: Sequence[str]) -> Column:
     return F.expr(f"CASE greatest({', '.join(PROBABILITIES)}) {cases} END")
 
 
-def class_scores(predictions: DataFrame, group: str, times: str = "1") -> DataFrame:
+def class_scores(predictions: DataFrame, *group: str, times: str = "1") -> DataFrame:
     """Confusion counts and F1 per `group` and class, from `type` and `pred`. A row counts `times` times.
 
     `macro_f1` is the plain mean over the classes that occur as truth or prediction in the group. MLlib's own
     F1 would weight the classes by size.
     """
-    confusion = predictions.groupBy(group, "type", "pred").agg(F.expr(f"sum({times}) AS count"))
+    confusion = predictions.groupBy(*group, "type", "pred").agg(F.expr(f"sum({times}) AS count"))
     outcomes = confusion.selectExpr(
-        group, "type = pred AS hit", "count", "stack(2, type, true, pred, false) AS (type, is_truth)"
+        *group, "type = pred AS hit", "count", "stack(2, type, true, pred, false) AS (type, is_truth)"
     )
     return (
-        outcomes.groupBy(group, "type")
+        outcomes.groupBy(*group, "type")
         .agg(
             F.expr("sum(if(hit AND is_truth, count, 0)) AS tp"),
             F.expr("sum(if(NOT hit AND NOT is_truth, count, 0)) AS fp"),
             F.expr("sum(if(NOT hit AND is_truth, count, 0)) AS fn"),
         )
         .withColumn("f1", F.expr("2 * tp / (2 * tp + fp + fn)"))
-        .withColumn("macro_f1", F.avg("f1").over(Window.partitionBy(group)))
+        .withColumn("macro_f1", F.avg("f1").over(Window.partitionBy(*group)))
     )
 
 
-def fold_scores(held_out: DataFrame) -> DataFrame:
+def fold_scores(held_out: DataFrame, *group: str) -> DataFrame:
     """`class_scores` of held-out predictions per fold, and of all of them together as fold `POOLED`."""
-    return class_scores(held_out.selectExpr("type", "pred", f"explode(array(fold, {POOLED})) AS fold"), "fold")
+    twice = held_out.selectExpr(*group, "type", "pred", f"explode(array(fold, {POOLED})) AS fold")
+    return class_scores(twice, *group, "fold")
 
 
 def macro_f1(predictions: DataFrame) -> float | None:

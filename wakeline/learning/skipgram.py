@@ -3,99 +3,134 @@
 The objective depends on a corpus only through how often each word stands near each other word (Levy and Goldberg,
 NIPS 2014). So Spark counts the pairs once, and the cost of training no longer grows with the corpus. Given the
 context vectors, each word's vector is a small logistic regression of its own, and the other way round; the passes
-alternate between the two. Unlike MLlib's Word2Vec, whose concurrent tasks update shared weights, this gives the
-same vectors on every run.
+alternate between the two, each joining the latest vectors to the pairs. Unlike MLlib's Word2Vec, whose concurrent
+tasks update shared weights, this gives the same vectors on every run.
 """
 
+import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.learning.matrices import as_arrays, as_matrix
-from wakeline.runtime import materialize, ship_with_tasks, task_count
+from wakeline.operators.skew import spread
+from wakeline.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
-WINDOW = 5
-NEGATIVES = 5
-PASSES = 11
-WORDS_PER_TASK = (500, 100_000)
+# A task solves for as many words at once as have this many contexts and noise words between them.
+_POINTS_AT_ONCE = 1 << 14
 
-# The noise distribution is represented in each pass by this many draws.
-_NOISE_DRAWS = 256
-_NEWTON_STEPS = 3
-# Strong enough that spare dimensions do not fill up with the chance differences between rare words.
-_RIDGE = 0.05
-_SCHEMA = "word string, vector array<double>"
 
+@dataclass(frozen=True)
+class SkipGram:
+    """Settings of the word vectors.
 
-def learn_vectors(sentences: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """`word` and `vector` for every word in the arrays `words`.
+    Words up to `window` apart are pairs, and each pair is set against `negatives` noise words. `noise_words` weighted
+    words stand for the noise distribution. The `ridge` is strong enough that spare dimensions do not fill up with the
+    chance differences between rare words. Training ends when a pass changes the loss by less than the share
+    `tolerance`, and within a pass a word's `newton_steps` end when they gain less than that.
+    """
 
-    One side's vectors travel with the tasks, so the vocabulary must be bounded, as that of sea cells is.
+    dimensions: int = 16
+    window: int = 5
+    negatives: int = 5
+    noise_words: int = 256
+    ridge: float = 0.05
+    tolerance: float = 0.002
+    max_passes: int = 30
+    newton_steps: int = 20
+    seed: int = 42
+
+
+def learn_vectors(sentences: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
+    """`word` and `vector` for every word of the sentences, which are as `count_pairs` takes them."""
+    pairs = materialize(count_pairs(sentences, settings.window))
+    vocabulary = pairs.groupBy("word").agg((F.sum("weight") + 1).alias("total"))
+    start = ", ".join(f"float(xxhash64(word, {settings.seed}, {i}) / pow(2, 63))" for i in range(settings.dimensions))
+    vectors = materialize(vocabulary.selectExpr("word", "total", f"array({start}) AS vector", "0D AS loss"))
+    shares, earlier = _noise_shares(vectors, settings), 0.0
+    noise_weights = settings.negatives * np.array(list(shares.values()))
+    noise_rows = F.sort_array(F.collect_list(F.when(F.col("word").isin(*shares), F.struct("word", "vector"))))
+    for number in range(settings.max_passes if shares else 0):
+        # Decimal sums are exact, so every run ends after the same pass.
+        loss, noise = vectors.agg(F.expr("double(avg(cast(loss AS decimal(18, 6))))"), noise_rows["vector"]).first()
+        log.debug("The loss after %d passes is %f", number, loss)
+        if abs(loss - earlier) < settings.tolerance * loss:
+            break
+        # Nearness is symmetric, so the same pass fits words to contexts and contexts to words.
+        near = spread(pairs.join(vectors.selectExpr("word AS context", "vector"), "context"), "word").groupBy("word")
+        near = near.agg(F.expr("sort_array(collect_list(struct(context, weight, vector))) AS near"))
+        fit = partial(_fit_words, np.array(noise), noise_weights, settings)
+        vectors, earlier = materialize(near.mapInArrow(fit, "word string, vector array<float>, loss double")), loss
+    return vectors.selectExpr("word", "cast(vector AS array<double>) AS vector")
+
+
+def count_pairs(sentences: DataFrame, window: int) -> DataFrame:
+    """Every `word` with itself and each `context` near it. A pair adds more to its `weight` the closer it stands.
+
+    A long sentence may come in pieces: the first `repeated` of a row's `words` are those that end the piece before.
     """
-    neighbours = materialize(_neighbours(sentences))
-    vocabulary = neighbours.select("word", "total").toArrow().sort_by("word")
-    words, totals = vocabulary["word"].combine_chunks(), vocabulary["total"].to_numpy() + 1
-    if not len(words):
-        return sentences.sparkSession.createDataFrame([], _SCHEMA)
-    tasks = task_count(sentences.sparkSession, len(words), *WORDS_PER_TASK)
-    neighbours = materialize(neighbours.repartition(tasks, "word"))
-
-    random = np.random.default_rng(seed)
-
-    def fit_against(others: np.ndarray) -> DataFrame:
-        draws = (np.arange(_NOISE_DRAWS) + random.random()) / _NOISE_DRAWS
-        noise = np.searchsorted(totals.cumsum(), draws * totals.sum())
-        return neighbours.mapInArrow(partial(_fit_words, words, others.astype(np.float32), noise), _SCHEMA)
-
-    # Nearness is symmetric, so the same pass fits words to contexts and contexts to words.
-    fitted = fit_against(random.normal(size=(len(words), dimensions)))
-    for _ in range(PASSES - 1):
-        fitted = fit_against(as_matrix(fitted.toArrow().sort_by("word")["vector"].combine_chunks()))
-    return fitted
-
-
-def _neighbours(sentences: DataFrame) -> DataFrame:
-    """Each word with the words near it and their weights; a pair counts more the closer it stands."""
+    later = "greatest(repeated, apart)"
+    ends = (f"slice(words, 1 + {later} - {back}, size(words) - {later})" for back in ("apart", 0))
     return (
-        sentences.selectExpr("words", f"explode(sequence(0, least({WINDOW}, size(words) - 1))) AS apart")
-        .selectExpr(
-            f"if(apart = 0, 0, {WINDOW + 1} - apart) AS weight",
-            "inline(arrays_zip(slice(words, 1, size(words) - apart), slice(words, 1 + apart, size(words)))) AS (a, b)",
-        )
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("weight"))
+        sentences.selectExpr("words", "repeated", f"explode(sequence(0, least({window}, size(words) - 1))) AS apart")
+        .selectExpr(f"if(apart = 0, 0, {window + 1} - apart) AS weight", f"inline(arrays_zip({', '.join(ends)}))")
+        .toDF("weight", "a", "b")
         .selectExpr("stack(2, a, b, b, a) AS (word, context)", "weight")
-        .groupBy("word")
-        .agg(F.sum("weight").alias("total"), F.expr("sort_array(collect_list(struct(context, weight))) AS near"))
+        .groupBy("word", "context")
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
+def _noise_shares(vocabulary: DataFrame, settings: SkipGram) -> dict[str, float]:
+    """A priority sample (Duffield, Lund and Thorup, JACM 2007) of the words, in order, with their shares."""
+    priority = F.expr(f"total / (pmod(xxhash64(word, {settings.seed}), {1 << 40}) + 1) * {1 << 40} AS priority")
+    ranked = vocabulary.select("word", "total", priority).orderBy(F.desc("priority"), "word")
+    drawn = ranked.take(settings.noise_words + 1)
+    least = drawn.pop().priority if len(drawn) > settings.noise_words else 0
+    weights = {row.word: max(row.total, least) for row in sorted(drawn)}
+    return {word: weight / sum(weights.values()) for word, weight in weights.items()}
+
+
 def _fit_words(
-    words: pa.Array, others: np.ndarray, noise: np.ndarray, batches: Iterator[pa.RecordBatch]
+    noise: np.ndarray, noise_weights: np.ndarray, settings: SkipGram, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Words are solved together with those that have about as many contexts, padded with weightless ones."""
     for batch in batches:
-        near = batch["near"].flatten()
-        ends = batch["near"].value_lengths().to_numpy().cumsum()[:-1]
-        contexts = np.split(pc.index_in(near.field("context"), words).to_numpy(), ends)
-        weights = np.split(near.field("weight").to_numpy(), ends)
-        vectors = [_fit_word(others[seen], weight, others[noise]) for seen, weight in zip(contexts, weights)]
-        yield pa.record_batch({"word": batch["word"], "vector": as_arrays(np.array(vectors))})
-
-
-def _fit_word(seen: np.ndarray, weights: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """The vector that best tells a word's real contexts from noise, by Newton's method."""
-    points = np.vstack([seen, -noise]).astype(np.float64)
-    weights = np.concatenate([weights / max(1, weights.sum()), np.full(len(noise), NEGATIVES / len(noise))])
-    vector, ridge = np.zeros(points.shape[1]), _RIDGE * np.eye(points.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        error = (1 - np.tanh(points @ vector / 2)) / 2
-        curvature = (points.T * (weights * error * (1 - error))) @ points + ridge
-        vector = vector + np.linalg.solve(curvature, (weights * error) @ points - _RIDGE * vector)
-    return vector
+        near, counts = batch["near"].flatten(), batch["near"].value_lengths().to_numpy()
+        contexts, weights = as_matrix(near.field("vector"), np.float64), near.field("weight").to_numpy()
+        starts, widths = counts.cumsum() - counts, 2 ** np.ceil(np.log2(counts)).astype(int)
+        for width in np.unique(widths):
+            alike, step = np.flatnonzero(widths == width), max(1, _POINTS_AT_ONCE // (width + len(noise)))
+            for words in np.split(alike, range(step, len(alike), step)):
+                is_real = np.arange(width) < counts[words, None]
+                places = starts[words, None] + np.arange(width) * is_real
+                own = weights[places] * is_real
+                own = own / np.maximum(own.sum(axis=1, keepdims=True), 1)
+                points = np.hstack([contexts[places], np.tile(-noise, (len(words), 1, 1))])
+                vectors, losses = _solve(points, np.hstack([own, np.tile(noise_weights, (len(words), 1))]), settings)
+                yield pa.record_batch({"word": batch["word"].take(words), "vector": as_arrays(vectors), "loss": losses})
+
+
+def _solve(points: np.ndarray, weights: np.ndarray, settings: SkipGram) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the vector that best agrees with its weighted points, by Newton's method, and its loss."""
+    vectors, across = np.zeros((len(points), points.shape[2], 1)), points.transpose(0, 2, 1)
+    weights, gaining = weights[:, :, None], np.ones((len(points), 1, 1), bool)
+    for _ in range(settings.newton_steps):
+        error = (1 - np.tanh(points @ vectors / 2)) / 2
+        slope = across @ (weights * error) - settings.ridge * vectors
+        curvature = across @ (points * (weights * error * (1 - error))) + settings.ridge * np.eye(points.shape[2])
+        step = np.linalg.solve(curvature, slope)
+        vectors += step * gaining
+        gaining &= (step * slope).sum(axis=1, keepdims=True) / 2 > settings.tolerance
+        if not gaining.any():
+            break
+    misfit = (weights * np.logaddexp(0, -points @ vectors)).sum(axis=(1, 2))
+    return vectors[:, :, 0].astype(np.float32), misfit + settings.ridge * np.square(vectors).sum(axis=(1, 2))

@@ -1,5 +1,6 @@
 """Fitted boosted trees, and the arithmetic that tasks do with them on a batch of vessels."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,9 @@ from wakeline.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 NO_SPLIT = -1
+TREES_SCHEMA = (
+    "shape array<bigint>, feature array<short>, threshold array<float>, leaves array<float>, vessels array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -16,48 +20,64 @@ class Trees:
     """Complete binary trees of one depth, stored level by level: node i has the children 2i + 1 and 2i + 2.
 
     A vessel goes right if its value of `feature` exceeds `threshold`, so missing values go left. A node that does
-    not split has the feature `NO_SPLIT` and an infinite threshold. A leaf holds one score per class.
+    not split has the feature `NO_SPLIT` and an infinite threshold. A leaf holds one score per class, and `vessels`
+    counts those that it was fitted to.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     leaves: np.ndarray
+    vessels: np.ndarray
 
     @classmethod
     def unsplit(cls, count: int, depth: int, classes: int) -> "Trees":
-        nodes = (count, 2**depth - 1)
-        leaves = np.zeros((count, 2**depth, classes), np.float32)
-        return cls(np.full(nodes, NO_SPLIT, np.int16), np.full(nodes, np.inf, np.float32), leaves)
+        nodes, leaves = (count, 2**depth - 1), (count, 2**depth)
+        splits = np.full(nodes, NO_SPLIT, np.int16), np.full(nodes, np.inf, np.float32)
+        return cls(*splits, np.zeros((*leaves, classes), np.float32), np.zeros(leaves, np.int32))
+
+    @classmethod
+    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
+        return cls(*map(np.concatenate, zip(*(vars(part).values() for part in parts))))
+
+    @classmethod
+    def from_record(cls, record: Mapping) -> "Trees":
+        trees = cls.unsplit(*map(int, record["shape"]))
+        for name, array in vars(trees).items():
+            array.flat = record[name]
+        return trees
+
+    def as_record(self) -> dict:
+        """The trees as one row of `TREES_SCHEMA`."""
+        shape = [len(self), self.depth, self.leaves.shape[2]]
+        return {"shape": shape, **{name: array.ravel() for name, array in vars(self).items()}}
 
     def __len__(self) -> int:
         return len(self.feature)
 
     def __getitem__(self, which: slice) -> "Trees":
-        return Trees(self.feature[which], self.threshold[which], self.leaves[which])
-
-    def __add__(self, later: "Trees") -> "Trees":
-        return Trees(
-            np.concatenate([self.feature, later.feature]),
-            np.concatenate([self.threshold, later.threshold]),
-            np.concatenate([self.leaves, later.leaves]),
-        )
+        return Trees(*(array[which] for array in vars(self).values()))
 
     @property
     def depth(self) -> int:
         return self.feature.shape[1].bit_length()
 
-    def descend(self, tree: int, values: np.ndarray, levels: int) -> np.ndarray:
-        """For each row of `values`, the node it reaches after `levels` splits, counted within that level."""
-        flat, starts = values.ravel(), np.arange(0, values.size, values.shape[1])
+    def path(self, tree: int, values: np.ndarray) -> list[np.ndarray]:
+        """For each level from the root to the leaves, the node that every row of `values` reaches."""
+        flat, starts = values.ravel(), np.arange(len(values)) * values.shape[1]
         feature, threshold = self.feature[tree].astype(np.intp), self.threshold[tree]
-        node = np.zeros(len(values), np.intp)
-        for _ in range(levels):
-            node = 2 * node + 1 + (flat.take(starts + feature.take(node)) > threshold.take(node))
-        return node - (2**levels - 1)
+        nodes = [np.zeros(len(values), np.intp)]
+        for _ in range(self.depth):
+            node = nodes[-1]
+            nodes.append(2 * node + 1 + (flat.take(starts + feature.take(node)) > threshold.take(node)))
+        return nodes
+
+    def descend(self, tree: int, values: np.ndarray) -> np.ndarray:
+        """The leaf that each row of `values` reaches."""
+        return self.path(tree, values)[-1] - self.feature.shape[1]
 
     def score(self, tree: int, values: np.ndarray) -> np.ndarray:
         """What one tree adds to each row's class scores."""
-        return self.leaves[tree].take(self.descend(tree, values, self.depth), axis=0)
+        return self.leaves[tree].take(self.descend(tree, values), axis=0)
 
     def add_to(self, scores: np.ndarray, values: np.ndarray) -> np.ndarray:
         """`scores` after all the trees."""
@@ -65,6 +85,15 @@ class Trees:
             scores = scores + self.score(tree, values)
         return scores
 
+    def node_means(self, tree: int) -> np.ndarray:
+        """For every node and leaf, the mean class scores of the fitted vessels that pass through it."""
+        counts = [self.vessels[tree].astype(np.float64)]
+        sums = [self.leaves[tree] * counts[0][:, None]]
+        for levels in (counts, sums):
+            for _ in range(self.depth):
+                levels.insert(0, levels[0][::2] + levels[0][1::2])
+        return np.concatenate(sums) / np.maximum(np.concatenate(counts), 1)[:, None]
+
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:
     """Each row's class scores as logarithms of probabilities."""
@@ -82,5 +111,22 @@ class FoldModel:
     trees: Trees
     losses: np.ndarray
 
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        return self.trees.add_to(np.tile(self.prior, (len(values), 1)), values)
+
     def probabilities(self, values: np.ndarray) -> np.ndarray:
-        return np.exp(log_softmax(self.trees.add_to(np.tile(self.prior, (len(values), 1)), values)))
+        return np.exp(log_softmax(self.scores(values)))
+
+    def explain(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores expected without any feature, and by row, feature and class what is added to them.
+
+        Each split on a row's path credits its feature with the change in the expected score.
+        """
+        base, rows = self.prior, np.arange(len(values))
+        contributions = np.zeros((*values.shape, len(self.prior)))
+        for tree in range(len(self.trees)):
+            means, path = self.trees.node_means(tree), self.trees.path(tree, values)
+            base = base + means[0]
+            for node, child in zip(path, path[1:]):
+                contributions[rows, self.trees.feature[tree][node]] += means[child] - means[node]
+        return base, contributions

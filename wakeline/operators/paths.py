@@ -31,13 +31,17 @@ def path_pieces(fixes: DataFrame, points: int = PIECE_POINTS) -> DataFrame:
     )
 
 
-def cell_sentences(fixes: DataFrame, tokens: int = PIECE_POINTS) -> DataFrame:
-    """The cells of each vessel's valid positions in file order, as arrays of at most `tokens` words."""
+def cell_sentences(fixes: DataFrame, tokens: int = PIECE_POINTS, overlap: int = 0) -> DataFrame:
+    """The cells of each vessel's valid positions in file order, as pieces of at most `tokens` `words` of their own.
+
+    Before these stand up to `overlap` words that end the piece before, and `repeated` counts them.
+    """
+    words = F.expr("sort_array(collect_list(struct(seq, word))).word AS words")
     return (
-        _with_piece(fixes.where(valid_position()), SPLIT_FILE_ORDER, tokens)
+        _with_piece(fixes.where(valid_position()), SPLIT_FILE_ORDER, tokens, overlap)
         .withColumn("word", cell_token())
         .groupBy("split", "ship", "piece")
-        .agg(F.expr("sort_array(collect_list(struct(seq, word))).word AS words"))
+        .agg(words, F.expr(f"int(count_if(place <= piece * {tokens})) AS repeated"))
     )
 
 
@@ -48,10 +52,11 @@ def simplify(pieces: DataFrame, tolerance: float = 500.0) -> DataFrame:
     )
 
 
-def _with_piece(fixes: DataFrame, order: Order, size: int) -> DataFrame:
+def _with_piece(fixes: DataFrame, order: Order, size: int, overlap: int = 0) -> DataFrame:
     numbered = with_position(fixes.select(*order.keys, "seq", "lat", "lon"), order, "place")
+    pieces = F.expr(f"explode(sequence((place - 1) div {size}, (place - 1 + {overlap}) div {size}))")
     # Shuffling plain rows is cheaper than shuffling the partial lists of an aggregation.
-    return numbered.withColumn("piece", F.expr(f"(place - 1) div {size}")).repartition(*order.keys, "piece")
+    return numbered.withColumn("piece", pieces).repartition(*order.keys, "piece")
 
 
 def _kept_points(tolerance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,4 +54,5 @@ def label_source_f1(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("ship", "source", "pred")
         .count()
     )
-    return class_scores(stated.join(labels.training_labels(train_fixes(spark, data_dir)), "ship"), "source", "count")
+    compared = stated.join(labels.training_labels(train_fixes(spark, data_dir)), "ship")
+    return class_scores(compared, "source", times="count")

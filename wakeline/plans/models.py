@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.gear import PROBABILITIES
-from wakeline.jobs import classification, selection
-from wakeline.jobs.classification import MAIN_RECIPE, PROJECTED_RECIPE, Classification, cross_validate
+from wakeline.jobs import blending, classification, promotion, selection
+from wakeline.jobs.classification import CARRY_RECIPE, MAIN_RECIPE, PROJECTED_RECIPE, Classification, cross_validate
 from wakeline.jobs.tracks import ingest_lines
 from wakeline.jobs.unsupervised import embed_tracks
+from wakeline.learning.ensemble import Ensemble
 from wakeline.learning.metrics import fold_scores, macro_f1
-from wakeline.runtime import scratch_folder
+from wakeline.learning.mismatches import gear_mismatches
+from wakeline.operators.features import build_features
+from wakeline.runtime import materialize, scratch_folder
 from wakeline.sources.inputs import read_input, train_fixes, unlabelled_fixes
 from wakeline.sources.track_files import split_lines
 
@@ -33,6 +36,15 @@ def classify_vessels_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.both_splits().select("split", "ship", "type", "pred", *PROBABILITIES)
 
 
+def classify_vessels_carry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out and test predictions from steps taken down each whole table, beside three of those features."""
+    train, test, output = _job_arguments(spark, data_dir)
+    vessels = materialize(CARRY_RECIPE.matrix(train, test))
+    run = classification.classify_matrix(vessels, output, CARRY_RECIPE, result_file=f"{output}/result.csv")
+    shown = vessels.select("split", "ship", "diff_dis_mean", "diff_v_time_seconds_mean", "diff_lat_pos_mean")
+    return run.both_splits().select("split", "ship", "type", "pred", *PROBABILITIES).join(shown, ["split", "ship"])
+
+
 def classify_with_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out and test predictions from the 36 statistical features together with learned track vectors."""
     run = classification.classify_with_embeddings(*_job_arguments(spark, data_dir))
@@ -44,6 +56,28 @@ def classify_second_learner(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.classify_with_learner(*_job_arguments(spark, data_dir))
 
 
+def blend_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out and test predictions of the boosted trees, of random forests on the same folds, and of their blend."""
+    return blending.blend_learners(*_job_arguments(spark, data_dir))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether models that know the latest position and gear reports beat the current ones on unseen vessels."""
+    reports = (read_input(spark, data_dir, name) for name in ("fix_feed", "label_reports"))
+    return promotion.retrain_and_promote(train_fixes(spark, data_dir), *reports, scratch_folder(spark, "promotion"))
+
+
+def flag_gear_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vessels that move like another gear than their stated one, ranked, beside what other sources report."""
+    return gear_mismatches(oof_predictions(spark, data_dir), read_input(spark, data_dir, "label_reports"))
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unlabelled vessel, how much each feature spoke for or against its predicted gear."""
+    ensemble, _ = cross_validate(train_fixes(spark, data_dir))
+    return ensemble.explain(build_features(unlabelled_fixes(spark, data_dir), ensemble.features))
+
+
 def nearest_centroid_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's gear by the nearest class-average speed profile: the score that tree models must beat."""
     return classification.classify_by_speed(*_job_arguments(spark, data_dir))
@@ -69,10 +103,10 @@ def cross_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's training and validation loss per boosting round, until its patience ran out."""
-    ensemble, _ = cross_validate(train_fixes(spark, data_dir))
+    models = classification.train_models(train_fixes(spark, data_dir), scratch_folder(spark, "training"))
     settings = MAIN_RECIPE.boosting
     limits = {"max_rounds": F.lit(settings.max_rounds), "patience": F.lit(settings.patience)}
-    return ensemble.loss_curves().withColumns(limits)
+    return Ensemble.load(spark, models).loss_curves().withColumns(limits)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """The result file: `ship,label` records in UTF-8 with LF line ends and no header."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.sources.files import Folder
 from wakeline.sources.table import Table
 
 _CSV = {
@@ -15,11 +18,22 @@ _CSV = {
 }
 
 
-def write_result(predictions: DataFrame, path: str, single_file: bool = False) -> str:
-    """Store `ship` and `pred` in place of any earlier result, and return the folder that holds the CSV files."""
+def write_result(predictions: DataFrame, path: str, result_file: str | None = None) -> None:
+    """Store `ship` and `pred` as a table of CSV files, in place of any earlier result.
+
+    With a `result_file`, the records are also written as one file at exactly that path. It is finished under another
+    name and then takes the place of an earlier one, so a reader finds every ship once.
+    """
     records = predictions.selectExpr("ship", "nullif(pred, '') AS pred")
-    table = Table(predictions.sparkSession, path, file_format="csv", options=_CSV)
-    return table.replace(records.repartition(1) if single_file else records).folders()[0]
+    table = Table(predictions.sparkSession, path, file_format="csv", options=_CSV).replace(records)
+    if result_file:
+        draft_path = f"{result_file}.{uuid.uuid4().hex}.draft"
+        table.read().coalesce(1).write.options(**_CSV).csv(draft_path)
+        draft = Folder(predictions.sparkSession, draft_path)
+        try:
+            draft.move(draft.names("part-*")[0], result_file)
+        finally:
+            draft.discard()
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
