@@ -30,9 +30,10 @@ def stated_result(query: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-7) -> None:
-    """Equal columns and, in any order, equal rows. Null and NaN are different values."""
+    """Equal columns of equal kinds and, in any order, equal rows. Null and NaN are different values."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
+    assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     order = [(f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or f.type.num_fields)]
     for got, wanted in zip(*(table.sort_by(order).to_pylist() for table in (actual, expected))):
@@ -49,6 +50,13 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     return keyed
 
 
+def _kind(column: pa.DataType):
+    """A type without the width of its integers, which DuckDB widens to decimals when it sums them."""
+    if pa.types.is_integer(column) or (pa.types.is_decimal(column) and column.scale == 0):
+        return "integer"
+    return [_kind(column.field(i).type) for i in range(column.num_fields)] or str(column)
+
+
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance / 10) or (math.isnan(a) and math.isnan(b))

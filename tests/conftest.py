@@ -29,13 +29,19 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables with about 400 labelled vessels."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """The supplied tables whose live feed has enough labelled vessels to measure accuracy on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _supplied("sf0.1")
+
+
+def _supplied(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the data folders sf0.01 and sf0.1.", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
