@@ -5,7 +5,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.corpus import host_of, unused_name
+from wakeline.functions.names import unused_name
+from wakeline.llm.corpus import host_of
 from wakeline.llm.rowwise import per_row
 from wakeline.operators.skew import join_lookup
 from wakeline.runtime import ship_with_tasks

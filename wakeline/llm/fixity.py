@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wakeline.llm.files import locate
 from wakeline.llm.warc import scan_extents
 from wakeline.operators.skew import spread
 from wakeline.runtime import materialize, ship_with_tasks, small_table, stage
+from wakeline.sources.files import locate
 
 ship_with_tasks(__name__)
 

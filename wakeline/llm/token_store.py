@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.encoding import TextEncoder
-from wakeline.llm.files import locate
 from wakeline.llm.token_shards import Shard, write_shard
 from wakeline.llm.words import in_chunks
 from wakeline.operators.skew import spread
 from wakeline.runtime import ship_with_tasks, stage
+from wakeline.sources.files import locate
 
 ship_with_tasks(__name__)
 

@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.corpus import host_of, unused_name
+from wakeline.functions.names import unused_name
+from wakeline.llm.corpus import host_of
 from wakeline.llm.dom import Block, parse_page
 from wakeline.llm.layouts import PROSE, Layout, align, content_slot, furniture, layout_of
 from wakeline.llm.rowwise import per_row
