@@ -21,7 +21,8 @@ from wakeline.runtime import ship_with_tasks, stage
 ship_with_tasks(__name__)
 
 _LAYOUT = {"labels": pa.list_(pa.string()), "parents": pa.list_(pa.int32())}
-_BLOCKS = {"slots": pa.list_(pa.int32()), "texts": pa.list_(pa.int64()), "chars": pa.list_(pa.int64())}
+_BLOCK = {"slots": pa.int32(), "texts": pa.int64(), "chars": pa.int64()}
+_BLOCKS = {name: pa.list_(kind) for name, kind in _BLOCK.items()}
 _WRAPPER = [*_LAYOUT, "content", "constant_slots", "constant_texts"]
 
 
@@ -42,10 +43,8 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.9, min_pages: in
         .agg(F.expr("max(struct(count, size(labels), labels, parents)) AS best"), F.sum("count").alias("host_pages"))
         .selectExpr("host", "host_pages", "best.labels AS template_labels", "best.parents AS template_parents")
     )
-    aligned = join_lookup(outlines, templates, ["host"], "inner", "texts").withColumn(
-        "slots", per_row(_place, _BLOCKS["slots"])(*_LAYOUT, "template_labels", "template_parents", "slots")
-    )
-    blocks = aligned.selectExpr("host", "host_pages", "inline(array_distinct(arrays_zip(slots, texts, chars)))")
+    placed = per_row(_place, pa.list_(pa.struct(_BLOCK)))(*_LAYOUT, "template_labels", "template_parents", *_BLOCK)
+    blocks = join_lookup(outlines, templates, ["host"], "inner", "texts").select("host", "host_pages", F.inline(placed))
     texts = blocks.groupBy("host", "host_pages", "slots", "texts", "chars").agg(F.count("*").alias("n"))
     is_constant = F.col("n") >= F.greatest(F.lit(min_pages), constant_share * F.col("host_pages"))
     # A constant text is on most pages, so a host has no more of them than its average page has blocks.
@@ -108,12 +107,12 @@ def _outline(markup: str | None) -> dict:
     }
 
 
-def _place(labels, parents, template_labels, template_parents, slots: list[int]) -> list[int]:
-    """The template's slots for a page's. One without a match gets the complement of its nearest ancestor's match."""
+def _place(labels, parents, template_labels, template_parents, slots, texts, chars) -> list[tuple[int, int, int]]:
+    """A page's distinct blocks in the template's slots. A slot without a match gets its ancestor's, complemented."""
     matched, placed = align(Layout(labels, parents), Layout(template_labels, template_parents)), []
     for slot, parent in enumerate(parents):
         placed.append(matched[slot] if slot in matched else min(placed[parent], ~placed[parent]))
-    return [placed[slot] for slot in slots]
+    return list(dict.fromkeys(zip((placed[slot] for slot in slots), texts, chars)))
 
 
 def _find_content(labels, parents, varying: list[list[int]]) -> int | None:
