@@ -17,7 +17,9 @@ from wakeline.llm.corpus import with_decisions
 from wakeline.runtime import materialize
 
 # One pass tries all these step sizes. Posteriors sum to one, so the first never increases the misfit.
-_STEP_SIZES = (1, 2, 4, 8, 16, 64, 256)
+_STEP_SIZES = (1, 4, 32)
+# It also tries these with the gradient rescaled by the curvature, which moves a scarce domain as fast as a large one.
+_RESCALED_STEP_SIZES = (0.25, 1)
 # Rates are stored after this many steps, and in between computed from the last stored ones.
 _STEPS_PER_CHECKPOINT = 4
 
@@ -54,7 +56,7 @@ class FittedRates(NamedTuple):
 def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> FittedRates:
     """Give each row of `domain_posteriors` a `rate` from 0 to the mixture's limit, and that many `copies` on average.
 
-    Each step is one aggregation, which returns a few numbers per domain. Domains without a weight have target zero.
+    Each step is two aggregations, which return a few numbers per domain. Domains without a weight have target zero.
     If the targets cannot be `reached`, the result is the least-squares fit. Documents without tokens change no total
     and get the rate that their posteriors imply. If no document has tokens, all rates stay at the budget.
     """
@@ -63,15 +65,20 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> F
     weights = np.array([mixture.weights.get(domain, 0.0) for domain in domains])
     targets = mixture.budget * weights / weights.sum()
     rated = materialize(members.withColumn("rate", F.lit(float(min(mixture.budget, mixture.max_rate)))))
-    (totals,), steps = _expected_shares(rated, [F.col("rate")], len(domains)), 0
-    while steps < mixture.max_steps and np.abs(totals - targets).max() > mixture.tolerance:
-        sloped = rated.withColumn("slope", sum(F.col("posteriors")[k] * gap for k, gap in enumerate(totals - targets)))
-        trials = [_projected(F.col("rate") - size * F.col("slope"), mixture.max_rate) for size in _STEP_SIZES]
-        outcomes = _expected_shares(sloped, trials, len(domains))
+    (totals,), steps = _shares(rated, [F.col("rate")], len(domains)), 0
+    while steps < mixture.max_steps and np.abs(gaps := totals - targets).max() > mixture.tolerance:
+        slope = _slope(gaps)
+        is_free = ((F.col("rate") > 0) | (slope < 0)) & ((F.col("rate") < mixture.max_rate) | (slope > 0))
+        curvature = _shares(rated, [is_free.cast("int") * _slope(unit) for unit in np.eye(len(gaps))], len(domains))
+        sloped = rated.withColumns({"slope": slope, "rescaled": _slope(np.linalg.lstsq(curvature, gaps, 1e-6)[0])})
+        moves = [size * F.col("slope") for size in _STEP_SIZES]
+        moves += [size * F.col("rescaled") for size in _RESCALED_STEP_SIZES]
+        trials = [_projected(F.col("rate") - move, mixture.max_rate) for move in moves]
+        outcomes = _shares(sloped, trials, len(domains))
         best = np.square(outcomes - targets).sum(axis=1).argmin()
         if np.abs(outcomes[best] - totals).max() < mixture.tolerance / 10:
             break
-        rated, totals, steps = sloped.withColumn("rate", trials[best]).drop("slope"), outcomes[best], steps + 1
+        rated, totals, steps = sloped.withColumn("rate", trials[best]).select(rated.columns), outcomes[best], steps + 1
         if steps % _STEPS_PER_CHECKPOINT == 0:
             rated = materialize(rated)
 
@@ -92,7 +99,12 @@ def _projected(rate: Column, max_rate: float) -> Column:
     return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
 
 
-def _expected_shares(rated: DataFrame, rates: Sequence[Column], n_domains: int) -> np.ndarray:
+def _slope(gaps: np.ndarray) -> Column:
+    """How fast the misfit grows with a document's rate, per token."""
+    return sum((F.col("posteriors")[k] * gap for k, gap in enumerate(gaps) if gap), F.lit(0.0))
+
+
+def _shares(rated: DataFrame, rates: Sequence[Column], n_domains: int) -> np.ndarray:
     """For each choice of rates, every domain's expected tokens as a share of all tokens."""
     tokens = F.col("rows") * F.col("n_tokens")
     drawn = [(rate * tokens).alias(f"drawn_{trial}") for trial, rate in enumerate(rates)]
