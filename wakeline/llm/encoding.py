@@ -1,7 +1,10 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
-from functools import cached_property
+import re
+import string
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,9 +17,11 @@ from wakeline.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A worker remembers the ids of this many words, if they are no longer than this.
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_LENGTH = 32
+# A worker remembers the words that it has encoded, until they and their ids take this much memory.
+_REMEMBERED_BYTES = 48 << 20
+# Most words are plain: Latin-1 letters, and perhaps some punctuation after them.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{re.escape(string.punctuation)}]{{0,8}})")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,20 +46,20 @@ class TextEncoder:
         whole, *parts = tokenizer.encode_batch_fast([" a \n b", "a", "b"], add_special_tokens=False)
         if by_word and whole.ids != [token for part in parts for token in part.ids]:
             raise ValueError("This tokenizer encodes white space, so it cannot go word by word.")
+        self._remembered = pa.array([], pa.large_string()), self._lists([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the position at which each text's ids end."""
         if self.by_word:
-            words = split_words(texts)
-            spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-            pieces, counts = pa.array(self._word_ids(spellings), pa.large_binary()).take(words.codes), words.counts
+            words = split_words(texts.cast(pa.large_string()))
+            pieces, counts = self._word_ids(words.vocabulary).take(words.codes), words.counts
         else:
-            pieces = pa.array(self._ids(texts.fill_null("").to_pylist()), pa.large_binary())
-            counts = np.ones(len(texts), np.int64)
-        sizes = pc.binary_length(pieces).to_numpy() // self.dtype.itemsize
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
-        ids = np.frombuffer(pieces.buffers()[2] or b"", self.dtype, sizes.sum())
-        return np.insert(ids, ends, self.end_id), ends + np.arange(1, len(ends) + 1)
+            pieces, counts = self._lists(list(map(self._ids, texts.fill_null("").to_pylist()))), [1] * len(texts)
+        ends = pieces.offsets.to_numpy()[np.cumsum(counts)]
+        return np.insert(pieces.flatten().to_numpy(), ends, self.end_id), ends + np.arange(1, len(ends) + 1)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_encode_word")}
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -68,19 +73,43 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._load()
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _lists(self, ids: list[list[int]]) -> pa.ListArray:
+        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.dtype)))
+
+    def _word_ids(self, vocabulary: pa.Array) -> pa.ListArray:
+        known, ids = self._remembered
+        places = pc.index_in(known, vocabulary)
+        entries = np.full(len(vocabulary), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = vocabulary.filter(entries < 0)
+        entries[entries < 0] = len(known) + np.arange(len(new))
+        encoded = self._lists(list(map(self._encode_word, new.to_numpy(zero_copy_only=False))))
+        ids = pa.concat_arrays([ids, encoded])
+        if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_arrays([known, new]), ids
+        return ids.take(entries)
+
     @cached_property
-    def _remembered(self) -> dict[str, bytes]:
-        return {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._ids([words[index] for index in missing])):
-            found[index] = ids
-        room = _REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update((words[i], found[i]) for i in missing[:room] if len(words[i]) <= _REMEMBERED_LENGTH)
-        return found
+    def _encode_word(self) -> Callable[[str], list[int]]:
+        """Hands the letters of a plain word straight to the tokenizer's model, which takes half the time.
+
+        That is done only if the steps before the model respell letters one by one and part them from punctuation.
+        """
+        normalizer, splitter, model = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, self._tokenizer.model
+        if not (normalizer and splitter):
+            return self._ids
+        prepared = {ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in _LETTERS}
+        spellings = {code: "".join(piece for piece, _ in pieces) for code, pieces in prepared.items()}
+        ending_ids = lru_cache(4096)(self._ids)
+
+        def encode(word: str) -> list[int]:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in model.tokenize(plain[1].translate(spellings))] + ending_ids(plain[2])
+            return self._ids(word)
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        trials = [_LETTERS + ending for ending in (*string.punctuation, *added)]
+        return encode if all(encode(word) == self._ids(word) for word in trials) else self._ids

@@ -33,6 +33,8 @@ _WRITTEN = pa.schema(
 _SHARD_DOCUMENTS = 1 << 16
 # About this many ids are read from a shard at once.
 _READ_TOKENS = 1 << 20
+# About this much text is encoded at once. The more it is, the fewer of its words are distinct.
+_ENCODED_BYTES = 4 << 20
 
 Document = tuple[int | None, np.ndarray]
 
@@ -89,7 +91,7 @@ def _write_part(
 
 
 def _encode(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[Document]:
-    for chunk in in_chunks(batches, "text"):
+    for chunk in in_chunks(batches, "text", _ENCODED_BYTES):
         ids, ends = encoder.encode(chunk["text"])
         yield from zip(chunk["doc_id"].to_pylist(), np.split(ids, ends[:-1]))
 
