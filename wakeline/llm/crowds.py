@@ -1,14 +1,15 @@
 """Finding the remaining links in crowded buckets exactly, without listing their pairs.
 
-Buckets get crowded in two ways. Many documents quote one passage: these are dismissed by counting, because too much of
-each is found in no other. Or they are near copies: most of these are already linked through their bucket's pivot, and
-need not be compared with each other. What is left is compared in tiles of bounded size, which return a spanning forest.
+Buckets get crowded in two ways. Many documents are near copies: most of these are already linked through their bucket's
+pivot, and need not be compared with each other. Or they quote one passage: these are dismissed by counting, because two
+similar sets must share one of their rarest shingles (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). What
+is left is compared in tiles of bounded size, which return a spanning forest.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.hamming import MultiIndex
@@ -23,6 +24,8 @@ ship_with_tasks(__name__)
 # A tile compares two blocks, of which each has about this many shingles or sets at most.
 BLOCK_SHINGLES = 1 << 19
 BLOCK_SETS = 1024
+# Where few sets lie outside a crowd's core, copying them is cheap, and the core's blocks are up to this much smaller.
+_FINEST_CUT = 16
 
 
 def pivot_pairs(members: DataFrame) -> DataFrame:
@@ -41,9 +44,9 @@ def remaining_links(
     if members.isEmpty():
         return links.limit(0)
     sets = join_lookup(sets, members.select("node").distinct(), ["node"], "inner", "node")
-    nodes = _shared_sizes(sets, percent).join(connected_components(links), "node", "left")
+    nodes = sets.selectExpr("node", "bigint(size(shingles)) AS size").join(connected_components(links), "node", "left")
     nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")))
-    unsettled = _unsettled(join_lookup(members, nodes, ["node"], "inner", "bucket"), percent)
+    unsettled = _unsettled(materialize(_rare_buckets(sets, nodes, percent)), percent)
     crowds = connected_components(unsettled).toDF("node", "crowd")
     tiles = _deal_to_tiles(materialize(nodes.join(crowds, "node")), sets)
 
@@ -54,14 +57,26 @@ def remaining_links(
     return spread(tiles, *tile).groupBy(*tile).applyInArrow(link, "a bigint, b bigint")
 
 
-def _shared_sizes(sets: DataFrame, percent: int) -> DataFrame:
-    """The `size` of each set that could be similar to another, and how many of its shingles are `shared` at all."""
-    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
-    sizes = sets.selectExpr("node", "bigint(size(shingles)) AS size", "0 AS own")
-    totals = sizes.unionByName(own.selectExpr("node", "0 AS size", "1 AS own")).groupBy("node")
-    sized = totals.agg(F.sum("size").alias("size"), F.expr("sum(size - own) AS shared"))
-    return sized.where(is_similar(F.col("shared"), F.col("size"), F.col("shared"), percent))
+def _rare_buckets(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The nodes with `bucket`s in which all meet that are similar but lie in different components.
+
+    A bucket stands for the shingles with one number of holders and one lowest holder, and these two put buckets in
+    order. Two sets that first meet in a bucket have at most `shared` shingles in common.
+    """
+    postings = join_lookup(sets, nodes, ["node"], "inner", "node").withColumn("shingle", F.explode("shingles"))
+    holders = postings.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("node").alias("lowest"), F.expr("min(component) < max(component) AS mixed")
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "lowest")
+    return (
+        join_lookup(postings.select("node", "shingle"), holders.where("mixed"), ["shingle"], "inner", "node")
+        .groupBy("node", "holders", "lowest")
+        .count()
+        .select("node", F.xxhash64("holders", "lowest").alias("bucket"), F.sum("count").over(commonest_first))
+        .toDF("node", "bucket", "shared")
+        .join(nodes, "node")
+        .where(is_similar(F.col("shared"), F.col("size"), F.col("shared"), percent))
+    )
 
 
 def _unsettled(members: DataFrame, percent: int) -> DataFrame:
@@ -79,9 +94,10 @@ def _deal_to_tiles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Copy each set to its block's tiles `low, high`. A crowd's core, its largest component, never meets itself."""
     load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS)))
     components = nodes.groupBy("crowd", "component").agg(load.alias("load"))
+    core_block = f"least(greatest(sum(load) - max(load), {BLOCK_SHINGLES // _FINEST_CUT}), {BLOCK_SHINGLES})"
     layouts = components.groupBy("crowd").agg(
         F.expr("max_by(component, struct(load, component)) AS core"),
-        F.expr(f"ceil(max(load) / {BLOCK_SHINGLES}) AS core_blocks"),
+        F.expr(f"ceil(max(load) / {core_block}) AS core_blocks"),
         F.expr(f"ceil((sum(load) - max(load)) / {BLOCK_SHINGLES}) AS outer_blocks"),
     )
     placed = join_lookup(nodes, layouts, ["crowd"], "inner", "node").selectExpr(
