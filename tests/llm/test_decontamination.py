@@ -59,7 +59,8 @@ def test_edited_excerpts_are_found_exactly_as_by_brute_force(spark, monkeypatch,
     items, docs = [prose(draw, 40) for _ in range(8)], []
     for doc_id in range(300):
         excerpt = edited(draw, draw.choice(items)[draw.randrange(20) :][: draw.randrange(9, 21)], draw.randrange(6))
-        docs.append((doc_id, " ".join(prose(draw, draw.choice([0, 1, 30])) + excerpt + prose(draw, draw.choice([0, 9])))))
+        words = prose(draw, draw.choice([0, 1, 30])) + excerpt + prose(draw, draw.choice([0, 9]))
+        docs.append((doc_id, " ".join(words)))
     items = list(enumerate(map(" ".join, items)))
     found = tally(find_overlaps(documents(spark, docs), benchmark_of(spark, items)), "key.doc_id", "item_id")
     assert set(found) == overlapping(docs, items) and 50 < len(found) < 250

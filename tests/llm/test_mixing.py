@@ -100,7 +100,8 @@ def test_odd_rows_are_drawn_as_often_as_their_copies_say(spark, model, either_jo
 
 def test_without_labels_every_domain_is_equally_likely(spark):
     docs = documents(spark, [(1, "a b")])
-    assert domain_posteriors(docs, fit_domains(docs, frame(spark, [], LABELS), DOMAINS)).first().posteriors == [0.5, 0.5]
+    unlearned = fit_domains(docs, frame(spark, [], LABELS), DOMAINS)
+    assert domain_posteriors(docs, unlearned).first().posteriors == [0.5, 0.5]
 
 
 def test_impossible_mixtures_are_refused(spark):

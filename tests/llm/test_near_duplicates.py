@@ -40,7 +40,8 @@ def numbered(draw: random.Random, texts: list[list[str]]) -> list[tuple[int, str
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text() | st.text("aAbéÉ \n"), min_size=1, max_size=6))
 def test_hashed_shingles_overlap_like_the_real_ones(texts):
-    hashed, real = [set(own.tolist()) for own in shingle_sets(pa.array(texts, pa.string()), 5)], list(map(shingles, texts))
+    hashed = [set(own.tolist()) for own in shingle_sets(pa.array(texts, pa.string()), 5)]
+    real = list(map(shingles, texts))
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 
 
@@ -70,7 +71,7 @@ def test_exactly_three_quarters_links_and_links_form_chains(spark):
 
 def test_the_query_equals_comparing_all_pairs(spark, sample_dir):
     found = queries.near_duplicates(spark, sample_dir)
-    assert found.dtypes == [*((name, "bigint") for name in ("doc_id", "n_shingles", "component_id")), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean>"
     assert tally(found) == groups_by_all_pairs(supplied(sample_dir, "documents", "doc_id", "text"))
     stated = duckdb.read_parquet(f"{sample_dir}/documents.parquet").query("documents", NEAR_DUPLICATE_GROUPS)
     assert tally(found) == Counter(stated.fetchall())
@@ -109,7 +110,8 @@ def test_odd_rows_are_linked_by_their_texts(spark):
 
 
 def test_one_row_of_each_group_stays(spark, either_join):
-    rows = [(3, "a copy"), (2, "A  COPY"), (2, "A  COPY"), (None, "a copy"), (3, "other"), (4, None), (5, ""), (None, "x")]
+    rows = [(3, "a copy"), (2, "A  COPY"), (2, "A  COPY"), (None, "a copy")]
+    rows += [(3, "other"), (4, None), (5, ""), (None, "x")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert tally(kept, "doc_id", "text") == Counter([rows[1], *rows[4:]]) and kept.columns == docs.columns

@@ -24,6 +24,8 @@ SITES = {
         <div class="commentList"><p>{other}<p>{other}<p>{other}</div></div>""",
     "obscure": """<div class="xq"><p>{fixed}<p>{fixed} {fixed} {fixed}</div><div class="zk"><h1>{title}</h1>{body}
         <div class="vv">{fixed}</div></div><div class="pw"><a href="/a">{other}</a></div>""",
+    "chatty": """<div class="aa"><h1>{title}</h1>{body}</div><div class="bb"><p>{fixed}</p>
+        <div><p>{other} {other} {other} {other} {other}</p></div><div><p>{other} {other} {other} {other}</div></div>""",
     "bare": """<div><p>{fixed} {fixed} {fixed}</div><div><h2>{title}</h2>{body}</div><div><p>{fixed}</p></div>""",
     "table": """<table><tr><td colspan=2>{fixed}<tr><td><a href=/>{fixed}</a><td><h1>{title}</h1>{body}
         <tr><td>{fixed} {fixed}</table>""",

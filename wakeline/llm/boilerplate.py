@@ -40,7 +40,8 @@ def drop_boilerplate(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
     """Every row with its host's `boilerplate_lines` removed from `text`, and with its `n_lines` and `n_dropped`.
 
     The other lines stay as they are, in order. A null text stays null, and has no lines, like an empty one. A page
-    without a host loses nothing. Columns with these names are replaced.
+    without a host loses nothing, and a line at exactly the ratio stays. Long texts are read whole, and no rows give no
+    rows. Columns with these names are replaced, and all others stay.
     """
     host, hashes, cleaned = (unused_name(pages, name) for name in ("host", "hashes", "cleaned"))
     # A host's list is no longer than the lines of its average page, divided by the ratio.

@@ -59,7 +59,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
     An item shorter than the window must be found whole and unchanged. One shorter than every mask proves nothing and
     is never found, like null and empty texts on either side. Words of a window beyond the ends of the document count
-    as substituted. Null ids are ids like any other, repeated rows count once, and other columns are ignored.
+    as substituted. Null ids are ids like any other, repeated rows count once, and other columns are ignored. Long
+    texts are searched to their ends, and an empty table on either side gives no rows.
     """
     items = _seeds(benchmark.select("item_id", "text").distinct(), "item_id", seeds)
     items = materialize(

@@ -47,7 +47,8 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, evidence_words: float
 
     Words are not independent, so plain naive Bayes is certain about every long text. Here a text weighs as much as
     `evidence_words` of its average word at most, which leaves mixed texts with mixed membership. A null or blank text
-    gets the priors. Rows with equal id and text, null or not, are one document.
+    gets the priors. Rows with equal id and text, null or not, are one document. Every word of a long text counts,
+    other columns are ignored, and no rows give no rows.
     """
     indices = range(len(model.domains))
     words = _with_features(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), "doc_id", "text_hash")

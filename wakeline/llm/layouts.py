@@ -94,17 +94,23 @@ def _match(left: Layout, a: int, right: Layout, b: int) -> list[tuple[int, int]]
 
 
 def content_slot(layout: Layout, weights: Sequence[float]) -> int | None:
-    """The smallest slot that holds most of the given text per slot and is a whole article. None if there is no text."""
-    totals = list(weights)
+    """The smallest slot that holds most of the given text per slot and is a whole article. None if there is no text.
+
+    An `article` element, or the slot with the title, needs only a fifth of the text, since comments may outweigh it.
+    """
+    tags = [label.partition(".")[0] for label in layout.labels]
+    totals, titled = list(weights), [tag == "h1" and weight > 0 for tag, weight in zip(tags, weights)]
     for slot in range(len(totals) - 1, 0, -1):
         totals[layout.parents[slot]] += totals[slot]
+        titled[layout.parents[slot]] |= titled[slot]
     if not totals[0]:
         return None
-    tags = [label.partition(".")[0] for label in layout.labels]
     slot = 0
     while layout.children[slot] and tags[slot] != "article":
         children = layout.children[slot]
-        articles = [child for child in children if tags[child] == "article" and totals[child] > 0.2 * totals[slot]]
+        large = [child for child in children if totals[child] > 0.2 * totals[slot] and tags[child] != "header"]
+        articles = [child for child in large if titled[child] and len(layout.within([child])) > 2]
+        articles = articles or [child for child in large if tags[child] == "article"]
         heaviest = max(articles or children, key=totals.__getitem__)
         own_text = weights[slot] + sum(totals[child] for child in children if layout.labels[child] == "p")
         dominates = totals[heaviest] > 0.5 * totals[slot] and own_text < 0.1 * totals[slot]

@@ -32,8 +32,9 @@ def scan_licenses(
     the distinct licences that they form, in order of appearance, and `terms` is the most restrictive kind among these,
     or null. `unmatched_ids` are known sentences that no rule used, which point to a damaged or unusual licence.
 
-    A null or empty text has empty lists. Rows are scanned one by one, whatever their ids. Columns with these names are
-    replaced. Each of the `sentences` must contain one of the `keywords`.
+    A null or empty text has empty lists, and a long one is read to its end. Where two sentences or rules fit, the
+    first wins. Rows are scanned one by one, also repeated ones and those without an id, and no rows give no rows.
+    Columns with these names are replaced, and all others stay. Each of the `sentences` must contain a keyword.
     """
     lowered, matched = unused_name(docs, "lowered"), unused_name(docs, "matched")
     identifiers = _identify_sentences(F.col(lowered), sentences, keywords)

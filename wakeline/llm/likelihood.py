@@ -42,8 +42,9 @@ def score_documents(
     the rows that are not `held_out`. The pieces themselves never change. `base_score` is the sum of
     log10((c + 0.5) / (N + 0.5 * (V + 1))), where c is a token's count among the N `train_tokens`, V of them distinct.
 
-    A null or blank text is one end. Rows are scored and counted one by one, whatever their ids, and a null `held_out`
-    means true. Without training rows the given probabilities apply and nothing is known. Other columns are ignored.
+    A null or blank text is one end, and texts and words of any length are scored whole. Rows are scored and counted
+    one by one, also repeated ones and those without an id, and a null `held_out` means true. Without training rows
+    the given probabilities apply and nothing is known. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     counted = texts.drop("doc_id").mapInArrow(_count_words, "word string, trained bigint, seen bigint").groupBy("word")

@@ -58,7 +58,8 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> F
 
     Each step is two aggregations, which return a few numbers per domain. Domains without a weight have target zero.
     If the targets cannot be `reached`, the result is the least-squares fit. Documents without tokens change no total
-    and get the rate that their posteriors imply. If no document has tokens, all rates stay at the budget.
+    and get the rate that their posteriors imply. If no document has tokens, all rates stay at the budget. Documents
+    with equal posteriors get equal rates, and no rows give no rows.
     """
     if unknown := set(mixture.weights) - set(domains):
         raise ValueError(f"The classifier does not know the domains {sorted(unknown)}.")
@@ -90,7 +91,7 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> F
 
 
 def draw_mixture(docs: DataFrame, rates: FittedRates) -> DataFrame:
-    """Every row as often as its `copies` say, with its columns unchanged."""
+    """Every row as often as its `copies` say, with its columns unchanged whatever their names."""
     rows, copies = with_decisions(docs, rates.documents.where("copies != 1").select("key", "copies"))
     return rows.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(1))))).drop(copies)
 

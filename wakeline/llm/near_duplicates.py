@@ -47,7 +47,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     A null or blank text has no shingles and is linked with nothing. Rows with null or repeated ids are linked by their
     texts like any other, and a group of only null ids has a null `component_id` and is kept. Other columns are
-    ignored, and no rows give no rows. Shingles are compared by 64-bit hashes.
+    ignored, and no rows give no rows. All shingles of a text count, however long it is, each as a 64-bit hash.
     """
     rows = _with_keepers(docs, likeness).selectExpr("key.doc_id", "n_shingles", "keeper.doc_id AS component_id")
     return rows.withColumn("kept", F.expr("doc_id <=> component_id"))

@@ -48,7 +48,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     `base_failed` says that the text has under 50 words or that over half of them are in repeated three-word windows,
     so it is true for null and blank texts. `rule` is the first of `rules` that the text meets, or null. `kept` says
-    that neither rejects it. Rows are judged one by one, whatever their ids. Columns with these names are replaced.
+    that neither rejects it. Long texts are counted whole. Rows are judged one by one, also repeated ones and those
+    without an id, and no rows give no rows. Columns with these names are replaced, and all others stay.
     """
     counts = unused_name(docs, "counts")
     added = {name: F.col(counts)[name] for name in COUNTS} | _verdict(F.col(counts), rules)

@@ -67,7 +67,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Add each page's article as `text`: the varying blocks of its content slot, with an empty line between them.
 
     Null or empty HTML gives an empty text. A page without a host or wrapper, or whose layout lacks the content slot,
-    is judged by its own text alone. Rows are handled one by one, whatever their ids. A column `text` is replaced.
+    is judged by its own text alone. Long pages are read whole. Rows are handled one by one, also repeated ones and
+    those without an id, and no rows give no rows. A column `text` is replaced, and all others stay.
     """
     names = {name: unused_name(pages, name) for name in ("host", *_WRAPPER)}
     lookup = wrappers.select(*(F.col(name).alias(safe) for name, safe in names.items()))
