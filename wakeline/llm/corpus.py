@@ -13,6 +13,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +21,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def limit_batches(rows: DataFrame) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default is 64, of which every task holds several copies outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "2m")
+
+
 def row_key() -> Column:
     """What identifies a document: its id and a hash of its text. Keys are never null, and order by id, nulls last."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))

@@ -18,7 +18,7 @@ from wakeline.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A worker remembers the words that it has encoded, until they and their ids take this much memory.
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 # Most words are plain: Latin-1 letters, and perhaps some punctuation after them.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{re.escape(string.punctuation)}]{{0,8}})")
@@ -46,7 +46,7 @@ class TextEncoder:
         whole, *parts = tokenizer.encode_batch_fast([" a \n b", "a", "b"], add_special_tokens=False)
         if by_word and whole.ids != [token for part in parts for token in part.ids]:
             raise ValueError("This tokenizer encodes white space, so it cannot go word by word.")
-        self._remembered = pa.array([], pa.large_string()), self._lists([])
+        self._remembered = pa.table({"word": pa.array([], pa.large_string()), "ids": self._lists([])})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the position at which each text's ids end."""
@@ -80,17 +80,14 @@ class TextEncoder:
         return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.dtype)))
 
     def _word_ids(self, vocabulary: pa.Array) -> pa.ListArray:
-        known, ids = self._remembered
-        places = pc.index_in(known, vocabulary)
-        entries = np.full(len(vocabulary), -1)
-        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        new = vocabulary.filter(entries < 0)
-        entries[entries < 0] = len(known) + np.arange(len(new))
-        encoded = self._lists(list(map(self._encode_word, new.to_numpy(zero_copy_only=False))))
-        ids = pa.concat_arrays([ids, encoded])
-        if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._remembered = pa.concat_arrays([known, new]), ids
-        return ids.take(entries)
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], vocabulary))
+        words = vocabulary.filter(pc.invert(pc.is_in(vocabulary, known["word"])))
+        ids = self._lists(list(map(self._encode_word, words.to_numpy(zero_copy_only=False))))
+        new = pa.table({"word": words, "ids": ids})
+        if len(new) and self._remembered.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, new])
+        both = pa.concat_tables([known, new])
+        return both["ids"].combine_chunks().take(pc.index_in(vocabulary, both["word"]))
 
     @cached_property
     def _encode_word(self) -> Callable[[str], list[int]]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import unused_name
-from wakeline.llm.corpus import row_key, with_decisions
+from wakeline.llm.corpus import limit_batches, row_key, with_decisions
 from wakeline.llm.crowds import pivot_pairs, remaining_links
 from wakeline.llm.hamming import MultiIndex, shared_buckets, within_radius
 from wakeline.llm.minhash import is_similar, shingle_sets, signatures
@@ -67,6 +67,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _with_keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Every row's `key` and `n_shingles`, with the lowest key of its group as `keeper`."""
+    limit_batches(docs)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").select(row_key().alias("key"), "text")
     schema = f"key {dict(texts.dtypes)['key']}, n_shingles bigint, digest binary, signature binary"
     sketches = stage(texts.mapInArrow(partial(_sketch, likeness=likeness), schema))

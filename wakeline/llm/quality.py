@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import unused_name
-from wakeline.llm.corpus import labelled_sample
+from wakeline.llm.corpus import labelled_sample, limit_batches
 from wakeline.llm.decision_lists import Rule, first_rule_met, learn_rules
 from wakeline.llm.text_statistics import COUNTS, text_statistics
 
@@ -36,7 +36,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int =
     """
     sample = labelled_sample(docs, labels.select("doc_id", F.col("quality").alias("label")), max_labelled)
     counts = F.col("counts")
-    measured = sample.withColumn("counts", text_statistics("text")).where(~_fails_fixed_rules(counts))
+    measured = _with_counts(sample, "counts").where(~_fails_fixed_rules(counts))
     columns = [value.alias(name) for name, value in _features(counts).items()]
     examples = measured.select(F.hash("doc_id").alias("lot"), "doc_id", "label", *columns).toArrow()
     examples = examples.sort_by([("lot", "ascending"), ("doc_id", "ascending")])
@@ -53,13 +53,18 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     counts = unused_name(docs, "counts")
     added = {name: F.col(counts)[name] for name in COUNTS} | _verdict(F.col(counts), rules)
-    return docs.withColumn(counts, text_statistics("text")).withColumns(added).drop(counts)
+    return _with_counts(docs, counts).withColumns(added).drop(counts)
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns unchanged."""
     counts = unused_name(docs, "counts")
-    return docs.withColumn(counts, text_statistics("text")).where(_verdict(F.col(counts), rules)["kept"]).drop(counts)
+    return _with_counts(docs, counts).where(_verdict(F.col(counts), rules)["kept"]).drop(counts)
+
+
+def _with_counts(docs: DataFrame, name: str) -> DataFrame:
+    limit_batches(docs)
+    return docs.withColumn(name, text_statistics("text"))
 
 
 def _verdict(counts: Column, rules: Sequence[Rule]) -> dict[str, Column]:

@@ -16,6 +16,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wakeline.llm.corpus import limit_batches
 from wakeline.llm.encoding import TextEncoder
 from wakeline.llm.token_shards import Shard, write_shard
 from wakeline.llm.words import in_chunks
@@ -47,6 +48,7 @@ def write_token_store(docs: DataFrame, folder: str, encoder: TextEncoder, shard_
     Other columns are ignored, and no rows give an empty store. It is an error if `folder` already holds a store.
     """
     spark = docs.sparkSession
+    limit_batches(docs)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").orderBy(*order)
     # A broadcast value outlives a task. Each worker parks its encoder in this one, with the words that it remembers.

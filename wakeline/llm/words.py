@@ -52,6 +52,8 @@ def in_chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_
     for batch in batches:
         if batch.num_rows:
             yield from (batch[rows] for rows in chunk_slices(batch[column], size))
+    # A worker outlives its task, and Arrow would keep the freed memory from the rest of the executor.
+    pa.default_memory_pool().release_unused()
 
 
 def dense_codes(keys: np.ndarray) -> np.ndarray:
