@@ -18,6 +18,7 @@ from wakeline.learning.metrics import fold_scores, macro_f1, most_probable
 
 FEATURES = ("a", "b", "gap", "constant", "empty")
 QUICK = Boosting(learning_rate=0.1, max_rounds=35, patience=10, depth=3)
+SAMPLED = Boosting(learning_rate=0.5, max_rounds=300, patience=5, depth=2, min_leaf_weight=0.01, l2=0.01, max_fitted=30)
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +81,8 @@ def test_every_round_fits_the_residuals_of_the_round_before(training, ensemble):
     values, truth = as_matrix(rows["features"].combine_chunks()), np.eye(3)[rows["label"].to_numpy()]
     assert len(model.trees) > 20
     for tree in range(len(model.trees)):
-        so_far, leaves = replace(model, trees=model.trees[:tree]).probabilities(values), model.trees.descend(tree, values)
+        so_far = replace(model, trees=model.trees[:tree]).probabilities(values)
+        leaves = model.trees.descend(tree, values)
         for leaf in np.unique(leaves):
             p, wanted = so_far[leaves == leaf], truth[leaves == leaf]
             newton_step = (wanted - p).sum(axis=0) / ((p * (1 - p)).sum() / 2 + QUICK.l2)
@@ -124,7 +126,7 @@ def test_contributions_add_up_and_name_the_deciding_feature(vessels, ensemble):
     assert set(rows[(rows.pred == GILLNET) & (rows["rank"] == 1)].name) == {"gap"}
 
 
-@pytest.mark.parametrize("settings", [QUICK, Boosting(0.5, 300, 5, 2, 0.01, 0.01, max_fitted=30)], ids=["all", "sample"])
+@pytest.mark.parametrize("settings", [QUICK, SAMPLED], ids=["all", "sample"])
 def test_recorded_losses_are_those_of_the_kept_models_on_all_vessels(vessels, training, settings):
     ensemble = train_folds(training, settings)
     own_fold = dict(training.examples.select("ship", "fold").collect())

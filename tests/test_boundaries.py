@@ -103,7 +103,7 @@ def test_class_shares_leave_out_the_vessel_itself(answer):
 
 def test_effort_counts_from_one_to_six_knots(answer):
     speeds = {1: 0.99, 2: 1.0, 3: 6.0, 4: 6.01}
-    fixes = [fix for ship, v in speeds.items() for fix in track(ship, (0, 30.05, v), (3600, 30.05, v), (7201, 30.05, v))]
+    fixes = [fix for ship, v in speeds.items() for fix in track(ship, *((t, 30.05, v) for t in (0, 3600, 7201)))]
     assert answer("fishing_effort_grid", "cell_lat month type vessels seconds", fixes) == [(300, 6, TRAWL, 2, 7200)]
 
 

@@ -78,10 +78,9 @@ def test_two_crowds_just_out_of_reach_are_compared_by_many_tasks(one_long_track,
 
     monkeypatch.setattr(skew, "TILE_ROWS", 50)
     monkeypatch.setattr(density, "join_in_tiles", measured_join)
-    # Two parallel quays that run north-east. They lie 519 m apart, and their bounding boxes 423 m.
-    stops = one_long_track.where("seq < 8000").selectExpr(
-        "seq AS ship", "localtimestamp() AS start_time", "0.0001D + seq * 3.5e-7 AS lat", "lat + seq % 2 * 0.0066 AS lon"
-    )
+    # Two parallel quays that run north-east. They lie 525 m apart, and their bounding boxes 423 m.
+    quays = ["0.0001D + seq * 3.5e-7 AS lat", "0.0017D + seq * 3.5e-7 + seq % 2 * 0.0066 AS lon"]
+    stops = one_long_track.where("seq < 8000").selectExpr("seq AS ship", "localtimestamp() AS start_time", *quays)
     assert dict(density.cluster_stops(stops).groupBy("anchor_ship").count().collect()) == {0: 4000, 1: 4000}
     assert shares[0] < 0.3
 

@@ -126,7 +126,8 @@ def test_streams_hold_no_state_and_read_only_the_partitions_of_a_batch(spark, tm
         return rows
 
     def run(number: int):
-        query = jobs[number](stream_path(spark, str(inbox), SCHEMAS["fix_feed"], 1), output=f"{tmp_path}/{number}").query
+        reports = stream_path(spark, str(inbox), SCHEMAS["fix_feed"], files_per_batch=1)
+        query = jobs[number](reports, output=f"{tmp_path}/{number}").query
         query.awaitTermination()
         return query.recentProgress
 

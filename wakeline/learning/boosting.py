@@ -35,7 +35,7 @@ def boost_folds(
     `examples` are stored rows of `ship, fold, label, features` and a shuffled `place` within the label, and
     `class_counts` counts them by fold and label. Held-out examples decide only when a model stops.
     """
-    sizes = {fold: np.array([class_counts.sum() - class_counts[fold].sum(), class_counts[fold].sum()]) for fold in folds}
+    sizes = np.column_stack([class_counts.sum() - class_counts.sum(axis=1), class_counts.sum(axis=1)])
     models = {fold: _untrained(fold, class_counts, settings) for fold in folds}
     if untrainable := [fold for fold in folds if not sizes[fold][0]]:
         yield [models.pop(fold) for fold in untrainable]

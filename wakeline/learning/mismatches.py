@@ -32,7 +32,8 @@ def gear_mismatches(held_out: DataFrame, label_reports: DataFrame) -> DataFrame:
     )
     agreeing = F.zeroifnull(_of_gear("type", {gear: F.col("stating")[k] for k, gear in enumerate(GEARS)}))
     counts = {"reports_for": agreeing, "reports_against": F.zeroifnull("reports") - agreeing}
-    return marked.join(ranks, "ship", "left").join(tallies, "ship", "left").withColumns(counts).drop("reports", "stating")
+    joined = marked.join(ranks, "ship", "left").join(tallies, "ship", "left")
+    return joined.withColumns(counts).drop("reports", "stating")
 
 
 def _of_gear(label: str, values: Mapping[str, Column]) -> Column:

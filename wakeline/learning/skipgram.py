@@ -7,7 +7,6 @@ alternate between the two, each joining the latest vectors to the pairs. Unlike
 tasks update shared weights, this gives the same vectors on every run.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.learning.matrices import as_arrays, as_matrix
-from wakeline.operators.skew import spread
-from wakeline.runtime import materialize, ship_with_tasks
+from wakeline.runtime import materialize, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
+WORDS_PER_TASK = (500, 100_000)
 # A task solves for as many words at once as have this many contexts and noise words between them.
 _POINTS_AT_ONCE = 1 << 14
 
@@ -34,8 +32,8 @@ class SkipGram:
 
     Words up to `window` apart are pairs, and each pair is set against `negatives` noise words. `noise_words` weighted
     words stand for the noise distribution. The `ridge` is strong enough that spare dimensions do not fill up with the
-    chance differences between rare words. Training ends when a pass changes the loss by less than the share
-    `tolerance`, and within a pass a word's `newton_steps` end when they gain less than that.
+    chance differences between rare words. Training ends when a sweep over contexts and words changes the loss by less
+    than `tolerance`, and a word's `newton_steps` end when they gain less than that.
     """
 
     dimensions: int = 16
@@ -43,33 +41,40 @@ class SkipGram:
     negatives: int = 5
     noise_words: int = 256
     ridge: float = 0.05
-    tolerance: float = 0.002
-    max_passes: int = 30
+    tolerance: float = 0.01
+    max_sweeps: int = 15
     newton_steps: int = 20
     seed: int = 42
 
 
 def learn_vectors(sentences: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
-    """`word` and `vector` for every word of the sentences, which are as `count_pairs` takes them."""
+    """`word` and `vector` for every word of the sentences, which are as `count_pairs` takes them.
+
+    Negative sampling pushes all vectors the same way, so they are centred on those of the noise words at the end.
+    """
     pairs = materialize(count_pairs(sentences, settings.window))
     vocabulary = pairs.groupBy("word").agg((F.sum("weight") + 1).alias("total"))
     start = ", ".join(f"float(xxhash64(word, {settings.seed}, {i}) / pow(2, 63))" for i in range(settings.dimensions))
     vectors = materialize(vocabulary.selectExpr("word", "total", f"array({start}) AS vector", "0D AS loss"))
-    shares, earlier = _noise_shares(vectors, settings), 0.0
-    noise_weights = settings.negatives * np.array(list(shares.values()))
-    noise_rows = F.sort_array(F.collect_list(F.when(F.col("word").isin(*shares), F.struct("word", "vector"))))
-    for number in range(settings.max_passes if shares else 0):
-        # Decimal sums are exact, so every run ends after the same pass.
-        loss, noise = vectors.agg(F.expr("double(avg(cast(loss AS decimal(18, 6))))"), noise_rows["vector"]).first()
-        log.debug("The loss after %d passes is %f", number, loss)
-        if abs(loss - earlier) < settings.tolerance * loss:
-            break
+    if not (shares := _noise_shares(vectors, settings)):
+        return vectors.selectExpr("word", "cast(vector AS array<double>) AS vector")
+    noise_vectors = F.sort_array(F.collect_list(F.when(F.col("word").isin(*shares), F.struct("word", "vector"))))
+    # Decimal sums are exact, so every run ends after the same pass.
+    progress = F.count("*"), F.expr("double(avg(cast(loss AS decimal(18, 6))))"), noise_vectors["vector"]
+    weights, losses = np.array(list(shares.values())), []
+    while True:
+        words, loss, noise = vectors.agg(*progress).first()
+        sweeps, are_words = divmod(len(losses), 2)
+        if are_words and (sweeps == settings.max_sweeps or (sweeps and abs(loss - losses[-2]) < settings.tolerance)):
+            centre = F.lit((weights @ np.array(noise)).tolist())
+            return vectors.select("word", F.zip_with("vector", centre, lambda own, mean: own - mean).alias("vector"))
+        losses.append(loss)
         # Nearness is symmetric, so the same pass fits words to contexts and contexts to words.
-        near = spread(pairs.join(vectors.selectExpr("word AS context", "vector"), "context"), "word").groupBy("word")
+        near = pairs.join(vectors.selectExpr("word AS context", "vector"), "context")
+        near = near.repartition(task_count(pairs.sparkSession, words, *WORDS_PER_TASK), "word").groupBy("word")
         near = near.agg(F.expr("sort_array(collect_list(struct(context, weight, vector))) AS near"))
-        fit = partial(_fit_words, np.array(noise), noise_weights, settings)
-        vectors, earlier = materialize(near.mapInArrow(fit, "word string, vector array<float>, loss double")), loss
-    return vectors.selectExpr("word", "cast(vector AS array<double>) AS vector")
+        fit = partial(_fit_words, np.array(noise), settings.negatives * weights, settings)
+        vectors = materialize(near.mapInArrow(fit, "word string, vector array<float>, loss double"))
 
 
 def count_pairs(sentences: DataFrame, window: int) -> DataFrame:

@@ -102,7 +102,7 @@ def build_features(
     short, long = split_by_group_size(fixes, order.keys, order.by)
     table = _short_track_features(short, order.unblocked(), aggregates, quartiles)
     if long is not None:
-        counted = quantiles_by_counting(measured(long), order.keys, quartiles, order.by)
+        counted = quantiles_by_counting(measured(long), order.keys, quartiles)
         table = table.unionByName(_summarize(measured(long), order, aggregates).join(counted, list(order.keys)))
     return table.select(*order.keys, *names)
 

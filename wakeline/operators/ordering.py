@@ -98,7 +98,8 @@ def with_running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]
         return rows.withColumns(running)
     order = order.fitted_to(rows)
     blocked, outer = order.cut(rows), order.of_blocks()
-    sums = blocked.groupBy(*order.keys, BLOCK).agg(*(F.expr(f"sum({of}) AS _own_{name}") for name, of in totals.items()))
+    own = (F.expr(f"sum({amount}) AS _own_{name}") for name, amount in totals.items())
+    sums = blocked.groupBy(*order.keys, BLOCK).agg(*own)
     sums = (materialize(sums) if order.levels else sums).withColumnRenamed(BLOCK, outer.by)
     before = (f"_to_{name} - zeroifnull(_own_{name}) AS _before_{name}" for name in totals)
     carried = (

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.operators import skew
 from wakeline.operators.grouping import aggregate
 from wakeline.operators.skew import join_lookup, split_by_group_size
 from wakeline.runtime import materialize
@@ -28,34 +29,28 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str
     """One row per group with the named quantiles. The SQL expression `salt` spreads a large group's rows."""
     small, large = split_by_group_size(rows.selectExpr(*keys, *_columns(quantiles), f"{salt} AS salt"), keys, "salt")
     found = _quantiles_by_sorting(small.drop("salt").repartition(*keys), keys, quantiles)
-    return found if large is None else found.unionByName(quantiles_by_counting(large, keys, quantiles, "salt"))
+    return found if large is None else found.unionByName(quantiles_by_counting(large, keys, quantiles))
 
 
-def quantiles_by_counting(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], salt: str
-) -> DataFrame:
-    """Quantiles without sorting or shuffling the values.
+def quantiles_by_counting(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """Quantiles without sorting a group. The rows are read once, to count how often each value occurs.
 
-    A search looks for one rank in one column of one group. It knows a range of values that holds the rank and how
-    many values lie below that range, and it ends when the range is a single value.
+    A search looks for one rank in one column of one group. It knows a range of values that holds the rank, how many
+    distinct `levels` lie in it and how many values below it, and it ends when the range is a single value.
     """
-    columns = _columns(quantiles)
-    values = rows.selectExpr(
-        *keys,
-        f"{salt} AS spread",
-        f"posexplode(array({', '.join(f'double({column})' for column in columns)})) AS (measure, value)",
-    )
-    series = [*keys, "measure"]
+    columns, series = _columns(quantiles), [*keys, "measure"]
+    measures = f"posexplode(array({', '.join(f'double({column})' for column in columns)})) AS (measure, value)"
+    values = materialize(rows.selectExpr(*keys, measures).groupBy(*series, "value").agg(F.count("value").alias("n")))
     wanted = ", ".join(
         f"struct('{name}' AS name, {columns.index(column)} AS wanted_of, {share}D AS share)"
         for name, (column, share) in quantiles.items()
     )
     searches = materialize(
         values.groupBy(*series)
-        .agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(*map(F.expr, ["sum(n) AS n", "min(value) AS low", "max(value) AS high", "count(value) AS levels"]))
         .selectExpr("*", f"inline(array({wanted}))")
         .where("measure = wanted_of")
-        .selectExpr(*series, "name", "(n - 1) * share AS exact_rank", "low", "high", "0L AS below")
+        .selectExpr(*series, "name", "(n - 1) * share AS exact_rank", "low", "high", "levels", "0L AS below")
         .withColumn("rank", F.expr("explode(sequence(floor(exact_rank), ceil(exact_rank)))"))
     )
     while not searches.where("low < high").isEmpty():
@@ -81,22 +76,22 @@ def _quantiles_by_sorting(rows: DataFrame, keys: Sequence[str], quantiles: Mappi
 
 
 def _narrow(searches: DataFrame, values: DataFrame, series: list[str]) -> DataFrame:
-    ranges = searches.groupBy(*series).agg(F.expr("collect_set(struct(low, high)) AS ranges"))
+    ranges = searches.groupBy(*series).agg(F.expr("collect_set(struct(low, high, levels)) AS ranges"))
     # Halving avoids overflow. The top value has a slice of its own, so that every pass shrinks the range.
     share = "coalesce(try_divide(value / 2 - low / 2, high / 2 - low / 2), 0)"
+    part = f"if(levels <= {skew.GROUP_ROWS}, value, if(value = high, {SLICES + 1}, floor({share} * {SLICES})))"
     slices = (
-        join_lookup(values, ranges, series, "inner", "spread")
-        .selectExpr(*series, "value", "inline(ranges)")
+        join_lookup(values, ranges, series, "inner", "value")
+        .selectExpr(*series, "value", "n", "inline(ranges)")
         .where("value BETWEEN low AND high")
-        .groupBy(*series, "low", "high", F.expr(f"if(value = high, {SLICES + 1}, floor({share} * {SLICES})) AS slice"))
-        .agg(F.count("*").alias("n"), F.min("value").alias("slice_low"), F.max("value").alias("slice_high"))
+        .groupBy(*series, "low", "high", F.expr(f"{part} AS slice"))
+        .agg(F.sum("n").alias("n"), F.expr("struct(min(value) AS low, max(value) AS high, count(*) AS levels) AS next"))
         .withColumn("through", F.sum("n").over(Window.partitionBy(*series, "low", "high").orderBy("slice")))
     )
     return (
         searches.join(slices, [*series, "low", "high"])
         .where("rank >= below + through - n AND rank < below + through")
-        .withColumns({"below": F.expr("below + through - n"), "low": F.col("slice_low"), "high": F.col("slice_high")})
-        .select(searches.columns)
+        .selectExpr(*series, "name", "exact_rank", "next.*", "below + through - n AS below", "rank")
     )
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakeline.sources.folders import Folder
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process on this machine."""
@@ -45,9 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: for large results of which later passes read only some columns."""
+    """Like `materialize`, but as Parquet: for large results of which later passes read only some columns.
+
+    The folder is a new one of this function's own, and is removed when the application ends.
+    """
     path = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).discard_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

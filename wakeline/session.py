@@ -17,7 +17,7 @@ SETTINGS = {
     "spark.sql.codegen.maxFields": "300",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stream state holds an entry per report, which is more than fits on the heap.
+    # Stream state holds an entry per vessel, which can be more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.sources.files import Folder
+from wakeline.sources.folders import Folder
 from wakeline.sources.table import Table
 
 _CSV = {

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.sources.files import Folder
+from wakeline.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,8 @@ from wakeline.functions.readings import evaluated_once, finite_readings
 from wakeline.operators.ordering import Order, with_position
 from wakeline.operators.skew import spread
 from wakeline.runtime import ship_with_tasks, small_table
-from wakeline.sources.files import Folder, locate
+from wakeline.sources.files import locate
+from wakeline.sources.folders import Folder
 
 ship_with_tasks(__name__)
 
