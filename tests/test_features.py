@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tests.compare import by_key, checks, stated_result
 from tests.made_up import THREE_VESSELS, frame
-from wakeline.operators import feature_sets
+from wakeline.operators import feature_sets, skew
 from wakeline.operators.features import build_features
 from wakeline.operators.ordering import with_table_position
 from wakeline.operators.profiling import histograms
@@ -68,14 +68,16 @@ def test_unknown_features_are_named(spark):
         build_features(frame(spark, THREE_VESSELS), ["v_mean", "v_kurtosis"])
 
 
+@pytest.mark.parametrize("sorted_at_most", [0, 1000])
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.floats(-1e6, 1e6, width=32), min_size=1, max_size=30), min_size=5, max_size=12))
 @example([[120 + n * 1e-13 for n in range(20)] + [-1e300, 1e300], [0.0, -0.0, 5e-324, 1e-323], [7.0] * 9])
-def test_quantiles_found_by_counting_equal_those_of_numpy(spark, groups):
+def test_quantiles_found_by_counting_equal_those_of_numpy(spark, monkeypatch, sorted_at_most, groups):
+    monkeypatch.setattr(skew, "GROUP_ROWS", sorted_at_most)
     rows = [(group, value) for group, values in enumerate(groups) for value in (*values, None)]
     shares = {"lowest": 0, "quartile": 0.25, "median": 0.5, "highest": 1}
     wanted = {name: Quantile("x", share) for name, share in shares.items()}
-    found = by_key(quantiles_by_counting(frame(spark, rows, "g int, x double"), ["g"], wanted, "0"), "g")
+    found = by_key(quantiles_by_counting(frame(spark, rows, "g int, x double"), ["g"], wanted), "g")
     for group, values in enumerate(groups):
         assert found[group][1:] == pytest.approx(tuple(np.quantile(values, list(shares.values()))), rel=1e-14, abs=1e-9)
 

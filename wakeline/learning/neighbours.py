@@ -109,8 +109,9 @@ def _probes_needed(trials: np.ndarray, filed: DataFrame, pivots: np.ndarray, k:
 
 def _tile(rows: DataFrame, grids: DataFrame, dealt: str, copied: str) -> DataFrame:
     """Deal each list's rows along one side of its tiles and copy them along the other. `grids` has a row per pivot."""
+    # Fresh names let Spark tell the two sides of the search apart where they come from one table.
     return rows.join(F.broadcast(grids), "list").selectExpr(
-        *rows.columns,
+        *(f"{column} AS {column}" for column in rows.columns),
         f"int(pmod(xxhash64(ship), {dealt}s)) AS {dealt}",
         f"explode(sequence(0, {copied}s - 1)) AS {copied}",
     )
