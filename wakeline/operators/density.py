@@ -119,10 +119,9 @@ def _patch_links(core: DataFrame, patches: DataFrame, metres: float) -> DataFram
     )
     near = great_circle_metres("one.lat", "one.lon", "other.lat", "other.lon") <= metres
     # The two spots that face each other nearly always settle the question; only if not are others compared.
-    facing = fringe.groupBy("a", "b").agg(
-        F.expr("min(spot) FILTER (WHERE in_a) AS one"), F.expr("min(spot) FILTER (WHERE NOT in_a) AS other")
-    )
-    doubtful = materialize(fringe.join(facing.where(~near), ["a", "b"], "semi"))
+    ends = F.expr("min(spot) FILTER (WHERE in_a) AS one"), F.expr("min(spot) FILTER (WHERE NOT in_a) AS other")
+    facing = materialize(fringe.groupBy("a", "b").agg(*ends))
+    doubtful = fringe.join(facing.where(~near), ["a", "b"], "semi")
     ones = doubtful.where("in_a").selectExpr("a", "b", "spot AS one")
     others = doubtful.where("NOT in_a").selectExpr("a", "b", "spot AS other")
     return facing.unionByName(join_in_tiles(ones, others, ["a", "b"])).where(near).select("a", "b").distinct()

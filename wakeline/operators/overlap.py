@@ -86,7 +86,7 @@ def _possible_matches(queries: DataFrame, stored: DataFrame, k: int) -> DataFram
     # Where no later cell can be shared, the tracks of a kind can only tie, and the k lowest win the tie.
     asked = promising.selectExpr("query", *kind, f"{at_most} = 1 AS tied")
     lowest = first_rows(postings, kind, ["train_ship"], k).selectExpr(*postings.columns, "true AS tied")
-    offered = lowest.union(postings.withColumn("tied", F.lit(False)))
+    offered = materialize(lowest.union(postings.withColumn("tied", F.lit(False))))
     return join_in_tiles(asked, offered, [*kind, "tied"]).select("query", "train_ship")
 
 
