@@ -75,7 +75,7 @@ def flag_gear_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every unlabelled vessel, how much each feature spoke for or against its predicted gear."""
     ensemble, _ = cross_validate(train_fixes(spark, data_dir))
-    return ensemble.explain(build_features(unlabelled_fixes(spark, data_dir), ensemble.features))
+    return ensemble.explain(materialize(build_features(unlabelled_fixes(spark, data_dir), ensemble.features)))
 
 
 def nearest_centroid_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
