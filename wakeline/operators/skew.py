@@ -34,14 +34,23 @@ def fixed_layout(rows: DataFrame, key: str) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt: str) -> DataFrame:
     """Join a narrow table with one row per key to rows with hot keys.
 
-    The lookup is counted, and broadcast if it is small. Otherwise the rows of hot keys are spread by the hash of
-    `salt`, SQL expressions that vary within a key, and only the lookup rows of those keys are copied. A hash, unlike
-    a random number, sends a row the same way when a lost task is repeated.
+    The lookup is counted, and broadcast if it is small. Otherwise this is `join_salted`.
     """
     keys, lookup = list(keys), materialize(lookup)
     size = " + ".join(["1", *(f"size({name})" for name, kind in lookup.dtypes if kind.startswith("array"))])
     if lookup.selectExpr(f"zeroifnull(sum({size}))").first()[0] <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how, salt)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt: str) -> DataFrame:
+    """Join a table of any size and width, with few rows per key, to rows with hot keys. The rows are read twice.
+
+    The rows of hot keys are spread by the hash of `salt`, SQL expressions that vary within a key, and only the lookup
+    rows of those keys are copied. A hash, unlike a random number, sends a row the same way when a lost task is
+    repeated.
+    """
+    keys = list(keys)
     hashed, parts, part = (unused_name(rows, name) for name in ("salt_key", "salt_parts", "salt_part"))
     hot = F.broadcast(materialize(_hot_keys(rows, keys)).toDF(hashed, parts))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
@@ -67,18 +76,19 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str], salt: str) -> tupl
     return marked.where("_large IS NULL").drop("_large"), stage(marked.where("_large").drop("_large"))
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], salt: str | None = None) -> DataFrame:
     """A many-to-many inner join that shares out the matches of a crowded key among tasks.
 
     Adaptive execution splits a join by the size of its input. That serves a key with many rows on the left only,
     but misses one whose output is what is large. If the right side has crowded keys, each key's matches are cut
     into tiles: left rows are dealt to the rows of tiles and right rows to the columns. Both sides are read more
-    than once, so they should be cheap to recompute.
+    than once, so they should be cheap to recompute. With a `salt`, keys that are hot on the left only are split as by
+    `join_salted`, whatever the session's settings.
     """
     keys = list(keys)
     right_sizes = right.groupBy(keys).agg(F.count("*").alias("n_right"))
     if right_sizes.where(f"n_right > {TILE_ROWS}").isEmpty():
-        return left.join(right, keys)
+        return join_salted(left, right, keys, "inner", salt) if salt else left.join(right, keys)
     sizes = left.groupBy(keys).agg(F.count("*").alias("n_left")).join(right_sizes, keys)
     grids = materialize(
         sizes.selectExpr(
