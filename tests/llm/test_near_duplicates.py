@@ -116,3 +116,15 @@ def test_one_row_of_each_group_stays(spark, either_join):
     kept = drop_near_duplicates(docs)
     assert tally(kept, "doc_id", "text") == Counter([rows[1], *rows[4:]]) and kept.columns == docs.columns
     assert_columns_kept(kept, docs)
+
+
+def test_hot_groups_of_copies_and_of_blank_texts_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(3000).selectExpr("id AS doc_id", "array('a copy', '', concat('own ', id))[id % 3] AS text")
+    found = near_duplicate_groups(docs).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: n if n % 3 else 0 for n in range(3000)}
+    assert len(found) == 3000 and max(Counter(row.task for row in found).values()) < 750

@@ -21,7 +21,7 @@ from wakeline.llm.hamming import MultiIndex, shared_buckets, within_radius
 from wakeline.llm.minhash import is_similar, shingle_sets, signatures
 from wakeline.llm.words import in_chunks
 from wakeline.operators.components import connected_components
-from wakeline.operators.skew import join_lookup
+from wakeline.operators.skew import join_lookup, join_salted
 from wakeline.runtime import materialize, ship_with_tasks, stage
 
 ship_with_tasks(__name__)
@@ -72,15 +72,17 @@ def _with_keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
     schema = f"key {dict(texts.dtypes)['key']}, n_shingles bigint, digest binary, signature binary"
     sketches = stage(texts.mapInArrow(partial(_sketch, likeness=likeness), schema))
     distinct = sketches.where("n_shingles > 0").groupBy("digest")
-    distinct = distinct.agg(F.min("key").alias("key"), F.first("signature").alias("signature"))
+    distinct = distinct.agg(*map(F.expr, ["min(key) AS key", "first(signature) AS signature", "count(*) AS copies"]))
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    components = connected_components(_links(nodes, texts, likeness))
-    grouped = materialize(nodes.drop("signature").join(components, "node", "left"))
+    components = connected_components(_links(nodes.drop("copies"), texts, likeness))
+    # Most documents are alone, and are their own keepers without being looked up.
+    grouped = nodes.drop("signature").join(components, "node", "left")
+    grouped = materialize(grouped.where("copies > 1 OR component IS NOT NULL"))
     lowest = grouped.dropna(subset="component").groupBy("component").agg(F.min("key").alias("lowest"))
     keepers = join_lookup(grouped, lowest, ["component"], "left", "node")
     keepers = keepers.selectExpr("digest", "coalesce(lowest, key) AS keeper")
-    rows = sketches.select("key", "n_shingles", "digest").join(keepers, "digest", "left")
+    rows = join_lookup(sketches.select("key", "n_shingles", "digest"), keepers, ["digest"], "left", "key")
     return rows.selectExpr("key", "n_shingles", "coalesce(keeper, key) AS keeper")
 
 
@@ -91,7 +93,7 @@ def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     # The window that made these buckets has counted them, so each list is short.
     lists = members.where("NOT crowded").groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
     direct = lists.selectExpr("nodes", "explode(nodes) AS a").selectExpr("a", "explode(filter(nodes, n -> n > a)) AS b")
-    met = direct.union(pivot_pairs(crowded)).distinct()
+    met = materialize(direct.union(pivot_pairs(crowded)).distinct())
     involved = materialize(join_lookup(nodes, members.select("node").distinct(), ["node"], "inner", "node"))
     close = _with_both(met, involved, "signature").where(within_radius("of_a", "of_b", likeness.index))
     close = materialize(close.select("a", "b"))
@@ -107,10 +109,9 @@ def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add a column of both nodes as `of_a` and `of_b`. Pivots are hot, so they go last, where Spark can split them."""
-    for end in ("b", "a"):
-        pairs = pairs.join(nodes.selectExpr(f"node AS {end}", f"{column} AS of_{end}"), end)
-    return pairs
+    """Add a column of both nodes as `of_a` and `of_b`. A pivot `a` is hot, but a `b` has few partners per bucket."""
+    of_a, of_b = (nodes.selectExpr(f"node AS {end}", f"{column} AS of_{end}") for end in "ab")
+    return join_salted(pairs, of_a, ["a"], "inner", "b").join(of_b, "b")
 
 
 def _full_sets(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
