@@ -10,6 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tests.llm.made_up import assert_columns_kept, documents, edited, odd_documents, prose, supplied, tally
 from wakeline.llm import decontamination, queries
 from wakeline.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contamination
+from wakeline.operators import skew
 
 ITEM = [f"w{n}" for n in range(13)]
 
@@ -93,3 +94,16 @@ def test_odd_rows_are_flagged_and_dropped_by_their_own_text(spark, either_join):
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(documents(spark, [(1, " ".join(ITEM))]), benchmark_of(spark, [])).count() == 1
+
+
+@pytest.mark.parametrize("tile_rows", [1024, 8])
+def test_seeds_that_are_hot_in_documents_and_items_lose_no_overlap(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
+    monkeypatch.setattr(skew, "TILE_ROWS", tile_rows)
+    draw = random.Random(0)
+    instruction = prose(draw, 9)
+    items = [instruction + prose(draw, 12) for _ in range(20)]
+    texts = [prose(draw, 5) + draw.choice([items[0], instruction, draw.choice(items)]) for _ in range(90)]
+    docs, items = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    found = tally(find_overlaps(documents(spark, docs), benchmark_of(spark, items)), "key.doc_id", "item_id")
+    assert found == Counter(overlapping(docs, items)) and 40 < len(found) < 80

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.corpus import row_key, with_decisions
+from wakeline.operators.skew import join_in_tiles
 from wakeline.runtime import materialize, stage
 
 # Case and punctuation do not count: a word is a run of letters, marks and digits.
@@ -66,7 +67,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     items = materialize(
         items.selectExpr("seed", "item_id", "at AS item_at", "size(words) AS length", f"{_context(seeds)} AS expected")
     )
-    hits = _hits(_seeds(docs.select(row_key().alias("key"), "text"), "key", seeds), items, seeds).join(items, "seed")
+    hits = _hits(_seeds(docs.select(row_key().alias("key"), "text"), "key", seeds), items, seeds)
+    # A seed can be hot on either side: in a much-quoted passage, or in an instruction that opens every item.
+    hits = join_in_tiles(hits, items, ["seed"], salt="key, at")
 
     windows = hits.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(seeds.reach))))
     windows = windows.where(f"item_at - back BETWEEN 0 AND greatest(length - {seeds.window}, 0)")
