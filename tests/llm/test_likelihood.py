@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -102,3 +103,24 @@ def test_without_training_rows_the_given_scores_apply(spark):
     (row,) = score_documents(documents(spark, [(1, "ab")]), PIECES, SCORES, F.lit(True)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (2, 0, 0, 0)
     assert row.score == pytest.approx(math.log10(enumerated("ab", SCORES)[0] * enumerated(END, SCORES)[0]))
+
+
+def test_text_without_spaces_scores_as_by_one_recursion_over_all_its_bytes():
+    word = "".join(random.Random(0).choices("abé字", k=5000))
+    spelled, sums = f" {word}".encode(), [0.0]
+    for end in range(1, len(spelled) + 1):
+        starts = [start for start in range(max(end - 5, 0), end) if spelled[start:end] in NUMBER_OF]
+        sums.append(np.logaddexp.reduce([sums[start] + SCORES[NUMBER_OF[spelled[start:end]]] for start in starts]))
+    lattice = Lattice(pa.array([word]), PIECES)
+    assert lattice.log_marginals(SCORES) == pytest.approx(sums[-1:])
+    assert lattice.expected_counts(SCORES, np.ones(1)) @ list(map(len, PIECES.spellings)) == pytest.approx(len(spelled))
+
+
+def test_a_long_word_that_is_frequent_is_broadcast_within_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "FREQUENT_WORDS", 10)
+    tables, choose = [], likelihood._frequent_words
+    monkeypatch.setattr(likelihood, "_frequent_words", lambda scored: tables.append(choose(scored)) or tables[-1])
+    rows = [(n, f"{'a' * 300} {'b' * 300 * (n % 2)} own{n}") for n in range(40)]
+    scored = score_documents(documents(spark, rows), PIECES, SCORES, F.lit(False))
+    assert scored.where("n_known = n_tokens").count() == len(rows)
+    assert set(tables[0]["word"].to_pylist()) == {END, "a" * 300}

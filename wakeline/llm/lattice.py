@@ -49,53 +49,61 @@ def weigh_pieces(scores: dict[bytes, float]) -> tuple[Pieces, np.ndarray]:
 
 
 class Lattice:
-    """All segmentations of some words. Nodes are the gaps between bytes, and each arc is a piece between two."""
+    """All segmentations of some words. Nodes are the gaps between bytes, and each arc is a piece between two.
+
+    Every segmentation passes the gaps that no piece spans. These cut a word into sections whose probabilities multiply,
+    and all sections are summed side by side. Text without spaces therefore takes as few steps as ordinary words.
+    """
 
     def __init__(self, words: pa.Array, pieces: Pieces):
         spaced = pc.binary_replace_slice(words, 0, 0, " ")
         spelled = pc.if_else(pc.equal(words, END), _END_SPELLING, spaced).cast(pa.large_binary())
         offsets = np.frombuffer(spelled.buffers()[1], np.int64, len(words) + 1)
-        lengths = np.diff(offsets)
-        self._first = offsets[:-1] + np.arange(len(words))
-        self._last = self._first + lengths
-        self._owners = np.repeat(np.arange(len(words)), lengths + 1)
-        self._depths = np.arange(len(self._owners)) - self._first[self._owners]
         content = np.frombuffer(spelled.buffers()[2], np.uint8, offsets[-1])
-        self._starts, self._ends, self._pieces = self._find_arcs(np.insert(content, offsets[1:], 0), pieces)
+        starts, ends, self._pieces = _find_arcs(content, offsets, pieces)
+
+        cuts = np.flatnonzero(np.cumsum(np.bincount(starts + 1) - np.bincount(ends)) == 0)
+        sections, lengths = np.arange(len(cuts) - 1), np.diff(cuts)
+        self._words = np.searchsorted(offsets, cuts[:-1], side="right") - 1
+        # A cut is two nodes, the last of one section and the first of the next.
+        shifts = np.repeat(sections, lengths)[starts]
+        self._starts, self._ends, self._last = starts + shifts, ends + shifts, cuts[1:] + sections
+        self._sections = np.repeat(sections, lengths + 1)
+        self._depths = np.arange(len(self._sections)) - (self._last - lengths)[self._sections]
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability."""
-        return self._forward(log_probabilities[self._pieces])[self._last]
+        return np.bincount(self._words, self._forward(log_probabilities[self._pieces])[self._last])
 
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if the words occur `word_counts` times."""
         weights = log_probabilities[self._pieces]
         forward = self._forward(weights)
-        remaining = self._last[self._owners] - np.arange(len(self._owners))
+        remaining = self._last[self._sections] - np.arange(len(self._sections))
         backward = _sum_paths(self._ends, self._starts, weights, remaining)
-        owners = self._owners[self._starts]
-        shares = np.exp(forward[self._starts] + weights + backward[self._ends] - forward[self._last][owners])
-        return np.bincount(self._pieces, shares * word_counts[owners], len(log_probabilities))
+        sections = self._sections[self._starts]
+        shares = np.exp(forward[self._starts] + weights + backward[self._ends] - forward[self._last][sections])
+        return np.bincount(self._pieces, shares * word_counts[self._words][sections], len(log_probabilities))
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         return _sum_paths(self._starts, self._ends, weights, self._depths)
 
-    def _find_arcs(self, next_byte: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
-        """Walk down the trie from all nodes at once."""
-        has_next = np.ones(len(next_byte), bool)
-        has_next[self._last] = False
-        starts = np.flatnonzero(has_next)
-        states, length, arcs = np.zeros(len(starts), np.int32), 0, []
-        while len(starts):
-            wanted = states * 256 + next_byte[starts + length]
-            edges = np.searchsorted(pieces.edges, wanted).astype(np.int32)
-            exists = pieces.edges.take(edges, mode="clip") == wanted
-            starts, states, length = starts[exists], edges[exists] + 1, length + 1
-            found = pieces.piece_at[states]
-            arcs.append((starts[found >= 0], starts[found >= 0] + length, found[found >= 0]))
-            goes_on = has_next[starts + length]
-            starts, states = starts[goes_on], states[goes_on]
-        return [np.concatenate(column) for column in zip(*arcs)]
+
+def _find_arcs(content: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> list[np.ndarray]:
+    """The starts, ends and numbers of all pieces within words, by walking down the trie from every byte at once."""
+    in_word = np.ones(len(content) + 1, bool)
+    in_word[offsets] = False
+    starts, states, length, arcs = np.arange(len(content)), np.zeros(len(content), np.int32), 0, []
+    while len(starts):
+        wanted = states * 256 + content[starts + length]
+        edges = np.searchsorted(pieces.edges, wanted).astype(np.int32)
+        exists = pieces.edges.take(edges, mode="clip") == wanted
+        starts, states, length = starts[exists], edges[exists] + 1, length + 1
+        found = pieces.piece_at[states]
+        arcs.append((starts[found >= 0], starts[found >= 0] + length, found[found >= 0]))
+        goes_on = in_word[starts + length]
+        starts, states = starts[goes_on], states[goes_on]
+    return [np.concatenate(column) for column in zip(*arcs)]
 
 
 def _sum_paths(sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, depths: np.ndarray) -> np.ndarray:

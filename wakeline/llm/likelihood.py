@@ -22,9 +22,9 @@ from wakeline.runtime import ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
-# At most this many words, each of at most this many bytes, are broadcast.
+# At most this many words are broadcast. A long word counts once more for every so many of its bytes.
 FREQUENT_WORDS = 1 << 18
-_FREQUENT_WORD_BYTES = 64
+_WORD_BYTES = 64
 # The vocabulary's own scores weigh as much as this many observed pieces.
 PRIOR_PIECES = 10_000
 _TEXT_CHUNK_BYTES = 4 << 20
@@ -98,13 +98,16 @@ def _sum_over_words(texts: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def _frequent_words(scored: DataFrame) -> pa.Table:
-    """The end, and as many whole classes of the most frequent words as fit the limit."""
-    short = scored.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-    short = short.withColumn("class", F.floor(4 * F.log2("seen")))
-    sizes = sorted(short.groupBy("class").count().collect(), reverse=True)
-    totals = accumulate(row["count"] for row in sizes)
+    """The end, and as many whole classes of the most frequent words as fit the limit.
+
+    A word is left out only if words about as frequent fill the limit, so none that is joined has a large share.
+    """
+    classed = scored.withColumn("class", F.floor(4 * F.log2("seen")))
+    room = F.expr(f"sum(octet_length(word) DIV {_WORD_BYTES} + 1) AS room")
+    sizes = sorted(classed.groupBy("class").agg(room).collect(), reverse=True)
+    totals = accumulate(row["room"] for row in sizes)
     fitting = [row["class"] for row, total in zip(sizes, totals) if total < FREQUENT_WORDS]
-    chosen = short.where(F.col("class").isin(fitting) | (F.col("word") == END))
+    chosen = classed.where(F.col("class").isin(fitting) | (F.col("word") == END))
     return chosen.select("word", *_TERMS).toArrow().combine_chunks()
 
 
