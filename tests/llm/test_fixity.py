@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.made_up import tally
+from wakeline.llm import fixity
 from wakeline.llm.fixity import LEAF_DEPTH, hash_replicas, locate_corruption, mismatching_branches
 from wakeline.llm.warc import scan_extents
 
@@ -110,3 +111,28 @@ def test_three_replicas_outvote_a_rewritten_record_and_show_what_is_missing(spar
 def test_a_lost_replica_misses_every_record(spark, tmp_path):
     found = locate_corruption(trees_of(spark, tmp_path, kept={"a.warc.gz": b"".join(archive(3))}, lost={}))
     assert tally(found, "replica", "status") == {("kept", "sound"): 3, ("lost", "missing"): 3}
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.booleans(), st.integers(1, 1500), st.lists(st.integers(0, 10**6), max_size=4), st.integers(0, 300))
+def test_spans_of_any_size_add_up_to_the_whole_file(gzipped, width, positions, cut):
+    content = b"".join(archive(6, 40, gzipped))
+    for position in positions:
+        content = flipped(content, position % len(content))
+    content = content[: len(content) - cut]
+    spans = [range(first, first + width) for first in range(0, len(content), width)]
+    found = [extent for span in spans for extent in scan_extents(io.BytesIO(content), len(content), gzipped, span)]
+    assert found == scanned(content, gzipped)
+
+
+def test_a_file_read_in_spans_has_the_same_leaves_even_with_archives_inside_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fixity, "SPAN_BYTES", 1700)
+    files = {"empty.warc": b"", "notes.txt": b"no archive" * 900}
+    for name, gzipped in (("a.warc", False), ("a.warc.gz", True)):
+        outer = record(99, b"".join(archive(9, gzipped=gzipped)), gzipped=False)
+        outer = gzip.compress(outer, compresslevel=0, mtime=0) if gzipped else outer
+        records = b"".join(archive(10, gzipped=gzipped))
+        files[name] = bytes(4000) + records + outer + flipped(records, 3000) + outer + bytes(6000) + records[:-7]
+    leaves = trees_of(spark, tmp_path, only=files).where(f"depth = {LEAF_DEPTH}")
+    whole = {(name, *extent[:4]): 1 for name, own in files.items() for extent in scanned(own, name.endswith(".gz"))}
+    assert tally(leaves, "file", "offset", "length", "digest", "intact") == whole

@@ -12,12 +12,12 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.llm.warc import scan_extents
-from wakeline.operators.skew import spread
+from wakeline.operators.skew import join_lookup, spread
 from wakeline.runtime import materialize, ship_with_tasks, small_table, stage
 from wakeline.sources.files import locate
 
@@ -26,12 +26,15 @@ ship_with_tasks(__name__)
 SHELVES = 1024
 RANGE_BYTES = (1 << 24, 1 << 16)
 LEAF_DEPTH = len(RANGE_BYTES) + 3
+# A larger file is read by several tasks, in spans of this size.
+SPAN_BYTES = 1 << 27
 
-_FILES = pa.schema(dict.fromkeys(["replica", "folder", "file"], pa.string()))
+_FILES = pa.schema(dict.fromkeys(["replica", "folder", "file"], pa.string()) | {"size": pa.int64()})
 _EXTENTS = pa.schema(
     {
         "replica": pa.string(),
         "file": pa.string(),
+        "span": pa.int64(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "digest": pa.binary(),
@@ -49,11 +52,10 @@ def hash_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     is no WARC, is a single extent that is not intact. An empty or missing folder has only a root.
     """
     listed = small_table(spark, list(folders.items()), "replica string, folder string")
-    files = spread(listed.mapInArrow(_list_files, from_arrow_schema(_FILES)), "replica", "file")
+    extents = _read_extents(listed.mapInArrow(_list_files, from_arrow_schema(_FILES)))
     steps = [f"pmod(xxhash64(file), {SHELVES})", *(f"offset DIV {size}" for size in (*RANGE_BYTES, 1))]
     shelf, *ranges = (F.lpad(F.hex(F.expr(step)), 12, "0") for step in steps)
-    extents = files.mapInArrow(_scan_files, from_arrow_schema(_EXTENTS))
-    levels = [stage(extents.withColumn("branch", F.array(shelf, "file", *ranges)))]
+    levels = [extents.withColumn("branch", F.array(shelf, "file", *ranges))]
     for depth in reversed(range(1, LEAF_DEPTH)):
         levels.insert(0, materialize(_parents(levels[0], depth)))
     roots = listed.select("replica").join(_parents(levels[0], 0), "replica", "left")
@@ -107,6 +109,26 @@ def locate_corruption(trees: DataFrame) -> DataFrame:
     return each.select("file", "offset", "replica", status.alias("status"), *details)
 
 
+def _read_extents(files: DataFrame) -> DataFrame:
+    """The extents of all files, read span by span.
+
+    A span may begin inside a record that holds records itself, as when an archive was crawled. What it finds there
+    is already covered by an earlier span, and is dropped.
+    """
+    where = ["replica", "file", "span"]
+    spans = files.withColumn("span", F.expr(f"explode(sequence(0, greatest(size - 1, 0), {SPAN_BYTES}))"))
+    spans = spread(spans.withColumn("stop", F.col("span") + SPAN_BYTES), *where)
+    extents = stage(spans.mapInArrow(_scan_spans, from_arrow_schema(_EXTENTS)))
+    reaches = extents.groupBy(where).agg(F.expr("min(offset) AS first"), F.expr("max(offset + length) AS reach"))
+    earlier = Window.partitionBy("replica", "file").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    nested = reaches.withColumn("covered", F.max("reach").over(earlier)).where("first < covered")
+    nested = materialize(nested.select(*where, "covered"))
+    if not nested.isEmpty():
+        marked = join_lookup(extents, nested, where, "left", "offset")
+        extents = marked.where("covered IS NULL OR offset + length > covered")
+    return extents.drop("span", "covered")
+
+
 def _parents(children: DataFrame, depth: int) -> DataFrame:
     """The nodes at `depth`. Each hashes the names and digests of its children, in order of name."""
     entry = F.concat(F.element_at("branch", -1), F.lit("="), F.hex("digest"))
@@ -118,14 +140,16 @@ def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for replica in (row for batch in batches for row in batch.to_pylist()):
         store, path = locate(replica["folder"])
         entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
-        files = [replica | {"file": entry.path.removeprefix(path).lstrip("/")} for entry in entries if entry.is_file]
+        sizes = {entry.path.removeprefix(path).lstrip("/"): entry.size for entry in entries if entry.is_file}
+        files = [replica | {"file": name, "size": size} for name, size in sizes.items()]
         yield pa.RecordBatch.from_pylist(files, _FILES)
 
 
-def _scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for replica, folder, name in (row.values() for batch in batches for row in batch.to_pylist()):
+def _scan_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for replica, folder, name, size, span, stop in (row.values() for batch in batches for row in batch.to_pylist()):
         store, path = locate(folder)
         with store.open_input_file(f"{path}/{name}") as file:
-            extents = scan_extents(io.BufferedReader(file, 1 << 22), file.size(), name.endswith(".gz"))
+            extents = scan_extents(io.BufferedReader(file, 1 << 22), size, name.endswith(".gz"), range(span, stop))
             for some in batched(extents, 10_000):
-                yield pa.record_batch([[replica] * len(some), [name] * len(some), *zip(*some)], schema=_EXTENTS)
+                where = [[value] * len(some) for value in (replica, name, span)]
+                yield pa.record_batch([*where, *zip(*some)], schema=_EXTENTS)

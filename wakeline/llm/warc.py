@@ -34,24 +34,40 @@ class Extent(NamedTuple):
     uri: str | None
 
 
-def scan_extents(file: BinaryIO, size: int, gzipped: bool) -> Iterator[Extent]:
-    """The extents of a seekable file in order. After damage, reading resumes at the next intact record."""
-    start = offset = 0
-    while offset < size:
-        try:
-            end, fields = _check_record(file, offset, gzipped)
-        except (ValueError, zlib.error):
-            offset = _find(file, _GZIP_MAGIC if gzipped else _WARC_MAGIC, offset + 1, size)
-            continue
+def scan_extents(file: BinaryIO, size: int, gzipped: bool, span: range | None = None) -> Iterator[Extent]:
+    """The extents of a seekable file in order. After damage, reading resumes at the next intact record.
+
+    A `span` of offsets gives only the records that start in it, each with the damage that follows it, and the first
+    span also the damage that opens the file. A later span cannot know whether its first records lie within another.
+    """
+    first, stop = (span.start, min(span.stop, size)) if span else (0, size)
+    record = _next_record(file, first, stop if first else size, gzipped)
+    if first and not record:
+        return
+    start = record[0] if first else 0
+    while record:
+        offset, end, fields = record
         if start < offset:
             yield Extent(start, offset - start, _digest(file, start, offset), False, None, None)
+        if offset >= stop:
+            return
         names = (fields.get("warc-record-id"), fields.get("warc-target-uri"))
         yield Extent(offset, end - offset, _digest(file, offset, end), True, *names)
-        start = offset = end
+        start, record = end, _next_record(file, end, size, gzipped)
     if start < size or not size:
         yield Extent(start, size - start, _digest(file, start, size), False, None, None)
 
 
+def _next_record(file: BinaryIO, offset: int, stop: int, gzipped: bool) -> tuple[int, int, dict[str, str]] | None:
+    """The start, end and fields of the first intact record that starts from `offset` on and before `stop`."""
+    while offset < stop:
+        try:
+            return offset, *_check_record(file, offset, gzipped)
+        except (ValueError, zlib.error):
+            offset = _find(file, _GZIP_MAGIC if gzipped else _WARC_MAGIC, offset + 1, stop)
+    return None
+
+
 def _check_record(file: BinaryIO, offset: int, gzipped: bool) -> tuple[int, dict[str, str]]:
     """Where the record at `offset` ends, and its fields. Raises if its framing, CRC or block digest is wrong."""
     file.seek(offset)
