@@ -55,3 +55,16 @@ def test_histograms_are_exact_across_blocks(monkeypatch, step, thresholds):
     weights = np.random.default_rng(1).integers(-(2**24), 2**24, (3, 1000)) * UNIT
     left = ~(values[rows, :, None] > binned.edges)
     assert (binned.left_sums(rows, weights) == np.einsum("wr,rft->wft", weights[:, rows], left)).all()
+
+
+@pytest.mark.parametrize("depth", [1, 4, 5])
+def test_shallow_trees_are_scored_without_following_paths(monkeypatch, depth):
+    values, labels = vessels(300, 5)
+    model = fitted(values, labels, depth)
+    leaves = [model.trees.path(tree, values)[-1] - (2**depth - 1) for tree in range(3)]
+    expected = sum(model.trees.leaves[tree][leaf].astype(float) for tree, leaf in enumerate(leaves))
+    monkeypatch.delattr(Trees, "path")
+    monkeypatch.setattr(trees, "VESSELS_AT_ONCE", 70)
+    assert (model.scores(values) == expected).all()
+    last = next(boosting._measure({0: model}, batches(values, labels))).to_pylist()[-1]
+    assert last["training"] + last["held_out"] == growing.unit_losses(expected, labels).sum()
