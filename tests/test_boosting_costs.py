@@ -68,3 +68,11 @@ def test_shallow_trees_are_scored_without_following_paths(monkeypatch, depth):
     assert (model.scores(values) == expected).all()
     last = next(boosting._measure({0: model}, batches(values, labels))).to_pylist()[-1]
     assert last["training"] + last["held_out"] == growing.unit_losses(expected, labels).sum()
+
+
+def test_a_growing_task_holds_few_copies_of_its_vessels():
+    values, labels = vessels(60_000, 60)
+    rows, settings = batches(values, labels), Boosting(max_rounds=2)
+    assert peak_bytes(lambda: list(boosting._grow({0: UNTRAINED}, settings, rows))) < 2.5 * values.nbytes
+    forwards, backwards = (next(boosting._grow({0: UNTRAINED}, settings, rows[::step])) for step in (1, -1))
+    assert forwards == backwards
