@@ -76,3 +76,15 @@ def test_a_growing_task_holds_few_copies_of_its_vessels():
     assert peak_bytes(lambda: list(boosting._grow({0: UNTRAINED}, settings, rows))) < 2.5 * values.nbytes
     forwards, backwards = (next(boosting._grow({0: UNTRAINED}, settings, rows[::step])) for step in (1, -1))
     assert forwards == backwards
+
+
+def test_contributions_are_looked_up_by_leaf(monkeypatch):
+    values, labels = vessels(300, 5)
+    model, expected = fitted(values, labels), np.zeros((300, 5, 3))
+    for tree in range(3):
+        means, path = model.trees.node_means(tree), model.trees.path(tree, values)
+        for node, child in zip(path, path[1:]):
+            expected[np.arange(300), model.trees.feature[tree][node]] += means[child] - means[node]
+    monkeypatch.delattr(Trees, "path")
+    monkeypatch.setattr(trees, "VESSELS_AT_ONCE", 70)
+    assert (model.explain(values)[1] == expected).all()
