@@ -1,102 +1,132 @@
 """For each unlabelled track, the stored tracks whose sets of sea cells overlap it most (exact top-k Jaccard).
 
-Joining vessels on shared cells would pair up everyone who lies in the same harbour. Instead, MinHash buckets and
-a query's most crowded cell propose a few matches, whose k-th best similarity is a floor for the true ones. Prefix and
-position filters (Xiao et al., WWW 2008) then find every track that could reach that floor; they look at rare cells
-first and seldom get to a crowded one. A set of cells is bounded by the grid, however long the track.
+In crowded waters the pairs of vessels that share cells grow with the square of the fleet, so pairs are never
+shuffled. Spark deals the stored tracks into shards of bounded size and the queries into groups. A task indexes one
+shard by cell, counts the cells shared with each query of one group, and passes on only the k best matches of each.
+A set of cells is bounded by the grid, however long the track.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import CELL_IDS, cell_id
+from wakeline.functions.geo import cell_id
 from wakeline.functions.readings import valid_position
 from wakeline.operators.ordering import first_rows
-from wakeline.operators.skew import join_in_tiles, join_lookup, spread
-from wakeline.runtime import materialize
+from wakeline.operators.skew import join_lookup
+from wakeline.runtime import materialize, ship_with_tasks, task_count
+
+ship_with_tasks(__name__)
 
-# The MinHashes that make up each bucket key: short keys serve empty waters, long ones crowded waters.
-_BANDS = ((0,), (1,), (2, 3), (4, 5), (0, 6, 7), (1, 2, 4, 6), (0, 1, 3, 5, 6, 7), tuple(range(8)))
-_SLACK = 1e-12
+# The tracks of a shard have about this many cells in all, at most.
+SHARD_CELLS = 2_000_000
+# Below the first number, a task spends more time on its index than on its queries.
+QUERIES_PER_TASK = (1_000, 100_000)
+# A cell that more than this share of a shard's tracks visit is counted faster from flags than from a list.
+_CROWDED = 1 / 32
 
 
 def most_overlapping(fixes: DataFrame, k: int = 5) -> DataFrame:
     """`ship, rank, train_ship, shared, jaccard` for the 'test' vessels of `fixes`; ties go to the lower ship."""
     sets = materialize(_cell_sets(fixes))
     # Of tracks with equal cells, only the k lowest can be anyone's match, and one search serves them all.
-    stored = materialize(
-        first_rows(sets.where("split = 'train'"), ["digest"], ["ship"], k).selectExpr("ship AS train_ship", "cells")
-    )
-    asking = sets.where("split = 'test'")
-    queries = materialize(first_rows(asking, ["digest"], ["ship"], 1).selectExpr("ship AS query", "digest", "cells"))
-
-    floors = _best(_likely_matches(queries, stored, k), queries, stored, k).where(f"rank = {k}")
-    # A query lacks a floor only if none of its cells has k tracks.
-    floored = queries.join(floors.selectExpr("query", "jaccard AS floor"), "query", "left").fillna({"floor": 0})
-    matches = _best(_possible_matches(floored, stored, k), queries, stored, k)
+    named = sets.where("ship IS NOT NULL")
+    stored = materialize(first_rows(named.where("split = 'train'"), ["digest"], ["ship"], k).select("ship", "cells"))
+    queries = materialize(first_rows(named.where("split = 'test'"), ["digest"], ["ship"], 1))
+    digests = queries.selectExpr("ship AS query", "digest")
+    matches = _best(_matches_by_shard(queries, stored, k), k).join(digests, "query")
 
     answers = matches.groupBy("digest").agg(F.expr("collect_list(struct(rank, train_ship, shared, jaccard)) AS top"))
-    answered = join_lookup(asking.select("ship", "digest"), answers, ["digest"], "inner", "ship")
+    answered = join_lookup(sets.where("split = 'test'").select("ship", "digest"), answers, ["digest"], "inner", "ship")
     return answered.selectExpr("ship", "inline(top)")
 
 
 def _cell_sets(fixes: DataFrame) -> DataFrame:
-    """Each vessel's cells as numbers that sort the rarest cell first."""
-    visits = materialize(fixes.where(valid_position()).select("split", "ship", cell_id().alias("cell")).distinct())
-    crowds = visits.groupBy("cell").agg(F.expr(f"count_if(split = 'train') * {CELL_IDS} + cell AS token"))
     return (
-        join_lookup(visits, crowds, ["cell"], "inner", "ship")
+        fixes.where(valid_position())
+        .select("split", "ship", cell_id().cast("int").alias("cell"))
+        .distinct()
         .groupBy("split", "ship")
-        .agg(F.expr("sort_array(collect_list(token)) AS cells"))
+        .agg(F.expr("sort_array(collect_list(cell)) AS cells"))
         .withColumn("digest", F.expr("unhex(sha2(string(cells), 256))"))
     )
 
 
-def _likely_matches(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    def buckets(sets: DataFrame, owner: str) -> DataFrame:
-        seeds = sorted({seed for band in _BANDS for seed in band})
-        hashes = [f"array_min(transform(cells, cell -> xxhash64(cell, {seed}))) AS h{seed}" for seed in seeds]
-        keys = ", ".join(f"xxhash64({', '.join(f'h{seed}' for seed in band)})" for band in _BANDS)
-        return sets.selectExpr(owner, *hashes).selectExpr(owner, f"explode(array({keys})) AS bucket")
-
-    proposals = first_rows(buckets(stored, "train_ship"), ["bucket"], [F.xxhash64("train_ship", "bucket")], k)
-    alike = buckets(queries, "query").join(proposals, "bucket")
-    visitors = stored.selectExpr("train_ship", "size(cells) AS size", "explode(cells) AS token")
-    smallest = first_rows(visitors, ["token"], ["size", "train_ship"], k)
-    nearby = queries.selectExpr("query", "element_at(cells, -1) AS token").join(smallest, "token")
-    return alike.select("query", "train_ship").union(nearby.select("query", "train_ship"))
+def _matches_by_shard(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """Each query's k best matches in every shard of the stored tracks."""
+    shards = math.ceil(stored.selectExpr("coalesce(sum(size(cells)), 1)").first()[0] / SHARD_CELLS)
+    groups = math.ceil(task_count(stored.sparkSession, queries.count() * shards, *QUERIES_PER_TASK) / shards)
 
+    def tiled(sets: DataFrame, asks: bool, shard: str, group: str) -> DataFrame:
+        placed = sets.selectExpr("bigint(ship) AS ship", "cells", f"{shard} AS shard", f"{group} AS part")
+        return placed.selectExpr(f"int(shard * {groups} + part) AS tile", f"{asks} AS asks", "ship", "cells")
 
-def _possible_matches(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """Every stored track that could reach its query's floor, given where their rarest common cell stands."""
-    postings = stored.selectExpr("train_ship", "size(cells) AS size", "posexplode(cells) AS (at, token)").selectExpr(
-        "token", "size", "size - at AS remaining", "train_ship"
-    )
-    probes = (
-        spread(queries, "query")
-        .selectExpr("query", "floor", "size(cells) AS query_size", "posexplode(cells) AS (at, token)")
-        .selectExpr("query", "token", "query_size", "query_size - at AS query_remaining", f"floor - {_SLACK} AS floor")
-        .where("query_remaining / query_size >= floor")
-    )
-    # The bound depends only on a posting's size and position, so it is tested once for all postings alike.
-    kind = ["token", "size", "remaining"]
-    at_most = "least(remaining, query_remaining)"
-    kinds = spread(postings.select(kind).distinct(), *kind)
-    promising = probes.join(kinds, "token").where(f"{at_most} / (size + query_size - {at_most}) >= floor")
-    # Where no later cell can be shared, the tracks of a kind can only tie, and the k lowest win the tie.
-    asked = promising.selectExpr("query", *kind, f"{at_most} = 1 AS tied")
-    lowest = first_rows(postings, kind, ["train_ship"], k).selectExpr(*postings.columns, "true AS tied")
-    offered = materialize(lowest.union(postings.withColumn("tied", F.lit(False))))
-    return join_in_tiles(asked, offered, [*kind, "tied"]).select("query", "train_ship")
-
-
-def _best(candidates: DataFrame, queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    scored = (
-        candidates.distinct()
-        .join(queries.withColumnRenamed("cells", "query_cells"), "query")
-        .join(stored, "train_ship")
-        .withColumn("shared", F.expr("bigint(size(array_intersect(cells, query_cells)))"))
-        .withColumn("jaccard", F.expr("shared / (size(cells) + size(query_cells) - shared)"))
-        .select("query", "digest", "train_ship", "shared", "jaccard")
+    dealt, copied = "pmod(xxhash64(ship), {})".format, "explode(sequence(0, {} - 1))".format
+    return (
+        tiled(stored, False, dealt(shards), copied(groups))
+        .union(tiled(queries, True, copied(shards), dealt(groups)))
+        .repartitionById(shards * groups, "tile")
+        .sortWithinPartitions("asks")
+        .mapInArrow(partial(_search, k), "query bigint, train_ship bigint, shared bigint, jaccard double")
     )
-    return first_rows(scored, ["query"], [F.desc("jaccard"), "train_ship"], k)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return first_rows(matches, ["query"], [F.desc("jaccard"), "train_ship"], k)
+
+
+def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index the stored tracks, which come first, and answer the queries as they pass."""
+    stored, shard = [], None
+    for batch in batches:
+        if leading := batch["asks"].false_count:
+            stored.append(batch[:leading])
+        if stored and len(queries := batch[leading:]):
+            shard = shard or _Shard(pa.concat_batches(stored))
+            found = [shard.best(cells.values.to_numpy(), k) for cells in queries["cells"]]
+            asking = queries["ship"].to_numpy().repeat([len(ships) for ships, _, _ in found])
+            columns = [asking, *map(np.concatenate, zip(*found))]
+            yield pa.record_batch(columns, names=["query", "train_ship", "shared", "jaccard"])
+
+
+class _Shard:
+    """Stored tracks, numbered by size and then by ship, with the visitors of each cell."""
+
+    def __init__(self, tracks: pa.RecordBatch):
+        ships, sizes = tracks["ship"].to_numpy(), tracks["cells"].value_lengths().to_numpy()
+        order = np.lexsort((ships, sizes))
+        self.ships, self.sizes = ships[order], sizes[order]
+        visited = tracks["cells"].take(order).flatten().to_numpy()
+        visitors = np.arange(len(order), dtype=np.int32).repeat(self.sizes)[visited.argsort(kind="stable")]
+        cells, counts = np.unique(visited, return_counts=True)
+        self.lists, self.flags = dict(zip(cells.tolist(), np.split(visitors, counts.cumsum()))), {}
+        for cell in cells[counts > _CROWDED * len(order)].tolist():
+            self.flags[cell] = np.bincount(self.lists.pop(cell), minlength=len(order)).astype(np.uint8)
+
+    def best(self, cells: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ships, shared cells and similarities of the k best matches."""
+        counts, best = self._shared(cells), []
+        for shared in range(int(counts.max()), 0, -1):
+            # Not even a track that has no other cells could be among the best with so few in common.
+            if best and len(best) == k and shared / len(cells) < -best[-1][0]:
+                break
+            # Of the tracks that share equally many cells, the smallest are the most similar.
+            tracks = np.flatnonzero(counts == shared)[:k]
+            equals = zip(self.sizes[tracks].tolist(), self.ships[tracks].tolist())
+            best = sorted(best + [(-shared / (size + len(cells) - shared), ship, shared) for size, ship in equals])[:k]
+        negated, ships, common = zip(*best) if best else ((), (), ())
+        return np.array(ships, np.int64), np.array(common, np.int64), -np.array(negated, np.float64)
+
+    def _shared(self, cells: np.ndarray) -> np.ndarray:
+        counts = np.zeros(len(self.ships), np.min_scalar_type(len(cells)))
+        for cell in cells.tolist():
+            if cell in self.flags:
+                counts += self.flags[cell]
+            elif cell in self.lists:
+                np.add.at(counts, self.lists[cell], counts.dtype.type(1))
+        return counts
