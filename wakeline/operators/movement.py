@@ -7,6 +7,7 @@ from wakeline.functions.clock import DAY, HOUR, MINUTE, epoch_seconds, from_epoc
 from wakeline.functions.geo import NAUTICAL_MILE, great_circle_metres, turn_angle
 from wakeline.functions.readings import READINGS, STILL_BELOW, TOP_SPEED
 from wakeline.operators.ordering import BLOCK, TIME_ORDER, vessel_keys, with_previous
+from wakeline.operators.skew import in_even_tasks
 
 # A longer silence between two fixes means that the signal was lost.
 MAX_GAP = HOUR
@@ -63,16 +64,17 @@ def daily_summaries(clean: DataFrame) -> DataFrame:
     ).withColumnRenamed(BLOCK, "fix_date")
 
 
-def trailing_speed(clean: DataFrame) -> DataFrame:
+def trailing_speed(clean: DataFrame, fixes: int | None = None) -> DataFrame:
     """For every fix, the count, mean, maximum and spread of its vessel's speeds over the hour up to it.
 
     Spark adds up a sliding frame anew for every row, which is quadratic for an id that reports every second. But
     a trailing hour is just the start of the fix's own clock hour plus the rest of the hour before. So each fix is
     also laid over the next clock hour, and two running aggregates meet at the same minute and second.
+    The number of tasks follows that of the `fixes`, which may be a rough one. Without it, they are counted.
     """
+    days = _with_end_of_day_before(clean.select("ship", "fix_time", "v"))
     overlaid = (
-        _with_end_of_day_before(clean.select("ship", "fix_time", "v"))
-        .repartition("ship", BLOCK)
+        in_even_tasks(days, 2 * (clean.count() if fixes is None else fixes), "ship", BLOCK)
         .withColumn("second", epoch_seconds("fix_time") - F.unix_date(BLOCK).cast("long") * DAY)
         .selectExpr("*", "explode(array(false, true)) AS own")
         .withColumn("hour", F.expr(f"floor(second / {HOUR}) + if(own, 0, 1)"))

@@ -24,7 +24,7 @@ def vessel_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fix's speed smoothed over the trailing hour, which tells steady towing from stop-and-go work."""
-    return movement.trailing_speed(_clean(spark, data_dir))
+    return movement.trailing_speed(_clean(spark, data_dir), train_fixes(spark, data_dir).count())
 
 
 def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
