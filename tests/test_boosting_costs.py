@@ -88,3 +88,47 @@ def test_contributions_are_looked_up_by_leaf(monkeypatch):
     monkeypatch.delattr(Trees, "path")
     monkeypatch.setattr(trees, "VESSELS_AT_ONCE", 70)
     assert (model.explain(values)[1] == expected).all()
+
+
+def exponentials(monkeypatch, work) -> int:
+    sizes, exp = [], np.exp
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "exp", lambda powers: sizes.append(powers.size) or exp(powers))
+        work()
+    return sum(sizes)
+
+
+@pytest.mark.parametrize("kinds", [1, 3, 5])
+@pytest.mark.parametrize("units", [2**24, -(2**24), 2**24 - 2**12, 2**12 + 1 - 2**24])
+def test_one_pass_sums_extreme_weights_of_crowded_slots_exactly(monkeypatch, kinds, units):
+    values = np.sign(vessels(5000, 3)[0])
+    binned, weights = growing._Binned(values, 255), np.full((kinds, 5000), units * UNIT)
+    monkeypatch.delattr(np, "bincount")
+    for rows in np.arange(5000), np.arange(0, 5000, 2):
+        left = (~(values[rows, :, None] > binned.edges)).sum(axis=0)
+        assert np.array_equal(binned.left_sums(rows, weights), [left * units * UNIT] * kinds)
+
+
+@pytest.mark.parametrize("step", [1, 3, 50])
+@pytest.mark.parametrize("thresholds", [255, 400])
+def test_packed_histograms_are_exact_across_blocks(monkeypatch, step, thresholds):
+    monkeypatch.setattr(growing, "PACKED_FROM", 0)
+    test_histograms_are_exact_across_blocks(monkeypatch, step, thresholds)
+
+
+def test_rounds_take_no_exponentials_per_vessel(monkeypatch):
+    values, labels = vessels(5000, 4)
+    rounds = further_trees(values, labels, np.zeros((5000, 3)), Boosting())
+    assert exponentials(monkeypatch, lambda: list(islice(rounds, 30))) < 30 * 5000
+
+
+@pytest.mark.parametrize("step", [0.05, 200.0])
+def test_carried_probabilities_give_the_weights_of_the_scores(step):
+    draw, labels, scores = np.random.default_rng(2), np.arange(5000) % 3, np.zeros((5000, 3))
+    fit = growing._Fit(scores, labels)
+    for _ in range(80):
+        leaves, leaf = draw.normal(0, step, (16, 3)).astype(np.float32), draw.integers(0, 16, 5000)
+        fit.add(leaves, leaf)
+        p = np.exp(trees.log_softmax(scores := scores + leaves[leaf]))
+        expected = np.vstack([(p * (1 - p)).sum(axis=1) / 2, (np.eye(3)[labels] - p).T])
+        assert np.array_equal(fit.weights(), np.rint(expected / UNIT) * UNIT)
