@@ -27,6 +27,13 @@ def tracks(spark):
     )
 
 
+def test_tracks_are_shuffled_without_their_texts_and_sorted_by_ship_first(spark, capsys):
+    plan = plan_of(features.split_matrix(tracks(spark), GEOGRAPHIC), capsys)
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
+    assert not re.search(r"\b(time|type)#", shuffled)
+    assert re.search(r"\) Sort\nInput.*\nArguments: \[ship#", plan)
+
+
 def test_carried_features_shuffle_the_fixes_once_and_store_no_steps(spark, capsys):
     plan = plan_of(features.split_matrix(tracks(spark), GEOGRAPHIC, carry=True), capsys)
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "Scan parquet" not in plan
