@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.test_scale import plan_of
 from wakeline.operators import features, skew
-from wakeline.operators.feature_sets import GEOGRAPHIC
+from wakeline.operators.feature_sets import GEOGRAPHIC, PROJECTED
 from wakeline.operators.ordering import SPLIT_FILE_ORDER
 from wakeline.operators.steps import measured, with_carried_steps
 
@@ -34,6 +34,20 @@ def test_tracks_are_shuffled_without_their_texts_and_sorted_by_ship_first(spark,
     assert re.search(r"\) Sort\nInput.*\nArguments: \[ship#", plan)
 
 
+def test_projected_features_get_generated_code_unless_the_session_forbids_it(spark, capsys):
+    def generates_code(session) -> bool:
+        capsys.readouterr()
+        features.split_matrix(tracks(session), PROJECTED).explain()
+        return "- HashAggregate" not in capsys.readouterr().out
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.maxFields", "100")
+    assert not generates_code(session)
+    session.conf.unset("spark.sql.codegen.maxFields")
+    assert generates_code(session)
+
+
 def test_carried_features_shuffle_the_fixes_once_and_store_no_steps(spark, capsys):
     plan = plan_of(features.split_matrix(tracks(spark), GEOGRAPHIC, carry=True), capsys)
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "Scan parquet" not in plan
