Leave lone vessels out of the encounter join

Symptom: vessel_encounters wrote and read 734 MB of shuffle for 0.05 GB of fixes.
Evidence: The distance join shuffled five copies of all 2.96 million positions (400 MB), and counting its cells took 41 MB more, though three positions in four have no vessel near them.
Fix: Pick the positions in a shuffle by time slot, and drop there those that cannot have a neighbour; a crowded slot skips this and is joined whole as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1121 -> 877 s, shuffle 7.93 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.25 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 6296 -> 3926 s, shuffle 47.68 -> 27.15 GB, spill 1.28 -> 0.00 GB, read 7.66 -> 8.19 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 1202 -> 864 s, shuffle 7.93 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.25 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -3,19 +3,22 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import MINUTE, period_start
 from wakeline.functions.geo import EARTH_RADIUS, great_circle_metres
 from wakeline.functions.readings import UNDER_WAY
 from wakeline.operators.components import with_components
-from wakeline.operators.skew import join_in_tiles
+from wakeline.operators.ordering import first_rows
+from wakeline.operators.skew import join_in_tiles, split_by_group_size
 from wakeline.runtime import materialize, stage
 
 ENCOUNTER_METRES = 500
 ENCOUNTER_SLOTS = 3
 SLOT = 10 * MINUTE
+# A slot with more than this share of a large table is too crowded to be sorted by one task.
+CROWDED_SHARE = 0.01
 
 
 def join_near(left: DataFrame, right: DataFrame, metres: float, keys: Sequence[str] = ()) -> DataFrame:
@@ -50,12 +53,16 @@ def join_near(left: DataFrame, right: DataFrame, metres: float, keys: Sequence[s
 
 
 def encounters(clean: DataFrame, metres: float = ENCOUNTER_METRES, min_slots: int = ENCOUNTER_SLOTS) -> DataFrame:
-    """Pairs of vessels that were under way within `metres` of each other in `min_slots` or more time slots."""
-    positions = stage(
-        clean.where(F.col("v").between(*UNDER_WAY))
-        .groupBy("ship", period_start("fix_time", SLOT).alias("slot"))
-        .agg(F.min_by("lat", "fix_time").alias("lat"), F.min_by("lon", "fix_time").alias("lon"))
-    )
+    """Pairs of vessels that were under way within `metres` of each other in `min_slots` or more time slots.
+
+    The distance join shuffles every position five times. So the shuffle that picks the vessels' positions goes by
+    slot, where it also shows which of them are alone and can be left out. A slot too large for a task is joined whole.
+    """
+    under_way = clean.where(F.col("v").between(*UNDER_WAY))
+    slotted = stage(under_way.select(period_start("fix_time", SLOT).alias("slot"), "ship", "fix_time", "lat", "lon"))
+    ordinary, crowded = split_by_group_size(slotted, ["slot"], "ship", CROWDED_SHARE)
+    candidates = _in_company(_slot_positions(ordinary.repartition("slot")), metres)
+    positions = stage(candidates if crowded is None else candidates.unionByName(_slot_positions(crowded)))
     return (
         join_near(positions, positions, metres, keys=["slot"])
         .where("ship < other_ship")
@@ -78,3 +85,31 @@ def fleets(vessels: DataFrame, pairs: DataFrame) -> DataFrame:
     return members.join(partners, "ship", "left").selectExpr(
         "ship", "component AS fleet", "component_size AS fleet_size", "coalesce(count, 0) AS partners"
     )
+
+
+def _slot_positions(fixes: DataFrame) -> DataFrame:
+    """Each vessel's earliest position in each slot."""
+    return first_rows(fixes, ["slot", "ship"], ["fix_time"], 1).select("slot", "ship", "lat", "lon")
+
+
+def _in_company(positions: DataFrame, metres: float) -> DataFrame:
+    """The positions that may have another of their slot within `metres`. All that do have one are among them.
+
+    Two near positions share a latitude band, twice the reach high, in one of two staggered sets of bands. Along a
+    straight axis through the earth they are no further apart than over its surface, at the poles and the antimeridian
+    too. So it is enough to look at the next position on either side in a band that is sorted along such an axis.
+    """
+    reach = 1.001 * metres / EARTH_RADIUS
+
+    def has_neighbour(shift: float) -> Column:
+        band = F.floor(F.radians("lat") / (2 * reach) + shift)
+        in_line, along = Window.partitionBy("slot", band).orderBy("along"), F.col("along")
+        return (along - F.lag(along).over(in_line) <= reach) | (F.lead(along).over(in_line) - along <= reach)
+
+    return (
+        positions.withColumn("along", F.expr("cos(radians(lat)) * cos(radians(lon))"))
+        .withColumn("in_band", has_neighbour(0))
+        .withColumn("in_shifted_band", has_neighbour(0.5))
+        .where("in_band OR in_shifted_band")
+        .select(positions.columns)
+    )
